@@ -1,0 +1,55 @@
+"""Small file operations on whatever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(path))
+        self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._fs.makeQualified(location).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self / name))
+
+    def count(self, pattern: str) -> int:
+        """How many entries match the glob pattern."""
+        return len(self._glob(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last path segments of the entries that match the glob pattern."""
+        return sorted(status.getPath().getName() for status in self._glob(pattern))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+        draft = self._hadoop_path(self / f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
+            raise FileExistsError(self / name)
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(self / pattern)) or ()
+
+
+def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per data file under the paths: path, modificationTime, length and, only if used, content."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

@@ -1,0 +1,34 @@
+"""Working space that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path that nothing else uses, under the folder named by ``spark.checkpoint.dir``."""
+    return f"{_shared_root(spark).rstrip('/')}/rollcall/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to scratch and read them back, in ``spark`` if that is not their own session.
+
+    The result is computed once, survives the loss of executors and has a known size, which lets
+    later joins tell whether it can be broadcast.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,252 @@
+"""Parquet tables that change all at once, and whose past stays readable.
+
+Spark writes every batch of rows to a folder of its own, and nothing is overwritten or deleted. A
+numbered JSON file then says which folders make up each table::
+
+    _commits/00000003.json
+    fact_subsidy_claims/_batch=v3-5f0c1e7a9b2d/date_key=202507/part-....parquet
+
+Readers only follow those files. A job that stops half way therefore leaves the previous version
+current, and restoring or cloning copies no rows. One job at a time may write to a warehouse.
+"""
+
+import json
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
+from functools import partial, reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollcall.parallel import run_together
+from rollcall.sources.files import Folder
+from rollcall.sources.schemas import Schema, ddl, empty_frame
+from rollcall.sources.scratch import scratch_folder
+
+Transform = Callable[[DataFrame], DataFrame]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VIEWS = "views"
+
+
+@dataclass(frozen=True)
+class Table:
+    """The folders that hold a table's rows. ``partition_by`` names an integer column, such as a month key."""
+
+    schema: Schema
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+
+    def with_folders(self, folders: Iterable[str]) -> "Table":
+        return Table(self.schema, self.partition_by, list(folders))
+
+    def partition_of(self, folder: str) -> int | None:
+        value = folder.rpartition("=")[2]
+        return None if value == _NULL_PARTITION else int(value)
+
+    @property
+    def partitions(self) -> set[int | None]:
+        return {self.partition_of(folder) for folder in self.folders}
+
+    def scan(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
+        schema = self.schema | {"_batch": "string"}
+        # The folders of a clone lie partly in the warehouse that it was taken from.
+        by_base = defaultdict(list)
+        for folder in self.folders:
+            by_base[folder.rpartition("/_batch=")[0]].append(folder)
+        scans = [spark.read.schema(ddl(schema)).option("basePath", base).parquet(*by_base[base]) for base in by_base]
+        rows = reduce(DataFrame.unionByName, scans) if scans else empty_frame(spark, schema)
+        return rows.select(*(schema if with_batch else self.schema))
+
+
+@dataclass
+class Snapshot:
+    """All tables of a warehouse at one version. Version 0 is the empty warehouse.
+
+    ``marks`` are small facts that jobs commit together with their rows, such as how far a stream
+    has been read, so that the two can never disagree.
+    """
+
+    spark: SparkSession
+    version: int = 0
+    committed_at: datetime | None = None
+    statement: str | None = None
+    tables: dict[str, Table] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+    def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
+        """The table's rows, or only those of some partitions."""
+        table = self.tables[name]
+        if partitions is not None:
+            table = table.with_folders(f for f in table.folders if table.partition_of(f) in partitions)
+        return table.scan(self.spark)
+
+
+@dataclass(kw_only=True)
+class Transaction(Snapshot):
+    """The next version while it is being written. It reads its own writes, so they can be checked first."""
+
+    folder: Folder
+
+    def create(self, name: str, schema: Schema, partition_by: str | None = None) -> None:
+        """Add an empty table, unless there is one of that name."""
+        self.tables.setdefault(name, Table(schema, partition_by))
+
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
+        """Add rows to a table, which is created if need be. Returns the part that was added."""
+        schema = dict(rows.dtypes)
+        self.create(name, schema, partition_by)
+        table = self.tables[name]
+        if schema != table.schema:
+            raise ValueError(f"{name} has the columns {ddl(table.schema)}, not {ddl(schema)}")
+        added = self._write(name, rows, table.partition_by)
+        self.tables[name] = table.with_folders(table.folders + added)
+        return table.with_folders(added)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make the rows the whole table, whatever it held before."""
+        self.drop(name)
+        self.append(name, rows, partition_by)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[int | None]) -> None:
+        """Put the rows in place of the given partitions. One that gets no rows ends up empty."""
+        table = self.tables[name]
+        self.tables[name] = table.with_folders(f for f in table.folders if table.partition_of(f) not in partitions)
+        self.append(name, rows)
+
+    def take_out(self, name: str, matching: Transform) -> DataFrame | None:
+        """Detach the folders in which ``matching`` finds a row, and return all their rows.
+
+        The caller appends what should stay of them; the table's other folders are not rewritten.
+        Returns None if nothing matches.
+        """
+        table = self.tables[name]
+        if not table.folders:
+            return None
+        ending = "'/_batch=' || _batch"
+        if table.partition_by:
+            ending += f" || '/{table.partition_by}=' || coalesce(string({table.partition_by}), '{_NULL_PARTITION}')"
+        hits = matching(table.scan(self.spark, with_batch=True)).selectExpr(ending).distinct()
+        endings = tuple(row[0] for row in hits.collect())
+        if not endings:
+            return None
+        self.tables[name] = table.with_folders(f for f in table.folders if not f.endswith(endings))
+        return table.with_folders(f for f in table.folders if f.endswith(endings)).scan(self.spark)
+
+    def truncate(self, name: str) -> None:
+        """Empty the table and keep its schema."""
+        self.tables[name] = self.tables[name].with_folders([])
+
+    def drop(self, name: str) -> None:
+        """Leave the table, if there is one, out of this version. Earlier versions keep it."""
+        self.tables.pop(name, None)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        batch = f"{name}/_batch=v{self.version}-{uuid.uuid4().hex[:12]}"
+        if partition_by is None:
+            rows.write.parquet(self.folder / batch)
+            return [self.folder / batch]
+        # Rebalancing gives few, full files per partition, and splits a partition too large for a task.
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self.folder / batch)
+        return [self.folder / f"{batch}/{part}" for part in self.folder.names(f"{batch}/{partition_by}=*")]
+
+
+class Warehouse:
+    """A folder of versioned tables. Without a path, a new scratch folder is taken."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark = spark
+        self.folder = Folder(spark, path or scratch_folder(spark, "warehouse"))
+        self._commits = Folder(spark, self.folder / "_commits")
+
+    @property
+    def version(self) -> int:
+        return self._commits.count("*.json")
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as of a version, by default the current one."""
+        version = self.version if version is None else version
+        if version == 0:
+            return Snapshot(self.spark)
+        record = json.loads(self._commits.read_text(f"{version:08d}.json"))
+        tables = {name: Table(**table) for name, table in record["tables"].items()}
+        committed_at = datetime.fromisoformat(record["committed_at"])
+        return Snapshot(self.spark, version, committed_at, record["statement"], tables, record["marks"])
+
+    def history(self) -> Iterator[Snapshot]:
+        """Every version, the newest first."""
+        return (self.snapshot(version) for version in range(self.version, 0, -1))
+
+    def as_of(self, when: datetime) -> Snapshot:
+        """The last version committed at or before a moment."""
+        return next((past for past in self.history() if past.committed_at <= when), Snapshot(self.spark))
+
+    def read(self, name: str) -> DataFrame:
+        """The table's current rows. Later commits do not change the returned DataFrame."""
+        return self.snapshot().read(name)
+
+    def begin(self, statement: str, at: datetime | None = None) -> Transaction:
+        """Start the next version. ``at`` is its time, for loading history; the default is now, in UTC."""
+        base = self.snapshot()
+        at = at or datetime.now(UTC).replace(tzinfo=None)
+        return Transaction(self.spark, base.version + 1, at, statement, base.tables, base.marks, folder=self.folder)
+
+    def commit(self, tx: Transaction) -> None:
+        """Make a transaction current. Raises ``FileExistsError`` if another was committed since it began."""
+        record = {
+            "committed_at": tx.committed_at.isoformat(),
+            "statement": tx.statement,
+            "tables": {name: asdict(table) for name, table in tx.tables.items()},
+            "marks": tx.marks,
+        }
+        self._commits.create_text(f"{tx.version:08d}.json", json.dumps(record, indent=1))
+        _point_views_at(tx)
+
+    @contextmanager
+    def transaction(self, statement: str, at: datetime | None = None) -> Iterator[Transaction]:
+        """Commit everything done in the block as one version, or nothing if it raises."""
+        tx = self.begin(statement, at)
+        yield tx
+        self.commit(tx)
+
+    def publish(self, **tables: DataFrame) -> DataFrame:
+        """Replace a report and the tables that go with it in one version. Returns the first as stored."""
+        with self.transaction(f"PUBLISH {', '.join(tables)}") as tx:
+            run_together(self.spark, *(partial(tx.replace, name, rows) for name, rows in tables.items()))
+        return tx.read(next(iter(tables)))
+
+    def restore(self, name: str, version: int) -> Snapshot:
+        """Bring a changed or dropped table back as it was at a version, as the newest version."""
+        with self.transaction(f"RESTORE {name} TO VERSION {version}") as tx:
+            tx.tables[name] = self.snapshot(version).tables[name]
+        return tx
+
+    def clone(self, path: str | None = None) -> "Warehouse":
+        """A second warehouse that starts from the same stored rows and then goes its own way."""
+        source, copy = self.snapshot(), Warehouse(self.spark, path)
+        with copy.transaction(f"CLONE {self.folder.path} AT VERSION {source.version}") as tx:
+            tx.tables = source.tables
+            tx.marks = {name: mark for name, mark in source.marks.items() if name != _VIEWS}
+        return copy
+
+    def expose(self, views: Mapping[str, str]) -> None:
+        """Let SQL reach tables under view names, given as {view: table}. Each commit moves these views along."""
+        current = self.snapshot()
+        known = current.marks.get(_VIEWS, {})
+        if views.items() <= known.items():
+            _point_views_at(current)
+            return
+        with self.transaction(f"EXPOSE {', '.join(views)}") as tx:
+            tx.marks[_VIEWS] = {**known, **views}
+
+
+def _point_views_at(snapshot: Snapshot) -> None:
+    for view, table in snapshot.marks.get(_VIEWS, {}).items():
+        if table in snapshot.tables:
+            snapshot.read(table).createOrReplaceTempView(view)
+        else:
+            snapshot.spark.catalog.dropTempView(view)
