@@ -71,28 +71,24 @@ def approx_funding_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The non-null values that hold at least ``share`` of the rows, and perhaps some with three quarters of it.
+@job
+def frequent_facility_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Spot facility ids with an outsize share of enrollment or claim rows, which break the grain and skew joins.
 
-    Each task keeps a frequent-items sketch whose counts are off by under a fifth of ``share``. Only
-    sketches are shuffled, and they are merged in two levels.
+    Every id with at least ``share`` of its table's rows is found, and none with less than half of
+    that. Each task keeps a frequent-items sketch whose counts are off by under a fifth of ``share``.
+    Only sketches are shuffled, and they are merged in two levels.
     """
-    tracked = int(20 / share)
+    landing, tracked = Landing(spark, data_dir), int(20 / share)
+    ids = {table: landing.table(table).select("facility_id").dropna() for table in (ENROLLMENT.table, CLAIMS.table)}
     return (
-        rows.dropna(subset=[column])
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.expr("count(*) AS counted"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(counted) AS table_rows")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "table_rows")
+        stack_labelled("table_name", ids)
+        .withColumn("merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        .groupBy("table_name", "merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(facility_id, {tracked}) AS sketch"), F.expr("count(*) AS table_rows"))
+        .groupBy("table_name")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(table_rows) AS table_rows"))
+        .selectExpr("table_name", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "table_rows")
         .where(f"count >= 0.75 * {share} * table_rows")
-        .selectExpr(f"item AS {column}", "count AS approx_rows", "table_rows")
+        .selectExpr("table_name", "item AS facility_id", "count AS approx_rows", "table_rows")
     )
-
-
-@job
-def frequent_facility_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Spot facility ids with an outsize share of enrollment or claim rows, which break the grain and skew joins."""
-    landing = Landing(spark, data_dir)
-    tables = (ENROLLMENT.table, CLAIMS.table)
-    frequent = {table: frequent_values(landing.table(table), "facility_id", share) for table in tables}
-    return stack_labelled("table_name", frequent)
