@@ -4,6 +4,7 @@ Nothing here depends on the session's time zone or locale.
 """
 
 import re
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -50,26 +51,30 @@ def quarter_label(date_key: str = "date_key") -> Column:
     return F.expr(f"lpad(string({date_key} DIV 100), 4, '0') || '-Q' || string(({date_key} % 100 + 2) DIV 3)")
 
 
-def _has_form(column: str, form: str) -> str:
-    pattern = form.replace("YYYY", "(?!0000)[0-9]{4}").replace("MM", "[0-9]{2}").replace("DD", "[0-9]{2}")
-    return rf"trim({column}) RLIKE r'^{pattern}\z'"
-
-
-def _in_iso_order(column: str, form: str) -> str:
-    parts = (f"substr(trim({column}), {form.index(part) + 1}, {len(part)})" for part in ("YYYY", "MM", "DD"))
-    return f"concat_ws('-', {', '.join(parts)})"
+def _by_form(column: str, result: Callable[[str], str]) -> str:
+    """SQL that gives ``result(form)`` for text in one of the forms. The first separator tells them apart."""
+    patterns = "|".join(DATE_FORMS).replace("YYYY", "(?!0000)[0-9]{4}")
+    patterns = re.sub("MM|DD", "[0-9]{2}", patterns)
+    cases = []
+    for form in DATE_FORMS:
+        separator = re.search("[-/]", form)
+        cases.append(f"WHEN substr(trim({column}), {separator.end()}, 1) = '{separator[0]}' THEN {result(form)}")
+    return rf"CASE WHEN {column} RLIKE r'^ *+(?:{patterns}) *+\z' THEN CASE {' '.join(cases)} END END"
 
 
 def date_form(column: str) -> Column:
     """The entry of ``DATE_FORMS`` that the text looks like, whether or not such a day exists."""
-    cases = (f"WHEN {_has_form(column, form)} THEN '{form}'" for form in DATE_FORMS)
-    return F.expr(f"CASE {' '.join(cases)} END")
+    return F.expr(_by_form(column, lambda form: f"'{form}'"))
 
 
 def as_date(column: str) -> Column:
     """The calendar day written in one of ``DATE_FORMS``, else null. Day and month are never swapped."""
-    cases = (f"WHEN {_has_form(column, form)} THEN {_in_iso_order(column, form)}" for form in DATE_FORMS)
-    return F.expr(f"try_cast(CASE {' '.join(cases)} END AS date)")
+
+    def in_iso_order(form: str) -> str:
+        parts = (f"substr(trim({column}), {form.index(part) + 1}, {len(part)})" for part in ("YYYY", "MM", "DD"))
+        return column if form == "YYYY-MM-DD" else f"concat_ws('-', {', '.join(parts)})"
+
+    return F.expr(f"try_cast({_by_form(column, in_iso_order)} AS date)")
 
 
 def moment(value: datetime | str) -> Column:

@@ -33,12 +33,12 @@ def as_count(column: str) -> Column:
              ELSE try_cast({_rounded_numeral(column, "decimal(10,0)")} AS int) END""")
 
 
-def as_amount(column: str) -> Column:
-    """The numeral left after removing every '$' and ',', rounded to cents as decimal(12,2)."""
-    bare = f"replace(replace({column}, '$'), ',')"
+def as_amount(column: str, decimals: int = 2) -> Column:
+    """The numeral left after removing every '$' and ',', rounded to cents; null beyond ten whole digits."""
+    bare, money = f"replace(replace({column}, '$'), ',')", f"decimal({10 + decimals},{decimals})"
     return F.expr(f"""
-        CASE WHEN {column} RLIKE r'{_PLAIN_AMOUNT}' THEN CAST({column} AS decimal(12,2))
-             ELSE {_rounded_numeral(bare, "decimal(12,2)")} END""")
+        CASE WHEN {column} RLIKE r'{_PLAIN_AMOUNT}' THEN CAST({column} AS {money})
+             ELSE {_rounded_numeral(bare, money)} END""")
 
 
 def total_money(column: str) -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.numbers import as_count, total_money
+from rollcall.functions.numbers import as_amount, as_count, total_money
 from rollcall.operators.groups import stack, stack_labelled, top_per_group
 from rollcall.operators.joins import lookup
 from rollcall.plans.audit.months import breach_totals, months_against_register
-from rollcall.plans.cleaning import clean_operators, typed_claims, with_operator_id
+from rollcall.plans.cleaning import clean_operators, current_claims, typed_claims, with_operator_id
 from rollcall.plans.profiling.integrity import quality_checks
 from rollcall.plans.program import IS_CAPACITY_FINDING, PERSISTENT_MONTHS
 from rollcall.registry import job
@@ -57,15 +57,23 @@ def _unattributed_claims(landing: Landing) -> DataFrame:
 
 @job
 def capacity_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_months: int = PERSISTENT_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_months: int = PERSISTENT_MONTHS,
+    whole_dollars: bool = False,
 ) -> DataFrame:
     """Find operators that persistently claim more children than licensed, and value the excess.
 
     ``evidence`` grades the independent support: STRONG if two or more inspections found the capacity
     exceeded, GOOD if one did. Beside ``capacity_findings`` it writes what the audit could not see:
     ``operators_not_assessed`` and, in ``audit_coverage``, how many claims reached no operator.
+    ``whole_dollars`` drops each claim's cents by rounding, to agree with books that are kept that way.
     """
     landing = Landing(spark, data_dir)
+    if whole_dollars:
+        dollars = as_amount("claim_amount", decimals=0).cast("string")
+        landing = landing.with_tables(raw_subsidy_claims=landing.claims.withColumn("claim_amount", dollars))
     breachers = persistent_breachers(landing, min_months, "operator_name", "licensed_capacity")
     findings = _with_capacity_findings(breachers, landing.inspections).selectExpr(
         "operator_id",
@@ -86,6 +94,33 @@ def capacity_audit(
     return stored.drop("min_months")
 
 
+@job
+def persistent_breach_list(
+    spark: SparkSession,
+    data_dir: str,
+    min_months: int = PERSISTENT_MONTHS,
+    tolerance_pct: int = 0,
+    statuses: tuple[str, ...] = (),
+    current_rows_only: bool = False,
+) -> DataFrame:
+    """List the persistent breachers, worst first, under the auditor's own definition of a breach.
+
+    A month counts if it is more than ``tolerance_pct`` percent over capacity. ``statuses`` narrows the
+    claims to some statuses, and ``current_rows_only`` counts a claim that landed again only once.
+    """
+    landing = Landing(spark, data_dir)
+    claims = current_claims(landing.claims) if current_rows_only else landing.claims
+    if statuses:
+        claims = claims.where(F.col("claim_status").isin(*statuses))
+    months = months_against_register(landing.with_tables(raw_subsidy_claims=claims))
+    return (
+        breach_totals(months.where(f"100 * excess > {tolerance_pct:d}L * licensed_capacity"), "operator_name")
+        .where(f"months_in_breach >= {min_months:d}")
+        .select("operator_id", "operator_name", "months_in_breach", "total_excess_children")
+        .orderBy(F.desc("months_in_breach"), F.desc("total_excess_children"), "operator_id")
+    )
+
+
 @job
 def audit_findings_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_months: int = PERSISTENT_MONTHS

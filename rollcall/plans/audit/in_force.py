@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import as_date, date_key_of, month_index, month_label
+from rollcall.functions.dates import month_index, month_label
 from rollcall.functions.numbers import total_money
-from rollcall.operators.joins import lookup
 from rollcall.plans.audit.months import (
     breach_totals,
     license_history,
-    monthly_claims,
     months_against_history,
     operator_versions,
     with_terms_in_force,
 )
 from rollcall.plans.cleaning import clean_operators, typed_enrollment, with_operator_id, within_history
-from rollcall.plans.program import IS_APPROVED, IS_CAPACITY_FINDING, LICENSE_TERMS, PERSISTENT_MONTHS
+from rollcall.plans.program import IS_APPROVED, LICENSE_TERMS, PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.scratch import materialize
@@ -163,41 +161,3 @@ def enrollment_over_capacity(spark: SparkSession, data_dir: str, out_dir: str |
         enrollment_over_capacity=reportable.where("capacity_in_force IS NOT NULL"),
         enrollment_not_assessed=reportable.where("capacity_in_force IS NULL").drop("excess_children"),
     )
-
-
-def dated_inspections(inspections: DataFrame) -> DataFrame:
-    """The inspections with a readable date: its day, its month's date_key, and whether capacity was found exceeded."""
-    dated = inspections.withColumn("day", as_date("inspection_date")).where("day IS NOT NULL")
-    return dated.select(
-        "inspection_id",
-        "operator_id",
-        "day",
-        date_key_of("day").alias("date_key"),
-        F.expr(f"{IS_CAPACITY_FINDING} AS capacity_finding"),
-    )
-
-
-@job
-def inspection_month_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each inspection against that month's claims, to see whether the two sources agree on a breach."""
-    landing = Landing(spark, data_dir)
-    visits = dated_inspections(landing.inspections)
-    inspected_months = visits.select("operator_id", "date_key").distinct()
-    context = (
-        with_terms_in_force(inspected_months, license_history(landing))
-        .select("operator_id", "date_key", month_label().alias("claim_month"), "capacity_in_force")
-        .join(monthly_claims(landing.claims, landing.facilities), ["operator_id", "claim_month"], "left")
-    )
-    verdict = """
-        CASE WHEN children_claimed > capacity_in_force THEN if(capacity_finding, 'both', 'claims_only')
-             WHEN children_claimed <= capacity_in_force THEN if(capacity_finding, 'inspection_only', 'neither')
-             ELSE 'unknown' END"""
-    return lookup(visits, context, ["operator_id", "date_key"]).selectExpr(
-        "inspection_id",
-        "operator_id",
-        "claim_month AS month",
-        "children_claimed",
-        "capacity_in_force",
-        "capacity_finding",
-        f"{verdict} AS verdict",
-    )

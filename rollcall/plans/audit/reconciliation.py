@@ -18,7 +18,7 @@ def claims_and_enrollment(landing: Landing) -> DataFrame:
     Grouping this compares the two sides in one shuffle, and counts each row once however many rows
     the other side has. ``card_amount`` is an enrollment row's subsidy by the rate card.
     """
-    rate = f"CASE age_band {' '.join(f"WHEN '{band}' THEN {rate}L" for band, rate in RATE_CARD.items())} END"
+    rates = " ".join(f"WHEN '{band}' THEN {rate}L" for band, rate in RATE_CARD.items())
     claims = typed_claims(landing.claims).selectExpr(
         "facility_id", "date_key", "claim_month AS month", "true AS is_claim", "claimed_children", "claim_amount"
     )
@@ -30,7 +30,7 @@ def claims_and_enrollment(landing: Landing) -> DataFrame:
         "age_band",
         "enrolled_count",
         "subsidized_count",
-        f"subsidized_count * {rate} AS card_amount",
+        f"subsidized_count * CASE age_band {rates} END AS card_amount",
     )
     return stack([claims, enrollment]).where("facility_id IS NOT NULL AND date_key IS NOT NULL")
 

@@ -7,6 +7,7 @@ from rollcall.functions.text import normalized
 from rollcall.operators.components import connected_components, edges_from_shared_values
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
+from rollcall.plans.audit.months import monthly_claims
 from rollcall.plans.cleaning import clean_operators
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
@@ -28,7 +29,8 @@ def operator_groups(landing: Landing) -> DataFrame:
     )
     linked = connected_components(edges).selectExpr("node AS operator_id", "component AS group_id")
     members = clean_operators(landing.operators).join(linked, "operator_id", "left")
-    return materialize(members.selectExpr("operator_id", "nvl(group_id, operator_id) AS group_id", "licensed_capacity"))
+    group_id = F.coalesce("group_id", "operator_id").alias("group_id")
+    return materialize(members.select("operator_id", group_id, "licensed_capacity"))
 
 
 @job
@@ -39,3 +41,39 @@ def linked_operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(*) AS group_size"), F.expr("sum(licensed_capacity) AS group_capacity")
     )
     return lookup(members.drop("licensed_capacity"), groups, "group_id")
+
+
+@job
+def linked_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each business of several linked licences as one, against their capacities together.
+
+    Returns the months in which a member is over its own capacity. 'group_over' means that the business
+    as a whole has too many children. 'spare_elsewhere' means that its other licences had room, so
+    children may only be booked under the wrong one. It is 'unknown' if a member has no capacity.
+    """
+    landing = Landing(spark, data_dir)
+    members = operator_groups(landing)
+    businesses = (
+        members.groupBy("group_id")
+        .agg(
+            F.expr("count(*) AS group_size"),
+            F.expr("if(count(licensed_capacity) = count(*), sum(licensed_capacity), NULL) AS group_capacity"),
+        )
+        .where("group_size > 1")
+    )
+    verdict = """
+        CASE WHEN children_claimed > group_capacity THEN 'group_over'
+             WHEN children_claimed <= group_capacity THEN 'spare_elsewhere'
+             ELSE 'unknown' END"""
+    return (
+        monthly_claims(landing.claims, landing.facilities)
+        .join(members, "operator_id")
+        .groupBy("group_id", "claim_month")
+        .agg(
+            F.expr("sum(children_claimed) AS children_claimed"),
+            F.expr("count_if(children_claimed > licensed_capacity) AS members_in_breach"),
+        )
+        .where("members_in_breach > 0")
+        .join(businesses, "group_id")
+        .withColumn("verdict", F.expr(verdict))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
 from rollcall.parallel import run_together
-from rollcall.plans.audit.in_force import dated_inspections
+from rollcall.plans.audit.inspections import dated_inspections
 from rollcall.plans.audit.months import license_history, with_terms_in_force
 from rollcall.plans.audit.reconciliation import claims_and_enrollment
 from rollcall.plans.cleaning import clean_operators, with_operator_id

@@ -1,8 +1,9 @@
-"""Facilities that claim more than once for a month."""
+"""Months that are claimed more than once, and claims that land more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.numbers import as_amount, as_count
 from rollcall.operators.groups import repeated_keys
 from rollcall.operators.joins import lookup
 from rollcall.plans.cleaning import current_claims, typed_claims
@@ -69,3 +70,34 @@ def double_billing_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
             "approved_claims - 1 - others_priced AS unpriced_claims",
         )
     )
+
+
+@job
+def restated_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find claims that landed again with other children, another amount or another status, and by how much.
+
+    A claim that is raised after it was first filed escapes the check on double claims. Differences
+    in mere spelling, such as '$700' for '700.00', are no restatement.
+    """
+    claims = Landing(spark, data_dir).claims
+    landing_order = f"struct(_loaded_at, {', '.join(CLAIMS.columns)})"
+    ends = (
+        lookup(claims, repeated_keys(claims, ["claim_id"]), "claim_id", "left_semi")
+        .groupBy("claim_id")
+        .agg(
+            F.expr("count(*) AS landings"),
+            F.expr(f"min({landing_order}) AS original"),
+            F.expr(f"max({landing_order}) AS latest"),
+        )
+    )
+    compared = ends.select(
+        "claim_id",
+        "latest.facility_id",
+        "latest.claim_month",
+        "landings",
+        *(as_count(f"{end}.claimed_children").alias(f"{end}_children") for end in ("original", "latest")),
+        *(as_amount(f"{end}.claim_amount").alias(f"{end}_amount") for end in ("original", "latest")),
+        *(F.expr(f"{end}.claim_status AS {end}_status") for end in ("original", "latest")),
+    )
+    unchanged = " AND ".join(f"original_{value} <=> latest_{value}" for value in ("children", "amount", "status"))
+    return compared.where(f"NOT ({unchanged})").selectExpr("*", "latest_amount - original_amount AS amount_change")

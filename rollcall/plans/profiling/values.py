@@ -59,6 +59,27 @@ def region_alias_suggestions(spark: SparkSession, data_dir: str, max_distance: i
     )
 
 
+@job
+def capacity_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the operators with and without a usable capacity, per source file and in all.
+
+    The capacity is what every audit compares with, and the file tells which office to ask for it. The
+    total has a null source_file.
+    """
+    return (
+        Landing(spark, data_dir)
+        .operators.withColumns({"capacity": as_count("licensed_capacity"), "source_file": F.col("_source_file")})
+        .rollup("source_file")
+        .agg(
+            F.expr("count(*) AS total_operators"),
+            F.expr("count(licensed_capacity) AS capacity_present"),
+            F.expr("count_if(licensed_capacity IS NULL) AS capacity_missing"),
+            F.expr("count(licensed_capacity) - count(capacity) AS capacity_unreadable"),
+            F.expr("count_if(capacity <= 0) AS capacity_not_positive"),
+        )
+    )
+
+
 @job
 def value_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find coded values outside their documented lists, which a filter such as approved-only would miss.

@@ -10,6 +10,7 @@ from rollcall.functions.dates import moment, month_label
 from rollcall.operators.groups import stack_labelled
 from rollcall.operators.joins import lookup
 from rollcall.parallel import run_together
+from rollcall.plans.arrivals import find_arrivals, landed_between
 from rollcall.plans.audit.months import with_terms_in_force
 from rollcall.plans.cleaning import clean_operators
 from rollcall.plans.star.dimensions import (
@@ -23,7 +24,7 @@ from rollcall.plans.star.dimensions import (
     write_dimensions,
     write_entity_dimensions,
 )
-from rollcall.plans.star.facts import rekey_fact, write_claims_fact, write_enrollment_fact
+from rollcall.plans.star.facts import rekey_fact, reload_claim_months, write_claims_fact, write_enrollment_fact
 from rollcall.plans.star.tables import (
     DIM_AGE_BAND,
     DIM_DATE,
@@ -38,6 +39,8 @@ from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.warehouse import Snapshot, Transaction, Warehouse
 
+_FACTS_BEFORE = "claims_fact_holds_claims_before"
+
 
 def write_star(tx: Transaction, landing: Landing) -> None:
     """Write and verify the dimensions and the claims fact. They share a transaction because they share keys."""
@@ -184,6 +187,42 @@ def fact_key_resolution(spark: SparkSession, data_dir: str, out_dir: str | None
     return key_resolution(star).drop("lacks_operator", "lacks_facility", "lacks_date")
 
 
+@job
+def fact_claims_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_build_before: datetime = datetime(2026, 1, 1)
+) -> DataFrame:
+    """Load newly landed claims into the stored fact, rewriting only the months that they are for.
+
+    If ``out_dir`` has no fact that this job keeps, the star is first built from the claims landed before
+    ``first_build_before``. Returns the fact's totals per month, and whether this run reloaded it.
+    """
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
+    stored = warehouse.snapshot()
+    if FACT_CLAIMS not in stored.tables or _FACTS_BEFORE not in stored.marks:
+        with warehouse.transaction("BUILD star") as stored:
+            early = landed_between(landing.claims, None, first_build_before)
+            write_star(stored, landing.with_tables(raw_subsidy_claims=early))
+            stored.marks[_FACTS_BEFORE] = str(first_build_before)
+
+    reloaded = set()
+    if arrivals := find_arrivals(landing.claims, stored.marks[_FACTS_BEFORE]):
+        reloaded = arrivals.claim_months
+        with warehouse.transaction(f"REFRESH {FACT_CLAIMS}") as tx:
+            reload_claim_months(tx, landing.claims, reloaded)
+            tx.marks[_FACTS_BEFORE] = arrivals.next_start
+    return (
+        warehouse.read(FACT_CLAIMS)
+        .groupBy("date_key")
+        .agg(
+            F.expr("count(*) AS claim_rows"),
+            F.expr("count(operator_key) AS has_operator"),
+            F.expr("count_if(is_duplicate_grain) AS duplicate_grain_rows"),
+            F.expr("sum(claim_amount) AS total_amount"),
+        )
+        .withColumn("reloaded", F.expr("coalesce(date_key, 0)").isin([month or 0 for month in reloaded]))
+    )
+
+
 @job
 def fact_enrollment_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the enrollment fact on the shared dimensions plus age band and region.
@@ -196,8 +235,9 @@ def fact_enrollment_build(spark: SparkSession, data_dir: str, out_dir: str | Non
         if not {DIM_OPERATOR, DIM_FACILITY} <= tx.tables.keys():
             write_entity_dimensions(tx, landing)
         run_together(spark, partial(verify_dimensions, tx), partial(write_enrollment_fact, tx, landing.enrollment))
+    described = _through_dimensions(tx, FACT_ENROLLMENT, "operator_id", "valid_from")
     return (
-        _through_dimensions(tx, FACT_ENROLLMENT, "operator_id", "valid_from", "region")
+        lookup(described, tx.read(DIM_REGION), "region_key", "left", skew_from=tx.read(FACT_ENROLLMENT))
         .join(F.broadcast(tx.read(DIM_AGE_BAND)), "age_band_key", "left")
         .select(
             "enrollment_id",

@@ -1,4 +1,8 @@
-"""The named views on the star. They are stored as SQL text, so each query of them sees the latest commit."""
+"""The named views on the star. They are stored as SQL text, so each query of them sees the latest commit.
+
+A prefix that names an existing database, like ``audit.``, puts them into the catalog for other sessions
+and reporting tools. With any other prefix they last as long as the session.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +12,12 @@ from rollcall.plans.star.builds import build_star
 from rollcall.plans.star.tables import DIM_DATE, DIM_FACILITY, DIM_OPERATOR, FACT_CLAIMS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.warehouse import Warehouse
+from rollcall.sources.warehouse import Warehouse, create_view
 
 
 def _publish_view(warehouse: Warehouse, prefix: str, name: str, query: str) -> DataFrame:
     warehouse.expose({prefix + table: table for table in (FACT_CLAIMS, DIM_OPERATOR, DIM_FACILITY, DIM_DATE)})
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS {query}")
+    create_view(warehouse.spark, prefix + name, query)
     return warehouse.spark.table(prefix + name)
 
 

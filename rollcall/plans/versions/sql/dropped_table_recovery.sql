@@ -1,0 +1,3 @@
+SELECT unnest(['created', 'dropped', 'recovered']) AS step, unnest([operators, NULL, operators]) AS row_count,
+       unnest([filled, NULL, filled]) AS capacities
+FROM (SELECT count(*) AS operators, count(licensed_capacity) AS filled FROM raw_operators)

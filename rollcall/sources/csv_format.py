@@ -20,7 +20,9 @@ NULL_TOKENS = ("", "NULL", "null", "N/A", r"\N")
 
 IS_RECORD = "line_number > 1 AND record <> ''"
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+# Captures a field without its quotes if they enclose all of it, and else whatever precedes the next comma.
+_FIELD_AND_COMMA = f'(?:"(?={_INSIDE_QUOTES}",))?((?<="){_INSIDE_QUOTES}|[^,]*+)"?,'
 _QUOTED_FIELDS = f"regexp_extract_all(record || ',', r'{_FIELD_AND_COMMA}', 1)"
 _LINES_PER_CHUNK = 2**16
 
@@ -122,14 +124,11 @@ def with_fields(records: DataFrame, positions: Mapping[str, int]) -> DataFrame:
 
     Enclosing quotes go, and null tokens and positions that the record lacks become null.
     """
-    tokens = ", ".join(f"r'{token}', r'\"{token}\"'" for token in NULL_TOKENS)
+    tokens = ", ".join(f"r'{token}'" for token in NULL_TOKENS)
 
     def value(position: int) -> str:
         field = f"get(_fields, {position - 1})"
-        return f"""
-            CASE WHEN {field} IN ({tokens}) THEN NULL
-                 WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                 ELSE {field} END"""
+        return f"""if({field} IN ({tokens}), NULL, replace({field}, '""', '"'))"""
 
     fields = f"""if(contains(record, '"'), {_QUOTED_FIELDS}, split(record, ',')) AS _fields"""
     values = (f"{value(position)} AS {name}" for name, position in positions.items())

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import stack
@@ -181,23 +183,34 @@ class StagedFiles:
         if not self.feeds:
             return empty_frame(spark, _LINES)
         uploads = self.uploads.select(*_FILE_COLUMNS)
-        texts = spark.read.text(path, wholetext=True).where(f"_metadata.file_size <= {limit}")
+        texts = self._whole_texts()
         parts = []
         for multiline in {feed.multiline for feed in self.feeds}:
             extents = [self.extents[feed.name] for feed in self.feeds if feed.multiline == multiline]
-            small = _within(texts, extents).selectExpr("_metadata.file_name AS stored_name", "value AS content")
-            parts.append(split_texts(small.join(broadcast_if_small(uploads), "stored_name"), multiline))
+            small = texts.where(_within(extents)).join(broadcast_if_small(uploads), "stored_name")
+            parts.append(split_texts(small, multiline))
             if any(extent.largest > limit for extent in extents):
-                large = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {limit}")
-                parts.append(described_lines(_located(_within(large, extents)), uploads, multiline))
+                large = _located(spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {limit}"))
+                parts.append(described_lines(large.where(_within(extents)), uploads, multiline))
         return stack(parts)
 
+    def _whole_texts(self) -> DataFrame:
+        """The content of each small file. Only the text source decompresses, but it opens a file four times slower."""
+        spark, path = self.stage.spark, self.stage.folder.path
+        is_plain = "endswith(_metadata.file_name, '.csv')"
+        scans = {
+            "string(content)": spark.read.format("binaryFile").load(path).where(is_plain),
+            "value": spark.read.text(path, wholetext=True).where(f"NOT {is_plain}"),
+        }
+        is_small = f"_metadata.file_size <= {self.stage.whole_file_bytes}"
+        return stack(
+            scan.where(is_small).selectExpr("_metadata.file_name AS stored_name", f"{text} AS content")
+            for text, scan in scans.items()
+        )
+
 
-def _within(scan: DataFrame, extents: list[Row]) -> DataFrame:
-    name, wanted = F.col("_metadata.file_name"), F.lit(False)
-    for extent in extents:
-        wanted |= name.between(extent.first_name, extent.last_name)
-    return scan.where(wanted)
+def _within(extents: list[Row]) -> Column:
+    return reduce(or_, (F.col("stored_name").between(extent.first_name, extent.last_name) for extent in extents))
 
 
 def _located(scan: DataFrame) -> DataFrame:

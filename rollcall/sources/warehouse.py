@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.parallel import run_together
 from rollcall.sources.files import Folder
-from rollcall.sources.schemas import Schema, ddl, empty_frame
+from rollcall.sources.schemas import Schema, ddl, empty_frame, no_rows_sql
 from rollcall.sources.scratch import scratch_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VIEWS = "views"
+_WRITE_LANES = 8
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,17 @@ class Table:
         rows = reduce(DataFrame.unionByName, scans) if scans else empty_frame(spark, schema)
         return rows.select(*(schema if with_batch else self.schema))
 
+    def scan_sql(self) -> str:
+        """The same rows as SQL text, which a catalog can keep."""
+        selects = [no_rows_sql(self.schema)]
+        for folder in self.folders:
+            columns = dict(zip(self.schema, self.schema, strict=True))
+            if self.partition_by:
+                value = self.partition_of(folder)
+                columns[self.partition_by] = "NULL" if value is None else str(value)
+            selects.append(f"SELECT {', '.join(columns.values())} FROM parquet.`{folder}`")
+        return " UNION ALL ".join(f"({select})" for select in selects)
+
 
 @dataclass
 class Snapshot:
@@ -150,8 +162,11 @@ class Transaction(Snapshot):
         if partition_by is None:
             rows.write.parquet(self.folder / batch)
             return [self.folder / batch]
-        # Rebalancing gives few, full files per partition, and splits a partition too large for a task.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self.folder / batch)
+        # Rebalancing gives each partition few, full files. Lanes keep a hot one from going to a single
+        # task, and Spark splits a lane further when it outgrows the advised task size.
+        laned = rows.selectExpr("*", f"spark_partition_id() % {_WRITE_LANES} AS _lane")
+        balanced = laned.hint("rebalance", partition_by, "_lane").drop("_lane")
+        balanced.write.partitionBy(partition_by).parquet(self.folder / batch)
         return [self.folder / f"{batch}/{part}" for part in self.folder.names(f"{batch}/{partition_by}=*")]
 
 
@@ -220,11 +235,18 @@ class Warehouse:
         return tx.read(next(iter(tables)))
 
     def restore(self, name: str, version: int) -> Snapshot:
-        """Bring a changed or dropped table back as it was at a version, as the newest version."""
+        """Bring a table back as it was at a version, as the newest version."""
         with self.transaction(f"RESTORE {name} TO VERSION {version}") as tx:
             tx.tables[name] = self.snapshot(version).tables[name]
         return tx
 
+    def undrop(self, name: str) -> Snapshot:
+        """Bring a dropped table back as it last was."""
+        last_seen = next((past for past in self.history() if name in past.tables), None)
+        if last_seen is None:
+            raise KeyError(f"{self.folder.path} never had a table {name}")
+        return self.restore(name, last_seen.version)
+
     def clone(self, path: str | None = None) -> "Warehouse":
         """A second warehouse that starts from the same stored rows and then goes its own way."""
         source, copy = self.snapshot(), Warehouse(self.spark, path)
@@ -233,8 +255,18 @@ class Warehouse:
             tx.marks = {name: mark for name, mark in source.marks.items() if name != _VIEWS}
         return copy
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small appends as one batch of full files."""
+        with self.transaction(f"COMPACT {name}") as tx:
+            rows, partition_by = tx.read(name), tx.tables[name].partition_by
+            tx.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+
     def expose(self, views: Mapping[str, str]) -> None:
-        """Let SQL reach tables under view names, given as {view: table}. Each commit moves these views along."""
+        """Let SQL reach tables under view names, given as {view: table}. Each commit moves these views along.
+
+        A name with a database, like ``audit.dim_date``, is kept in the catalog for every session that
+        shares it. A plain name is a temporary view of this session.
+        """
         current = self.snapshot()
         known = current.marks.get(_VIEWS, {})
         if views.items() <= known.items():
@@ -244,9 +276,16 @@ class Warehouse:
             tx.marks[_VIEWS] = {**known, **views}
 
 
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Define a view in the catalog if its name has a database, and else for this session."""
+    spark.sql(f"CREATE OR REPLACE {'' if '.' in name else 'TEMPORARY'} VIEW {name} AS {query}")
+
+
 def _point_views_at(snapshot: Snapshot) -> None:
     for view, table in snapshot.marks.get(_VIEWS, {}).items():
-        if table in snapshot.tables:
-            snapshot.read(table).createOrReplaceTempView(view)
+        if table not in snapshot.tables:
+            snapshot.spark.sql(f"DROP VIEW IF EXISTS {view}")
+        elif "." in view:
+            create_view(snapshot.spark, view, snapshot.tables[table].scan_sql())
         else:
-            snapshot.spark.catalog.dropTempView(view)
+            snapshot.read(table).createOrReplaceTempView(view)

@@ -12,8 +12,8 @@ from rollcall.operators.groups import stack, top_per_group
 from rollcall.operators.joins import lookup
 from rollcall.operators.mutations import replace_matching
 from rollcall.plans.audit.months import judge_in_force, license_history, monthly_claims
-from rollcall.plans.cleaning import typed_enrollment
-from rollcall.plans.program import CLAIM_GRAIN, FIRST_AUDITED_MONTH, IS_IMPOSSIBLE, LICENSE_TERMS
+from rollcall.plans.cleaning import typed_enrollment, within_history
+from rollcall.plans.program import CLAIM_GRAIN, IS_IMPOSSIBLE, LICENSE_TERMS
 from rollcall.plans.star.builds import apply_license_changes, dim_operator_initial
 from rollcall.plans.star.tables import DIM_OPERATOR
 from rollcall.registry import job
@@ -21,7 +21,7 @@ from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, ENROLLMENT, Schema, text_columns
 from rollcall.sources.scratch import materialize
 from rollcall.sources.warehouse import Transaction, Warehouse
-from rollcall.streaming.runner import Inbox, run_stream
+from rollcall.streaming.runner import open_inbox, run_stream
 
 BREACH_MONTHS = "breach_months"
 DUPLICATE_ALERTS = "duplicate_alerts"
@@ -68,8 +68,8 @@ def stream_breach_monitor(
     judged again, so a correction that brings a month back within capacity takes it off the list.
     """
     landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, BREACH_MONTHS, _BREACH_SCHEMA)
-    inbox = Inbox.open(landing, CLAIMS.table, warehouse, inbox_dir)
-    claims = inbox.stream().where(as_date_key("claim_month").isNotNull()).where(f"claim_month >= '{FIRST_AUDITED_MONTH}'")
+    inbox = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir)
+    claims = within_history(inbox.stream().withColumn("date_key", as_date_key("claim_month")))
     versions = license_history(landing)
 
     def judge(tx: Transaction, batch: DataFrame) -> None:
@@ -127,7 +127,7 @@ def stream_duplicate_alerts(
         sightings = lookup(tx.read(CLAIM_SIGHTINGS, added.partitions), touched, CLAIM_GRAIN, "left_semi")
         replace_matching(tx, DUPLICATE_ALERTS, touched, _alerts(sightings))
 
-    claims = Inbox.open(landing, CLAIMS.table, warehouse, inbox_dir).stream()
+    claims = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir).stream()
     run_stream(claims, warehouse, "duplicate_alerts", alert, every)
     return warehouse.read(DUPLICATE_ALERTS)
 
@@ -147,7 +147,7 @@ def stream_license_history(
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
     if DIM_OPERATOR not in warehouse.snapshot().tables:
         dim_operator_initial(spark, data_dir, warehouse.folder.path)
-    changes = Inbox.open(landing, "license_changes", warehouse, inbox_dir).stream()
+    changes = open_inbox(landing, "license_changes", warehouse, inbox_dir).stream()
     run_stream(changes, warehouse, "license_history", apply_license_changes, every)
     return warehouse.read(DIM_OPERATOR).select("operator_id", "valid_from", "valid_to", *LICENSE_TERMS, "is_current")
 
@@ -170,7 +170,7 @@ def stream_quality_monitor(
     }
     schema = {"load_date": "date"} | dict.fromkeys(counters, "bigint")
     landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, ENROLLMENT_QUALITY, schema)
-    inbox = Inbox.open(landing, ENROLLMENT.table, warehouse, inbox_dir)
+    inbox = open_inbox(landing, ENROLLMENT.table, warehouse, inbox_dir)
     listed = landing.facilities.selectExpr("facility_id", "true AS listed")
     daily = (
         lookup(typed_enrollment(inbox.stream()), listed, "facility_id", "left", skew_from=inbox.backlog())

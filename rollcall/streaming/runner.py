@@ -1,12 +1,13 @@
 """Running a stream into a warehouse so that every batch takes effect exactly once."""
 
 import math
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.sources.files import Folder
+from rollcall.operators.checks import IntegrityError
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import INPUT_SCHEMAS, ddl
 from rollcall.sources.warehouse import Transaction, Warehouse
@@ -33,7 +34,9 @@ def run_stream(
     batch number is committed with the rows, so a batch that Spark replays after a stop is passed over.
     Aggregations deliver the rows that the batch changed.
     """
-    last_batch = f"{name}_last_batch"
+    last_batch, checkpoint = f"{name}_last_batch", f"checkpoints/{name}"
+    if last_batch in warehouse.snapshot().marks and not warehouse.folder.has(checkpoint):
+        raise IntegrityError(f"{warehouse.folder.path} holds rows of the stream {name}, but not its checkpoint")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.snapshot().marks.get(last_batch, -1):
@@ -47,7 +50,7 @@ def run_stream(
     (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode("update")
-        .option("checkpointLocation", warehouse.folder / f"checkpoints/{name}")
+        .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
         .awaitTermination()
@@ -57,25 +60,29 @@ def run_stream(
 class Inbox:
     """A folder in which Parquet files with the rows of one input table keep arriving."""
 
-    def __init__(self, folder: Folder, landing: Landing, table: str):
-        self._folder, self._spark, self._schema = folder, landing.spark, ddl(INPUT_SCHEMAS[table])
-
-    @classmethod
-    def open(cls, landing: Landing, table: str, warehouse: Warehouse, inbox_dir: str | None) -> "Inbox":
-        """Watch ``inbox_dir``. Without one, replay the landed table from an inbox inside the warehouse."""
-        folder = Folder(landing.spark, inbox_dir or warehouse.folder / f"inbox/{table}")
-        if inbox_dir is None and not folder.has("_SUCCESS"):
-            rows = landing.table(table)
-            arrived = next(name for name, data_type in rows.dtypes if data_type == "timestamp_ntz")
-            delivery = F.pmod(F.xxhash64(arrived), F.lit(CATCH_UP_BATCHES))
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
-        return cls(folder, landing, table)
+    def __init__(self, spark: SparkSession, path: str, table: str):
+        self._spark, self._path, self._schema = spark, path, ddl(INPUT_SCHEMAS[table])
 
     def backlog(self) -> DataFrame:
         """The rows that have arrived so far."""
-        return self._spark.read.schema(self._schema).parquet(self._folder.path, recursiveFileLookup=True)
+        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         batch_size = files_per_batch(len(self.backlog().inputFiles()))
         reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", batch_size)
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+        return reader.parquet(self._path, recursiveFileLookup=True)
+
+
+def open_inbox(landing: Landing, table: str, warehouse: Warehouse, inbox_dir: str | None) -> Inbox:
+    """Watch ``inbox_dir``. Without one, backfill: copy the landed rows once into an inbox in the warehouse."""
+    if inbox_dir:
+        return Inbox(landing.spark, inbox_dir, table)
+    backfill = f"{table}_backfill_inbox"
+    if backfill not in warehouse.snapshot().marks:
+        rows = landing.table(table)
+        arrived = next(name for name, data_type in rows.dtypes if data_type == "timestamp_ntz")
+        deliveries = rows.withColumn("delivery", F.pmod(F.xxhash64(arrived), F.lit(CATCH_UP_BATCHES)))
+        with warehouse.transaction(f"BACKFILL inbox FROM {table}") as tx:
+            tx.marks[backfill] = warehouse.folder / f"inbox/{table}-{uuid.uuid4().hex[:12]}"
+            deliveries.write.partitionBy("delivery").parquet(tx.marks[backfill])
+    return Inbox(landing.spark, warehouse.snapshot().marks[backfill], table)
