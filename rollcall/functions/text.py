@@ -19,4 +19,5 @@ def title_cased(column: str) -> Column:
     'St.Orrel-On-Tarn'. An apostrophe does not.
     """
     words = f"split(lower(trim({column})), r'{_WORD_START}')"
-    return F.expr(f"array_join(transform({words}, word -> upper(left(word, 1)) || substr(word, 2)), '')")
+    word_by_word = f"array_join(transform({words}, word -> upper(left(word, 1)) || substr(word, 2)), '')"
+    return F.expr(f"if({column} RLIKE '[^A-Za-z ]', {word_by_word}, initcap(trim({column})))")

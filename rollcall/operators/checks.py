@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from rollcall.parallel import run_together
+
 
 class IntegrityError(RuntimeError):
     """Rows were lost, doubled or left inconsistent."""
 
 
-def require_equal(what: str, expected: object, found: object) -> None:
+def require_same_count(what: str, source: DataFrame, stored: DataFrame) -> None:
+    """Raise unless there are as many stored rows as source rows."""
+    expected, found = run_together(source.sparkSession, source.count, stored.count)
     if expected != found:
-        raise IntegrityError(f"{what}: expected {expected}, found {found}")
+        raise IntegrityError(f"{what}: expected {expected} rows, found {found}")
 
 
 def require_none(what: str, offenders: DataFrame) -> None:
-    """Raise if there is any offending row, saying how many there are and showing one."""
-    count = offenders.count()
-    if count:
-        raise IntegrityError(f"{what}: {count} found, such as {offenders.first().asDict()}")
+    """Raise if there is any offending row, saying how many there are and showing the first."""
+    if first := offenders.orderBy(*offenders.columns).first():
+        raise IntegrityError(f"{what}: {offenders.count()} found, such as {first.asDict()}")

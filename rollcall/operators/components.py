@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import lookup
-from rollcall.sources.scratch import materialize
+from rollcall.storage.scratch import materialize
 
 
 def edges_from_shared_values(members: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:

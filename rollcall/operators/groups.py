@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import lookup
+from rollcall.storage.scratch import materialize
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,6 +53,10 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a column that is true on every row that shares its key with another row."""
-    repeated = repeated_keys(rows, keys).withColumn(flag, F.lit(True))
+    """Add a column that is true on every row that shares its key with another row.
+
+    A window would put each key into one task. Here the repeated keys are counted and stored first, and
+    if they turn out to be few, the rows are not shuffled at all.
+    """
+    repeated = materialize(repeated_keys(rows, keys)).withColumn(flag, F.lit(True))
     return lookup(rows, repeated, keys, "left", null_safe=True).fillna({flag: False})

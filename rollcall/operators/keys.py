@@ -1,4 +1,8 @@
-"""Surrogate keys without gaps, and without sending the rows through one task."""
+"""Surrogate keys, handed out without sending the rows through one task.
+
+Rows are hashed into buckets by their unique business key and numbered within each bucket. The keys
+thus follow from the data and not from its order, and a task that is rerun hands out the same ones.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -11,24 +15,31 @@ from rollcall.session import shuffle_partitions
 _BUCKETS_PER_TASK = 4
 
 
-def assign_keys(rows: DataFrame, business_key: Sequence[str], key: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number the rows from ``after`` + 1 in a first column ``key``; also return the last key given.
+def _bucket_count(rows: DataFrame) -> int:
+    return _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
 
-    Rows are hashed into buckets by their unique business key and numbered within each bucket, which
-    starts where the buckets before it end. Only the bucket sizes are collected. The keys follow
-    from the data and not from its order, so a rerun task hands out the same ones.
-    """
-    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    bucketed = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(business_key)}), {buckets})) AS _bucket")
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    *starts, last_key = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=after)
 
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_bucket]")
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*business_key))
-    return bucketed.select((start + position).alias(key), "*").drop("_bucket"), last_key
+def _numbered_in_buckets(rows: DataFrame, business_key: Sequence[str]) -> DataFrame:
+    """Add each row's _bucket, counted from 0, and its _position there, counted from 1."""
+    bucket = F.pmod(F.xxhash64(*business_key), F.lit(_bucket_count(rows))).cast("int")
+    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*business_key)).cast("bigint")
+    return rows.withColumn("_bucket", bucket).withColumn("_position", position)
+
+
+def dense_keys(rows: DataFrame, business_key: Sequence[str], key: str, after: int = 0) -> DataFrame:
+    """Number the rows from ``after`` + 1 without gaps, in a first column ``key``.
+
+    Each bucket starts where those before it end. Counting them takes a pass over the rows, from which
+    only the bucket sizes are collected.
+    """
+    numbered = _numbered_in_buckets(rows, business_key)
+    sizes = dict(numbered.groupBy("_bucket").count().collect())
+    starts = accumulate((sizes.get(bucket, 0) for bucket in range(_bucket_count(rows))), initial=after)
+    bucket_start = f"array({', '.join(f'{start}L' for start in starts)})[_bucket]"
+    return numbered.selectExpr(f"{bucket_start} + _position AS {key}", *rows.columns)
 
 
-def fill_keys(rows: DataFrame, business_key: Sequence[str], key: str, after: int) -> tuple[DataFrame, int]:
-    """Like ``assign_keys``, but only for the rows whose ``key`` is null. The others keep theirs."""
-    new, last_key = assign_keys(rows.where(f"{key} IS NULL").drop(key), business_key, key, after)
-    return new.unionByName(rows.where(f"{key} IS NOT NULL")), last_key
+def sparse_keys(rows: DataFrame, business_key: Sequence[str], key: str, after: int = 0) -> DataFrame:
+    """Like ``dense_keys`` in a single pass: the buckets take numbers in turn, so the shorter ones leave gaps."""
+    number = f"{after}L + (_position - 1) * {_bucket_count(rows)} + _bucket + 1"
+    return _numbered_in_buckets(rows, business_key).selectExpr(f"{number} AS {key}", *rows.columns)

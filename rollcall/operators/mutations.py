@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import stack
-from rollcall.operators.joins import lookup
-from rollcall.sources.warehouse import Transaction
+from rollcall.operators.joins import fits_broadcast, lookup
+from rollcall.storage.warehouse import Transaction
 
 
 def delete_where(tx: Transaction, table: str, condition: str) -> None:
@@ -28,7 +28,14 @@ def update_where(tx: Transaction, table: str, condition: str, assignments: Mappi
 
 def _take_out_keys(tx: Transaction, table: str, keys: DataFrame) -> DataFrame | None:
     """Detach the folders that hold any of the keys, and return their rows of other keys."""
-    touched = tx.take_out(table, lambda stored: lookup(stored, keys, keys.columns, "left_semi"))
+    if not tx.tables[table].folders:
+        return None
+    touched = tx.read(table)
+    if fits_broadcast(touched):
+        # Rewriting a table this small costs less than searching it.
+        tx.truncate(table)
+    else:
+        touched = tx.take_out(table, lambda stored: lookup(stored, keys, keys.columns, "left_semi"))
     return None if touched is None else lookup(touched, keys, keys.columns, "left_anti")
 
 

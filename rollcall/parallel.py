@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,9 +10,12 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Return the results of the actions in order. A failure is raised once all have ended."""
+    """Return the results of the actions in order. A failure is raised once all have ended.
+
+    Each action keeps the caller's Spark job group and scratch scope.
+    """
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

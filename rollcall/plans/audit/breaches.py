@@ -14,7 +14,7 @@ from rollcall.plans.cleaning import clean_operators, current_claims, typed_claim
 from rollcall.plans.program import IS_APPROVED, PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 
 @job

@@ -12,7 +12,7 @@ from rollcall.plans.profiling.integrity import quality_checks
 from rollcall.plans.program import IS_CAPACITY_FINDING, PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 # For each count that the summary reports: its severity, its name there, and the advice that goes with it.
 _SUMMARY = {

@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import month_index, month_label
 from rollcall.functions.numbers import total_money
-from rollcall.plans.audit.months import (
-    breach_totals,
-    license_history,
-    months_against_history,
-    operator_versions,
-    with_terms_in_force,
-)
+from rollcall.plans.audit.months import breach_totals, months_against_history
 from rollcall.plans.cleaning import clean_operators, typed_enrollment, with_operator_id, within_history
+from rollcall.plans.licenses import license_history, operator_versions, with_terms_in_force
 from rollcall.plans.program import IS_APPROVED, LICENSE_TERMS, PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.scratch import materialize
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Warehouse
 
 
 @job

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date, date_key_of, month_label
 from rollcall.operators.joins import lookup
-from rollcall.plans.audit.months import license_history, monthly_claims, with_terms_in_force
+from rollcall.plans.audit.months import monthly_claims
+from rollcall.plans.licenses import license_history, with_terms_in_force
 from rollcall.plans.program import IS_CAPACITY_FINDING
 from rollcall.registry import job
 from rollcall.sources.landing import Landing

@@ -6,12 +6,11 @@ Claims are filed per facility, but a licence covers all of an operator's facilit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import as_date_key, first_day
+from rollcall.functions.dates import as_date_key
 from rollcall.functions.numbers import total_money, total_prorated_sql
-from rollcall.operators.history import build_versions, covering_a_month_start
-from rollcall.operators.joins import lookup
 from rollcall.plans.cleaning import clean_operators, typed_claims, with_operator_id
-from rollcall.plans.program import FIRST_AUDITED_MONTH, HISTORY_START, LICENSE_TERMS
+from rollcall.plans.licenses import license_history, with_terms_in_force
+from rollcall.plans.program import FIRST_AUDITED_MONTH
 from rollcall.sources.landing import Landing
 
 
@@ -43,28 +42,6 @@ def months_against_register(landing: Landing, operators: DataFrame | None = None
     return months.withColumn("excess", F.expr("children_claimed - licensed_capacity"))
 
 
-def operator_versions(operators: DataFrame, license_changes: DataFrame) -> DataFrame:
-    """The licence history of cleaned operators: one row per stretch of days with the same terms."""
-    return build_versions(operators, license_changes, "operator_id", LICENSE_TERMS, HISTORY_START)
-
-
-def license_history(landing: Landing) -> DataFrame:
-    """The versions of every listed operator's terms, without its other columns."""
-    terms = clean_operators(landing.operators).select("operator_id", *LICENSE_TERMS)
-    return operator_versions(terms, landing.license_changes)
-
-
-def with_terms_in_force(months: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows, at most a few per operator_id and date_key, to the version covering the month's first day.
-
-    Its capacity is named capacity_in_force. Rows that no version covers drop out, unless ``how`` is left.
-    """
-    in_force = covering_a_month_start(versions).withColumnRenamed("licensed_capacity", "capacity_in_force")
-    dated = months.withColumn("month_start", first_day())
-    joined = lookup(dated, in_force, "operator_id", how, where="month_start BETWEEN valid_from AND valid_to", even=True)
-    return joined.drop("month_start")
-
-
 def judge_in_force(months: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows of ``monthly_claims`` that history covers, with the terms in force and the ``excess`` over them."""
     judged = with_terms_in_force(months.withColumn("date_key", as_date_key("claim_month")), versions)

@@ -14,8 +14,8 @@ from rollcall.plans.cleaning import clean_operators, typed_claims, with_operator
 from rollcall.plans.program import PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.scratch import materialize
-from rollcall.sources.warehouse import Transaction, Warehouse
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Transaction, Warehouse
 
 MONTHLY_TOTALS = "monthly_totals"
 RUN_FINDINGS = "run_findings"

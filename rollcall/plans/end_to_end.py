@@ -1,32 +1,27 @@
 """From staged CSV files to the published audit, as one job that can be stopped and run again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators.checks import require_equal
-from rollcall.operators.groups import latest_per_key
+from rollcall.operators.checks import require_same_count
 from rollcall.parallel import run_together
-from rollcall.plans.ingest.loader import RECORD_POSITION
 from rollcall.plans.ingest.loads import run_load
 from rollcall.plans.ingest.policies import LoadOptions, Resent
 from rollcall.plans.program import PERSISTENT_MONTHS
-from rollcall.plans.star.builds import write_star
-from rollcall.plans.star.tables import DIM_FACILITY, DIM_OPERATOR, FACT_CLAIMS
+from rollcall.plans.star.model import write_star
+from rollcall.plans.star.tables import DIM_DATE, DIM_FACILITY, DIM_OPERATOR, FACT_CLAIMS
 from rollcall.plans.star.views import publish_capacity_audit
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import CLAIMS, FACILITIES, INPUT_SCHEMAS, OPERATORS, Feed, empty_frame
-from rollcall.sources.warehouse import Snapshot, Warehouse
+from rollcall.sources.schemas import CLAIMS, FACILITIES, OPERATORS
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Warehouse
 
 _STAR_BUILT_FROM = "star_built_from_version"
 _MODELLED_FEEDS = (OPERATORS, FACILITIES, CLAIMS)
 
 
-def _last_records(landed: Snapshot, feed: Feed) -> DataFrame:
-    """The last landed record of each id. A record without an id can be nobody's parent."""
-    records = landed.read(feed.table).dropna(subset=[feed.id_column])
-    return latest_per_key(records, [feed.id_column], list(RECORD_POSITION))
-
-
 def _star_is_current(warehouse: Warehouse) -> bool:
     now = warehouse.snapshot()
     if FACT_CLAIMS not in now.tables or _STAR_BUILT_FROM not in now.marks:
@@ -36,20 +31,21 @@ def _star_is_current(warehouse: Warehouse) -> bool:
 
 
 def _model_landed_files(warehouse: Warehouse, aliases: DataFrame) -> None:
-    spark, landed = warehouse.spark, warehouse.snapshot()
-    landing = Landing(spark, warehouse.folder.path).with_tables(
-        raw_operators=_last_records(landed, OPERATORS),
-        raw_facilities=_last_records(landed, FACILITIES),
-        region_aliases=aliases,
-        license_changes=empty_frame(spark, INPUT_SCHEMAS["license_changes"]),
-    )
+    spark, landed = warehouse.spark, Landing(warehouse.spark, warehouse.folder.path)
     with warehouse.transaction("BUILD star") as tx:
-        _, *landed_ids = run_together(
-            spark, lambda: write_star(tx, landing), landing.operators.count, landing.facilities.count
+        operators, facilities = run_together(
+            spark, partial(materialize, landed.operators), partial(materialize, landed.facilities)
+        )
+        # A fresh extract restates an operator or facility outright, so the dimensions start afresh too.
+        for dimension in (DIM_DATE, DIM_OPERATOR, DIM_FACILITY):
+            tx.drop(dimension)
+        write_star(tx, landed.with_tables(raw_operators=operators, raw_facilities=facilities, region_aliases=aliases))
+        run_together(
+            spark,
+            partial(require_same_count, DIM_OPERATOR, operators, tx.read(DIM_OPERATOR).where("is_current")),
+            partial(require_same_count, DIM_FACILITY, facilities, tx.read(DIM_FACILITY)),
         )
-        modelled = run_together(spark, tx.read(DIM_OPERATOR).count, tx.read(DIM_FACILITY).count)
-        require_equal("operators and facilities in the dimensions", landed_ids, modelled)
-        tx.marks[_STAR_BUILT_FROM] = landed.version
+        tx.marks[_STAR_BUILT_FROM] = tx.version
 
 
 @job

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key, moment
-from rollcall.operators.checks import require_equal
+from rollcall.operators.checks import require_same_count
 from rollcall.operators.groups import latest_per_key, stack
 from rollcall.operators.joins import lookup
-from rollcall.parallel import run_together
 from rollcall.plans.cleaning import current_claims
 from rollcall.plans.ingest.ledger import LEDGER, last_uploads
-from rollcall.plans.ingest.loader import QUARANTINE, RECORD_POSITION
+from rollcall.plans.ingest.loader import QUARANTINE
 from rollcall.plans.ingest.loads import EVERY_CLAIMS_UPLOAD, run_load
 from rollcall.plans.ingest.policies import Resent
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import CLAIMS, Feed
+from rollcall.sources.schemas import CLAIMS, RECORD_POSITION, Feed
 from rollcall.sources.stage import of_feeds
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 CURRENT_CLAIMS = "current_claims"
 
@@ -71,7 +70,7 @@ def resolve_quarantine(warehouse: Warehouse, feed: Feed) -> None:
         )
         others = quarantine.where(f"feed <> '{feed.name}'")
         tx.replace(QUARANTINE, others.unionByName(resolved.select(*quarantine.columns)))
-        require_equal("quarantine entries", *run_together(tx.spark, quarantine.count, tx.read(QUARANTINE).count))
+        require_same_count(QUARANTINE, quarantine, tx.read(QUARANTINE))
 
 
 @job
@@ -130,7 +129,7 @@ def claims_upsert(
     or a new one inserted.
     """
     warehouse = Warehouse(spark, out_dir)
-    if CURRENT_CLAIMS not in warehouse.snapshot().tables:
+    if not warehouse.has(CURRENT_CLAIMS):
         seed_current_claims(warehouse, Landing(spark, data_dir).claims)
     run_load(spark, stage_dir or data_dir, warehouse.folder.path, replace(EVERY_CLAIMS_UPLOAD, require_id=True))
     merge_loaded_claims(warehouse)

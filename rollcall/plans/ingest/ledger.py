@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rollcall.operators.groups import latest_per_key, stack
 from rollcall.operators.joins import lookup
 from rollcall.plans.ingest.policies import LoadOptions, Resent
-from rollcall.sources.schemas import text_columns
-from rollcall.sources.scratch import materialize
+from rollcall.storage.columns import text_columns
+from rollcall.storage.scratch import materialize
 
 LEDGER = "load_ledger"
 LEDGER_SCHEMA = {

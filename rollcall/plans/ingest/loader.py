@@ -21,13 +21,11 @@ from rollcall.parallel import run_together
 from rollcall.plans.ingest.ledger import LEDGER, LEDGER_SCHEMA, decide
 from rollcall.plans.ingest.policies import LoadOptions, OnError, Resent
 from rollcall.sources.csv_format import IS_RECORD, with_errors, with_fields
-from rollcall.sources.schemas import Feed, text_columns
-from rollcall.sources.scratch import materialize
+from rollcall.sources.schemas import RECORD_POSITION, Feed
 from rollcall.sources.stage import UPLOADS, Stage, StagedFiles, of_feeds
-from rollcall.sources.warehouse import Transaction, Warehouse
-
-# Besides the usual lineage, a loaded row says exactly where it stood. Later records sort last by these.
-RECORD_POSITION = {"_uploaded_at": "timestamp_ntz", "_file_id": "bigint", "_line_number": "bigint"}
+from rollcall.storage.columns import text_columns
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Transaction, Warehouse
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = {
@@ -55,23 +53,24 @@ HISTORY_SCHEMA = {
 def load(stage: Stage, warehouse: Warehouse, options: LoadOptions, uploads: DataFrame | None = None) -> int:
     """Load what is new in the stage, or among ``uploads``, and return the number of files read.
 
-    A refused file stays out of the ledger, so a later load, perhaps under another policy, tries it again.
+    A refused file stays out of the ledger, so that a load under another policy tries it again.
     """
     policy = OnError.named(options.on_error)
-    tx = warehouse.begin(f"LOAD {', '.join(feed.table for feed in options.feeds)} ON ERROR {policy.name}")
-    tables_before = dict(tx.tables)
-    _prepare_tables(tx, options)
-
-    offered = of_feeds(stage.uploads() if uploads is None else uploads, options.feeds)
-    decisions = decide(offered, tx.read(LEDGER), options)
-    files = stage.select(decisions.where("action = 'loaded'").select(*UPLOADS))
-    passed_over = decisions.where("action <> 'loaded'").withColumn("rows_loaded", F.expr("0L")).select(*LEDGER_SCHEMA)
-    if files.count:
-        _load_files(tx, files, policy, options, passed_over)
-    elif not passed_over.isEmpty():
-        tx.append(LEDGER, passed_over)
-    if tx.tables != tables_before:
-        warehouse.commit(tx)
+    statement = f"LOAD {', '.join(feed.table for feed in options.feeds)} ON ERROR {policy.name}"
+    with warehouse.transaction(statement, only_if_changed=True) as tx:
+        _prepare_tables(tx, options)
+        offered = of_feeds(stage.uploads() if uploads is None else uploads, options.feeds)
+        decisions = decide(offered, tx.read(LEDGER), options)
+        wanted = decisions.where("action = 'loaded'").select(*UPLOADS)
+        if not policy.statement:
+            # A file that is judged alone would only be refused again.
+            wanted = wanted.join(_refusals(tx, policy), "file_id", "left_anti")
+        files = stage.select(wanted)
+        passed_over = decisions.where("action <> 'loaded'").selectExpr("*", "0L AS rows_loaded").select(*LEDGER_SCHEMA)
+        if files.count:
+            _load_files(tx, files, policy, options, passed_over)
+        elif not passed_over.isEmpty():
+            tx.append(LEDGER, passed_over)
     return files.count
 
 
@@ -121,19 +120,23 @@ def _prepare_tables(tx: Transaction, options: LoadOptions) -> None:
         run_together(tx.spark, *(partial(delete_where, tx, table, of_these_feeds) for table in (QUARANTINE, LEDGER)))
 
 
+def _refusals(tx: Transaction, policy: OnError) -> DataFrame:
+    """The files that the history already shows as refused under the policy."""
+    return tx.read(HISTORY).where(F.col("on_error") == policy.name).where("refused").select("file_id", "refused")
+
+
 def _load_files(
     tx: Transaction, files: StagedFiles, policy: OnError, options: LoadOptions, passed_over: DataFrame
 ) -> None:
     tally = materialize(_tally(with_errors(files.lines(), options.require_id)))
     verdicts = _verdicts(files.uploads, tally, policy, tx.committed_at)
-    known_refusals = tx.read(HISTORY).where("refused").select("file_id", "on_error", "refused")
-    recorded = tx.append(HISTORY, verdicts.join(known_refusals, known_refusals.columns, "left_anti"))
+    recorded = tx.append(HISTORY, verdicts.join(_refusals(tx, policy), ["file_id", "refused"], "left_anti"))
     accepted = recorded.scan(tx.spark).where("NOT refused")
 
     def land(feed: Feed) -> DataFrame:
         if options.resent is Resent.REPLACE:
             delete_matching(tx, feed.table, of_feeds(accepted, [feed]).selectExpr("file_name AS _source_file"))
-        checked = with_errors(files.narrowed(accepted, feed).lines(), options.require_id)
+        checked = with_errors(files.lines([feed], among=accepted), options.require_id)
         landed = tx.append(feed.table, landing_rows(checked, feed, tx.committed_at))
         return landed.scan(tx.spark).selectExpr("_file_id AS file_id", "1L AS landed")
 

@@ -17,9 +17,9 @@ from rollcall.plans.ingest.ledger import LEDGER, last_uploads
 from rollcall.plans.ingest.loader import HISTORY, QUARANTINE, load
 from rollcall.plans.ingest.policies import LEDGER_MEMORY_DAYS, LoadOptions, Resent
 from rollcall.registry import job
-from rollcall.sources.schemas import CLAIMS, FEEDS
+from rollcall.sources.schemas import CLAIMS, FEEDS, feed_named
 from rollcall.sources.stage import open_stage
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 EVERY_UPLOAD = LoadOptions(on_error="CONTINUE", resent=Resent.LOAD_AGAIN)
 EVERY_CLAIMS_UPLOAD = replace(EVERY_UPLOAD, feeds=(CLAIMS,))
@@ -32,6 +32,41 @@ def run_load(spark: SparkSession, source_dir: str, out_dir: str | None, options:
     return warehouse
 
 
+@job
+def load_files(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    feeds: tuple[str, ...] = tuple(feed.name for feed in FEEDS),
+    on_error: str = "SKIP_FILE_10%",
+    resent: Resent = Resent.REPLACE,
+    require_id: bool = True,
+    force: bool = False,
+    truncate: bool = False,
+) -> DataFrame:
+    """Run the loader with any of its options, and sum up the load history by table and status.
+
+    ``on_error`` is CONTINUE, SKIP_FILE, SKIP_FILE_<n>, SKIP_FILE_<n>%, ABORT_STATEMENT or ABORT_DAY.
+    ``resent`` says what a file name that comes again does: skip_unchanged, load_again or replace.
+    ``force`` ignores the ledger, and ``truncate`` empties the feeds' tables first.
+    """
+    options = LoadOptions(
+        tuple(map(feed_named, feeds)), on_error, resent, force=force, truncate=truncate, require_id=require_id
+    )
+    return (
+        run_load(spark, source_dir, out_dir, options)
+        .read(HISTORY)
+        .groupBy("table_name", "status")
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("sum(row_parsed) AS rows_parsed"),
+            F.expr("sum(row_count) AS rows_loaded"),
+            F.expr("sum(if(refused, 0, error_count)) AS rows_quarantined"),
+            F.expr("sum(if(refused, row_parsed, 0)) AS rows_refused"),
+        )
+    )
+
+
 @job
 def landing_load(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, on_error: str = "SKIP_FILE"

@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 
 from rollcall.sources.schemas import FEEDS, Feed
 
@@ -47,7 +47,7 @@ class OnError:
         raise ValueError(f"unknown error policy {name!r}")
 
 
-class Resent(Enum):
+class Resent(StrEnum):
     """What becomes of an upload whose file name has come before."""
 
     SKIP_UNCHANGED = "skip_unchanged"

@@ -9,7 +9,7 @@ from rollcall.plans.audit.reconciliation import claims_and_enrollment
 from rollcall.plans.cleaning import clean_operators
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.scratch import materialize
+from rollcall.storage.scratch import materialize
 
 _PEER_GROUP = ["region", "operator_type", "claim_month"]
 _MIN_OWN_MONTHS = 4

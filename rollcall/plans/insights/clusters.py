@@ -9,7 +9,7 @@ from rollcall.functions.dates import as_date_key
 from rollcall.plans.audit.months import months_against_register
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.scratch import materialize
+from rollcall.storage.scratch import materialize
 
 _FEATURES = ["mean_use", "breach_share"]
 _POINTS_PER_TASK = 1_000_000

@@ -11,7 +11,7 @@ from rollcall.plans.audit.months import monthly_claims
 from rollcall.plans.cleaning import clean_operators
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.scratch import materialize
+from rollcall.storage.scratch import materialize
 
 
 def operator_groups(landing: Landing) -> DataFrame:

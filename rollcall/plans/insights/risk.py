@@ -15,13 +15,13 @@ from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
 from rollcall.parallel import run_together
 from rollcall.plans.audit.inspections import dated_inspections
-from rollcall.plans.audit.months import license_history, with_terms_in_force
 from rollcall.plans.audit.reconciliation import claims_and_enrollment
 from rollcall.plans.cleaning import clean_operators, with_operator_id
+from rollcall.plans.licenses import license_history, with_terms_in_force
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.scratch import materialize
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Warehouse
 
 _SO_FAR = "OVER (PARTITION BY operator_id ORDER BY date_key)"
 

@@ -10,7 +10,7 @@ from rollcall.plans.cleaning import approved_claims, clean_operators
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, ENROLLMENT
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers take 8 KB and give a standard error of 0.8 percent.
 _HLL_PRECISION = 14

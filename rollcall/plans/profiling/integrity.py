@@ -14,7 +14,7 @@ from rollcall.plans.program import ENROLLMENT_FAULTS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, ENROLLMENT, FACILITIES, FEEDS, INSPECTIONS, OPERATORS
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 _PARENTS = {FACILITIES: OPERATORS, INSPECTIONS: OPERATORS, ENROLLMENT: FACILITIES, CLAIMS: FACILITIES}
 

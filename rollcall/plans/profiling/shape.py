@@ -10,9 +10,9 @@ from rollcall.functions.numbers import ratio
 from rollcall.operators.groups import stack, stack_labelled
 from rollcall.operators.profile import profile_text_columns
 from rollcall.registry import job
-from rollcall.sources.files import file_listing
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import FEEDS
+from rollcall.storage.files import file_listing
 
 
 @job

@@ -1,23 +1,20 @@
 """Values that are misspelled, impossible or unreadable."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date, as_date_key, date_form
 from rollcall.functions.numbers import as_amount, as_count, is_numeral
 from rollcall.functions.text import normalized
-from rollcall.operators.checks import require_equal
+from rollcall.operators.checks import require_same_count
 from rollcall.operators.groups import stack, stack_labelled
 from rollcall.operators.profile import value_counts
-from rollcall.parallel import run_together
 from rollcall.plans.cleaning import map_regions, typed_enrollment
 from rollcall.plans.program import CODE_LISTS, ENROLLMENT_FAULTS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, FEEDS
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 
 @job
@@ -186,16 +183,13 @@ def typed_claims_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
     Returns the rows of both.
     """
     claims = Landing(spark, data_dir).claims
-    cast = cast_claims(claims).persist()
-    try:
-        with Warehouse(spark, out_dir).transaction("CAST claims") as tx:
-            run_together(
-                spark,
-                partial(tx.replace, "typed_claims", cast.where("outcome = 'typed'").drop("raw", "failed_columns")),
-                partial(tx.replace, "typed_claims_quarantine", cast.where("outcome <> 'typed'")),
-            )
-            stored = stack([tx.read("typed_claims_quarantine").drop("raw"), tx.read("typed_claims")])
-            require_equal("typed and quarantined claims", *run_together(spark, claims.count, stored.count))
-    finally:
-        cast.unpersist()
+    cast = cast_claims(claims).withColumn("raw", F.expr("if(outcome = 'typed', NULL, raw)"))
+    columns = {
+        "typed_claims_quarantine": cast.columns,
+        "typed_claims": cast.drop("raw", "failed_columns").columns,
+    }
+    with Warehouse(spark, out_dir).transaction("CAST claims") as tx:
+        tx.replace_split(cast, F.expr("if(outcome = 'typed', 'typed_claims', 'typed_claims_quarantine')"), columns)
+        stored = stack(tx.read(table) for table in columns).drop("raw")
+        require_same_count("typed and quarantined claims", claims, stored)
     return stored

@@ -1,30 +1,26 @@
-"""Jobs that build and maintain the star in ``out_dir``. Each checks its tables before it commits them."""
+"""Jobs that build the star in ``out_dir``. Each checks its tables before it commits them."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import moment, month_label
 from rollcall.operators.groups import stack_labelled
 from rollcall.operators.joins import lookup
 from rollcall.parallel import run_together
-from rollcall.plans.arrivals import find_arrivals, landed_between
-from rollcall.plans.audit.months import with_terms_in_force
 from rollcall.plans.cleaning import clean_operators
 from rollcall.plans.star.dimensions import (
     date_rows,
+    licensed_facilities,
     merge_facility_changes,
-    merge_license_changes,
     month_texts,
     verify_dimensions,
     write_dim_facility,
     write_dim_operator,
     write_dimensions,
-    write_entity_dimensions,
 )
-from rollcall.plans.star.facts import rekey_fact, reload_claim_months, write_claims_fact, write_enrollment_fact
+from rollcall.plans.star.facts import write_enrollment_fact
+from rollcall.plans.star.model import apply_license_changes, open_star, update_entity_dimensions, write_star
 from rollcall.plans.star.tables import (
     DIM_AGE_BAND,
     DIM_DATE,
@@ -33,33 +29,10 @@ from rollcall.plans.star.tables import (
     DIM_REGION,
     FACT_CLAIMS,
     FACT_ENROLLMENT,
-    FACTS,
 )
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.warehouse import Snapshot, Transaction, Warehouse
-
-_FACTS_BEFORE = "claims_fact_holds_claims_before"
-
-
-def write_star(tx: Transaction, landing: Landing) -> None:
-    """Write and verify the dimensions and the claims fact. They share a transaction because they share keys."""
-    write_dimensions(tx, landing)
-    run_together(tx.spark, partial(verify_dimensions, tx), partial(write_claims_fact, tx, landing.claims))
-
-
-def build_star(warehouse: Warehouse, landing: Landing) -> Snapshot:
-    with warehouse.transaction("BUILD star") as tx:
-        write_star(tx, landing)
-    return tx
-
-
-def apply_license_changes(tx: Transaction, changes: DataFrame) -> None:
-    """Merge licence changes into the operator dimension, and re-point whichever facts are stored."""
-    versions_before = tx.read(DIM_OPERATOR)
-    merge_license_changes(tx, changes)
-    rekeyings = [partial(rekey_fact, tx, fact, versions_before) for fact in FACTS if fact in tx.tables]
-    run_together(tx.spark, partial(verify_dimensions, tx), *rekeyings)
+from rollcall.storage.warehouse import Snapshot, Warehouse
 
 
 @job
@@ -87,7 +60,7 @@ def dim_operator_history(spark: SparkSession, data_dir: str, out_dir: str | None
     ``license_changes_set_aside``.
     """
     warehouse = Warehouse(spark, out_dir)
-    if DIM_OPERATOR not in warehouse.snapshot().tables:
+    if not warehouse.has(DIM_OPERATOR):
         dim_operator_initial(spark, data_dir, warehouse.folder.path)
     with warehouse.transaction(f"MERGE license_changes INTO {DIM_OPERATOR}") as tx:
         apply_license_changes(tx, Landing(spark, data_dir).license_changes)
@@ -109,7 +82,7 @@ def dim_facility_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     The dimension is built first if there is none.
     """
     warehouse = Warehouse(spark, out_dir)
-    if DIM_FACILITY not in warehouse.snapshot().tables:
+    if not warehouse.has(DIM_FACILITY):
         dim_facility(spark, data_dir, warehouse.folder.path)
     with warehouse.transaction(f"MERGE facility_changes INTO {DIM_FACILITY}") as tx:
         merge_facility_changes(tx, Landing(spark, data_dir).facility_changes)
@@ -118,7 +91,10 @@ def dim_facility_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def dimension_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and verify the date, operator and facility dimensions, and count their rows and business keys."""
+    """Build and verify the date, operator and facility dimensions, and count their rows and business keys.
+
+    This starts afresh, with new keys, so any facts in ``out_dir`` are dropped and have to be built again.
+    """
     with Warehouse(spark, out_dir).transaction("BUILD dimensions") as tx:
         write_dimensions(tx, Landing(spark, data_dir))
         verify_dimensions(tx)
@@ -139,7 +115,7 @@ def _through_dimensions(star: Snapshot, fact: str, *operator_columns: str) -> Da
 
 
 def key_resolution(star: Snapshot) -> DataFrame:
-    """One row that counts how many rows of the claims fact have and lack each key."""
+    """One row that counts how many rows of the claims fact have each key."""
     per_facility = (
         star.read(FACT_CLAIMS)
         .groupBy("facility_key")
@@ -150,20 +126,17 @@ def key_resolution(star: Snapshot) -> DataFrame:
             F.expr("count_if(is_duplicate_grain) AS duplicates"),
         )
     )
-    listed = star.read(DIM_OPERATOR).where("is_current").selectExpr("operator_id", "true AS licensed")
-    licensed_sites = lookup(star.read(DIM_FACILITY).select("facility_key", "operator_id"), listed, "operator_id")
     return (
-        per_facility.join(licensed_sites, "facility_key", "left")
+        per_facility.join(licensed_facilities(star), "facility_key", "left")
         .selectExpr(
             "sum(total) AS total",
             "sum(has_operator) AS has_operator",
             "sum(total) FILTER (WHERE facility_key IS NOT NULL) AS has_facility",
             "sum(has_date) AS has_date",
-            "sum(has_date - has_operator) FILTER (WHERE licensed) AS outside_history",
+            "sum(has_date - has_operator) FILTER (WHERE operator_id IS NOT NULL) AS outside_history",
             "sum(duplicates) AS duplicate_grain_rows",
         )
         .fillna(0)
-        .selectExpr("*", *(f"total - has_{key} AS lacks_{key}" for key in ("operator", "facility", "date")))
     )
 
 
@@ -171,69 +144,38 @@ def key_resolution(star: Snapshot) -> DataFrame:
 def fact_claims_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the claims fact: typed measures, surrogate keys, the operator version in force, a flag on doubles.
 
-    Writes the star, and ``key_resolution`` with the number of rows that lack each key. Returns the
-    fact with the business keys and the capacity that its keys lead to.
+    Stored dimensions keep their keys and gain what is new; missing ones are built. ``unresolved_keys``
+    gets the number of rows that lack each key. Returns the fact with what its keys lead to.
     """
-    warehouse = Warehouse(spark, out_dir)
-    star = build_star(warehouse, Landing(spark, data_dir))
-    warehouse.publish(key_resolution=key_resolution(star))
-    return _through_dimensions(star, FACT_CLAIMS, "operator_id", "valid_from", "licensed_capacity AS capacity_in_force")
+    lacking = (f"count_if({key}_key IS NULL) AS lacks_{key}" for key in ("operator", "facility", "date"))
+    with Warehouse(spark, out_dir).transaction(f"BUILD {FACT_CLAIMS}") as tx:
+        write_star(tx, Landing(spark, data_dir))
+        tx.replace("unresolved_keys", tx.read(FACT_CLAIMS).selectExpr("count(*) AS total", *lacking))
+    return _through_dimensions(tx, FACT_CLAIMS, "operator_id", "valid_from", "licensed_capacity AS capacity_in_force")
 
 
 @job
 def fact_key_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the star, and count how many claims resolved each key and how many predate all licence history."""
-    star = build_star(Warehouse(spark, out_dir), Landing(spark, data_dir))
-    return key_resolution(star).drop("lacks_operator", "lacks_facility", "lacks_date")
-
-
-@job
-def fact_claims_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_build_before: datetime = datetime(2026, 1, 1)
-) -> DataFrame:
-    """Load newly landed claims into the stored fact, rewriting only the months that they are for.
+    """Verify the star: count how many claims resolved each key and how many predate all licence history.
 
-    If ``out_dir`` has no fact that this job keeps, the star is first built from the claims landed before
-    ``first_build_before``. Returns the fact's totals per month, and whether this run reloaded it.
+    The star is built first if there is none. Fails if a dimension key repeats or versions overlap.
     """
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    stored = warehouse.snapshot()
-    if FACT_CLAIMS not in stored.tables or _FACTS_BEFORE not in stored.marks:
-        with warehouse.transaction("BUILD star") as stored:
-            early = landed_between(landing.claims, None, first_build_before)
-            write_star(stored, landing.with_tables(raw_subsidy_claims=early))
-            stored.marks[_FACTS_BEFORE] = str(first_build_before)
-
-    reloaded = set()
-    if arrivals := find_arrivals(landing.claims, stored.marks[_FACTS_BEFORE]):
-        reloaded = arrivals.claim_months
-        with warehouse.transaction(f"REFRESH {FACT_CLAIMS}") as tx:
-            reload_claim_months(tx, landing.claims, reloaded)
-            tx.marks[_FACTS_BEFORE] = arrivals.next_start
-    return (
-        warehouse.read(FACT_CLAIMS)
-        .groupBy("date_key")
-        .agg(
-            F.expr("count(*) AS claim_rows"),
-            F.expr("count(operator_key) AS has_operator"),
-            F.expr("count_if(is_duplicate_grain) AS duplicate_grain_rows"),
-            F.expr("sum(claim_amount) AS total_amount"),
-        )
-        .withColumn("reloaded", F.expr("coalesce(date_key, 0)").isin([month or 0 for month in reloaded]))
-    )
+    warehouse = Warehouse(spark, out_dir)
+    if warehouse.has(FACT_CLAIMS):
+        verify_dimensions(warehouse.snapshot())
+    return key_resolution(open_star(spark, data_dir, warehouse.folder.path).snapshot())
 
 
 @job
 def fact_enrollment_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the enrollment fact on the shared dimensions plus age band and region.
 
-    Stored dimensions are used as they are, so that both facts hold the same keys; they are built if
-    one is missing. Returns the fact with its keys replaced by what they stand for.
+    Stored dimensions keep their keys, so that both facts hold the same ones, and missing ones are
+    built. Returns the fact with its keys replaced by what they stand for.
     """
     landing = Landing(spark, data_dir)
     with Warehouse(spark, out_dir).transaction(f"BUILD {FACT_ENROLLMENT}") as tx:
-        if not {DIM_OPERATOR, DIM_FACILITY} <= tx.tables.keys():
-            write_entity_dimensions(tx, landing)
+        update_entity_dimensions(tx, landing)
         run_together(spark, partial(verify_dimensions, tx), partial(write_enrollment_fact, tx, landing.enrollment))
     described = _through_dimensions(tx, FACT_ENROLLMENT, "operator_id", "valid_from")
     return (
@@ -253,50 +195,3 @@ def fact_enrollment_build(spark: SparkSession, data_dir: str, out_dir: str | Non
             "is_duplicate_grain",
         )
     )
-
-
-@job
-def fact_late_change_rekey(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, known_before: datetime = datetime(2025, 10, 1)
-) -> DataFrame:
-    """Re-point stored facts when licence changes arrive late, and show the months now judged under other terms.
-
-    If ``out_dir`` has no star yet, one is first built from the changes received before ``known_before``.
-    """
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    before = warehouse.snapshot()
-    if FACT_CLAIMS not in before.tables:
-        early_changes = landing.license_changes.where(F.col("received_at") < moment(known_before))
-        before = build_star(warehouse, landing.with_tables(license_changes=early_changes))
-    with warehouse.transaction(f"MERGE license_changes INTO {DIM_OPERATOR}") as after:
-        apply_license_changes(after, landing.license_changes)
-
-    new_terms = after.read(DIM_OPERATOR).selectExpr(
-        "operator_key", "operator_id", "licensed_capacity AS new_capacity", "license_status AS new_status"
-    )
-    old_terms = before.read(DIM_OPERATOR).selectExpr(
-        "operator_id", "valid_from", "valid_to", "licensed_capacity AS old_capacity", "license_status AS old_status"
-    )
-    months = (
-        after.read(FACT_CLAIMS)
-        .groupBy("operator_key", "date_key")
-        .agg(F.expr("count(*) AS claim_rows"), F.expr("sum(claimed_children) AS children_claimed"))
-        .join(new_terms, "operator_key")
-    )
-    return (
-        with_terms_in_force(months, old_terms)
-        .where("NOT (old_capacity <=> new_capacity AND old_status <=> new_status)")
-        .withColumn("claim_month", month_label())
-        .selectExpr(
-            "operator_id",
-            "claim_month",
-            "claim_rows",
-            "children_claimed",
-            "old_capacity",
-            "new_capacity",
-            "old_status",
-            "new_status",
-            "children_claimed > old_capacity AS was_breach",
-            "children_claimed > new_capacity AS is_breach",
-        )
-    )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key
 from rollcall.operators.checks import require_none
-from rollcall.operators.groups import latest_per_key, repeated_keys, stack
+from rollcall.operators.groups import latest_per_key, repeated_keys, stack, stack_labelled
 from rollcall.operators.history import VALIDITY, broken_versions, opening_versions
 from rollcall.operators.joins import lookup
-from rollcall.operators.keys import assign_keys, fill_keys
-from rollcall.operators.mutations import replace_matching
+from rollcall.operators.keys import dense_keys, sparse_keys
+from rollcall.operators.mutations import delete_matching, replace_matching
 from rollcall.parallel import run_together
-from rollcall.plans.audit.months import operator_versions
 from rollcall.plans.cleaning import clean_facilities, clean_operators
+from rollcall.plans.licenses import operator_versions
 from rollcall.plans.program import HISTORY_START
 from rollcall.plans.star.tables import (
     DIM_DATE,
@@ -26,14 +26,16 @@ from rollcall.plans.star.tables import (
 )
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import INPUT_SCHEMAS
-from rollcall.sources.scratch import materialize
-from rollcall.sources.warehouse import Snapshot, Transaction
-
-# Keys are never handed out twice, even after the version that held one has gone.
-_LAST_OPERATOR_KEY = "last_operator_key"
-_LAST_FACILITY_KEY = "last_facility_key"
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Snapshot, Transaction
 
 _VERSION = ["operator_id", "valid_from"]
+_UNIQUE_COLUMNS = (
+    (DIM_DATE, "date_key"),
+    (DIM_OPERATOR, "operator_key"),
+    (DIM_FACILITY, "facility_key"),
+    (DIM_FACILITY, "facility_id"),
+)
 
 
 def month_texts(rows: DataFrame, month: str) -> DataFrame:
@@ -68,25 +70,27 @@ def _retire_facts(tx: Transaction) -> None:
         tx.drop(fact)
 
 
+def _last_key(tx: Transaction, dimension: str, key: str) -> int:
+    """The highest key so far. It is remembered, so that none comes back after the row that held it has gone."""
+    mark = f"last_{key}"
+    tx.marks[mark] = max(tx.marks.get(mark, 0), tx.read(dimension).agg(F.max(key)).first()[0] or 0)
+    return tx.marks[mark]
+
+
 def write_dim_operator(tx: Transaction, operators: DataFrame, changes: DataFrame | None = None) -> None:
     """Build the operator dimension afresh from cleaned operators and any licence changes known so far."""
     _retire_facts(tx)
     for table in (LICENSE_CHANGE_LOG, LICENSE_CHANGES_SET_ASIDE):
         tx.drop(table)
         tx.create(table, INPUT_SCHEMAS["license_changes"])
-
-    def write_versions(versions: DataFrame) -> None:
-        keyed, tx.marks[_LAST_OPERATOR_KEY] = assign_keys(versions, _VERSION, "operator_key")
-        tx.replace(DIM_OPERATOR, keyed)
-
     if changes is None:
-        write_versions(opening_versions(operators, HISTORY_START))
+        tx.replace(DIM_OPERATOR, dense_keys(opening_versions(operators, HISTORY_START), _VERSION, "operator_key"))
         return
     run_together(
         tx.spark,
-        partial(write_versions, operator_versions(operators, changes)),
-        partial(tx.append, LICENSE_CHANGE_LOG, changes.distinct()),
-        partial(_set_aside_unlisted, tx, changes.distinct(), operators),
+        lambda: tx.replace(DIM_OPERATOR, sparse_keys(operator_versions(operators, changes), _VERSION, "operator_key")),
+        lambda: tx.append(LICENSE_CHANGE_LOG, changes.distinct()),
+        lambda: _set_aside_unlisted(tx, changes.distinct(), operators),
     )
 
 
@@ -94,6 +98,17 @@ def _set_aside_unlisted(tx: Transaction, changes: DataFrame, operators: DataFram
     tx.append(LICENSE_CHANGES_SET_ASIDE, lookup(changes, operators.select("operator_id"), "operator_id", "left_anti"))
 
 
+def add_new_operators(tx: Transaction, operators: DataFrame) -> None:
+    """Add the cleaned operators that the dimension lacks, with the changes that were set aside for them."""
+    new = materialize(operators.join(tx.read(DIM_OPERATOR).where("is_current"), "operator_id", "left_anti"))
+    if new.isEmpty():
+        return
+    versions = operator_versions(new, tx.read(LICENSE_CHANGES_SET_ASIDE))
+    last_key = _last_key(tx, DIM_OPERATOR, "operator_key")
+    tx.append(DIM_OPERATOR, sparse_keys(versions, _VERSION, "operator_key", last_key))
+    delete_matching(tx, LICENSE_CHANGES_SET_ASIDE, new.select("operator_id"))
+
+
 def merge_license_changes(tx: Transaction, changes: DataFrame) -> None:
     """Fold licence changes into the stored operator dimension, however late, often or disordered they come.
 
@@ -101,9 +116,13 @@ def merge_license_changes(tx: Transaction, changes: DataFrame) -> None:
     logged changes. A version that keeps its start date keeps its key.
     """
     unseen = changes.distinct().join(tx.read(LICENSE_CHANGE_LOG).select("change_id"), "change_id", "left_anti")
-    new = tx.append(LICENSE_CHANGE_LOG, unseen).scan(tx.spark)
+    logged, last_key = run_together(
+        tx.spark, partial(tx.append, LICENSE_CHANGE_LOG, unseen), partial(_last_key, tx, DIM_OPERATOR, "operator_key")
+    )
+    new, stored = logged.scan(tx.spark), tx.read(DIM_OPERATOR)
+    if new.isEmpty():
+        return
     touched = new.select("operator_id").distinct()
-    stored = tx.read(DIM_OPERATOR)
     is_first = f"valid_from = DATE '{HISTORY_START}'"
 
     def rebuild_touched() -> None:
@@ -111,20 +130,36 @@ def merge_license_changes(tx: Transaction, changes: DataFrame) -> None:
         # A first version has the registered terms, unless a logged change overrules those from the start.
         base = theirs.where(is_first).drop("operator_key", *VALIDITY)
         versions = operator_versions(base, lookup(tx.read(LICENSE_CHANGE_LOG), touched, "operator_id", "left_semi"))
-        partly_keyed = materialize(versions.join(theirs.select(*_VERSION, "operator_key"), _VERSION, "left"))
-        keyed, last_key = fill_keys(partly_keyed, _VERSION, "operator_key", tx.marks[_LAST_OPERATOR_KEY])
-        tx.marks[_LAST_OPERATOR_KEY] = last_key
-        replace_matching(tx, DIM_OPERATOR, touched, keyed)
+        keyed = (
+            sparse_keys(versions, _VERSION, "new_key", last_key)
+            .join(theirs.select(*_VERSION, "operator_key"), _VERSION, "left")
+            .withColumn("operator_key", F.coalesce("operator_key", "new_key"))
+        )
+        replace_matching(tx, DIM_OPERATOR, touched, keyed.drop("new_key"))
 
     run_together(tx.spark, rebuild_touched, partial(_set_aside_unlisted, tx, new, stored.where(is_first)))
 
 
+def _registered_facilities(facilities: DataFrame) -> DataFrame:
+    return clean_facilities(facilities).selectExpr("*", "bigint(NULL) AS change_id", "'kept' AS action")
+
+
 def write_dim_facility(tx: Transaction, facilities: DataFrame) -> None:
     """Build the facility dimension afresh. change_id and action record how each row got its values."""
     _retire_facts(tx)
-    rows = clean_facilities(facilities).selectExpr("*", "bigint(NULL) AS change_id", "'kept' AS action")
-    keyed, tx.marks[_LAST_FACILITY_KEY] = assign_keys(rows, ["facility_id"], "facility_key")
-    tx.replace(DIM_FACILITY, keyed)
+    tx.marks.pop("last_facility_key", None)
+    tx.replace(DIM_FACILITY, dense_keys(_registered_facilities(facilities), ["facility_id"], "facility_key"))
+
+
+def _with_next_facility_keys(tx: Transaction, rows: DataFrame) -> DataFrame:
+    return dense_keys(rows, ["facility_id"], "facility_key", _last_key(tx, DIM_FACILITY, "facility_key"))
+
+
+def add_new_facilities(tx: Transaction, facilities: DataFrame) -> None:
+    """Add the landed facilities that the dimension lacks."""
+    new = materialize(facilities.join(tx.read(DIM_FACILITY), "facility_id", "left_anti"))
+    if not new.isEmpty():
+        tx.append(DIM_FACILITY, _with_next_facility_keys(tx, _registered_facilities(new)))
 
 
 def merge_facility_changes(tx: Transaction, changes: DataFrame) -> None:
@@ -137,8 +172,8 @@ def merge_facility_changes(tx: Transaction, changes: DataFrame) -> None:
         .withColumn("action", F.expr("if(action <> 'inserted', 'overwritten', 'inserted')"))
         .drop("applied")
     )
-    keyed, last_key = fill_keys(updates, ["facility_id"], "facility_key", tx.marks[_LAST_FACILITY_KEY])
-    tx.marks[_LAST_FACILITY_KEY] = last_key
+    inserted = _with_next_facility_keys(tx, updates.where("facility_key IS NULL").drop("facility_key"))
+    keyed = inserted.unionByName(updates.where("facility_key IS NOT NULL"))
     replace_matching(tx, DIM_FACILITY, updates.select("facility_id"), keyed)
 
 
@@ -146,7 +181,8 @@ def write_entity_dimensions(tx: Transaction, landing: Landing) -> None:
     """Build the operator and facility dimensions side by side, replacing earlier ones."""
 
     def write_operators() -> None:
-        write_dim_operator(tx, clean_operators(landing.operators, landing.region_aliases), landing.license_changes)
+        changes = landing.license_changes if landing.has("license_changes") else None
+        write_dim_operator(tx, clean_operators(landing.operators, landing.region_aliases), changes)
 
     run_together(tx.spark, write_operators, partial(write_dim_facility, tx, landing.facilities))
 
@@ -161,22 +197,25 @@ def write_dimensions(tx: Transaction, landing: Landing) -> None:
     )
 
 
+def licensed_facilities(star: Snapshot) -> DataFrame:
+    """Each facility's key and id, with its operator_id if the operator dimension has that operator, else null."""
+    listed = star.read(DIM_OPERATOR).where("is_current").selectExpr("operator_id AS owner", "operator_id")
+    sites = star.read(DIM_FACILITY).selectExpr("facility_key", "facility_id", "operator_id AS owner")
+    return lookup(sites, listed, "owner", "left").drop("owner")
+
+
 def verify_dimensions(star: Snapshot) -> None:
     """Fail if a key repeats, or unless each operator has an unbroken history with one current version.
 
     Either fault would drop or multiply fact rows in a join. Dimensions that the star lacks are passed over.
     """
-    unique_columns = {
-        DIM_DATE: ["date_key"],
-        DIM_OPERATOR: ["operator_key"],
-        DIM_FACILITY: ["facility_key", "facility_id"],
-    }
-    stored = {name: star.read(name) for name in unique_columns if name in star.tables}
-    faults = {
-        f"repeated {column} in {name}": repeated_keys(rows, [column])
-        for name, rows in stored.items()
-        for column in unique_columns[name]
+    keys = {
+        f"repeated {column} in {name}": star.read(name).selectExpr(f"string({column}) AS key")
+        for name, column in _UNIQUE_COLUMNS
+        if name in star.tables
     }
-    if DIM_OPERATOR in stored:
-        faults["broken operator history"] = broken_versions(stored[DIM_OPERATOR], "operator_id", HISTORY_START)
-    run_together(star.spark, *(partial(require_none, what, offenders) for what, offenders in faults.items()))
+    faults = [repeated_keys(stack_labelled("fault", keys), ["fault", "key"])]
+    if DIM_OPERATOR in star.tables:
+        broken = broken_versions(star.read(DIM_OPERATOR), "operator_id", HISTORY_START)
+        faults.append(broken.selectExpr("'broken operator history' AS fault", "operator_id AS key"))
+    require_none("faults in the dimensions", stack(faults))

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import first_day
-from rollcall.operators.checks import require_equal, require_none
+from rollcall.operators.checks import require_none, require_same_count
 from rollcall.operators.groups import flag_repeats
 from rollcall.operators.history import covering_a_month_start
 from rollcall.operators.joins import lookup
-from rollcall.operators.keys import assign_keys
+from rollcall.operators.keys import dense_keys
 from rollcall.parallel import run_together
 from rollcall.plans.arrivals import in_months
-from rollcall.plans.audit.months import with_terms_in_force
 from rollcall.plans.cleaning import typed_claims, typed_enrollment
+from rollcall.plans.licenses import with_terms_in_force
 from rollcall.plans.program import CLAIM_GRAIN, ENROLLMENT_GRAIN, HISTORY_START, IS_IMPOSSIBLE, RATE_CARD
 from rollcall.plans.star.dimensions import extend_dim_date
 from rollcall.plans.star.tables import (
@@ -31,8 +31,10 @@ from rollcall.plans.star.tables import (
     FACT_CLAIMS,
     FACT_ENROLLMENT,
 )
-from rollcall.sources.scratch import materialize
-from rollcall.sources.warehouse import Snapshot, Transaction
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Snapshot, Transaction
+
+_CLAIM_MEASURES = ("claimed_children", "claim_amount", "claim_status")
 
 
 def _with_shared_keys(rows: DataFrame, month: str, star: Snapshot, versions: DataFrame, source: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def _with_shared_keys(rows: DataFrame, month: str, star: Snapshot, versions: Dat
     # The calendar bounds the date dimension.
     dates = F.broadcast(star.read(DIM_DATE).selectExpr(f"claim_month AS {month}", "date_key"))
     facilities = star.read(DIM_FACILITY).select("facility_id", "facility_key", "operator_id")
-    spans = lookup(facilities, covering_a_month_start(versions), "operator_id", "left").drop("operator_id")
+    spans = materialize(lookup(facilities, covering_a_month_start(versions), "operator_id", "left").drop("operator_id"))
 
     # A row outside the history still needs its facility key, so it matches the first span and then
     # gives up that span's operator keys.
@@ -54,34 +56,33 @@ def _with_shared_keys(rows: DataFrame, month: str, star: Snapshot, versions: Dat
     return keyed.withColumns({key: F.expr(f"if(month_start >= valid_from, {key}, NULL)") for key in version_keys})
 
 
-def _claims_fact_rows(claims: DataFrame, star: Snapshot) -> DataFrame:
-    measures = ("claimed_children", "claim_amount", "claim_status")
-    typed = typed_claims(claims).select("claim_id", *CLAIM_GRAIN, *measures)
-    versions = star.read(DIM_OPERATOR).select("operator_id", "operator_key", "valid_from", "valid_to")
-    flagged = flag_repeats(typed, CLAIM_GRAIN, "is_duplicate_grain")
-    keyed = _with_shared_keys(flagged, "claim_month", star, versions, claims)
-    return keyed.select("claim_id", "operator_key", "facility_key", "date_key", *measures, "is_duplicate_grain")
+def flagged_claims(claims: DataFrame) -> DataFrame:
+    """Raw claims typed and with is_duplicate_grain: the part of the fact that needs no dimension."""
+    typed = typed_claims(claims).select("claim_id", *CLAIM_GRAIN, *_CLAIM_MEASURES)
+    return flag_repeats(typed, CLAIM_GRAIN, "is_duplicate_grain")
 
 
-def _require_row_for_row(tx: Transaction, fact: str, source: DataFrame) -> None:
-    require_equal(f"rows in {fact}", *run_together(tx.spark, source.count, tx.read(fact).count))
+def _claims_fact_rows(claims: DataFrame, flagged: DataFrame, star: Snapshot) -> DataFrame:
+    versions = star.read(DIM_OPERATOR).select("operator_id", "operator_key", "valid_from", "valid_to")
+    keyed = _with_shared_keys(flagged, "claim_month", star, versions, claims)
+    return keyed.select("claim_id", "operator_key", "facility_key", "date_key", *_CLAIM_MEASURES, "is_duplicate_grain")
 
 
-def write_claims_fact(tx: Transaction, claims: DataFrame) -> None:
-    """Build the claims fact against the stored dimensions, replacing an earlier one."""
-    tx.replace(FACT_CLAIMS, _claims_fact_rows(claims, tx), "date_key")
-    _require_row_for_row(tx, FACT_CLAIMS, claims)
+def write_claims_fact(tx: Transaction, claims: DataFrame, flagged: DataFrame) -> None:
+    """Build the claims fact from ``flagged_claims(claims)`` and the stored dimensions, replacing an earlier one."""
+    tx.replace(FACT_CLAIMS, _claims_fact_rows(claims, flagged, tx), "date_key")
+    require_same_count(FACT_CLAIMS, claims, tx.read(FACT_CLAIMS))
 
 
 def reload_claim_months(tx: Transaction, claims: DataFrame, months: Collection[int | None]) -> None:
-    """Bring the claims fact up to date with all ``claims``, given the months in which there are new ones.
+    """Bring the claims fact up to date with all ``claims``, given the months that are out of date.
 
     Whole months are reloaded, since a new claim can turn a stored one into a duplicate.
     """
     reloaded = claims.where(in_months(months))
     extend_dim_date(tx, reloaded, "claim_month")
-    tx.replace_partitions(FACT_CLAIMS, _claims_fact_rows(reloaded, tx), months)
-    _require_row_for_row(tx, FACT_CLAIMS, claims)
+    tx.replace_partitions(FACT_CLAIMS, _claims_fact_rows(reloaded, flagged_claims(reloaded), tx), months)
+    require_same_count(FACT_CLAIMS, claims, tx.read(FACT_CLAIMS))
 
 
 def _write_dim_age_band(tx: Transaction) -> None:
@@ -90,24 +91,24 @@ def _write_dim_age_band(tx: Transaction) -> None:
 
 
 def _write_dim_region(tx: Transaction) -> None:
-    regions, _ = assign_keys(tx.read(DIM_OPERATOR).select("region").dropna().distinct(), ["region"], "region_key")
+    regions = dense_keys(tx.read(DIM_OPERATOR).select("region").dropna().distinct(), ["region"], "region_key")
     tx.replace(DIM_REGION, regions)
 
 
 def write_enrollment_fact(tx: Transaction, enrollment: DataFrame) -> None:
     """Build the enrollment fact on the stored dimensions, together with the age band and region dimensions."""
-    run_together(
+    measures = ("enrolled_count", "subsidized_count")
+    typed = typed_enrollment(enrollment).select("enrollment_id", *ENROLLMENT_GRAIN, *measures)
+    flagged, *_ = run_together(
         tx.spark,
+        partial(flag_repeats, typed, ENROLLMENT_GRAIN, "is_duplicate_grain"),
         partial(_write_dim_region, tx),
         partial(_write_dim_age_band, tx),
         partial(extend_dim_date, tx, enrollment, "enrollment_month"),
     )
-    measures = ("enrolled_count", "subsidized_count")
-    typed = typed_enrollment(enrollment).select("enrollment_id", *ENROLLMENT_GRAIN, *measures)
     versions = lookup(tx.read(DIM_OPERATOR), tx.read(DIM_REGION), "region", "left").select(
         "operator_id", "operator_key", "region_key", "valid_from", "valid_to"
     )
-    flagged = flag_repeats(typed, ENROLLMENT_GRAIN, "is_duplicate_grain")
     rows = (
         _with_shared_keys(flagged, "enrollment_month", tx, versions, enrollment)
         .join(F.broadcast(tx.read(DIM_AGE_BAND)), "age_band", "left")
@@ -124,7 +125,7 @@ def write_enrollment_fact(tx: Transaction, enrollment: DataFrame) -> None:
         )
     )
     tx.replace(FACT_ENROLLMENT, rows, "date_key")
-    _require_row_for_row(tx, FACT_ENROLLMENT, enrollment)
+    require_same_count(FACT_ENROLLMENT, enrollment, tx.read(FACT_ENROLLMENT))
 
 
 def rekey_fact(tx: Transaction, fact: str, versions_before: DataFrame) -> None:
@@ -146,6 +147,6 @@ def rekey_fact(tx: Transaction, fact: str, versions_before: DataFrame) -> None:
     dangling = tx.read(fact).select("operator_key").dropna().distinct().join(versions, "operator_key", "left_anti")
     run_together(
         tx.spark,
-        partial(_require_row_for_row, tx, fact, rows_before),
+        partial(require_same_count, fact, rows_before, tx.read(fact)),
         partial(require_none, f"operator keys of {fact} without a version", dangling),
     )

@@ -12,7 +12,7 @@ from rollcall.plans.arrivals import find_arrivals, in_months, landed_between
 from rollcall.plans.cleaning import approved_claims, clean_operators, with_operator_id
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.warehouse import Warehouse
 
 FUNDING_SUMMARY = "funding_summary"
 
@@ -60,7 +60,7 @@ def funding_summary_refresh(
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
     claims = approved_claims(landing.claims)
-    if FUNDING_SUMMARY not in warehouse.snapshot().tables:
+    if not warehouse.has(FUNDING_SUMMARY):
         with warehouse.transaction(f"BUILD {FUNDING_SUMMARY}") as tx:
             early = landed_between(claims, None, first_build_before)
             tx.replace(FUNDING_SUMMARY, _funding_by_region_and_month(landing, early, F.lit(False)), "date_key")

@@ -13,3 +13,6 @@ FACTS = (FACT_CLAIMS, FACT_ENROLLMENT)
 # Every licence change merged so far. One that altered nothing starts to matter when an earlier one arrives.
 LICENSE_CHANGE_LOG = "license_change_log"
 LICENSE_CHANGES_SET_ASIDE = "license_changes_set_aside"
+
+# The mark that tells which claims, and which version of the dimensions, a refreshed claims fact stands on.
+FACT_CLAIMS_REFRESHED = "claims_fact_refreshed"

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.numbers import ratio_sql, total_prorated_sql
 from rollcall.plans.program import IS_APPROVED, PERSISTENT_MONTHS
-from rollcall.plans.star.builds import build_star
+from rollcall.plans.star.model import open_star
 from rollcall.plans.star.tables import DIM_DATE, DIM_FACILITY, DIM_OPERATOR, FACT_CLAIMS
 from rollcall.registry import job
-from rollcall.sources.landing import Landing
-from rollcall.sources.warehouse import Warehouse, create_view
+from rollcall.storage.warehouse import Warehouse, create_view
 
 
 def _publish_view(warehouse: Warehouse, prefix: str, name: str, query: str) -> DataFrame:
@@ -76,20 +75,20 @@ def capacity_audit_view(
     view_prefix: str = "",
     min_months: int = PERSISTENT_MONTHS,
 ) -> DataFrame:
-    """Build the star and publish the compliance view: persistent breaches of the capacity in force at the time.
+    """Publish the compliance view: persistent breaches of the capacity in force at the time.
 
-    An operator appears once for each capacity that it breached persistently.
+    An operator appears once for each capacity that it breached persistently. The star is built first
+    if ``out_dir`` has none.
     """
-    warehouse = Warehouse(spark, out_dir)
-    build_star(warehouse, Landing(spark, data_dir))
-    return publish_capacity_audit(warehouse, view_prefix, min_months)
+    return publish_capacity_audit(open_star(spark, data_dir, out_dir), view_prefix, min_months)
 
 
 @job
 def funding_by_region_view(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, view_prefix: str = ""
 ) -> DataFrame:
-    """Build the star and publish the policy view: approved funding, and funding per child, by region."""
-    warehouse = Warehouse(spark, out_dir)
-    build_star(warehouse, Landing(spark, data_dir))
-    return publish_funding_by_region(warehouse, view_prefix)
+    """Publish the policy view: approved funding, and funding per child, by region.
+
+    The star is built first if ``out_dir`` has none.
+    """
+    return publish_funding_by_region(open_star(spark, data_dir, out_dir), view_prefix)

@@ -13,8 +13,9 @@ from rollcall.plans.cleaning import typed_claims
 from rollcall.plans.versions.layout import store_claims_by_month
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import CLAIMS, empty_frame
-from rollcall.sources.warehouse import Snapshot, Warehouse
+from rollcall.sources.schemas import CLAIMS
+from rollcall.storage.columns import empty_frame
+from rollcall.storage.warehouse import Snapshot, Warehouse
 
 _APPENDED_THROUGH = "claims_appended_through"
 

@@ -12,7 +12,7 @@ from rollcall.parallel import run_together
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, FEEDS, OPERATORS
-from rollcall.sources.warehouse import Snapshot, Warehouse
+from rollcall.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 

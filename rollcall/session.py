@@ -22,6 +22,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same cluster that differs from ``spark`` in some settings, which it leaves as they are."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1 +1 @@
-"""Where rows come from and go to: staged CSV files, landing tables and versioned Parquet tables."""
+"""What jobs read: the landing tables, and the staged CSV files that fill them."""

@@ -13,7 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import lookup
 from rollcall.sources.schemas import FEEDS
+from rollcall.storage.scratch import materialize
 
 # Field values that mean "unknown", whether quoted or not.
 NULL_TOKENS = ("", "NULL", "null", "N/A", r"\N")
@@ -71,15 +73,18 @@ def number_lines(lines: DataFrame, multiline: bool) -> DataFrame:
     ``lines`` has stored_name, block_start and line, straight from a text scan. Each file is handled
     in chunks of a fixed number of lines, which learn from the totals of the chunks before them where
     they start and whether a quote is open there.
+
+    The scan is stored first. Another scan might be split differently and so give other positions, and
+    a large gzip file, which only one task can read, is worked on by many from then on.
     """
     chunk = ["stored_name", "block_start", "chunk"]
-    located = lines.withColumn("position", F.monotonically_increasing_id()).selectExpr(
+    located = materialize(lines.withColumn("position", F.monotonically_increasing_id())).selectExpr(
         "*",
         f"position DIV {_LINES_PER_CHUNK} AS chunk",
-        f"int({_opens_or_closes_quote('line')}) AS toggle",
+        f"int({_opens_or_closes_quote('line') if multiline else 0}) AS toggle",
     )
     in_file = "OVER (PARTITION BY stored_name ORDER BY block_start, chunk)"
-    starts = (
+    starts = materialize(
         located.groupBy(*chunk)
         .agg(
             F.expr("min(position) AS first_position"),
@@ -94,7 +99,7 @@ def number_lines(lines: DataFrame, multiline: bool) -> DataFrame:
             f"sum(toggles) {in_file} - toggles - first(first_toggle) {in_file} AS earlier_toggles",
         )
     )
-    numbered = located.join(starts, chunk).withColumn("line_number", F.expr("position + position_to_line"))
+    numbered = lookup(located, starts, chunk, even=True).selectExpr("*", "position + position_to_line AS line_number")
     if multiline:
         numbered = _join_quoted_lines(numbered, chunk)
     return numbered.selectExpr("stored_name", "line_number", f"{without_carriage_return('line')} AS record")
@@ -147,7 +152,8 @@ def with_errors(records: DataFrame, require_id: bool = False) -> DataFrame:
         f"CASE feed {widths} END AS expected_fields",
         f"""if(contains(record, '"'), size({_QUOTED_FIELDS}), {_occurrences("record", ",")} + 1) AS found_fields""",
     )
-    faults = "WHEN found_fields <> expected_fields THEN printf('%d fields instead of %d', found_fields, expected_fields)"
+    ragged = "printf('%d fields instead of %d', found_fields, expected_fields)"
+    faults = f"WHEN found_fields <> expected_fields THEN {ragged}"
     if require_id:
         counted = with_fields(counted, {"_id": 1})
         faults += " WHEN _id IS NULL THEN 'the record has no id'"

@@ -5,29 +5,33 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.operators.groups import latest_per_key
 from rollcall.sources.schemas import (
     CLAIMS,
     ENROLLMENT,
     FACILITIES,
+    FEEDS,
     INPUT_SCHEMAS,
     INSPECTIONS,
     OPERATORS,
-    ddl,
-    empty_frame,
+    RECORD_POSITION,
 )
-from rollcall.sources.warehouse import Warehouse
+from rollcall.storage.columns import ddl, empty_frame
+from rollcall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # An installation that has seen no changes or misspellings yet may lack these tables.
 _OPTIONAL = ("license_changes", "facility_changes", "region_aliases")
+_REGISTER_IDS = {feed.table: feed.id_column for feed in FEEDS if feed.register}
 
 
 class Landing:
     """Read-only access to the tables in a folder.
 
     A table is either one that the loader committed there or a Parquet dataset ``<table>.parquet``,
-    so the output folder of a load can be the input folder of any other job.
+    so the output folder of a load can be the input folder of any other job. The loader keeps every
+    extract of a register, of which jobs see the last record of each id; otherwise joins would multiply rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,28 +48,41 @@ class Landing:
         return changed
 
     def has(self, name: str) -> bool:
-        return name in self._loaded.tables or self._folder.has(f"{name}.parquet")
+        return name in self._opened or self.is_versioned(name) or self._folder.has(f"{name}.parquet")
+
+    def is_versioned(self, name: str) -> bool:
+        """Whether the table was committed by a job, as opposed to being a plain Parquet dataset."""
+        return name in self._loaded.tables
 
     def paths(self, name: str) -> list[str]:
         """Where the table's data files lie."""
-        if name in self._loaded.tables:
+        if self.is_versioned(name):
             return list(self._loaded.tables[name].folders)
         return [self._folder / f"{name}.parquet"]
 
+    def growing_folder(self, name: str) -> str | None:
+        """The table's folder if it is a plain dataset of several files, to which new ones can be added."""
+        dataset = f"{name}.parquet"
+        return self._folder / dataset if not self.is_versioned(name) and self._folder.is_folder(dataset) else None
+
     def table(self, name: str) -> DataFrame:
         """A table by name. Its files are listed once, so all steps of a job see the same rows."""
+        if name in _OPTIONAL and not self.has(name):
+            log.warning("%s has no %s; going on without any", self._folder.path, name)
+            return empty_frame(self.spark, INPUT_SCHEMAS[name])
         if name not in self._opened:
             self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
     def _open(self, name: str) -> DataFrame:
         schema = INPUT_SCHEMAS[name]
-        if name in self._loaded.tables:
-            return self._loaded.read(name).select(*schema)
-        if name in _OPTIONAL and not self.has(name):
-            log.warning("%s has no %s; going on without any", self._folder.path, name)
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*self.paths(name))
+        if not self.is_versioned(name):
+            return self.spark.read.schema(ddl(schema)).parquet(*self.paths(name))
+        rows = self._loaded.read(name)
+        if id_column := _REGISTER_IDS.get(name):
+            rows = rows.dropna(subset=[id_column])
+            rows = latest_per_key(rows, [id_column], [column for column in RECORD_POSITION if column in rows.columns])
+        return rows.select(*schema)
 
     @property
     def operators(self) -> DataFrame:

@@ -2,39 +2,26 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-Schema = dict[str, str]
+from rollcall.storage.columns import Schema, text_columns
 
 LINEAGE: Schema = {"_loaded_at": "timestamp_ntz", "_source_file": "string"}
-
-
-def text_columns(*names: str) -> Schema:
-    return dict.fromkeys(names, "string")
-
-
-def ddl(schema: Schema) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
-
-
-def no_rows_sql(schema: Schema) -> str:
-    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())
-    return f"SELECT {nulls} LIMIT 0"
-
-
-def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
-    return spark.sql(no_rows_sql(schema))
+# Besides its lineage, a loaded row says exactly where it stood. Later records sort last by these.
+RECORD_POSITION: Schema = {"_uploaded_at": "timestamp_ntz", "_file_id": "bigint", "_line_number": "bigint"}
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of file that the offices deliver, and the all-text table it lands in."""
+    """One kind of file that the offices deliver, and the all-text table it lands in.
+
+    In a ``multiline`` feed a quoted field may hold line breaks. A ``register`` is delivered as fresh
+    extracts, in which a record takes the place of earlier ones with its id.
+    """
 
     name: str
     columns: tuple[str, ...]
     date_column: str
     multiline: bool = False
+    register: bool = False
 
     @property
     def table(self) -> str:
@@ -65,6 +52,7 @@ OPERATORS = Feed(
     ),
     date_column="license_start_date",
     multiline=True,
+    register=True,
 )
 FACILITIES = Feed(
     "facilities",
@@ -80,6 +68,7 @@ FACILITIES = Feed(
     ),
     date_column="opened_date",
     multiline=True,
+    register=True,
 )
 ENROLLMENT = Feed(
     "enrollment",
@@ -112,6 +101,7 @@ INSPECTIONS = Feed(
     ),
     date_column="inspection_date",
     multiline=True,
+    register=True,
 )
 FEEDS = (OPERATORS, FACILITIES, ENROLLMENT, CLAIMS, INSPECTIONS)
 
@@ -139,3 +129,10 @@ INPUT_SCHEMAS: dict[str, Schema] = {
     },
     "events": {"ts": "timestamp_ntz", "event_type": "string", "value": "double"},
 }
+
+
+def feed_named(name: str) -> Feed:
+    for feed in FEEDS:
+        if feed.name == name:
+            return feed
+    raise ValueError(f"unknown feed {name!r}; the feeds are {', '.join(feed.name for feed in FEEDS)}")

@@ -1,8 +1,7 @@
 """The stage: a folder of CSV files that wait to be loaded."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, partial, reduce
 from operator import or_
 
 import pyarrow as pa
@@ -11,12 +10,15 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import broadcast_if_small, lookup
+from rollcall.parallel import run_together
+from rollcall.session import sibling_session
 from rollcall.sources.csv_format import number_lines, split_texts
-from rollcall.sources.files import Folder, file_listing
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import FEEDS, Feed, ddl, empty_frame, text_columns
-from rollcall.sources.scratch import scratch_folder
-from rollcall.sources.warehouse import Warehouse
+from rollcall.sources.schemas import FEEDS, Feed
+from rollcall.storage.columns import ddl, empty_frame, text_columns
+from rollcall.storage.files import Folder, file_listing
+from rollcall.storage.scratch import scratch_folder
+from rollcall.storage.warehouse import Warehouse
 
 UPLOADS = {
     "file_id": "bigint",
@@ -38,6 +40,11 @@ _FILE_COLUMNS = [name for name in _LINES if name in UPLOADS]
 
 WHOLE_FILE_BYTES = 4 * 2**20
 
+# Opening a file takes about as long as parsing this much of it.
+_OPENING_BYTES = 16 * 2**10
+_LEAST_TASK_BYTES = 2**20
+_MOST_TASK_BYTES = 128 * 2**20
+
 
 def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that writes each row's content as a file. It needs nothing of this package."""
@@ -120,12 +127,14 @@ class Stage:
             F.expr("min(stored_name) AS first_name"),
             F.expr("max(stored_name) AS last_name"),
             F.expr("max(stored_bytes) AS largest"),
+            F.expr(f"sum(stored_bytes + {_OPENING_BYTES}) AS work"),
         )
         return StagedFiles(self, uploads, {extent.feed: extent for extent in extents.collect()})
 
     def stream_lines(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """The lines of the feed's files as they arrive, for ``number_lines``."""
-        reader = self.spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
+        packed = sibling_session(self.spark, {"spark.sql.files.openCostInBytes": _OPENING_BYTES})
+        reader = packed.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
         return _located(reader.text(self.folder.path, lineSep="\n", pathGlobFilter=f"{feed.name}*"))
 
     def _dropped_files(self) -> DataFrame:
@@ -157,60 +166,75 @@ class Stage:
         )
 
 
-@dataclass(frozen=True)
 class StagedFiles:
-    """Chosen files of a stage. ``extents`` gives each feed's range of names, outside which no file is opened."""
-
-    stage: Stage
-    uploads: DataFrame
-    extents: dict[str, Row]
-
-    @property
-    def count(self) -> int:
-        return sum(extent.files for extent in self.extents.values())
-
-    @property
-    def feeds(self) -> list[Feed]:
-        return [feed for feed in FEEDS if feed.name in self.extents]
-
-    def narrowed(self, uploads: DataFrame, feed: Feed) -> "StagedFiles":
-        """Those files of one feed that are among ``uploads``."""
-        return replace(self, uploads=uploads, extents={feed.name: self.extents[feed.name]})
-
-    def lines(self) -> DataFrame:
-        """Each header, record and empty line, with its line_number and its file's id, name, feed and time."""
-        spark, path, limit = self.stage.spark, self.stage.folder.path, self.stage.whole_file_bytes
-        if not self.feeds:
-            return empty_frame(spark, _LINES)
-        uploads = self.uploads.select(*_FILE_COLUMNS)
-        texts = self._whole_texts()
-        parts = []
-        for multiline in {feed.multiline for feed in self.feeds}:
-            extents = [self.extents[feed.name] for feed in self.feeds if feed.multiline == multiline]
-            small = texts.where(_within(extents)).join(broadcast_if_small(uploads), "stored_name")
-            parts.append(split_texts(small, multiline))
-            if any(extent.largest > limit for extent in extents):
-                large = _located(spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {limit}"))
-                parts.append(described_lines(large.where(_within(extents)), uploads, multiline))
+    """Chosen files of a stage, which is listed once however often they are read.
+
+    ``extents`` gives each feed's range of names, outside which no file is opened.
+    """
+
+    def __init__(self, stage: Stage, uploads: DataFrame, extents: dict[str, Row]):
+        self.uploads = uploads
+        self.count: int = sum(extent.files for extent in extents.values())
+        self.feeds = [feed for feed in FEEDS if feed.name in extents]
+        self._stage = stage
+        self._extents = extents
+
+    def lines(self, feeds: Sequence[Feed] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Each header, record and empty line, with its line_number and its file's id, name, feed and time.
+
+        ``feeds`` and ``among``, which holds some of the uploads, narrow the files down.
+        """
+        feeds = self.feeds if feeds is None else feeds
+        uploads = (self.uploads if among is None else among).select(*_FILE_COLUMNS)
+        parts = [empty_frame(self._stage.spark, _LINES)]
+        for multiline in sorted({feed.multiline for feed in feeds}):
+            texts = self._small_texts.where(self._named_like(feed for feed in feeds if feed.multiline == multiline))
+            parts.append(split_texts(broadcast_if_small(uploads).join(texts, "stored_name"), multiline))
+        for feed in feeds:
+            if feed in self._large_lines:
+                parts.append(lookup(self._large_lines[feed], uploads, "stored_name"))
         return stack(parts)
 
-    def _whole_texts(self) -> DataFrame:
-        """The content of each small file. Only the text source decompresses, but it opens a file four times slower."""
-        spark, path = self.stage.spark, self.stage.folder.path
+    def _named_like(self, feeds: Iterable[Feed]) -> Column:
+        extents = (self._extents[feed.name] for feed in feeds)
+        return reduce(or_, (F.col("stored_name").between(extent.first_name, extent.last_name) for extent in extents))
+
+    @cached_property
+    def _small_texts(self) -> DataFrame:
+        """The content of each small file.
+
+        Left alone, Spark gives a task 32 files however tiny they are, and the landing tables would be as
+        fragmented as the stage. Only the text source decompresses, but it opens a file four times slower.
+        """
+        spark, path = self._stage.spark, self._stage.folder.path
+        share = sum(extent.work for extent in self._extents.values()) // spark.sparkContext.defaultParallelism
+        packing = {
+            "spark.sql.files.openCostInBytes": _OPENING_BYTES,
+            "spark.sql.files.maxPartitionBytes": min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES),
+            "spark.sql.files.minPartitionNum": 1,
+        }
+        packed = sibling_session(spark, packing)
         is_plain = "endswith(_metadata.file_name, '.csv')"
         scans = {
-            "string(content)": spark.read.format("binaryFile").load(path).where(is_plain),
-            "value": spark.read.text(path, wholetext=True).where(f"NOT {is_plain}"),
+            "string(content)": packed.read.format("binaryFile").load(path).where(is_plain),
+            "value": packed.read.text(path, wholetext=True).where(f"NOT {is_plain}"),
         }
-        is_small = f"_metadata.file_size <= {self.stage.whole_file_bytes}"
+        is_small = f"_metadata.file_size <= {self._stage.whole_file_bytes}"
         return stack(
             scan.where(is_small).selectExpr("_metadata.file_name AS stored_name", f"{text} AS content")
             for text, scan in scans.items()
         )
 
-
-def _within(extents: list[Row]) -> Column:
-    return reduce(or_, (F.col("stored_name").between(extent.first_name, extent.last_name) for extent in extents))
+    @cached_property
+    def _large_lines(self) -> dict[Feed, DataFrame]:
+        """The numbered lines of the large files, for each feed that has any."""
+        spark, limit = self._stage.spark, self._stage.whole_file_bytes
+        feeds = [feed for feed in self.feeds if self._extents[feed.name].largest > limit]
+        if not feeds:
+            return {}
+        lines = _located(spark.read.text(self._stage.folder.path, lineSep="\n").where(f"_metadata.file_size > {limit}"))
+        numberings = (partial(number_lines, lines.where(self._named_like([feed])), feed.multiline) for feed in feeds)
+        return dict(zip(feeds, run_together(spark, *numberings), strict=True))
 
 
 def _located(scan: DataFrame) -> DataFrame:
@@ -219,11 +243,6 @@ def _located(scan: DataFrame) -> DataFrame:
     )
 
 
-def described_lines(lines: DataFrame, uploads: DataFrame, multiline: bool, how: str = "inner") -> DataFrame:
-    """Number the lines of a text scan and join them to the uploads they belong to."""
-    return lookup(number_lines(lines, multiline), uploads.select(*_FILE_COLUMNS), "stored_name", how, skew_from=lines)
-
-
 def of_feeds(uploads: DataFrame, feeds: Sequence[Feed] | None) -> DataFrame:
     """The uploads of some feeds. None means all, including any of an unknown feed."""
     return uploads if feeds is None else uploads.where(F.col("feed").isin([feed.name for feed in feeds]))

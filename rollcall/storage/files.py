@@ -1,6 +1,8 @@
 """Small file operations on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._hadoop_path(self / name))
+
     def count(self, pattern: str) -> int:
         """How many entries match the glob pattern."""
         return len(self._glob(pattern))
@@ -46,6 +51,15 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a name of its own, and remove it with its contents when the block ends."""
+        path = self / f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._hadoop_path(self / pattern)) or ()
 

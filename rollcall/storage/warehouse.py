@@ -13,19 +13,19 @@ current, and restoring or cloning copies no rows. One job at a time may write to
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollcall.parallel import run_together
-from rollcall.sources.files import Folder
-from rollcall.sources.schemas import Schema, ddl, empty_frame, no_rows_sql
-from rollcall.sources.scratch import scratch_folder
+from rollcall.storage.columns import Schema, ddl, empty_frame, no_rows_sql
+from rollcall.storage.files import Folder
+from rollcall.storage.scratch import scratch_folder, scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -130,6 +130,14 @@ class Transaction(Snapshot):
         self.tables[name] = table.with_folders(f for f in table.folders if table.partition_of(f) not in partitions)
         self.append(name, rows)
 
+    def replace_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass: ``destination`` names each row's table, ``columns`` what each keeps."""
+        batch, types = f"{next(iter(columns))}/split-{self._batch_name()}", dict(rows.dtypes)
+        rows.withColumn("_batch", destination).write.partitionBy("_batch").parquet(self.folder / batch)
+        for name, kept in columns.items():
+            folders = [self.folder / f"{batch}/{part}" for part in self.folder.names(f"{batch}/_batch={name}")]
+            self.tables[name] = Table({column: types[column] for column in kept}, folders=folders)
+
     def take_out(self, name: str, matching: Transform) -> DataFrame | None:
         """Detach the folders in which ``matching`` finds a row, and return all their rows.
 
@@ -157,8 +165,11 @@ class Transaction(Snapshot):
         """Leave the table, if there is one, out of this version. Earlier versions keep it."""
         self.tables.pop(name, None)
 
+    def _batch_name(self) -> str:
+        return f"v{self.version}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        batch = f"{name}/_batch=v{self.version}-{uuid.uuid4().hex[:12]}"
+        batch = f"{name}/_batch={self._batch_name()}"
         if partition_by is None:
             rows.write.parquet(self.folder / batch)
             return [self.folder / batch]
@@ -200,18 +211,34 @@ class Warehouse:
         """The last version committed at or before a moment."""
         return next((past for past in self.history() if past.committed_at <= when), Snapshot(self.spark))
 
+    def has(self, name: str) -> bool:
+        """Whether the current version has a table of that name."""
+        return name in self.snapshot().tables
+
     def read(self, name: str) -> DataFrame:
         """The table's current rows. Later commits do not change the returned DataFrame."""
         return self.snapshot().read(name)
 
-    def begin(self, statement: str, at: datetime | None = None) -> Transaction:
-        """Start the next version. ``at`` is its time, for loading history; the default is now, in UTC."""
+    @contextmanager
+    def transaction(
+        self, statement: str, at: datetime | None = None, only_if_changed: bool = False
+    ) -> Iterator[Transaction]:
+        """Commit everything done in the block as one version, or nothing if it raises.
+
+        ``at`` is the version's time, for loading history; the default is now, in UTC. Steps that the
+        block materializes are removed when it ends. Raises ``FileExistsError`` if another version was
+        committed in the meantime.
+        """
         base = self.snapshot()
         at = at or datetime.now(UTC).replace(tzinfo=None)
-        return Transaction(self.spark, base.version + 1, at, statement, base.tables, base.marks, folder=self.folder)
-
-    def commit(self, tx: Transaction) -> None:
-        """Make a transaction current. Raises ``FileExistsError`` if another was committed since it began."""
+        tables, marks = dict(base.tables), dict(base.marks)
+        tx = Transaction(self.spark, base.version + 1, at, statement, tables, marks, folder=self.folder)
+        with scratch_scope(self.spark):
+            yield tx
+        if not only_if_changed or (tx.tables, tx.marks) != (base.tables, base.marks):
+            self._commit(tx)
+
+    def _commit(self, tx: Transaction) -> None:
         record = {
             "committed_at": tx.committed_at.isoformat(),
             "statement": tx.statement,
@@ -221,13 +248,6 @@ class Warehouse:
         self._commits.create_text(f"{tx.version:08d}.json", json.dumps(record, indent=1))
         _point_views_at(tx)
 
-    @contextmanager
-    def transaction(self, statement: str, at: datetime | None = None) -> Iterator[Transaction]:
-        """Commit everything done in the block as one version, or nothing if it raises."""
-        tx = self.begin(statement, at)
-        yield tx
-        self.commit(tx)
-
     def publish(self, **tables: DataFrame) -> DataFrame:
         """Replace a report and the tables that go with it in one version. Returns the first as stored."""
         with self.transaction(f"PUBLISH {', '.join(tables)}") as tx:

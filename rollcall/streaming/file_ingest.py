@@ -10,20 +10,23 @@ from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
 from rollcall.parallel import run_together
 from rollcall.plans.cleaning import typed_claims
-from rollcall.plans.ingest.ledger import LEDGER, LEDGER_SCHEMA
+from rollcall.plans.ingest.ledger import LEDGER
 from rollcall.plans.ingest.loader import QUARANTINE, create_landing_tables, landing_rows, quarantine_rows
 from rollcall.registry import job
-from rollcall.sources.csv_format import IS_RECORD, with_errors
+from rollcall.sources.csv_format import IS_RECORD, number_lines, with_errors
 from rollcall.sources.schemas import CLAIMS, Feed
-from rollcall.sources.stage import Stage, described_lines, of_feeds, open_stage
-from rollcall.sources.warehouse import Transaction, Warehouse
+from rollcall.sources.stage import Stage, of_feeds, open_stage
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Transaction, Warehouse
 from rollcall.streaming.runner import files_per_batch, run_stream
 
 
-def _ledger_entries(checked: DataFrame, uploads: DataFrame) -> DataFrame:
-    files = checked.groupBy("file_id").agg(F.expr(f"count_if({IS_RECORD} AND error_message IS NULL) AS rows_loaded"))
-    entries = files.join(uploads, "file_id").selectExpr("*", "'loaded' AS action", "bigint(NULL) AS duplicate_of")
-    return entries.select(*LEDGER_SCHEMA)
+def _ledger_entries(checked: DataFrame) -> DataFrame:
+    return (
+        checked.groupBy("file_id", "feed", "file_name", "checksum", "last_modified")
+        .agg(F.expr(f"count_if({IS_RECORD} AND error_message IS NULL) AS rows_loaded"))
+        .selectExpr("*", "'loaded' AS action", "bigint(NULL) AS duplicate_of")
+    )
 
 
 def ingest_feed(stage: Stage, warehouse: Warehouse, feed: Feed, every: str | None = None) -> None:
@@ -31,26 +34,22 @@ def ingest_feed(stage: Stage, warehouse: Warehouse, feed: Feed, every: str | Non
 
     The stream shares the ledger with batch loads, so neither loads a file that the other has.
     """
-    if feed.table not in warehouse.snapshot().tables:
-        with warehouse.transaction(f"CREATE {feed.table}") as tx:
-            create_landing_tables(tx, (feed,))
+    with warehouse.transaction(f"CREATE {feed.table}", only_if_changed=True) as tx:
+        create_landing_tables(tx, (feed,))
 
     def land(tx: Transaction, batch: DataFrame) -> None:
         uploads = stage.uploads([feed])
+        ledger = tx.read(LEDGER).selectExpr("file_id", "true AS is_loaded").distinct()
+        files = materialize(uploads.join(ledger, "file_id", "left"))
         # A file can be seen before its upload is logged. Failing leaves the batch to the next start.
-        known_id = F.expr("coalesce(file_id, raise_error(stored_name || ' is not in the upload log yet'))")
-        lines = described_lines(batch, uploads, feed.multiline, "left").withColumn("file_id", known_id)
-        new = lookup(lines, tx.read(LEDGER).select("file_id"), "file_id", "left_anti")
-        checked = with_errors(new).persist()
-        try:
-            run_together(
-                tx.spark,
-                partial(tx.append, feed.table, landing_rows(checked, feed, tx.committed_at)),
-                partial(tx.append, QUARANTINE, quarantine_rows(checked, tx.committed_at)),
-                partial(tx.append, LEDGER, _ledger_entries(checked, uploads)),
-            )
-        finally:
-            checked.unpersist()
+        is_new = "if(file_id IS NULL, raise_error(stored_name || ' is not in the upload log yet'), is_loaded IS NULL)"
+        checked = with_errors(lookup(number_lines(batch, feed.multiline), files, "stored_name", "left").where(is_new))
+        run_together(
+            tx.spark,
+            partial(tx.append, feed.table, landing_rows(checked, feed, tx.committed_at)),
+            partial(tx.append, QUARANTINE, quarantine_rows(checked, tx.committed_at)),
+            partial(tx.append, LEDGER, _ledger_entries(checked)),
+        )
 
     lines = stage.stream_lines(feed, files_per_batch(stage.folder.count(f"{feed.name}*")))
     run_stream(lines, warehouse, f"ingest_{feed.name}", land, every)

@@ -1,6 +1,6 @@
 """Tables that are kept current while rows stream in.
 
-Each job watches ``inbox_dir`` for Parquet files, or without one replays the landed table, and keeps
+Each job watches ``inbox_dir`` for Parquet files, or without one the landed table, and keeps
 its tables and its checkpoint in ``out_dir``. There is no watermark: in an audit no row is too late.
 """
 
@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key, date_key_of, month_index
-from rollcall.operators.groups import stack, top_per_group
+from rollcall.operators.groups import repeated_keys, stack, top_per_group
 from rollcall.operators.joins import lookup
 from rollcall.operators.mutations import replace_matching
-from rollcall.plans.audit.months import judge_in_force, license_history, monthly_claims
+from rollcall.plans.audit.months import judge_in_force, monthly_claims
 from rollcall.plans.cleaning import typed_enrollment, within_history
+from rollcall.plans.licenses import license_history
 from rollcall.plans.program import CLAIM_GRAIN, IS_IMPOSSIBLE, LICENSE_TERMS
-from rollcall.plans.star.builds import apply_license_changes, dim_operator_initial
+from rollcall.plans.star.builds import dim_operator_initial
+from rollcall.plans.star.model import apply_license_changes
 from rollcall.plans.star.tables import DIM_OPERATOR
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import CLAIMS, ENROLLMENT, Schema, text_columns
-from rollcall.sources.scratch import materialize
-from rollcall.sources.warehouse import Transaction, Warehouse
+from rollcall.sources.schemas import CLAIMS, ENROLLMENT
+from rollcall.storage.columns import Schema, text_columns
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Transaction, Warehouse
 from rollcall.streaming.runner import open_inbox, run_stream
 
 BREACH_MONTHS = "breach_months"
@@ -36,21 +39,25 @@ _BREACH_SCHEMA = {
     "capacity_in_force": "int",
     **dict.fromkeys(("children_claimed", "excess_children", "claim_rows"), "bigint"),
     "amount_claimed": "decimal(22,2)",
+    "date_key": "int",
 }
 _ALERT_SCHEMA = {
     **text_columns(*CLAIM_GRAIN),
     "distinct_claims": "bigint",
     **text_columns("first_claim_id", "second_claim_id"),
     "detected_at": "timestamp_ntz",
+    "date_key": "int",
 }
 
 
 def _with_table(spark: SparkSession, out_dir: str | None, table: str, schema: Schema) -> Warehouse:
-    """The warehouse, in which the table exists even before the first batch."""
+    """The warehouse, in which the table exists even before the first batch.
+
+    A table with a date_key is stored by month, so that a batch rewrites only the months that it changes.
+    """
     warehouse = Warehouse(spark, out_dir)
-    if table not in warehouse.snapshot().tables:
-        with warehouse.transaction(f"CREATE {table}") as tx:
-            tx.create(table, schema)
+    with warehouse.transaction(f"CREATE {table}", only_if_changed=True) as tx:
+        tx.create(table, schema, "date_key" if "date_key" in schema else None)
     return warehouse
 
 
@@ -70,7 +77,7 @@ def stream_breach_monitor(
     landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, BREACH_MONTHS, _BREACH_SCHEMA)
     inbox = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir)
     claims = within_history(inbox.stream().withColumn("date_key", as_date_key("claim_month")))
-    versions = license_history(landing)
+    versions = materialize(license_history(landing))
 
     def judge(tx: Transaction, batch: DataFrame) -> None:
         changed = materialize(batch, spark)
@@ -80,7 +87,7 @@ def stream_breach_monitor(
 
     totals = monthly_claims(claims, landing.facilities, skew_from=inbox.backlog())
     run_stream(totals, warehouse, "breach_monitor", judge, every)
-    return warehouse.read(BREACH_MONTHS)
+    return warehouse.read(BREACH_MONTHS).drop("date_key")
 
 
 def _alerts(sightings: DataFrame) -> DataFrame:
@@ -97,6 +104,7 @@ def _alerts(sightings: DataFrame) -> DataFrame:
             F.expr("max(landed_at) FILTER (WHERE place = 2) AS detected_at"),
         )
         .where("distinct_claims > 1")
+        .withColumn("date_key", as_date_key("claim_month"))
     )
 
 
@@ -124,12 +132,14 @@ def stream_duplicate_alerts(
         )
         added = tx.append(CLAIM_SIGHTINGS, seen, "date_key")
         touched = added.scan(spark).select(*CLAIM_GRAIN).distinct()
-        sightings = lookup(tx.read(CLAIM_SIGHTINGS, added.partitions), touched, CLAIM_GRAIN, "left_semi")
-        replace_matching(tx, DUPLICATE_ALERTS, touched, _alerts(sightings))
+        sightings = tx.read(CLAIM_SIGHTINGS, added.partitions)
+        contested = materialize(repeated_keys(lookup(sightings, touched, CLAIM_GRAIN, "left_semi"), CLAIM_GRAIN))
+        alerts = _alerts(lookup(sightings, contested, CLAIM_GRAIN, "left_semi"))
+        replace_matching(tx, DUPLICATE_ALERTS, contested, alerts)
 
     claims = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir).stream()
     run_stream(claims, warehouse, "duplicate_alerts", alert, every)
-    return warehouse.read(DUPLICATE_ALERTS)
+    return warehouse.read(DUPLICATE_ALERTS).drop("date_key")
 
 
 @job
@@ -145,7 +155,7 @@ def stream_license_history(
     Every batch is merged and verified like a batch load, and re-points any facts in ``out_dir``.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    if DIM_OPERATOR not in warehouse.snapshot().tables:
+    if not warehouse.has(DIM_OPERATOR):
         dim_operator_initial(spark, data_dir, warehouse.folder.path)
     changes = open_inbox(landing, "license_changes", warehouse, inbox_dir).stream()
     run_stream(changes, warehouse, "license_history", apply_license_changes, every)

@@ -5,12 +5,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.operators.checks import IntegrityError
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import INPUT_SCHEMAS, ddl
-from rollcall.sources.warehouse import Transaction, Warehouse
+from rollcall.sources.schemas import INPUT_SCHEMAS
+from rollcall.storage.columns import ddl
+from rollcall.storage.warehouse import Transaction, Warehouse
 
 # A backlog is worked off in this many batches, unless that would put more files into one than allowed.
 CATCH_UP_BATCHES = 3
@@ -74,15 +74,19 @@ class Inbox:
 
 
 def open_inbox(landing: Landing, table: str, warehouse: Warehouse, inbox_dir: str | None) -> Inbox:
-    """Watch ``inbox_dir``. Without one, backfill: copy the landed rows once into an inbox in the warehouse."""
-    if inbox_dir:
-        return Inbox(landing.spark, inbox_dir, table)
-    backfill = f"{table}_backfill_inbox"
+    """Watch ``inbox_dir``, or without one the landed table itself.
+
+    A stream can only watch a folder that merely grows. A table in a single file, or a versioned one,
+    is therefore copied once into an inbox in the warehouse, quarter by quarter as it arrived.
+    """
+    spark, backfill = landing.spark, f"{table}_backfill_inbox"
+    if inbox_dir := inbox_dir or landing.growing_folder(table):
+        return Inbox(spark, inbox_dir, table)
     if backfill not in warehouse.snapshot().marks:
         rows = landing.table(table)
         arrived = next(name for name, data_type in rows.dtypes if data_type == "timestamp_ntz")
-        deliveries = rows.withColumn("delivery", F.pmod(F.xxhash64(arrived), F.lit(CATCH_UP_BATCHES)))
+        deliveries = rows.selectExpr("*", f"year({arrived}) * 10 + quarter({arrived}) AS delivery")
         with warehouse.transaction(f"BACKFILL inbox FROM {table}") as tx:
             tx.marks[backfill] = warehouse.folder / f"inbox/{table}-{uuid.uuid4().hex[:12]}"
             deliveries.write.partitionBy("delivery").parquet(tx.marks[backfill])
-    return Inbox(landing.spark, warehouse.snapshot().marks[backfill], table)
+    return Inbox(spark, warehouse.snapshot().marks[backfill], table)
