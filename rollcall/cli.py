@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 
 from rollcall.registry import Job, all_jobs
 from rollcall.session import build_session
+from rollcall.storage.scratch import scratch_scope
 
 _FROM_TEXT = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+# Spark trims the values that it writes as CSV unless told not to, and padding is what some reports show.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
@@ -34,10 +37,12 @@ def _add_job(commands: argparse._SubParsersAction, name: str, function: Job) ->
         description=description,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    _session, source, *options = inspect.signature(function).parameters.values()
-    command.add_argument(source.name, help="the folder to read")
-    for parameter in options:
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+    _session, *parameters = inspect.signature(function).parameters.values()
+    for parameter in parameters:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        else:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
     command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of the saved result")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
@@ -57,8 +62,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollcall").setLevel(logging.INFO)
 
-    result = all_jobs()[name](SparkSession.getActiveSession() or build_session(), **arguments)
-    if save:
-        result.write.save(save, file_format, header=True, escape='"')
-    else:
-        result.show(show, truncate=40)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        result = all_jobs()[name](spark, **arguments)
+        if save:
+            result.write.save(save, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))
+        else:
+            result.show(show, truncate=40)

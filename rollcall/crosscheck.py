@@ -24,18 +24,29 @@ class Crosscheck:
     left_out: tuple[str, ...]
 
 
+@cache
+def _statements() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("sql/*.sql")}
+
+
+def _needed_by(query: str) -> list[str]:
+    """The statements that a query selects from, directly or not, each after those that it needs itself."""
+    used = (name for name in _SELECTS_FROM.findall(query) if name in _statements())
+    return list(dict.fromkeys(needed for name in used for needed in (*_needed_by(_statements()[name]), name)))
+
+
+def with_statements(query: str) -> str:
+    """A SELECT made complete, by putting the statements that it names in front of it."""
+    relations = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in _needed_by(query))
+    return f"WITH {relations}\n{query}" if relations else query
+
+
 @cache
 def crosschecks() -> dict[str, Crosscheck]:
     """The check of each job that has one, by job name."""
-    statements = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("sql/*.sql")}
-
-    def needed_by(name: str) -> list[str]:
-        used = (other for other in _SELECTS_FROM.findall(statements[name]) if other in statements)
-        return list(dict.fromkeys([*(inner for other in used for inner in needed_by(other)), name]))
 
     def assemble(name: str) -> Crosscheck:
-        relations = ",\n".join(f"{relation} AS (\n{statements[relation]})" for relation in needed_by(name))
-        note = _LEAVES_OUT.match(statements[name])
-        return Crosscheck(f"WITH {relations}\nSELECT * FROM {name}", tuple(note[1].split(", ")) if note else ())
+        note = _LEAVES_OUT.match(_statements()[name])
+        return Crosscheck(with_statements(f"SELECT * FROM {name}"), tuple(note[1].split(", ")) if note else ())
 
-    return {name: assemble(name) for name in all_jobs() if name in statements}
+    return {name: assemble(name) for name in all_jobs() if name in _statements()}

@@ -11,7 +11,7 @@ from rollcall.operators.groups import stack
 from rollcall.plans.audit.findings import unassessable_operators
 from rollcall.plans.audit.months import breach_totals, months_against_register
 from rollcall.plans.cleaning import clean_operators, current_claims, typed_claims, with_operator_id
-from rollcall.plans.program import IS_APPROVED, PERSISTENT_MONTHS
+from rollcall.plans.program import CLAIM_GRAIN, IS_APPROVED, PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.storage.warehouse import Warehouse
@@ -147,10 +147,10 @@ def breach_after_dedupe(spark: SparkSession, data_dir: str, min_months: int = PE
     claim per facility and month that should have been paid.
     """
     landing = Landing(spark, data_dir)
-    every_row = typed_claims(landing.claims).selectExpr("facility_id", "claim_month", "claimed_children AS children_all")
+    every_row = typed_claims(landing.claims).selectExpr(*CLAIM_GRAIN, "claimed_children AS children_all")
     deduplicated = (
         typed_claims(current_claims(landing.claims))
-        .groupBy("facility_id", "claim_month")
+        .groupBy(*CLAIM_GRAIN)
         .agg(
             F.expr("sum(claimed_children) AS children_current"),
             F.expr(f"min_by(claimed_children, claim_id) FILTER (WHERE {IS_APPROVED}) AS children_paid"),

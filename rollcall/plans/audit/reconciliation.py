@@ -7,7 +7,7 @@ from rollcall.functions.numbers import ratio, total_money
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
 from rollcall.plans.cleaning import clean_operators, typed_claims, typed_enrollment, with_operator_id
-from rollcall.plans.program import RATE_CARD
+from rollcall.plans.program import FIRST_AUDITED_MONTH, IS_APPROVED, RATE_CARD
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 
@@ -81,6 +81,40 @@ def expected_subsidy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def funding_by_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each region's approved funding per child its children's ages explain.
+
+    Infants draw almost four times the subsidy of schoolchildren, so regions can differ without being
+    treated differently. ``card_per_child`` is what the rate card gives for the children enrolled in
+    the funded facility months, and ``unexplained_per_child`` is what was claimed beyond that.
+    """
+    landing = Landing(spark, data_dir)
+    approved = landing.claims.where(f"{IS_APPROVED} AND claim_month >= '{FIRST_AUDITED_MONTH}'")
+    measures = ("claimed_children", "claim_amount", "priced_children", "card_amount")
+    totals = [F.sum(name).alias(name) for name in measures]
+    funded_months = (
+        claims_and_enrollment(landing.with_tables(raw_subsidy_claims=approved))
+        .withColumn("priced_children", F.expr("if(card_amount IS NULL, NULL, subsidized_count)"))
+        .groupBy("facility_id", "date_key")
+        .agg(F.expr("bool_or(is_claim) AS is_funded"), *totals)
+        .where("is_funded")
+    )
+    return (
+        with_operator_id(funded_months, landing.facilities, even=True)
+        .groupBy("operator_id")
+        .agg(*totals)
+        .join(clean_operators(landing.operators, landing.region_aliases), "operator_id")
+        .groupBy("region")
+        .agg(
+            F.expr("sum(claimed_children) AS children_claimed"),
+            ratio("sum(claim_amount)", "sum(claimed_children)").alias("funding_per_child"),
+            ratio("sum(card_amount)", "sum(priced_children)").alias("card_per_child"),
+        )
+        .withColumn("unexplained_per_child", F.expr("CAST(funding_per_child - card_per_child AS decimal(22,2))"))
+    )
+
+
 @job
 def under_claiming_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find facilities that enrolled children but never filed a claim, and may be owed money."""

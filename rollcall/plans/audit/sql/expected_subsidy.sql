@@ -1,13 +1,10 @@
-WITH card(age_band, rate) AS (
-    VALUES ('Infant', 1100), ('Toddler', 900), ('Preschool', 700), ('Kindergarten', 500), ('School-Age', 300)
-),
-priced AS (
+WITH priced AS (
     SELECT operator_id, enrollment_month AS month, sum(subsidized::BIGINT * rate)::DECIMAL(22, 2) AS expected_amount,
            count(*) FILTER (subsidized IS NULL OR rate IS NULL) AS unpriced
     FROM read_enrollment
     JOIN raw_facilities USING (facility_id)
     JOIN raw_operators USING (operator_id)
-    LEFT JOIN card USING (age_band)
+    LEFT JOIN rate_card USING (age_band)
     WHERE month_start IS NOT NULL
     GROUP BY ALL
 ),

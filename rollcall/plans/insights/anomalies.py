@@ -104,7 +104,6 @@ def claim_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float =
             *(f"round({z}, 3) AS {name}_z" for name, z in signals.items()),
         )
         .withColumn("score", F.expr(f"round(sqrt({squares}), 3)"))
-        .selectExpr(
-            "*", f"if(score > 0, greatest({strengths}).name, NULL) AS main_signal", f"score >= {threshold} AS is_anomaly"
-        )
+        .withColumn("main_signal", F.expr(f"if(score > 0, greatest({strengths}).name, NULL)"))
+        .withColumn("is_anomaly", F.col("score") >= threshold)
     )

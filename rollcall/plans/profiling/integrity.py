@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.numbers import is_numeral, total_money
+from rollcall.functions.dates import as_date_key
+from rollcall.functions.numbers import as_amount, as_count, is_numeral, ratio, total_money
 from rollcall.operators.groups import stack, stack_labelled
 from rollcall.operators.joins import lookup
 from rollcall.operators.profile import join_size
@@ -97,6 +98,41 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return Warehouse(spark, out_dir).publish(data_quality_report=report)
 
 
+@job
+def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each delivered claims and enrollment file a scorecard, to know which office to ask for corrections.
+
+    A row is faulty if its facility is unlisted, its month invalid or one of its numbers unreadable.
+    """
+    landing = Landing(spark, data_dir)
+    readers = {
+        CLAIMS.table: ("claim_month", {"claimed_children": as_count, "claim_amount": as_amount}),
+        ENROLLMENT.table: ("enrollment_month", {"enrolled_count": as_count, "subsidized_count": as_count}),
+    }
+    marked = {}
+    for table, (month, numbers) in readers.items():
+        unreadable = (F.col(name).isNotNull() & read(name).isNull() for name, read in numbers.items())
+        marked[table] = landing.table(table).select(
+            "facility_id",
+            F.expr("_source_file AS source_file"),
+            as_date_key(month).isNull().alias("invalid_month"),
+            F.greatest(*unreadable).alias("unreadable"),
+        )
+    listed = landing.facilities.selectExpr("facility_id", "true AS listed")
+    return (
+        lookup(stack_labelled("table_name", marked), listed, "facility_id", "left")
+        .groupBy("table_name", "source_file")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(listed IS NULL) AS orphan_rows"),
+            F.expr("count_if(invalid_month) AS invalid_month_rows"),
+            F.expr("count_if(unreadable) AS unreadable_rows"),
+            F.expr("count_if(listed IS NULL OR invalid_month OR unreadable) AS faulty_rows"),
+        )
+        .withColumn("faulty_pct", ratio("100 * faulty_rows", "row_count", "decimal(5,2)"))
+    )
+
+
 @job
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows whose operator or facility does not exist, which an inner join would silently drop."""

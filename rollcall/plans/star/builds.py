@@ -15,6 +15,7 @@ from rollcall.plans.star.dimensions import (
     merge_facility_changes,
     month_texts,
     verify_dimensions,
+    without_gaps,
     write_dim_facility,
     write_dim_operator,
     write_dimensions,
@@ -36,11 +37,15 @@ from rollcall.storage.warehouse import Snapshot, Warehouse
 
 
 @job
-def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the monthly date dimension from the months claimed, and list the other texts in ``invalid_months``."""
+def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None, fill_gaps: bool = False) -> DataFrame:
+    """Build the monthly date dimension from the months claimed, and list the other texts in ``invalid_months``.
+
+    ``fill_gaps`` adds the months in between that nobody claimed, so that charts show them as empty.
+    """
     months = month_texts(Landing(spark, data_dir).claims, "claim_month")
     invalid = months.where("date_key IS NULL").selectExpr("claim_month", "count AS claim_rows")
-    return Warehouse(spark, out_dir).publish(dim_date=date_rows(months), invalid_months=invalid)
+    dates = date_rows(without_gaps(months) if fill_gaps else months)
+    return Warehouse(spark, out_dir).publish(dim_date=dates, invalid_months=invalid)
 
 
 @job

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import as_date_key
+from rollcall.functions.dates import as_date_key, date_key_of, first_day, month_label
 from rollcall.operators.checks import require_none
 from rollcall.operators.groups import latest_per_key, repeated_keys, stack, stack_labelled
 from rollcall.operators.history import VALIDITY, broken_versions, opening_versions
@@ -44,6 +44,13 @@ def month_texts(rows: DataFrame, month: str) -> DataFrame:
     return texts.withColumn("date_key", as_date_key("claim_month"))
 
 
+def without_gaps(months: DataFrame) -> DataFrame:
+    """Every month from the first to the last valid one of ``month_texts``."""
+    span = months.agg(first_day("min(date_key)").alias("first"), first_day("max(date_key)").alias("last"))
+    days = span.selectExpr("explode(sequence(first, last, INTERVAL 1 MONTH)) AS day")
+    return days.select(date_key_of("day").alias("date_key")).withColumn("claim_month", month_label())
+
+
 def date_rows(months: DataFrame) -> DataFrame:
     """The rows of the date dimension for the valid ones of ``month_texts``."""
     return months.where("date_key IS NOT NULL").selectExpr(

@@ -18,7 +18,8 @@ _ODD_MONTHS = [None, "", "2025-13", "2025-7", "2025/07", " 2025-07", "2025-07\n"
 _MONTHS = [f"2025-{month:02d}" for month in range(1, 13)] + ["2024-12", "2026-01"]
 _ODD_DATES = [None, "", "31/12/2025", "2025-02-29", "02/29/2024", "0000-01-01", "0001-01-01", "1582-10-10", "2025-1-5"]
 _ODD_DATES += [" 2025/03/09 ", "2025-03-09T00:00", "soon"]
-_TEXTS = [None, "", " ", " Little Oak ", "ÉCOLE d'été", 'the "big" house', "a,b", "two\nlines", "cr\r\nlf", "\tx", "￿", "😀"]
+_TEXTS = [None, "", " ", " Little Oak ", "ÉCOLE d'été", 'the "big" house', "a,b", "two\nlines", "cr\r\nlf", "\tx"]
+_TEXTS += ["\uffff", "😀"]
 _CITIES = [None, "", " ST.ORREL-ON-TARN ", "d'arvenne", "île  morvane", "a/b_c\td", "3rd (east)", "'tis"]
 _REGIONS = [None, "", "North", " north ", "NRTH", "sth", "South", "Sorth", "NÖRTH", "Far Away", "OLD"]
 _FINDINGS = [None, "Capacity exceeded", " CAPACITY EXCEEDED ", "Capacity exceeded\n", "Nothing to report"]
@@ -97,7 +98,8 @@ class _Maker:
         for file_id in self.random.sample(range(-5, 200), 70):
             feed = self.pick([*FEEDS, CLAIMS, CLAIMS, CLAIMS])
             content = self.pick([self.content(feed, self.pick([0, 0, 0, 0.1, 0.3, 1]))], [""], 0.05)
-            fresh = {"file_name": self.pick(names), "feed": self.pick([feed.name], ["payroll"], 0.04), "content": content}
+            file_name, feed_name = self.pick(names), self.pick([feed.name], ["payroll"], 0.04)
+            fresh = {"file_name": file_name, "feed": feed_name, "content": content}
             sent = FIRST_UPLOAD + timedelta(days=32 * self.random.randrange(7), microseconds=self.pick([0, 0, 1]))
             uploads.append(self.pick([fresh], uploads[:4], 0.3) | {"file_id": file_id, "last_modified": sent})
         return uploads

@@ -1,33 +1,57 @@
-"""Comparing a job's result with its statement in DuckDB SQL."""
+"""Comparing results with each other, and with their statements in DuckDB SQL."""
 
+import math
 from collections import Counter
-from collections.abc import Iterable
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollcall.crosscheck import crosschecks
+from rollcall.crosscheck import crosschecks, with_statements
+from rollcall.sources.schemas import INPUT_SCHEMAS
+from rollcall.storage.warehouse import Snapshot
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the folder's Parquet tables."""
     with duckdb.connect() as connection:
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+        for name in INPUT_SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
 
-def _bag(rows: Iterable[tuple]) -> Counter:
-    return Counter(tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row) for row in rows)
+def select(folder: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the library's SQL statements by name."""
+    return run_sql(folder, with_statements(sql))[1]
 
 
-def rows_of(frame: DataFrame) -> Counter:
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples, for comparisons that ignore order but not repeats."""
-    return _bag(frame.collect())
+    return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    """One column in ascending order, nulls first."""
+    return sorted((row[0] for row in frame.select(column).collect()), key=lambda value: (value is not None, value))
+
+
+def rewritten(table: str, before: Snapshot, after: Snapshot) -> set[int | None]:
+    """The partitions of a table whose stored files differ between two versions."""
+    old, new = before.tables[table], after.tables[table]
+    return new.with_folders(set(old.folders) ^ set(new.folders)).partitions
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def _alike(found: tuple, expected: tuple) -> bool:
+    """Whether two rows differ by no more than the last bits of their doubles."""
+    return all(
+        math.isclose(left, right, rel_tol=1e-12) if type(left) is type(right) is float else left == right
+        for left, right in zip(found, expected, strict=True)
+    )
 
 
 def difference_from_sql(result: pa.Table, job: str, folder: str) -> str:
@@ -37,11 +61,8 @@ def difference_from_sql(result: pa.Table, job: str, folder: str) -> str:
     columns, expected_rows = run_sql(folder, check.sql)
     if columns != result.column_names:
         return f"columns {result.column_names} instead of {columns}"
-    found, expected = _bag(zip(*result.to_pydict().values(), strict=True)), _bag(expected_rows)
-    surplus, missing = found - expected, expected - found
-    if not surplus and not missing:
+    found, expected = Counter(zip(*result.to_pydict().values(), strict=True)), Counter(expected_rows)
+    surplus, missing = (sorted(rest.elements(), key=str) for rest in (found - expected, expected - found))
+    if len(surplus) == len(missing) and all(map(_alike, surplus, missing)):
         return ""
-    return (
-        f"{surplus.total()} surplus rows, such as {sorted(surplus, key=str)[:3]}; "
-        f"{missing.total()} missing rows, such as {sorted(missing, key=str)[:3]}"
-    )
+    return f"{len(surplus)} surplus rows, such as {surplus[:3]}; {len(missing)} missing rows, such as {missing[:3]}"

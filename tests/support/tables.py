@@ -84,6 +84,14 @@ def csv_text(feed: Feed, *records: str) -> str:
     return "".join(f"{line}\n" for line in (",".join(feed.columns), *records))
 
 
+def operator_line(operator_id: str, capacity: int) -> str:
+    return f"{operator_id},Oak House,Private,North,L-1,Active,{capacity},2020-01-01,desk@care.example"
+
+
+def facility_line(facility_id: str, operator_id: str) -> str:
+    return f"{facility_id},{operator_id},Oak Annex,1 Elm Row,Tarn,A1,3,2020-01-01"
+
+
 def claim_line(claim_id: str, children: int = 10, facility_id: str = "F1", month: str = "2026-01") -> str:
     return f"{claim_id},{facility_id},{month},{children},100.00,2026-02-01,Approved"
 
