@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,10 @@ from rollcall.session import shuffle_partitions
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 5
 _MAX_HOT_KEYS = 1000
+_SALTS_PER_TASK = 2
+
+# The steps of a query plan that hand on a task's rows in the same order every time it runs.
+_ORDERLY_STEPS = {"Relation", "StreamingRelation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,25 +28,40 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def _salt_count(rows: DataFrame) -> int:
+    return _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys, judged from a thin sample.
 
-    They only steer where rows are joined, so a wrong guess costs balance and never a row. A key
-    beyond the first thousand holds less than a thousandth of the rows and needs no steering.
+    They only steer where rows are joined, so a wrong guess costs balance and never a row. No steering is
+    needed by a key with fewer rows than there are salts, nor by one beyond the first thousand.
     """
+    least_hits = max(_MIN_PROBE_HITS, _salt_count(rows) * _PROBE_FRACTION)
     hits = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = hits.where(f"count >= {_MIN_PROBE_HITS}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    hottest = hits.where(f"count >= {least_hits}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     return [row.key_hash for row in hottest.collect()]
 
 
+def _spread(rows: DataFrame) -> str:
+    """SQL for a number that differs among the rows of a key, and is the same when a lost task is rerun.
+
+    With rand() a rerun would send rows elsewhere, and so lose some and double others. Rows straight from
+    files are dealt out by position, which reads no further column and parts even exact copies. Rows
+    that may have been shuffled have no fixed order, and go by their task and content.
+    """
+    plan = rows._jdf.queryExecution().analyzed().treeString()
+    if set(re.findall(r"^\W*(\w+)", plan, re.MULTILINE)) <= _ORDERLY_STEPS:
+        return "monotonically_increasing_id()"
+    return "xxhash64(spark_partition_id(), struct(*))"
+
+
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
-    salts = 2 * shuffle_partitions(rows.sparkSession)
+    salts = _salt_count(rows)
     is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
-    # Salting by input partition leaves a hot key as spread out as it was read. It parts exact copies
-    # of a row, which a hash would not, and is the same when a task is rerun, which rand() is not.
-    spread = f"spark_partition_id() % {salts}"
     return (
-        rows.selectExpr("*", f"if({is_hot}, {spread}, 0) AS _salt"),
+        rows.selectExpr("*", f"if({is_hot}, int(pmod({_spread(rows)}, {salts})), 0) AS _salt"),
         table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"),
     )
 

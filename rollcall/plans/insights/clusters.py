@@ -12,7 +12,7 @@ from rollcall.sources.landing import Landing
 from rollcall.storage.scratch import materialize
 
 _FEATURES = ["mean_use", "breach_share"]
-_POINTS_PER_TASK = 1_000_000
+_POINTS_PER_TASK = 100_000
 _MAX_ITERATIONS = 300
 _SEEDS = range(20)
 

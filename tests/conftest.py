@@ -11,8 +11,8 @@ from rollcall.storage.warehouse import Warehouse
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import write_tables
 
-# On tables this small, time goes into planning, which the JVM's quick compiler serves best.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of small queries generate more code than the JVM keeps compiled by default.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

@@ -3,13 +3,14 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.joins import lookup
 from rollcall.session import sibling_session
+from rollcall.storage.scratch import materialize
 from tests.support.compare import plan_of, rows_of
 
 ROWS = 24_000
 
 
 def _skewed(spark, hot: str = "7"):
-    return spark.range(ROWS, numPartitions=16).selectExpr("id", f"if(id % 3 = 0, {hot}, id % 5000) AS key")
+    return spark.range(ROWS, numPartitions=2).selectExpr("id", f"if(id % 3 = 0, {hot}, id % 5000) AS key")
 
 
 def _table(spark):
@@ -29,11 +30,25 @@ def test_null_keys_match_only_on_request(either_join):
     assert lookup(rows, table, "key", null_safe=True).where("key IS NULL AND value = 0").count() == ROWS // 3
 
 
-@pytest.mark.parametrize("hot", ["7", "NULL"])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(shuffling, hot):
+@pytest.mark.parametrize(
+    "skewed",
+    [
+        pytest.param(_skewed, id="one key"),
+        pytest.param(lambda spark: _skewed(spark, "NULL"), id="null key"),
+        pytest.param(lambda spark: _skewed(spark).drop("id"), id="exact copies"),
+        pytest.param(lambda spark: _skewed(spark).repartition(2), id="shuffled before"),
+    ],
+)
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(shuffling, skewed):
     spark = sibling_session(shuffling, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
-    joined = lookup(_skewed(spark, hot), _table(spark), "key", "left")
-    assert max(rows_of(joined.select(F.spark_partition_id())).values()) < ROWS / 8
+    joined = lookup(skewed(spark), _table(spark), "key", "left")
+    assert max(rows_of(joined.select(F.spark_partition_id())).values()) < ROWS / 12
+
+
+def test_rows_without_a_fixed_order_are_not_salted_by_position(shuffling):
+    rows, table = _skewed(shuffling), _table(shuffling)
+    assert "monotonically_increasing_id" in plan_of(lookup(materialize(rows), table, "key"))
+    assert "monotonically_increasing_id" not in plan_of(lookup(rows.distinct(), table, "key"))
 
 
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
