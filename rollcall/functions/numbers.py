@@ -1,15 +1,14 @@
 """Counts and money: reading them from text, and dividing them without losing a cent.
 
 Readers take a column name and never fail: text that cannot be read becomes null. All rounding is
-half away from zero and done on decimals, so results do not depend on partitioning.
+half away from zero and done on decimals, so results do not depend on partitioning. Short, plain numbers,
+which nearly all are, are read without a regular expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERAL = r"^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
-_PLAIN_COUNT = r"^[0-9]{1,9}\z"
-_PLAIN_AMOUNT = r"^[0-9]{1,9}(\.[0-9]{1,6})?\z"
 
 
 def is_numeral(column: str) -> Column:
@@ -26,10 +25,14 @@ def _rounded_numeral(text: str, decimal_type: str) -> str:
         END"""
 
 
+def _between_digits(column: str) -> str:
+    return f"trim(BOTH '0123456789' FROM {column})"
+
+
 def as_count(column: str) -> Column:
     """The numeral rounded to a whole number ('12.5' is 13); null if it does not fit an int."""
     return F.expr(f"""
-        CASE WHEN {column} RLIKE r'{_PLAIN_COUNT}' THEN int({column})
+        CASE WHEN octet_length({column}) BETWEEN 1 AND 9 AND {_between_digits(column)} = '' THEN int({column})
              ELSE try_cast({_rounded_numeral(column, "decimal(10,0)")} AS int) END""")
 
 
@@ -37,7 +40,8 @@ def as_amount(column: str, decimals: int = 2) -> Column:
     """The numeral left after removing every '$' and ',', rounded to cents; null beyond ten whole digits."""
     bare, money = f"replace(replace({column}, '$'), ',')", f"decimal({10 + decimals},{decimals})"
     return F.expr(f"""
-        CASE WHEN {column} RLIKE r'{_PLAIN_AMOUNT}' THEN CAST({column} AS {money})
+        CASE WHEN octet_length({column}) BETWEEN 2 AND 10 AND {_between_digits(column)} IN ('', '.')
+             THEN CAST({column} AS {money})
              ELSE {_rounded_numeral(bare, money)} END""")
 
 

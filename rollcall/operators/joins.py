@@ -14,7 +14,7 @@ _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 2
 
 # The steps of a query plan that hand on a task's rows in the same order every time it runs.
-_ORDERLY_STEPS = {"Relation", "StreamingRelation", "Range", "Project", "Filter", "Generate", "Union"}
+_ORDERLY_STEPS = {"Relation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,7 +39,8 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     needed by a key with fewer rows than there are salts, nor by one beyond the first thousand.
     """
     least_hits = max(_MIN_PROBE_HITS, _salt_count(rows) * _PROBE_FRACTION)
-    hits = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    probe = rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=0)
+    hits = probe.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hottest = hits.where(f"count >= {least_hits}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     return [row.key_hash for row in hottest.collect()]
 
@@ -48,8 +49,8 @@ def _spread(rows: DataFrame) -> str:
     """SQL for a number that differs among the rows of a key, and is the same when a lost task is rerun.
 
     With rand() a rerun would send rows elsewhere, and so lose some and double others. Rows straight from
-    files are dealt out by position, which reads no further column and parts even exact copies. Rows
-    that may have been shuffled have no fixed order, and go by their task and content.
+    files are dealt out by position, which reads no further column and parts even exact copies. Streams
+    and rows that may have been shuffled have no fixed positions, and go by their task and content.
     """
     plan = rows._jdf.queryExecution().analyzed().treeString()
     if set(re.findall(r"^\W*(\w+)", plan, re.MULTILINE)) <= _ORDERLY_STEPS:
@@ -76,6 +77,7 @@ def lookup(
     null_safe: bool = False,
     skew_from: DataFrame | None = None,
     even: bool = False,
+    size_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
@@ -88,10 +90,12 @@ def lookup(
 
     ``skew_from`` stands in for ``rows`` in the search for hot keys; give it when ``rows`` is a stream
     or costly to compute. ``even`` skips the search, for rows already aggregated to a few per key.
+    ``size_from`` stands in for ``table`` in the check of its size, and must be at least as large; give it
+    when ``table`` comes from a join, for which Spark assumes all pairs.
     """
     keys = [on] if isinstance(on, str) else list(on)
     probed = rows if skew_from is None else skew_from
-    if fits_broadcast(table):
+    if fits_broadcast(table if size_from is None else size_from):
         table = F.broadcast(table)
     elif not (even or fits_broadcast(probed)) and (hot := hot_key_hashes(probed, keys)):
         rows, table = _salted(rows, table, keys, hot)

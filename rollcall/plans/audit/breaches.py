@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.numbers import ratio
 from rollcall.operators.groups import stack
 from rollcall.plans.audit.findings import unassessable_operators
-from rollcall.plans.audit.months import breach_totals, months_against_register
+from rollcall.plans.audit.months import breach_totals, monthly_claims, months_against_register
 from rollcall.plans.cleaning import clean_operators, current_claims, typed_claims, with_operator_id
 from rollcall.plans.program import CLAIM_GRAIN, IS_APPROVED, PERSISTENT_MONTHS
 from rollcall.registry import job
@@ -20,8 +20,11 @@ from rollcall.storage.warehouse import Warehouse
 @job
 def operator_monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll claims up from facilities to the licence holder, month by month, next to its capacity."""
-    return months_against_register(Landing(spark, data_dir)).select(
-        "operator_id", "claim_month", "operator_name", "region", "licensed_capacity", "children_claimed"
+    landing = Landing(spark, data_dir)
+    return (
+        monthly_claims(landing.claims, landing.facilities)
+        .join(clean_operators(landing.operators), "operator_id")
+        .select("operator_id", "claim_month", "operator_name", "region", "licensed_capacity", "children_claimed")
     )
 
 
@@ -32,11 +35,11 @@ def breach_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``breach_profile`` and, since their absence from it proves nothing, ``operators_not_assessed``.
     """
     landing = Landing(spark, data_dir)
-    profile = (
+    breaches = (
         months_against_register(landing)
         .where("excess > 0")
         .withColumn("use", ratio("children_claimed", "licensed_capacity"))
-        .groupBy("operator_id", "operator_name", "operator_type", "region", "license_status", "licensed_capacity")
+        .groupBy("operator_id")
         .agg(
             F.expr("count(*) AS months_in_breach"),
             F.expr("max(children_claimed) AS peak_claimed"),
@@ -45,6 +48,7 @@ def breach_profile(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             F.expr("coalesce(listagg(claim_month, ', ') WITHIN GROUP (ORDER BY claim_month), '') AS breach_months"),
         )
     )
+    profile = clean_operators(landing.operators).drop("license_number").join(breaches, "operator_id")
     return Warehouse(spark, out_dir).publish(
         breach_profile=profile, operators_not_assessed=unassessable_operators(landing.operators)
     )

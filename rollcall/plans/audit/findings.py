@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from rollcall.functions.numbers import as_amount, as_count, total_money
 from rollcall.operators.groups import stack, stack_labelled, top_per_group
 from rollcall.operators.joins import lookup
-from rollcall.plans.audit.months import breach_totals, months_against_register
+from rollcall.plans.audit.months import breach_totals, months_against_register, with_registered_capacity
 from rollcall.plans.cleaning import clean_operators, current_claims, typed_claims, with_operator_id
 from rollcall.plans.profiling.integrity import quality_checks
 from rollcall.plans.program import IS_CAPACITY_FINDING, PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
+from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Warehouse
 
 # For each count that the summary reports: its severity, its name there, and the advice that goes with it.
@@ -36,9 +37,11 @@ def unassessable_operators(operators: DataFrame) -> DataFrame:
     )
 
 
-def persistent_breachers(landing: Landing, min_months: int, *columns: str) -> DataFrame:
-    """The breach totals of operators over their registered capacity in at least ``min_months`` months."""
-    return breach_totals(months_against_register(landing), *columns).where(f"months_in_breach >= {min_months:d}")
+def persistent_breachers(landing: Landing, min_months: int, tolerance_pct: int = 0) -> DataFrame:
+    """The cleaned operators that are over their registered capacity in ``min_months`` months, with breach totals."""
+    months = months_against_register(landing).where(f"100 * excess > {tolerance_pct:d}L * licensed_capacity")
+    persistent = breach_totals(months).where(f"months_in_breach >= {min_months:d}")
+    return persistent.join(clean_operators(landing.operators), "operator_id")
 
 
 def _with_capacity_findings(operators: DataFrame, inspections: DataFrame) -> DataFrame:
@@ -47,9 +50,7 @@ def _with_capacity_findings(operators: DataFrame, inspections: DataFrame) -> Dat
 
 
 def _unattributed_claims(landing: Landing) -> DataFrame:
-    sites = landing.facilities.select("facility_id", "operator_id")
-    licensed = lookup(sites, landing.operators.select("operator_id"), "operator_id", "left_semi")
-    per_facility = landing.claims.groupBy("facility_id").count().join(licensed, "facility_id", "left")
+    per_facility = with_registered_capacity(landing.claims.groupBy("facility_id").count(), landing, "left", even=True)
     return per_facility.selectExpr(
         "sum(count) AS claim_rows", "sum(count) FILTER (WHERE operator_id IS NULL) AS claim_rows_without_operator"
     ).fillna(0)
@@ -74,7 +75,7 @@ def capacity_audit(
     if whole_dollars:
         dollars = as_amount("claim_amount", decimals=0).cast("string")
         landing = landing.with_tables(raw_subsidy_claims=landing.claims.withColumn("claim_amount", dollars))
-    breachers = persistent_breachers(landing, min_months, "operator_name", "licensed_capacity")
+    breachers = persistent_breachers(landing, min_months)
     findings = _with_capacity_findings(breachers, landing.inspections).selectExpr(
         "operator_id",
         "operator_name",
@@ -112,10 +113,8 @@ def persistent_breach_list(
     claims = current_claims(landing.claims) if current_rows_only else landing.claims
     if statuses:
         claims = claims.where(F.col("claim_status").isin(*statuses))
-    months = months_against_register(landing.with_tables(raw_subsidy_claims=claims))
     return (
-        breach_totals(months.where(f"100 * excess > {tolerance_pct:d}L * licensed_capacity"), "operator_name")
-        .where(f"months_in_breach >= {min_months:d}")
+        persistent_breachers(landing.with_tables(raw_subsidy_claims=claims), min_months, tolerance_pct)
         .select("operator_id", "operator_name", "months_in_breach", "total_excess_children")
         .orderBy(F.desc("months_in_breach"), F.desc("total_excess_children"), "operator_id")
     )
@@ -176,9 +175,9 @@ def not_assessable_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_excess_operators(spark: SparkSession, data_dir: str, places: int = 30) -> DataFrame:
     """Give each region's investigators a worklist of the operators with the most children above capacity."""
     landing = Landing(spark, data_dir)
-    months = months_against_register(landing, clean_operators(landing.operators, landing.region_aliases))
-    worst_first = [F.desc("total_excess_children"), "operator_id"]
-    ranked = top_per_group(breach_totals(months, "region", "operator_name"), ["region"], worst_first, places, "place")
+    operators = clean_operators(landing.operators, landing.region_aliases)
+    breachers = breach_totals(months_against_register(landing)).join(operators, "operator_id")
+    ranked = top_per_group(breachers, ["region"], [F.desc("total_excess_children"), "operator_id"], places, "place")
     return ranked.select("operator_id", "region", "place", "operator_name", "months_in_breach", "total_excess_children")
 
 
@@ -190,7 +189,7 @@ def inspection_corroboration(spark: SparkSession, data_dir: str, min_months: int
     """
     landing = Landing(spark, data_dir)
     standings = {
-        "CONFIRMED": persistent_breachers(landing, min_months, "operator_name"),
+        "CONFIRMED": persistent_breachers(landing, min_months),
         "BLOCKED": unassessable_operators(landing.operators),
     }
     watched = stack_labelled("standing", standings).select("operator_id", "operator_name", "standing")
@@ -210,20 +209,18 @@ def inspection_corroboration(spark: SparkSession, data_dir: str, min_months: int
 @job
 def finding_lineage(spark: SparkSession, data_dir: str, min_months: int = PERSISTENT_MONTHS) -> DataFrame:
     """Trace each breach month of a persistent breacher back to the source files that make up its total."""
-    landing = Landing(spark, data_dir)
+    landing, month = Landing(spark, data_dir), ["operator_id", "claim_month"]
     breaches = months_against_register(landing).where("excess > 0")
-    persistent = breach_totals(breaches).where(f"months_in_breach >= {min_months:d}")
-    traced = breaches.join(persistent, "operator_id", "left_semi").selectExpr(
-        "operator_id", "claim_month", "children_claimed AS month_total"
-    )
-    claims = typed_claims(landing.claims)
+    totals = materialize(breaches.selectExpr(*month, "children_claimed AS month_total"))
+    persistent = totals.groupBy("operator_id").count().where(f"count >= {min_months:d}")
+    their_sites = lookup(landing.facilities, persistent, "operator_id", "left_semi")
     per_file = (
-        with_operator_id(claims, landing.facilities)
-        .groupBy("operator_id", "claim_month", F.expr("_source_file AS source_file"))
+        typed_claims(with_operator_id(landing.claims, their_sites))
+        .groupBy(*month, F.expr("_source_file AS source_file"))
         .agg(
             F.expr("count(*) AS claim_rows"),
             F.expr("sum(claimed_children) AS children_claimed"),
             F.expr("max(_loaded_at) AS last_loaded_at"),
         )
     )
-    return lookup(per_file, traced, ["operator_id", "claim_month"], null_safe=True, even=True)
+    return lookup(per_file, totals, month, null_safe=True, even=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import month_index, month_label
+from rollcall.functions.dates import as_date_key, month_index, month_label
 from rollcall.functions.numbers import total_money
 from rollcall.plans.audit.months import breach_totals, months_against_history
 from rollcall.plans.cleaning import clean_operators, typed_enrollment, with_operator_id, within_history
@@ -132,20 +132,21 @@ def enrollment_over_capacity(spark: SparkSession, data_dir: str, out_dir: str |
     landing = Landing(spark, data_dir)
     per_facility = (
         within_history(typed_enrollment(landing.enrollment), "enrollment_month")
-        .groupBy("facility_id", "date_key")
+        .groupBy("facility_id", "enrollment_month")
         .agg(F.expr("sum(enrolled_count) AS children"))
     )
     per_operator = (
         with_operator_id(per_facility, landing.facilities, even=True)
-        .groupBy("operator_id", "date_key")
+        .groupBy("operator_id", "enrollment_month")
         .agg(F.expr("sum(children) AS children_enrolled"), F.expr("count(*) AS facilities"))
+        .withColumn("date_key", as_date_key("enrollment_month"))
     )
     reportable = materialize(
         with_terms_in_force(per_operator, license_history(landing))
         .where("children_enrolled > capacity_in_force OR capacity_in_force IS NULL")
         .select(
             "operator_id",
-            month_label().alias("enrollment_month"),
+            "enrollment_month",
             "capacity_in_force",
             "children_enrolled",
             F.expr("children_enrolled - capacity_in_force AS excess_children"),

@@ -8,37 +8,53 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key
 from rollcall.functions.numbers import total_money, total_prorated_sql
+from rollcall.operators.joins import lookup
 from rollcall.plans.cleaning import clean_operators, typed_claims, with_operator_id
 from rollcall.plans.licenses import license_history, with_terms_in_force
-from rollcall.plans.program import FIRST_AUDITED_MONTH
+from rollcall.plans.program import CLAIM_GRAIN, FIRST_AUDITED_MONTH
 from rollcall.sources.landing import Landing
 
 
+def _measures(claims: DataFrame) -> DataFrame:
+    return typed_claims(claims).select(*CLAIM_GRAIN, "claimed_children", "claim_amount")
+
+
+def _summed_by_month(attributed: DataFrame, *kept: str) -> DataFrame:
+    return attributed.groupBy("operator_id", "claim_month", *kept).agg(
+        F.expr("count(*) AS claim_rows"),
+        F.expr("sum(claimed_children) AS children_claimed"),
+        total_money("claim_amount").alias("amount_claimed"),
+    )
+
+
 def monthly_claims(claims: DataFrame, facilities: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
     """Raw claims summed per operator_id and claim_month: claim_rows, children_claimed and amount_claimed.
 
     Every row counts, whatever its status, and the month is taken as written. Claims of a facility that
     is unlisted or has no operator drop out.
     """
-    typed = typed_claims(claims).select("facility_id", "claim_month", "claimed_children", "claim_amount")
-    return (
-        with_operator_id(typed, facilities.where("operator_id IS NOT NULL"), skew_from=skew_from)
-        .groupBy("operator_id", "claim_month")
-        .agg(
-            F.expr("count(*) AS claim_rows"),
-            F.expr("sum(claimed_children) AS children_claimed"),
-            total_money("claim_amount").alias("amount_claimed"),
-        )
-    )
+    owned = facilities.where("operator_id IS NOT NULL")
+    return _summed_by_month(with_operator_id(_measures(claims), owned, skew_from=skew_from))
+
+
+def with_registered_capacity(rows: DataFrame, landing: Landing, how: str = "inner", even: bool = False) -> DataFrame:
+    """Add the operator_id and licensed_capacity of each row's facility. Rows that reach no listed operator drop out.
+
+    Facilities meet their operators first, so the many rows take one join for both.
+    """
+    sites = landing.facilities.select("facility_id", "operator_id")
+    capacities = clean_operators(landing.operators).select("operator_id", "licensed_capacity")
+    licensed = lookup(sites, capacities, "operator_id")
+    return lookup(rows, licensed, "facility_id", how, even=even, size_from=sites.withColumn("capacity", F.lit(0)))
 
 
-def months_against_register(landing: Landing, operators: DataFrame | None = None) -> DataFrame:
-    """Each listed operator's months beside its row in the register, with ``excess`` over that capacity.
+def months_against_register(landing: Landing) -> DataFrame:
+    """Like ``monthly_claims`` for listed operators, with their registered capacity and the ``excess`` over it.
 
-    ``excess`` is null where the children or the capacity are unknown, so such a month is never a breach.
+    A month can be judged as soon as it is summed, so only breaches go on to further shuffles. ``excess``
+    is null where the children or the capacity are unknown, so such a month is never a breach.
     """
-    operators = clean_operators(landing.operators) if operators is None else operators
-    months = monthly_claims(landing.claims, landing.facilities).join(operators, "operator_id")
+    months = _summed_by_month(with_registered_capacity(_measures(landing.claims), landing), "licensed_capacity")
     return months.withColumn("excess", F.expr("children_claimed - licensed_capacity"))
 
 

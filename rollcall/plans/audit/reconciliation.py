@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import is_month_sql
 from rollcall.functions.numbers import ratio, total_money
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
@@ -10,6 +11,7 @@ from rollcall.plans.cleaning import clean_operators, typed_claims, typed_enrollm
 from rollcall.plans.program import FIRST_AUDITED_MONTH, IS_APPROVED, RATE_CARD
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
+from rollcall.storage.scratch import materialize
 
 
 def claims_and_enrollment(landing: Landing) -> DataFrame:
@@ -20,11 +22,10 @@ def claims_and_enrollment(landing: Landing) -> DataFrame:
     """
     rates = " ".join(f"WHEN '{band}' THEN {rate}L" for band, rate in RATE_CARD.items())
     claims = typed_claims(landing.claims).selectExpr(
-        "facility_id", "date_key", "claim_month AS month", "true AS is_claim", "claimed_children", "claim_amount"
+        "facility_id", "claim_month AS month", "true AS is_claim", "claimed_children", "claim_amount"
     )
     enrollment = typed_enrollment(landing.enrollment).selectExpr(
         "facility_id",
-        "date_key",
         "enrollment_month AS month",
         "false AS is_claim",
         "age_band",
@@ -32,7 +33,7 @@ def claims_and_enrollment(landing: Landing) -> DataFrame:
         "subsidized_count",
         f"subsidized_count * CASE age_band {rates} END AS card_amount",
     )
-    return stack([claims, enrollment]).where("facility_id IS NOT NULL AND date_key IS NOT NULL")
+    return stack([claims, enrollment]).where(f"facility_id IS NOT NULL AND {is_month_sql('month')}")
 
 
 @job
@@ -96,7 +97,7 @@ def funding_by_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     funded_months = (
         claims_and_enrollment(landing.with_tables(raw_subsidy_claims=approved))
         .withColumn("priced_children", F.expr("if(card_amount IS NULL, NULL, subsidized_count)"))
-        .groupBy("facility_id", "date_key")
+        .groupBy("facility_id", "month")
         .agg(F.expr("bool_or(is_claim) AS is_funded"), *totals)
         .where("is_funded")
     )
@@ -120,9 +121,9 @@ def under_claiming_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find facilities that enrolled children but never filed a claim, and may be owed money."""
     landing = Landing(spark, data_dir)
     facilities = landing.facilities.select("facility_id", "facility_name", "operator_id")
-    silent = facilities.join(landing.claims.select("facility_id").distinct(), "facility_id", "left_anti")
+    silent = materialize(facilities.join(landing.claims.select("facility_id").distinct(), "facility_id", "left_anti"))
     enrolled = (
-        typed_enrollment(landing.enrollment)
+        typed_enrollment(lookup(landing.enrollment, silent.select("facility_id"), "facility_id", "left_semi"))
         .groupBy("facility_id")
         .agg(
             F.expr("count(DISTINCT enrollment_month) AS months_with_enrollment"),
@@ -130,7 +131,7 @@ def under_claiming_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     names = landing.operators.select("operator_id", "operator_name")
-    return lookup(silent.join(enrolled, "facility_id"), names, "operator_id", "left", skew_from=facilities).select(
+    return lookup(silent.join(enrolled, "facility_id"), names, "operator_id", "left", skew_from=silent).select(
         "facility_id", "facility_name", "operator_name", "months_with_enrollment", "total_subsidized_children"
     )
 

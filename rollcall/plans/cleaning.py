@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import as_date_key
+from rollcall.functions.dates import as_date_key, is_month_sql
 from rollcall.functions.numbers import as_amount, as_count
 from rollcall.functions.text import normalized, title_cased
 from rollcall.operators.groups import latest_per_key
@@ -33,9 +33,9 @@ def typed_enrollment(enrollment: DataFrame) -> DataFrame:
     )
 
 
-def within_history(typed: DataFrame, month: str = "claim_month") -> DataFrame:
-    """The rows whose month is valid and covered by licence history. The test on the text reaches the scan."""
-    return typed.where(f"{month} >= '{FIRST_AUDITED_MONTH}' AND date_key IS NOT NULL")
+def within_history(rows: DataFrame, month: str = "claim_month") -> DataFrame:
+    """The rows whose month is valid and covered by licence history. The comparison reaches the scan."""
+    return rows.where(f"{month} >= '{FIRST_AUDITED_MONTH}' AND {is_month_sql(month)}")
 
 
 def approved_claims(claims: DataFrame) -> DataFrame:

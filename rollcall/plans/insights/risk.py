@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import as_date_key, month_label
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
 from rollcall.parallel import run_together
@@ -46,11 +47,12 @@ def inspection_examples(landing: Landing) -> DataFrame:
     The baseline is the month's claimed children over the registered capacity.
     """
     visits = dated_inspections(landing.inspections)
-    rows = claims_and_enrollment(landing).select("facility_id", "date_key", "claimed_children", "enrolled_count")
+    rows = claims_and_enrollment(landing).select("facility_id", "month", "claimed_children", "enrolled_count")
     months = (
-        stack([with_operator_id(rows, landing.facilities), visits.select("operator_id", "date_key")])
-        .groupBy("operator_id", "date_key")
+        stack([with_operator_id(rows, landing.facilities), visits.select("operator_id", month_label().alias("month"))])
+        .groupBy("operator_id", "month")
         .agg(F.expr("sum(claimed_children) AS claimed"), F.expr("sum(enrolled_count) AS enrolled"))
+        .withColumn("date_key", as_date_key("month"))
         .join(clean_operators(landing.operators).select("operator_id", "licensed_capacity"), "operator_id")
     )
     features = (

@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream's running totals outgrow the executors' heaps long before their disks.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs that load in steps run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs a dozen JVM calls for every column expression.
@@ -25,8 +30,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session on the same cluster that differs from ``spark`` in some settings, which it leaves as they are."""
     sibling = spark.newSession()
-    for name, value in (spark.conf.getAll | settings).items() - sibling.conf.getAll.items():
-        sibling.conf.set(name, value)
+    for name, value in (spark.conf.getAll | settings).items():
+        # Settings of the cluster are shared already and cannot be set. Names outside Spark's are file system options.
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            sibling.conf.set(name, value)
     return sibling
 
 

@@ -31,7 +31,6 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VIEWS = "views"
-_WRITE_LANES = 8
 
 
 @dataclass(frozen=True)
@@ -132,7 +131,7 @@ class Transaction(Snapshot):
 
     def replace_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass: ``destination`` names each row's table, ``columns`` what each keeps."""
-        batch, types = f"{next(iter(columns))}/split-{self._batch_name()}", dict(rows.dtypes)
+        batch, types = f"split/{self._batch_name()}", dict(rows.dtypes)
         rows.withColumn("_batch", destination).write.partitionBy("_batch").parquet(self.folder / batch)
         for name, kept in columns.items():
             folders = [self.folder / f"{batch}/{part}" for part in self.folder.names(f"{batch}/_batch={name}")]
@@ -173,11 +172,8 @@ class Transaction(Snapshot):
         if partition_by is None:
             rows.write.parquet(self.folder / batch)
             return [self.folder / batch]
-        # Rebalancing gives each partition few, full files. Lanes keep a hot one from going to a single
-        # task, and Spark splits a lane further when it outgrows the advised task size.
-        laned = rows.selectExpr("*", f"spark_partition_id() % {_WRITE_LANES} AS _lane")
-        balanced = laned.hint("rebalance", partition_by, "_lane").drop("_lane")
-        balanced.write.partitionBy(partition_by).parquet(self.folder / batch)
+        # Each task writes its own rows of every partition. That takes no shuffle and leaves a hot one spread out.
+        rows.write.partitionBy(partition_by).parquet(self.folder / batch)
         return [self.folder / f"{batch}/{part}" for part in self.folder.names(f"{batch}/{partition_by}=*")]
 
 
@@ -279,7 +275,8 @@ class Warehouse:
         """Rewrite a table that has grown by many small appends as one batch of full files."""
         with self.transaction(f"COMPACT {name}") as tx:
             rows, partition_by = tx.read(name), tx.tables[name].partition_by
-            tx.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+            balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+            tx.replace(name, balanced, partition_by)
 
     def expose(self, views: Mapping[str, str]) -> None:
         """Let SQL reach tables under view names, given as {view: table}. Each commit moves these views along.

@@ -76,7 +76,7 @@ def stream_breach_monitor(
     """
     landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, BREACH_MONTHS, _BREACH_SCHEMA)
     inbox = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir)
-    claims = within_history(inbox.stream().withColumn("date_key", as_date_key("claim_month")))
+    claims = within_history(inbox.stream())
     versions = materialize(license_history(landing))
 
     def judge(tx: Transaction, batch: DataFrame) -> None:
@@ -182,8 +182,9 @@ def stream_quality_monitor(
     landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, ENROLLMENT_QUALITY, schema)
     inbox = open_inbox(landing, ENROLLMENT.table, warehouse, inbox_dir)
     listed = landing.facilities.selectExpr("facility_id", "true AS listed")
+    arriving = typed_enrollment(inbox.stream()).drop("enrollment_id", "age_band", "record_created", "_source_file")
     daily = (
-        lookup(typed_enrollment(inbox.stream()), listed, "facility_id", "left", skew_from=inbox.backlog())
+        lookup(arriving, listed, "facility_id", "left", skew_from=inbox.backlog())
         .withColumn("landed_in", date_key_of("_loaded_at"))
         .withColumn("months_late", month_index("landed_in") - month_index())
         .groupBy(F.expr("date(_loaded_at) AS load_date"))

@@ -6,12 +6,14 @@ import pytest
 
 from rollcall.plans.audit.breaches import operator_monthly_claims
 from rollcall.plans.audit.in_force import breach_streaks, capacity_in_force, claims_by_license_status
+from rollcall.plans.audit.months import breach_totals, months_against_register
 from rollcall.plans.audit.reconciliation import claims_vs_enrollment
 from rollcall.plans.ingest.preview import header_drift_check
 from rollcall.plans.profiling.duplicates import double_billing_recovery
 from rollcall.plans.profiling.shape import column_profile
 from rollcall.plans.profiling.values import impossible_enrollment_rows, mixed_date_normalisation
 from rollcall.session import sibling_session
+from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS
 from tests.support.compare import plan_of
 
@@ -38,6 +40,12 @@ def test_month_and_status_filters_reach_the_scan(plan):
     assert "EqualTo(claim_status,Approved)" in pushed
 
 
+def test_a_month_is_judged_in_the_task_that_sums_it(plan):
+    steps = plan(lambda spark, folder: breach_totals(months_against_register(Landing(spark, folder)))).splitlines()
+    (judging,) = (at for at, step in enumerate(steps) if re.search(r"Filter .*children_claimed.* > 0", step))
+    assert re.search(r"HashAggregate\(keys=\[operator_id#\d+, claim_month", steps[judging + 1])
+
+
 @pytest.mark.parametrize(
     ("run", "shuffles"),
     [

@@ -29,9 +29,12 @@ def differences(request, spark) -> Iterator[dict[str, Future]]:
         return difference_from_sql(jobs[name](session, folder).toArrow(), name, folder)
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
-    yield {name: pool.submit(compare, name) for name in sorted(selected)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        # A thin sample of so few rows would leave it to chance whether a shuffled join is salted.
+        patch.setattr("rollcall.operators.joins._PROBE_FRACTION", 1.0)
+        pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
+        yield {name: pool.submit(compare, name) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", list(crosschecks()))
