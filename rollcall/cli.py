@@ -8,7 +8,8 @@ from datetime import date, datetime
 from types import NoneType
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.registry import Job, all_jobs
 from rollcall.session import build_session
@@ -43,29 +44,41 @@ def _add_job(commands: argparse._SubParsersAction, name: str, function: Job) ->
             command.add_argument(parameter.name)
         else:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-    command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
-    command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of the saved result")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
+    result = command.add_argument_group("what to do with the result")
+    result.add_argument("--where", default="true", metavar="SQL", help="keep the rows that meet a condition")
+    result.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN[:desc]", help="sort the rows")
+    result.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder")
+    result.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of the saved rows")
+    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollcall", description="Load, profile, model and audit subsidy claims.")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in all_jobs().items():
         _add_job(commands, name, function)
     return parser
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    result = result.where(arguments.where)
+    if order := [F.desc(key.removesuffix(":desc")) if key.endswith(":desc") else key for key in arguments.order_by]:
+        result = result.orderBy(*order)
+    if arguments.save:
+        result.write.save(arguments.save, arguments.format, **(_CSV_OPTIONS if arguments.format == "csv" else {}))
+    else:
+        result.show(arguments.show, truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    name, save, file_format, show = (arguments.pop(key) for key in ("job", "save", "format", "show"))
+    arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollcall").setLevel(logging.INFO)
 
-    spark = SparkSession.getActiveSession() or build_session()
+    function = all_jobs()[arguments.job]
+    _session, *parameters = inspect.signature(function).parameters
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     with scratch_scope(spark):
-        result = all_jobs()[name](spark, **arguments)
-        if save:
-            result.write.save(save, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))
-        else:
-            result.show(show, truncate=40)
+        _deliver(function(spark, **{name: getattr(arguments, name) for name in parameters}), arguments)

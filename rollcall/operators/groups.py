@@ -52,11 +52,39 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where("count > 1").drop("count")
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a column that is true on every row that shares its key with another row.
+def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that share their key with another row.
 
     A window would put each key into one task. Here the repeated keys are counted and stored first, and
     if they turn out to be few, the rows are not shuffled at all.
     """
+    return lookup(rows, materialize(repeated_keys(rows, keys)), keys, "left_semi", null_safe=True)
+
+
+def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a column that is true on every row that is among the ``repeated_rows``, and else false."""
     repeated = materialize(repeated_keys(rows, keys)).withColumn(flag, F.lit(True))
     return lookup(rows, repeated, keys, "left", null_safe=True).fillna({flag: False})
+
+
+def sorted_lists(rows: DataFrame, keys: Sequence[str], item: str, separator: str = ", ") -> DataFrame:
+    """Per key, all texts of the column ``item`` in order as one string: item_count, distinct_items and items.
+
+    A long list is sorted and joined in pieces, one for each range of items, by as many tasks. The task
+    that finishes it only puts the pieces end to end.
+    """
+
+    def joined(texts: str, order: str) -> Column:
+        return F.expr(f"listagg({texts}, '{separator}') WITHIN GROUP (ORDER BY {order}) AS items")
+
+    with_copies = f"{item} || repeat('{separator}' || {item}, int(count - 1))"
+    return (
+        rows.groupBy(*keys, item)
+        .count()
+        .repartitionByRange(*keys, item)
+        .withColumn("piece", F.spark_partition_id())
+        .groupBy(*keys, "piece")
+        .agg(F.expr("sum(count) AS item_count"), F.expr("count(*) AS distinct_items"), joined(with_copies, item))
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in ("item_count", "distinct_items")), joined("items", "piece"))
+    )

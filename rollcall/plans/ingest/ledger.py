@@ -29,14 +29,11 @@ def last_uploads(uploads: DataFrame) -> DataFrame:
     return latest_per_key(uploads, _NAME, UPLOAD_ORDER)
 
 
-def decide(uploads: DataFrame, ledger: DataFrame, options: LoadOptions) -> DataFrame:
-    """The uploads that the ledger has not seen, with an action: 'loaded', 'skipped' or 'superseded'.
+def decide(new: DataFrame, ledger: DataFrame, options: LoadOptions) -> DataFrame:
+    """Give each upload that the ledger has not seen an action: 'loaded', 'skipped' or 'superseded'.
 
     duplicate_of names the upload that caused a skip.
     """
-    if options.force:
-        ledger = ledger.limit(0)
-    new = uploads.join(ledger.select("file_id"), "file_id", "left_anti")
     loaded = ledger.where("action = 'loaded'").select(*_CONTENT, *UPLOAD_ORDER)
     if options.resent is Resent.SKIP_UNCHANGED:
         return _skip_unchanged(new, loaded, options.memory_days)

@@ -23,7 +23,7 @@ from rollcall.plans.ingest.policies import LoadOptions, OnError, Resent
 from rollcall.sources.csv_format import IS_RECORD, with_errors, with_fields
 from rollcall.sources.schemas import RECORD_POSITION, Feed
 from rollcall.sources.stage import UPLOADS, Stage, StagedFiles, of_feeds
-from rollcall.storage.columns import text_columns
+from rollcall.storage.columns import empty_frame, text_columns
 from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Transaction, Warehouse
 
@@ -59,13 +59,12 @@ def load(stage: Stage, warehouse: Warehouse, options: LoadOptions, uploads: Data
     statement = f"LOAD {', '.join(feed.table for feed in options.feeds)} ON ERROR {policy.name}"
     with warehouse.transaction(statement, only_if_changed=True) as tx:
         _prepare_tables(tx, options)
-        offered = of_feeds(stage.uploads() if uploads is None else uploads, options.feeds)
-        decisions = decide(offered, tx.read(LEDGER), options)
-        wanted = decisions.where("action = 'loaded'").select(*UPLOADS)
-        if not policy.statement:
-            # A file that is judged alone would only be refused again.
-            wanted = wanted.join(_refusals(tx, policy), "file_id", "left_anti")
-        files = stage.select(wanted)
+        ledger = empty_frame(tx.spark, LEDGER_SCHEMA) if options.force else tx.read(LEDGER)
+        # A file that is judged alone would only be refused again.
+        settled = stack([ledger] if policy.statement else [ledger, _refusals(tx, policy)]).select("file_id")
+        offered = stage.uploads(options.feeds, settled) if uploads is None else of_feeds(uploads, options.feeds)
+        decisions = decide(offered.join(settled, "file_id", "left_anti"), ledger, options)
+        files = stage.select(decisions.where("action = 'loaded'").select(*UPLOADS))
         passed_over = decisions.where("action <> 'loaded'").selectExpr("*", "0L AS rows_loaded").select(*LEDGER_SCHEMA)
         if files.count:
             _load_files(tx, files, policy, options, passed_over)

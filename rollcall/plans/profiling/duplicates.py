@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import as_amount, as_count
-from rollcall.operators.groups import repeated_keys
-from rollcall.operators.joins import lookup
+from rollcall.operators.groups import repeated_rows, sorted_lists
 from rollcall.plans.cleaning import current_claims, typed_claims
 from rollcall.plans.program import CLAIM_GRAIN, IS_APPROVED
 from rollcall.registry import job
@@ -20,26 +19,16 @@ def duplicate_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distinct_claims`` is 1 where one claim merely landed again. The id list is a single value, and so
     grows with its group; ``duplicate_claim_rows`` gives the same claims one per row.
     """
-    claims = Landing(spark, data_dir).claims.select(*CLAIM_GRAIN, "claim_id")
-    doubled = lookup(claims, repeated_keys(claims, CLAIM_GRAIN), CLAIM_GRAIN, "left_semi", null_safe=True)
-    with_copies = "claim_id || repeat(', ' || claim_id, int(count - 1))"
-    return (
-        doubled.groupBy(*CLAIM_GRAIN, "claim_id")
-        .count()
-        .groupBy(*CLAIM_GRAIN)
-        .agg(
-            F.expr("sum(count) AS claim_count"),
-            F.expr("count(*) AS distinct_claims"),
-            F.expr(f"listagg({with_copies}, ', ') WITHIN GROUP (ORDER BY claim_id) AS claim_ids"),
-        )
-    )
+    doubled = repeated_rows(Landing(spark, data_dir).claims, CLAIM_GRAIN)
+    names = {"item_count": "claim_count", "distinct_items": "distinct_claims", "items": "claim_ids"}
+    return sorted_lists(doubled, CLAIM_GRAIN, "claim_id").withColumnsRenamed(names)
 
 
 @job
 def duplicate_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the full rows of claims that share a facility and month, with the files they came from."""
     claims = Landing(spark, data_dir).claims.dropna(subset=CLAIM_GRAIN)
-    return lookup(claims, repeated_keys(claims, CLAIM_GRAIN), CLAIM_GRAIN, "left_semi").selectExpr(
+    return repeated_rows(claims, CLAIM_GRAIN).selectExpr(
         *CLAIMS.columns, "_loaded_at AS loaded_at", "_source_file AS source_file"
     )
 
@@ -82,7 +71,7 @@ def restated_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = Landing(spark, data_dir).claims
     landing_order = f"struct(_loaded_at, {', '.join(CLAIMS.columns)})"
     ends = (
-        lookup(claims, repeated_keys(claims, ["claim_id"]), "claim_id", "left_semi")
+        repeated_rows(claims, ["claim_id"])
         .groupBy("claim_id")
         .agg(
             F.expr("count(*) AS landings"),

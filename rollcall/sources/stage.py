@@ -1,6 +1,7 @@
 """The stage: a folder of CSV files that wait to be loaded."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import datetime
 from functools import cached_property, partial, reduce
 from operator import or_
 
@@ -16,8 +17,8 @@ from rollcall.sources.csv_format import number_lines, split_texts
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import FEEDS, Feed
 from rollcall.storage.columns import ddl, empty_frame, text_columns
-from rollcall.storage.files import Folder, file_listing
-from rollcall.storage.scratch import scratch_folder
+from rollcall.storage.files import Folder
+from rollcall.storage.scratch import materialize, scratch_folder
 from rollcall.storage.warehouse import Warehouse
 
 UPLOADS = {
@@ -37,6 +38,8 @@ _LINES = {
     "record": "string",
 }
 _FILE_COLUMNS = [name for name in _LINES if name in UPLOADS]
+_STORED_AT = "_metadata.file_modification_time AS stored_at"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 WHOLE_FILE_BYTES = 4 * 2**20
 
@@ -109,16 +112,24 @@ class Stage:
             )
             tx.append("uploads", new.mapInArrow(_file_writer(self.folder.path), ddl(UPLOADS)))
 
-    def uploads(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
-        """One row per staged file, with the columns of ``UPLOADS``."""
-        log = self._log.snapshot()
-        return of_feeds(log.read("uploads") if log.version else self._dropped_files(), feeds)
+    @property
+    def is_logged(self) -> bool:
+        """Whether the stage is filled by ``put``."""
+        return self._log.version > 0
+
+    def uploads(self, feeds: Sequence[Feed] | None = None, settled: DataFrame | None = None) -> DataFrame:
+        """One row per staged file, with the columns of ``UPLOADS``.
+
+        ``settled`` has the file_id of files that have been dealt with, and so need not be opened for a checksum.
+        """
+        if self.is_logged:
+            return of_feeds(self._log.read("uploads"), feeds)
+        return self._with_checksums(of_feeds(self._dropped_files(), feeds), settled)
 
     def listing(self) -> DataFrame:
-        """The files that hold any bytes, as the file system reports them."""
-        return file_listing(self.spark, [self.folder.path]).selectExpr(
-            "_metadata.file_name AS stored_name", "length AS stored_bytes", "modificationTime", "content"
-        )
+        """The files that hold any bytes, as the file system reports them. Only a use of content opens them."""
+        files = self.spark.read.format("binaryFile").load(self.folder.path)
+        return files.selectExpr("_metadata.file_name AS stored_name", "length AS stored_bytes", _STORED_AT, "content")
 
     def select(self, uploads: DataFrame) -> "StagedFiles":
         """Prepare some of ``uploads()`` for reading."""
@@ -126,6 +137,7 @@ class Stage:
             F.expr("count(*) AS files"),
             F.expr("min(stored_name) AS first_name"),
             F.expr("max(stored_name) AS last_name"),
+            F.expr("min(last_modified) AS oldest"),
             F.expr("max(stored_bytes) AS largest"),
             F.expr(f"sum(stored_bytes + {_OPENING_BYTES}) AS work"),
         )
@@ -141,35 +153,38 @@ class Stage:
         # Spark lists empty files but scans no row for them, so the names come from its file index.
         listing = self.listing()
         names = pa.array([path.rpartition("/")[2] for path in listing.inputFiles()], pa.string())
-        small = F.col("stored_bytes") <= self.whole_file_bytes
-        stamped = stack(
-            [
-                listing.where(small).withColumn("checksum", F.sha2("content", 256)),
-                listing.where(~small).withColumn("checksum", F.concat_ws("@", "stored_bytes", "modificationTime")),
-            ]
-        )
         feed_by_name = " ".join(f"WHEN startswith(stored_name, '{feed.name}') THEN '{feed.name}'" for feed in FEEDS)
         return (
             self.spark.createDataFrame(pa.table({"stored_name": names}))
-            .join(stamped.drop("content"), "stored_name", "left")
-            .fillna({"stored_bytes": 0, "checksum": ""})
+            .join(listing.drop("content"), "stored_name", "left")
+            .fillna({"stored_bytes": 0})
             .selectExpr(
-                "shiftrightunsigned(xxhash64(stored_name, stored_bytes, modificationTime), 1) AS file_id",
+                "shiftrightunsigned(xxhash64(stored_name, stored_bytes, stored_at), 1) AS file_id",
                 "url_decode(replace(stored_name, '+', '%2B')) AS file_name",
                 f"CASE {feed_by_name} END AS feed",
-                "convert_timezone('UTC', coalesce(modificationTime, now())) AS last_modified",
-                "checksum",
+                f"timestampadd(MICROSECOND, unix_micros(coalesce(stored_at, now())), {_EPOCH}) AS last_modified",
+                "concat_ws('@', stored_bytes, unix_micros(stored_at)) AS checksum",
                 "if(endswith(stored_name, '.gz') AND stored_bytes > 0, NULL, stored_bytes) AS text_bytes",
                 "stored_name",
                 "stored_bytes",
             )
         )
 
+    def _with_checksums(self, files: DataFrame, settled: DataFrame | None) -> DataFrame:
+        """Hash the small files from the oldest unsettled one on. Size and time stand for the content of others."""
+        waiting = files if settled is None else files.join(settled, "file_id", "left_anti")
+        oldest = waiting.agg(F.min("last_modified")).first()[0]
+        if oldest is None:
+            return files
+        recent = self.listing().where(_stored_since(oldest)).where(f"stored_bytes <= {self.whole_file_bytes}")
+        hashed = files.join(recent.selectExpr("stored_name", "sha2(content, 256) AS digest"), "stored_name", "left")
+        return materialize(hashed.withColumn("checksum", F.coalesce("digest", "checksum")).select(*UPLOADS))
+
 
 class StagedFiles:
     """Chosen files of a stage, which is listed once however often they are read.
 
-    ``extents`` gives each feed's range of names, outside which no file is opened.
+    ``extents`` gives each feed's range of names and times, outside which no file is opened.
     """
 
     def __init__(self, stage: Stage, uploads: DataFrame, extents: dict[str, Row]):
@@ -188,16 +203,19 @@ class StagedFiles:
         uploads = (self.uploads if among is None else among).select(*_FILE_COLUMNS)
         parts = [empty_frame(self._stage.spark, _LINES)]
         for multiline in sorted({feed.multiline for feed in feeds}):
-            texts = self._small_texts.where(self._named_like(feed for feed in feeds if feed.multiline == multiline))
+            alike = self._within_extents(feed for feed in feeds if feed.multiline == multiline)
+            texts = self._small_texts.where(alike).drop("stored_at")
             parts.append(split_texts(broadcast_if_small(uploads).join(texts, "stored_name"), multiline))
         for feed in feeds:
             if feed in self._large_lines:
                 parts.append(lookup(self._large_lines[feed], uploads, "stored_name"))
         return stack(parts)
 
-    def _named_like(self, feeds: Iterable[Feed]) -> Column:
-        extents = (self._extents[feed.name] for feed in feeds)
-        return reduce(or_, (F.col("stored_name").between(extent.first_name, extent.last_name) for extent in extents))
+    def _within_extents(self, feeds: Iterable[Feed]) -> Column:
+        extents = [self._extents[feed.name] for feed in feeds]
+        named = reduce(or_, (F.col("stored_name").between(extent.first_name, extent.last_name) for extent in extents))
+        # Only a dropped file's upload time is the time that the file system gives it.
+        return named if self._stage.is_logged else named & _stored_since(min(extent.oldest for extent in extents))
 
     @cached_property
     def _small_texts(self) -> DataFrame:
@@ -207,7 +225,7 @@ class StagedFiles:
         fragmented as the stage. Only the text source decompresses, but it opens a file four times slower.
         """
         spark, path = self._stage.spark, self._stage.folder.path
-        share = sum(extent.work for extent in self._extents.values()) // spark.sparkContext.defaultParallelism
+        share = sum(extent.work for extent in self._extents.values()) // (2 * spark.sparkContext.defaultParallelism)
         packing = {
             "spark.sql.files.openCostInBytes": _OPENING_BYTES,
             "spark.sql.files.maxPartitionBytes": min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES),
@@ -221,7 +239,7 @@ class StagedFiles:
         }
         is_small = f"_metadata.file_size <= {self._stage.whole_file_bytes}"
         return stack(
-            scan.where(is_small).selectExpr("_metadata.file_name AS stored_name", f"{text} AS content")
+            scan.where(is_small).selectExpr("_metadata.file_name AS stored_name", _STORED_AT, f"{text} AS content")
             for text, scan in scans.items()
         )
 
@@ -233,13 +251,20 @@ class StagedFiles:
         if not feeds:
             return {}
         lines = _located(spark.read.text(self._stage.folder.path, lineSep="\n").where(f"_metadata.file_size > {limit}"))
-        numberings = (partial(number_lines, lines.where(self._named_like([feed])), feed.multiline) for feed in feeds)
-        return dict(zip(feeds, run_together(spark, *numberings), strict=True))
+
+        def numbered(feed: Feed) -> tuple[Feed, DataFrame]:
+            return feed, number_lines(lines.where(self._within_extents([feed])), feed.multiline)
+
+        return dict(run_together(spark, *(partial(numbered, feed) for feed in feeds)))
+
+
+def _stored_since(utc_time: datetime) -> Column:
+    return F.expr(f"stored_at >= TIMESTAMP_LTZ '{utc_time}Z'")
 
 
 def _located(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
-        "_metadata.file_name AS stored_name", "_metadata.file_block_start AS block_start", "value AS line"
+        "_metadata.file_name AS stored_name", _STORED_AT, "_metadata.file_block_start AS block_start", "value AS line"
     )
 
 

@@ -11,6 +11,7 @@ current, and restoring or cloning copies no rows. One job at a time may write to
 """
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
@@ -27,6 +28,8 @@ from rollcall.storage.columns import Schema, ddl, empty_frame, no_rows_sql
 from rollcall.storage.files import Folder
 from rollcall.storage.scratch import scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -242,6 +245,7 @@ class Warehouse:
             "marks": tx.marks,
         }
         self._commits.create_text(f"{tx.version:08d}.json", json.dumps(record, indent=1))
+        log.info("%s is at version %d: %s", self.folder.path, tx.version, tx.statement)
         _point_views_at(tx)
 
     def publish(self, **tables: DataFrame) -> DataFrame:

@@ -38,12 +38,15 @@ def ingest_feed(stage: Stage, warehouse: Warehouse, feed: Feed, every: str | Non
         create_landing_tables(tx, (feed,))
 
     def land(tx: Transaction, batch: DataFrame) -> None:
-        uploads = stage.uploads([feed])
         ledger = tx.read(LEDGER).selectExpr("file_id", "true AS is_loaded").distinct()
-        files = materialize(uploads.join(ledger, "file_id", "left"))
+        numbered, files = run_together(
+            tx.spark,
+            lambda: number_lines(batch, feed.multiline),
+            lambda: materialize(stage.uploads([feed], ledger).join(ledger, "file_id", "left")),
+        )
         # A file can be seen before its upload is logged. Failing leaves the batch to the next start.
         is_new = "if(file_id IS NULL, raise_error(stored_name || ' is not in the upload log yet'), is_loaded IS NULL)"
-        checked = with_errors(lookup(number_lines(batch, feed.multiline), files, "stored_name", "left").where(is_new))
+        checked = with_errors(lookup(numbered, files, "stored_name", "left").where(is_new))
         run_together(
             tx.spark,
             partial(tx.append, feed.table, landing_rows(checked, feed, tx.committed_at)),

@@ -11,6 +11,7 @@ from rollcall.functions.dates import as_date_key, date_key_of, month_index
 from rollcall.operators.groups import repeated_keys, stack, top_per_group
 from rollcall.operators.joins import lookup
 from rollcall.operators.mutations import replace_matching
+from rollcall.parallel import run_together
 from rollcall.plans.audit.months import judge_in_force, monthly_claims
 from rollcall.plans.cleaning import typed_enrollment, within_history
 from rollcall.plans.licenses import license_history
@@ -75,9 +76,11 @@ def stream_breach_monitor(
     judged again, so a correction that brings a month back within capacity takes it off the list.
     """
     landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, BREACH_MONTHS, _BREACH_SCHEMA)
-    inbox = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir)
-    claims = within_history(inbox.stream())
-    versions = materialize(license_history(landing))
+    inbox, versions = run_together(
+        spark,
+        lambda: open_inbox(landing, CLAIMS.table, warehouse, inbox_dir),
+        lambda: materialize(license_history(landing)),
+    )
 
     def judge(tx: Transaction, batch: DataFrame) -> None:
         changed = materialize(batch, spark)
@@ -85,7 +88,7 @@ def stream_breach_monitor(
         months = changed.select("operator_id", "claim_month")
         replace_matching(tx, BREACH_MONTHS, months, breaches.select(*_BREACH_SCHEMA))
 
-    totals = monthly_claims(claims, landing.facilities, skew_from=inbox.backlog())
+    totals = monthly_claims(within_history(inbox.stream()), landing.facilities, skew_from=inbox.backlog())
     run_stream(totals, warehouse, "breach_monitor", judge, every)
     return warehouse.read(BREACH_MONTHS).drop("date_key")
 

@@ -1,10 +1,11 @@
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import flag_repeats, latest_per_key, top_per_group
+from rollcall.operators.groups import flag_repeats, latest_per_key, sorted_lists, top_per_group
+from rollcall.session import sibling_session
 from tests.support.compare import plan_of, rows_of
 
 
@@ -31,3 +32,13 @@ def test_top_rows_are_picked_in_each_task_before_the_shuffle(spark):
     top = top_per_group(numbers, ["key"], [F.desc("id")], 2, "place")
     assert re.search("WindowGroupLimit.*Partial", plan_of(top))
     assert rows_of(top) == Counter([(0, 998, 1), (0, 996, 2), (1, 999, 1), (1, 997, 2)])
+
+
+def test_a_list_that_is_joined_in_pieces_is_whole_and_in_order(spark):
+    in_pieces = sibling_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = in_pieces.range(9000).selectExpr("if(id % 3 = 0, NULL, id % 2) AS key", "string(id * 7919 % 4001) AS item")
+    items = defaultdict(list)
+    for key, item in rows.collect():
+        items[key].append(item)
+    expected = Counter((key, len(texts), len(set(texts)), ", ".join(sorted(texts))) for key, texts in items.items())
+    assert rows_of(sorted_lists(rows, ["key"], "item")) == expected

@@ -1,9 +1,13 @@
 import gzip
+import os
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from rollcall.plans.ingest.loads import landing_load
 from rollcall.plans.ingest.preview import header_drift_check, reject_inspection, stage_catalog, stage_peek
+from rollcall.session import sibling_session
 from rollcall.sources.schemas import CLAIMS, OPERATORS
 from rollcall.sources.stage import Stage
 from tests.support.compare import rows_of, values_of
@@ -45,6 +49,27 @@ def test_dropped_files_belong_to_the_feed_that_their_name_starts_with(spark, tmp
     assert rows_of(landed, "source_file", "field_1") == {("subsidy_claims 50%+é.csv", "C1"): 1}
 
 
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Denver"])
+def test_a_later_load_opens_no_old_file_and_knows_an_unchanged_one_by_its_content(spark, tmp_path, out_dir, zone):
+    session, stage = sibling_session(spark, {"spark.sql.session.timeZone": zone}), tmp_path / "stage"
+    stage.mkdir()
+
+    def drop(name: str, data: bytes, second: int) -> None:
+        (stage / f"subsidy_claims_{name}").write_bytes(data)
+        os.utime(stage / f"subsidy_claims_{name}", (1_770_000_000 + second,) * 2)
+
+    first, middle, last = (csv_text(CLAIMS, claim_line(claim_id)).encode() for claim_id in "AMZ")
+    drop("a.csv", first, 0)
+    drop("m.csv.gz", gzip.compress(middle), 0)
+    landing_load(session, str(stage), out_dir)
+
+    # Corrupted on purpose, at the same size and time: opening it would fail the load.
+    drop("m.csv.gz", b"x" * len(gzip.compress(middle)), 0)
+    for name, data in {"a.csv": first, "b.csv": first, "z.csv": last}.items():
+        drop(name, data, 1)
+    assert values_of(landing_load(session, str(stage), out_dir), "field_1") == ["A", "A", "M", "Z"]
+
+
 def test_a_stage_folder_can_be_previewed_like_a_table_of_uploads(spark, tmp_path):
     text = csv_text(OPERATORS, 'OP1,"Oak\nHouse",Private', "OP2").replace("region", "area")
     (tmp_path / "operators.csv").write_text(text)

@@ -45,6 +45,13 @@ def test_a_result_is_saved_with_its_padding(run, tmp_path):
     assert sorted(lines) == ["level,region,operators", "mapped,NORTH,1", "normalized,NORTH,1", "raw, north,1"]
 
 
+def test_a_result_can_be_narrowed_and_sorted(run, tmp_path):
+    regions = ["north", "south", "south", "east", "east", "east"]
+    data_dir = write_tables(tmp_path, raw_operators=[operator(f"OP{n}", region=name) for n, name in enumerate(regions)])
+    shown = run("region_spellings", data_dir, "--where", "level = 'raw'", "--order-by", "operators:desc", "--show", 2)
+    assert re.findall(r"raw\| *(\w+)", shown) == ["east", "south"]
+
+
 def test_a_job_without_an_output_folder_leaves_no_scratch(spark, run, awkward_dir):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("rollcall/*"))
