@@ -11,9 +11,11 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.checks import IntegrityError
 from rollcall.registry import Job, all_jobs
 from rollcall.session import build_session
 from rollcall.storage.scratch import scratch_scope
+from rollcall.storage.warehouse import NotStoredError
 
 _FROM_TEXT = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 # Spark trims the values that it writes as CSV unless told not to, and padding is what some reports show.
@@ -80,5 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     _session, *parameters = inspect.signature(function).parameters
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
     spark = SparkSession.getActiveSession() or build_session(settings=settings)
-    with scratch_scope(spark):
-        _deliver(function(spark, **{name: getattr(arguments, name) for name in parameters}), arguments)
+    try:
+        with scratch_scope(spark):
+            _deliver(function(spark, **{name: getattr(arguments, name) for name in parameters}), arguments)
+    except (IntegrityError, NotStoredError) as error:
+        raise SystemExit(f"rollcall {arguments.job}: {error}") from error

@@ -5,7 +5,7 @@ Nothing here depends on the session's time zone or locale.
 
 import re
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,3 +85,8 @@ def as_date(column: str) -> Column:
 def moment(value: datetime | str) -> Column:
     """A timestamp literal without time zone, comparable with the lineage columns."""
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def utc_now() -> datetime:
+    """The present as the lineage columns hold it: in UTC, without a time zone."""
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -1,27 +1,44 @@
-"""Finding the claims that have landed since a job last ran, and the months that they touch."""
+"""Finding what has happened to the landed claims since a job last ran.
 
+A job keeps a bookmark among the marks of its tables: the landing time up to which it has read, and how
+many claims it found for each month. Months are date keys, which the calendar bounds, and None stands
+for all invalid ones.
+"""
+
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key, date_key_of, moment
+from rollcall.parallel import run_together
+
+Bookmark = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """New claims, with two lists of date keys that the calendar bounds.
+    """The claims that landed from ``start`` on and before ``end``, and the bookmark that follows them.
 
-    In ``claim_months``, None stands for all invalid months. ``next_start`` is the landing time from
-    which the next run has to look.
+    ``thinned_months`` have lost claims that were read earlier, as happens when a corrected file takes
+    the place of its rows.
     """
 
-    claims: DataFrame
+    start: str | None
+    end: str | None
     claim_months: set[int | None]
+    thinned_months: set[int | None]
     landing_months: list[int]
-    next_start: str
+    bookmark: Bookmark
+
+    @property
+    def changed_months(self) -> set[int | None]:
+        return self.claim_months | self.thinned_months
 
 
 def landed_between(rows: DataFrame, start: datetime | str | None, before: datetime | str | None) -> DataFrame:
@@ -31,22 +48,35 @@ def landed_between(rows: DataFrame, start: datetime | str | None, before: dateti
     return rows if before is None else rows.where(F.col("_loaded_at") < moment(before))
 
 
-def find_arrivals(claims: DataFrame, start: str | None, before: datetime | None = None) -> Arrivals | None:
-    """The claims that landed in the period, or None if there are none."""
-    seen = (
+def _earlier_rows_by_month(claims: DataFrame, start: str | None, expected: Counter) -> Counter:
+    """The claims that landed before ``start``, per month. They are only read if their total is not as expected."""
+    if start is None or claims.count() - landed_between(claims, start, None).count() == expected.total():
+        return expected
+    return Counter(dict(landed_between(claims, None, start).groupBy(as_date_key("claim_month")).count().collect()))
+
+
+def find_arrivals(claims: DataFrame, bookmark: Bookmark | None, before: datetime | None = None) -> Arrivals:
+    """What has changed since the bookmark, leaving claims that landed from ``before`` on for later."""
+    start, counted = (bookmark["landed_before"], Counter(dict(bookmark["rows"]))) if bookmark else (None, Counter())
+    deliveries = (
         landed_between(claims, start, before)
         .groupBy(date_key_of("_loaded_at").alias("landed_in"), as_date_key("claim_month").alias("claimed_for"))
-        .agg(F.max("_loaded_at").alias("last"))
-        .collect()
+        .agg(F.expr("count(*) AS claims"), F.expr("max(_loaded_at) AS last"))
+    )
+    new, earlier = run_together(
+        claims.sparkSession, deliveries.collect, partial(_earlier_rows_by_month, claims, start, counted)
     )
-    if not seen:
-        return None
-    next_start = str(max(row.last for row in seen) + timedelta(microseconds=1))
+    added = Counter()
+    for delivery in new:
+        added[delivery.claimed_for] += delivery.claims
+    end = str(max(delivery.last for delivery in new) + timedelta(microseconds=1)) if new else start
     return Arrivals(
-        claims=landed_between(claims, start, next_start),
-        claim_months={row.claimed_for for row in seen},
-        landing_months=sorted({row.landed_in for row in seen}),
-        next_start=next_start,
+        start=start,
+        end=end,
+        claim_months=set(added),
+        thinned_months={month for month in counted | earlier if counted[month] != earlier[month]},
+        landing_months=sorted({delivery.landed_in for delivery in new}),
+        bookmark={"landed_before": end, "rows": [list(entry) for entry in (earlier + added).items()]},
     )
 
 

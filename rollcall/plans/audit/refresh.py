@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import as_date_key, date_key_of, month_label
 from rollcall.operators.groups import stack
 from rollcall.parallel import run_together
-from rollcall.plans.arrivals import Arrivals, find_arrivals
+from rollcall.plans.arrivals import Arrivals, find_arrivals, in_months, landed_between
+from rollcall.plans.audit.months import months_against_register
 from rollcall.plans.cleaning import clean_operators, typed_claims, with_operator_id
 from rollcall.plans.program import PERSISTENT_MONTHS
 from rollcall.registry import job
@@ -35,7 +36,7 @@ _FINDINGS_SCHEMA = {
     "newly_flagged": "boolean",
 }
 _RUNS = "audit_runs"
-_AUDITED_BEFORE = "audit_holds_claims_before"
+_BOOKMARK = "audit_bookmark"
 
 
 def _running_totals(landing: Landing, arrivals: Arrivals, stored: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def _running_totals(landing: Landing, arrivals: Arrivals, stored: DataFrame) ->
 
     The stored totals enter as run 0. A window holds at most one row per run.
     """
-    claims = typed_claims(arrivals.claims).withColumn("run_key", date_key_of("_loaded_at"))
+    new = landed_between(landing.claims, arrivals.start, arrivals.end)
+    claims = typed_claims(new).withColumn("run_key", date_key_of("_loaded_at"))
     delivered = with_operator_id(claims, landing.facilities).selectExpr(
         "operator_id", "claim_month", "run_key", "claimed_children AS children_claimed"
     )
@@ -83,6 +85,14 @@ def _findings(breaches: DataFrame, runs: list[int], earlier: DataFrame, earlier_
     )
 
 
+def _total_thinned_months_again(tx: Transaction, landing: Landing, arrivals: Arrivals) -> None:
+    """Withdrawn claims cannot be subtracted, because they are gone. Their months are summed from what is left."""
+    left = landed_between(landing.claims, None, arrivals.start).where(in_months(arrivals.thinned_months))
+    months = months_against_register(landing.with_tables(raw_subsidy_claims=left))
+    totals = months.withColumn("date_key", as_date_key("claim_month")).select(*_TOTALS_SCHEMA)
+    tx.replace_partitions(MONTHLY_TOTALS, totals, arrivals.thinned_months)
+
+
 def _audit_arrivals(tx: Transaction, landing: Landing, arrivals: Arrivals, min_months: int) -> None:
     runs, touched = arrivals.landing_months, arrivals.claim_months
     untouched = tx.tables[MONTHLY_TOTALS].partitions - touched
@@ -100,7 +110,6 @@ def _audit_arrivals(tx: Transaction, landing: Landing, arrivals: Arrivals, min_m
         partial(tx.replace_partitions, RUN_FINDINGS, findings, runs),
     )
     tx.marks[_RUNS] = earlier_runs + runs
-    tx.marks[_AUDITED_BEFORE] = arrivals.next_start
 
 
 @job
@@ -119,12 +128,13 @@ def monthly_audit_refresh(
     in one pass, with the result they would have had one by one.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    stored = warehouse.snapshot()
-    arrivals = find_arrivals(landing.claims, stored.marks.get(_AUDITED_BEFORE), landed_before)
-    if arrivals or RUN_FINDINGS not in stored.tables:
-        with warehouse.transaction("REFRESH audit") as tx:
-            tx.create(MONTHLY_TOTALS, _TOTALS_SCHEMA, "date_key")
-            tx.create(RUN_FINDINGS, _FINDINGS_SCHEMA, "run_key")
-            if arrivals:
-                _audit_arrivals(tx, landing, arrivals, min_months)
+    with warehouse.transaction("REFRESH audit", only_if_changed=True) as tx:
+        tx.create(MONTHLY_TOTALS, _TOTALS_SCHEMA, "date_key")
+        tx.create(RUN_FINDINGS, _FINDINGS_SCHEMA, "run_key")
+        arrivals = find_arrivals(landing.claims, tx.marks.get(_BOOKMARK), landed_before)
+        if arrivals.thinned_months:
+            _total_thinned_months_again(tx, landing, arrivals)
+        if arrivals.claim_months:
+            _audit_arrivals(tx, landing, arrivals, min_months)
+        tx.marks[_BOOKMARK] = arrivals.bookmark
     return warehouse.read(RUN_FINDINGS).select(month_label("run_key").alias("run_month"), "*").drop("run_key")

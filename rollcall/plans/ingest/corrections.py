@@ -115,7 +115,7 @@ def merge_loaded_claims(warehouse: Warehouse) -> None:
             "date_key": as_date_key("claim_month"),
         }
         tx.append(CURRENT_CLAIMS, winners.withColumns(outcome).drop("was_landed"))
-        tx.marks[_MERGED_THROUGH] = str(tx.committed_at)
+        tx.marks[_MERGED_THROUGH] = str(tx.started_at)
 
 
 @job

@@ -128,7 +128,7 @@ def _load_files(
     tx: Transaction, files: StagedFiles, policy: OnError, options: LoadOptions, passed_over: DataFrame
 ) -> None:
     tally = materialize(_tally(with_errors(files.lines(), options.require_id)))
-    verdicts = _verdicts(files.uploads, tally, policy, tx.committed_at)
+    verdicts = _verdicts(files.uploads, tally, policy, tx.started_at)
     recorded = tx.append(HISTORY, verdicts.join(_refusals(tx, policy), ["file_id", "refused"], "left_anti"))
     accepted = recorded.scan(tx.spark).where("NOT refused")
 
@@ -136,12 +136,12 @@ def _load_files(
         if options.resent is Resent.REPLACE:
             delete_matching(tx, feed.table, of_feeds(accepted, [feed]).selectExpr("file_name AS _source_file"))
         checked = with_errors(files.lines([feed], among=accepted), options.require_id)
-        landed = tx.append(feed.table, landing_rows(checked, feed, tx.committed_at))
+        landed = tx.append(feed.table, landing_rows(checked, feed, tx.started_at))
         return landed.scan(tx.spark).selectExpr("_file_id AS file_id", "1L AS landed")
 
     def quarantine() -> DataFrame:
         faulty = lookup(tally, accepted.select("file_id", "file_name", "feed"), "file_id")
-        held = tx.append(QUARANTINE, quarantine_rows(faulty, tx.committed_at))
+        held = tx.append(QUARANTINE, quarantine_rows(faulty, tx.started_at))
         return held.scan(tx.spark).selectExpr("file_id", "1L AS quarantined")
 
     def enter_in_ledger() -> None:

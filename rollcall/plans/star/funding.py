@@ -16,7 +16,7 @@ from rollcall.storage.warehouse import Warehouse
 
 FUNDING_SUMMARY = "funding_summary"
 
-_SUMMARISED_BEFORE = "funding_summary_holds_claims_before"
+_BOOKMARK = "funding_summary_bookmark"
 
 
 def _funding_by_region_and_month(landing: Landing, claims: DataFrame, is_new: Column) -> DataFrame:
@@ -48,6 +48,20 @@ def _funding_by_region_and_month(landing: Landing, claims: DataFrame, is_new: Co
     )
 
 
+def _summarise_arrivals(warehouse: Warehouse, landing: Landing, landed_before: datetime | None = None) -> None:
+    with warehouse.transaction(f"REFRESH {FUNDING_SUMMARY}", only_if_changed=True) as tx:
+        bookmark = tx.marks.get(_BOOKMARK) if FUNDING_SUMMARY in tx.tables else None
+        arrivals = find_arrivals(landing.claims, bookmark, landed_before)
+        months = arrivals.changed_months - {None}
+        claims = approved_claims(landed_between(landing.claims, None, arrivals.end).where(in_months(months)))
+        is_new = F.col("_loaded_at") >= moment(arrivals.start or datetime.min) if bookmark else F.lit(False)
+        summary = _funding_by_region_and_month(landing, claims, is_new)
+        tx.create(FUNDING_SUMMARY, dict(summary.dtypes), "date_key")
+        if months:
+            tx.replace_partitions(FUNDING_SUMMARY, summary, months)
+        tx.marks[_BOOKMARK] = arrivals.bookmark
+
+
 @job
 def funding_summary_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_build_before: datetime = datetime(2025, 10, 1)
@@ -59,20 +73,9 @@ def funding_summary_refresh(
     claims landed before ``first_build_before``.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    claims = approved_claims(landing.claims)
     if not warehouse.has(FUNDING_SUMMARY):
-        with warehouse.transaction(f"BUILD {FUNDING_SUMMARY}") as tx:
-            early = landed_between(claims, None, first_build_before)
-            tx.replace(FUNDING_SUMMARY, _funding_by_region_and_month(landing, early, F.lit(False)), "date_key")
-            tx.marks[_SUMMARISED_BEFORE] = str(first_build_before)
-
-    start = warehouse.snapshot().marks[_SUMMARISED_BEFORE]
-    if arrivals := find_arrivals(claims, start):
-        with warehouse.transaction(f"REFRESH {FUNDING_SUMMARY}") as tx:
-            touched = landed_between(claims, None, arrivals.next_start).where(in_months(arrivals.claim_months))
-            summary = _funding_by_region_and_month(landing, touched, F.col("_loaded_at") >= moment(start))
-            tx.replace_partitions(FUNDING_SUMMARY, summary, arrivals.claim_months)
-            tx.marks[_SUMMARISED_BEFORE] = arrivals.next_start
+        _summarise_arrivals(warehouse, landing, first_build_before)
+    _summarise_arrivals(warehouse, landing)
     return warehouse.read(FUNDING_SUMMARY).drop("date_key")
 
 

@@ -1,12 +1,14 @@
 """Jobs that correct a stored claims fact for what has arrived since, without building it again."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key, moment, month_label
 from rollcall.operators.joins import lookup
+from rollcall.parallel import run_together
 from rollcall.plans.arrivals import find_arrivals, landed_between
 from rollcall.plans.licenses import with_terms_in_force
 from rollcall.plans.program import CLAIM_GRAIN
@@ -32,16 +34,19 @@ def _months_of_moved_facilities(claims: DataFrame, then: Snapshot, now: Snapshot
     return {month for (month,) in theirs.select(as_date_key("claim_month")).distinct().collect()}
 
 
+def _build_fact(tx: Transaction, landing: Landing) -> None:
+    arrivals, _ = run_together(tx.spark, partial(find_arrivals, landing.claims, None), partial(write_star, tx, landing))
+    tx.marks[FACT_CLAIMS_REFRESHED] = {"bookmark": arrivals.bookmark, "version": tx.version}
+
+
 def _refresh_fact(warehouse: Warehouse, tx: Transaction, claims: DataFrame) -> set[int | None]:
     """Reload the months that are out of date, and return them."""
     state = tx.marks[FACT_CLAIMS_REFRESHED]
-    months = _months_of_moved_facilities(claims, warehouse.snapshot(state["version"]), tx)
-    landed_before = state["landed_before"]
-    if arrivals := find_arrivals(claims, landed_before):
-        months, landed_before = months | arrivals.claim_months, arrivals.next_start
+    arrivals = find_arrivals(claims, state["bookmark"])
+    months = arrivals.changed_months | _months_of_moved_facilities(claims, warehouse.snapshot(state["version"]), tx)
     if months:
         reload_claim_months(tx, claims, months)
-    tx.marks[FACT_CLAIMS_REFRESHED] = {"landed_before": landed_before, "version": tx.version}
+    tx.marks[FACT_CLAIMS_REFRESHED] = {"bookmark": arrivals.bookmark, "version": tx.version}
     return months
 
 
@@ -60,8 +65,7 @@ def fact_claims_refresh(
     if is_first_run:
         with warehouse.transaction("BUILD star") as tx:
             early = landed_between(landing.claims, None, first_build_before)
-            write_star(tx, landing.with_tables(raw_subsidy_claims=early))
-            tx.marks[FACT_CLAIMS_REFRESHED] = {"landed_before": str(first_build_before), "version": tx.version}
+            _build_fact(tx, landing.with_tables(raw_subsidy_claims=early))
 
     with warehouse.transaction("REFRESH star") as tx:
         if not is_first_run:

@@ -4,13 +4,13 @@ These jobs take the ``out_dir`` of other jobs. Those that change it commit one v
 in the history, so every one of them can be undone with ``restore_table``.
 """
 
-from datetime import UTC, datetime, timedelta
-from itertools import pairwise
+from datetime import datetime, timedelta
+from itertools import chain, islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import moment
+from rollcall.functions.dates import moment, utc_now
 from rollcall.operators.mutations import delete_where
 from rollcall.plans.ingest.loader import HISTORY
 from rollcall.registry import job
@@ -20,14 +20,12 @@ _HISTORY_COLUMNS = "version int, committed_at timestamp_ntz, statement string, c
 
 
 def _history(warehouse: Warehouse, versions: int) -> DataFrame:
-    newest = warehouse.version
-    states = map(warehouse.snapshot, range(max(newest - versions, 0), newest + 1))
     entries = []
-    for before, after in pairwise(states):
+    for after, before in islice(pairwise(chain(warehouse.history(), [warehouse.snapshot(0)])), versions):
         names = sorted(before.tables | after.tables)
         changed = [name for name in names if before.tables.get(name) != after.tables.get(name)]
         entries.append((after.version, after.committed_at, after.statement, changed))
-    return warehouse.spark.createDataFrame(entries[::-1], _HISTORY_COLUMNS)
+    return warehouse.spark.createDataFrame(entries, _HISTORY_COLUMNS)
 
 
 @job
@@ -50,7 +48,7 @@ def read_table(
 @job
 def recent_load_history(spark: SparkSession, warehouse_dir: str, hours: float = 3) -> DataFrame:
     """Show what became of each file that the loader has read in the last hours, the latest first."""
-    since = datetime.now(UTC).replace(tzinfo=None) - timedelta(hours=hours)
+    since = utc_now() - timedelta(hours=hours)
     figures = ("row_count", "row_parsed", "error_count", "first_error_message", "last_load_time")
     return (
         Warehouse(spark, warehouse_dir)

@@ -17,12 +17,13 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from rollcall.functions.dates import utc_now
 from rollcall.parallel import run_together
 from rollcall.storage.columns import Schema, ddl, empty_frame, no_rows_sql
 from rollcall.storage.files import Folder
@@ -36,6 +37,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VIEWS = "views"
 
 
+class NotStoredError(LookupError):
+    """A table or version was asked for that the warehouse does not have."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The folders that hold a table's rows. ``partition_by`` names an integer column, such as a month key."""
@@ -77,6 +82,13 @@ class Table:
         return " UNION ALL ".join(f"({select})" for select in selects)
 
 
+class Tables(dict[str, Table]):
+    """Tables by name."""
+
+    def __missing__(self, name: str) -> Table:
+        raise NotStoredError(f"there is no table {name}; the tables are: {', '.join(sorted(self)) or 'none'}")
+
+
 @dataclass
 class Snapshot:
     """All tables of a warehouse at one version. Version 0 is the empty warehouse.
@@ -89,7 +101,7 @@ class Snapshot:
     version: int = 0
     committed_at: datetime | None = None
     statement: str | None = None
-    tables: dict[str, Table] = field(default_factory=dict)
+    tables: Tables = field(default_factory=Tables)
     marks: dict[str, Any] = field(default_factory=dict)
 
     def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
@@ -105,6 +117,7 @@ class Transaction(Snapshot):
     """The next version while it is being written. It reads its own writes, so they can be checked first."""
 
     folder: Folder
+    started_at: datetime
 
     def create(self, name: str, schema: Schema, partition_by: str | None = None) -> None:
         """Add an empty table, unless there is one of that name."""
@@ -194,17 +207,21 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the current one."""
-        version = self.version if version is None else version
-        if version == 0:
-            return Snapshot(self.spark)
+        current = self.version
+        version = current if version is None else version
+        if not 0 <= version <= current:
+            raise NotStoredError(f"there is no version {version}; {self.folder.path} is at version {current}")
+        return self._read_commit(version) if version else Snapshot(self.spark)
+
+    def _read_commit(self, version: int) -> Snapshot:
         record = json.loads(self._commits.read_text(f"{version:08d}.json"))
-        tables = {name: Table(**table) for name, table in record["tables"].items()}
+        tables = Tables({name: Table(**table) for name, table in record["tables"].items()})
         committed_at = datetime.fromisoformat(record["committed_at"])
         return Snapshot(self.spark, version, committed_at, record["statement"], tables, record["marks"])
 
     def history(self) -> Iterator[Snapshot]:
         """Every version, the newest first."""
-        return (self.snapshot(version) for version in range(self.version, 0, -1))
+        return map(self._read_commit, range(self.version, 0, -1))
 
     def as_of(self, when: datetime) -> Snapshot:
         """The last version committed at or before a moment."""
@@ -224,17 +241,18 @@ class Warehouse:
     ) -> Iterator[Transaction]:
         """Commit everything done in the block as one version, or nothing if it raises.
 
-        ``at`` is the version's time, for loading history; the default is now, in UTC. Steps that the
-        block materializes are removed when it ends. Raises ``FileExistsError`` if another version was
-        committed in the meantime.
+        ``at`` is the version's time, for loading history; by default it is when the block ends, in UTC.
+        Steps that the block materializes are removed then. Raises ``FileExistsError`` if another version
+        was committed in the meantime.
         """
         base = self.snapshot()
-        at = at or datetime.now(UTC).replace(tzinfo=None)
-        tables, marks = dict(base.tables), dict(base.marks)
-        tx = Transaction(self.spark, base.version + 1, at, statement, tables, marks, folder=self.folder)
+        tx = Transaction(self.spark, base.version + 1, statement=statement, folder=self.folder, started_at=utc_now())
+        tx.tables.update(base.tables)
+        tx.marks.update(base.marks)
         with scratch_scope(self.spark):
             yield tx
         if not only_if_changed or (tx.tables, tx.marks) != (base.tables, base.marks):
+            tx.committed_at = at or utc_now()
             self._commit(tx)
 
     def _commit(self, tx: Transaction) -> None:
@@ -264,7 +282,7 @@ class Warehouse:
         """Bring a dropped table back as it last was."""
         last_seen = next((past for past in self.history() if name in past.tables), None)
         if last_seen is None:
-            raise KeyError(f"{self.folder.path} never had a table {name}")
+            raise NotStoredError(f"{self.folder.path} never had a table {name}")
         return self.restore(name, last_seen.version)
 
     def clone(self, path: str | None = None) -> "Warehouse":

@@ -49,8 +49,8 @@ def ingest_feed(stage: Stage, warehouse: Warehouse, feed: Feed, every: str | Non
         checked = with_errors(lookup(numbered, files, "stored_name", "left").where(is_new))
         run_together(
             tx.spark,
-            partial(tx.append, feed.table, landing_rows(checked, feed, tx.committed_at)),
-            partial(tx.append, QUARANTINE, quarantine_rows(checked, tx.committed_at)),
+            partial(tx.append, feed.table, landing_rows(checked, feed, tx.started_at)),
+            partial(tx.append, QUARANTINE, quarantine_rows(checked, tx.started_at)),
             partial(tx.append, LEDGER, _ledger_entries(checked)),
         )
 

@@ -1,7 +1,15 @@
+from collections import Counter
+
+from rollcall.plans.audit.refresh import MONTHLY_TOTALS, monthly_audit_refresh
 from rollcall.plans.end_to_end import files_to_audit
 from rollcall.plans.ingest.loader import QUARANTINE
+from rollcall.plans.ingest.loads import load_files
+from rollcall.plans.star.funding import FUNDING_SUMMARY, funding_summary_refresh
+from rollcall.plans.star.refresh import fact_claims_refresh
+from rollcall.plans.star.tables import FACT_CLAIMS
 from rollcall.sources.schemas import FACILITIES, OPERATORS
-from tests.support.compare import rows_of, values_of
+from rollcall.storage.warehouse import Snapshot
+from tests.support.compare import rewritten, rows_of, values_of
 from tests.support.faults import stopped_at_commit
 from tests.support.tables import claim_line, facility_line, operator_line, upload, write_tables
 
@@ -25,3 +33,29 @@ def test_a_restart_resumes_after_the_last_finished_layer_and_new_files_flow_thro
 
     raised = upload(4, "operators.csv", operator_line("OP1", 12), feed=OPERATORS)
     assert files_to_audit(spark, write_tables(tmp_path / "in", stage_files=[*uploads, raised]), out_dir).isEmpty()
+
+
+def test_claims_that_a_corrected_file_withdraws_leave_every_refreshed_table(spark, tmp_path, warehouse, out_dir):
+    landing_dir = str(tmp_path / "landing")
+
+    def load_and_refresh(*uploads: dict) -> Snapshot:
+        load_files(spark, write_tables(tmp_path / "in", stage_files=uploads), landing_dir)
+        for refresh in (monthly_audit_refresh, fact_claims_refresh, funding_summary_refresh):
+            refresh(spark, landing_dir, out_dir)
+        return warehouse.snapshot()
+
+    before = load_and_refresh(
+        upload(1, "operators.csv", operator_line("OP1", 10), feed=OPERATORS),
+        upload(2, "facilities.csv", facility_line("F1", "OP1"), feed=FACILITIES),
+        upload(3, "winter.csv", claim_line("C1", 90, month="2026-01"), claim_line("C2", 90, month="2026-02")),
+        upload(4, "spring.csv", claim_line("C3", 7, month="2026-03")),
+    )
+    after = load_and_refresh(upload(5, "winter.csv", claim_line("C1", 9, month="2026-01")))
+    children = {
+        MONTHLY_TOTALS: "children_claimed",
+        FACT_CLAIMS: "claimed_children",
+        FUNDING_SUMMARY: "total_children_claimed",
+    }
+    for table, column in children.items():
+        assert rows_of(after.read(table), "date_key", column) == Counter([(202601, 9), (202603, 7)])
+        assert rewritten(table, before, after) == {202601, 202602}

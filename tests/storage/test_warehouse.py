@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import utc_now
 from rollcall.operators.mutations import delete_where
 from rollcall.storage.warehouse import Warehouse
 from tests.support.compare import rows_of, values_of
@@ -50,6 +51,12 @@ def test_a_read_at_a_moment_sees_the_last_commit_up_to_it(warehouse):
     assert values_of(warehouse.snapshot(1).read("rows"), "id") == [1]
 
 
+def test_a_version_dates_from_its_commit_and_not_from_its_start(warehouse):
+    with warehouse.transaction("SLOW"):
+        meanwhile = utc_now()
+    assert (warehouse.as_of(meanwhile).version, warehouse.as_of(utc_now()).version) == (0, 1)
+
+
 def test_restore_undrop_and_clone_write_no_rows(warehouse, tmp_path):
     _append(warehouse, 1, 2, 3)
     _append(warehouse, 4)

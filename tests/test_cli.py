@@ -59,6 +59,14 @@ def test_a_job_without_an_output_folder_leaves_no_scratch(spark, run, awkward_di
     assert set(scratch.glob("rollcall/*")) == before
 
 
+def test_a_wrong_table_or_version_is_answered_with_what_there_is(spark, run, warehouse, out_dir):
+    warehouse.publish(report=spark.range(1))
+    with pytest.raises(SystemExit, match="no table reprot; the tables are: report"):
+        run("read_table", out_dir, "reprot")
+    with pytest.raises(SystemExit, match="no version 7; .* is at version 1"):
+        run("read_table", out_dir, "report", "--version", 7)
+
+
 def test_a_mistaken_delete_is_found_in_the_history_and_undone(run, tmp_path, out_dir):
     (tmp_path / "stage").mkdir()
     (tmp_path / "stage" / "subsidy_claims.csv").write_text(csv_text(CLAIMS, claim_line("first"), claim_line("second")))
