@@ -1,5 +1,7 @@
 """The load ledger: which uploads have been dealt with, and what to do with new ones."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,22 @@ def decide(new: DataFrame, ledger: DataFrame, options: LoadOptions) -> DataFrame
     return new.selectExpr("*", "'loaded' AS action", "bigint(NULL) AS duplicate_of")
 
 
+def instalments(decisions: DataFrame, options: LoadOptions) -> list[DataFrame]:
+    """Cut the decisions into runs of upload days, the oldest first, that are committed one by one."""
+    if options.is_indivisible:
+        return [decisions]
+    day, starts, files, size = F.col("last_modified").cast("date"), [], 0, 0
+    # The calendar bounds the days.
+    days = decisions.groupBy(day).agg(F.count("*"), F.sum("stored_bytes")).collect()
+    for upload_date, new_files, new_size in sorted(days):
+        if not starts or files + new_files > options.commit_files or size + new_size > options.commit_bytes:
+            starts.append(upload_date)
+            files = size = 0
+        files, size = files + new_files, size + new_size
+    earlier = [decisions.where((day >= start) & (day < end)) for start, end in pairwise(starts)]
+    return [*earlier, decisions.where(day >= starts[-1]) if earlier else decisions]
+
+
 def _supersede(new: DataFrame, loaded: DataFrame) -> DataFrame:
     winners = last_uploads(loaded.unionByName(new.select(*loaded.columns))).selectExpr("file_id", "true AS wins")
     return new.join(winners, "file_id", "left").selectExpr(

@@ -18,14 +18,14 @@ from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
 from rollcall.operators.mutations import delete_matching, delete_where
 from rollcall.parallel import run_together
-from rollcall.plans.ingest.ledger import LEDGER, LEDGER_SCHEMA, decide
+from rollcall.plans.ingest.ledger import LEDGER, LEDGER_SCHEMA, decide, instalments
 from rollcall.plans.ingest.policies import LoadOptions, OnError, Resent
 from rollcall.sources.csv_format import IS_RECORD, with_errors, with_fields
 from rollcall.sources.schemas import RECORD_POSITION, Feed
 from rollcall.sources.stage import UPLOADS, Stage, StagedFiles, of_feeds
 from rollcall.storage.columns import empty_frame, text_columns
-from rollcall.storage.scratch import materialize
-from rollcall.storage.warehouse import Transaction, Warehouse
+from rollcall.storage.scratch import materialize, scratch_scope
+from rollcall.storage.warehouse import Snapshot, Transaction, Warehouse
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = {
@@ -55,22 +55,22 @@ def load(stage: Stage, warehouse: Warehouse, options: LoadOptions, uploads: Data
 
     A refused file stays out of the ledger, so that a load under another policy tries it again.
     """
-    policy = OnError.named(options.on_error)
+    policy, files_read = OnError.named(options.on_error), 0
     statement = f"LOAD {', '.join(feed.table for feed in options.feeds)} ON ERROR {policy.name}"
-    with warehouse.transaction(statement, only_if_changed=True) as tx:
-        _prepare_tables(tx, options)
-        ledger = empty_frame(tx.spark, LEDGER_SCHEMA) if options.force else tx.read(LEDGER)
-        # A file that is judged alone would only be refused again.
-        settled = stack([ledger] if policy.statement else [ledger, _refusals(tx, policy)]).select("file_id")
+    ledger, settled = _remembered(warehouse.snapshot(), policy, options)
+    with scratch_scope(warehouse.spark):
         offered = stage.uploads(options.feeds, settled) if uploads is None else of_feeds(uploads, options.feeds)
-        decisions = decide(offered.join(settled, "file_id", "left_anti"), ledger, options)
-        files = stage.select(decisions.where("action = 'loaded'").select(*UPLOADS))
-        passed_over = decisions.where("action <> 'loaded'").selectExpr("*", "0L AS rows_loaded").select(*LEDGER_SCHEMA)
-        if files.count:
-            _load_files(tx, files, policy, options, passed_over)
-        elif not passed_over.isEmpty():
-            tx.append(LEDGER, passed_over)
-    return files.count
+        for decisions in instalments(decide(offered.join(settled, "file_id", "left_anti"), ledger, options), options):
+            files = stage.select(decisions.where("action = 'loaded'").select(*UPLOADS))
+            passed_over = decisions.where("action <> 'loaded'").withColumn("rows_loaded", F.expr("0L"))
+            with warehouse.transaction(statement, only_if_changed=True) as tx:
+                _prepare_tables(tx, options)
+                if files.count:
+                    _load_files(tx, files, policy, options, passed_over)
+                elif not passed_over.isEmpty():
+                    tx.append(LEDGER, passed_over.select(*LEDGER_SCHEMA))
+            files_read += files.count
+    return files_read
 
 
 def create_landing_tables(tx: Transaction, feeds: tuple[Feed, ...]) -> None:
@@ -119,9 +119,20 @@ def _prepare_tables(tx: Transaction, options: LoadOptions) -> None:
         run_together(tx.spark, *(partial(delete_where, tx, table, of_these_feeds) for table in (QUARANTINE, LEDGER)))
 
 
-def _refusals(tx: Transaction, policy: OnError) -> DataFrame:
+def _refusals(stored: Snapshot, policy: OnError) -> DataFrame:
     """The files that the history already shows as refused under the policy."""
-    return tx.read(HISTORY).where(F.col("on_error") == policy.name).where("refused").select("file_id", "refused")
+    return stored.read(HISTORY).where(F.col("on_error") == policy.name).where("refused").select("file_id", "refused")
+
+
+def _remembered(stored: Snapshot, policy: OnError, options: LoadOptions) -> tuple[DataFrame, DataFrame]:
+    """The ledger entries that bind this load, and the ids of all files that it need not look at."""
+    starts_afresh = options.force or options.truncate or LEDGER not in stored.tables
+    ledger = empty_frame(stored.spark, LEDGER_SCHEMA) if starts_afresh else stored.read(LEDGER)
+    settled = ledger.select("file_id")
+    # A file that is judged alone would only be refused again.
+    if HISTORY in stored.tables and not policy.statement and not starts_afresh:
+        settled = settled.union(_refusals(stored, policy).select("file_id"))
+    return ledger, settled
 
 
 def _load_files(

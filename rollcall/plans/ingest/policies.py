@@ -62,6 +62,10 @@ class LoadOptions:
     ``memory_days`` is how long a loaded file keeps unchanged copies out; None is for ever. ``force``
     ignores the ledger and so doubles rows, unless ``truncate`` first empties the feeds' tables,
     quarantine and ledger entries. ``require_id`` treats a record without an id as faulty.
+
+    A backlog is committed in instalments of whole upload days, each of about ``commit_files`` files or
+    ``commit_bytes`` bytes at most. Their file lists stay small enough to broadcast, and a stop loses
+    only the instalment under way.
     """
 
     feeds: tuple[Feed, ...] = FEEDS
@@ -71,3 +75,10 @@ class LoadOptions:
     force: bool = False
     truncate: bool = False
     require_id: bool = False
+    commit_files: int = 100_000
+    commit_bytes: int = 2**39
+
+    @property
+    def is_indivisible(self) -> bool:
+        """Whether a part of the load would be wrong without the rest, so that it takes a single commit."""
+        return self.force or self.truncate or self.on_error == "ABORT_STATEMENT"

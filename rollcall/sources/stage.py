@@ -38,6 +38,7 @@ _LINES = {
     "record": "string",
 }
 _FILE_COLUMNS = [name for name in _LINES if name in UPLOADS]
+_UPLOAD_LOG = "uploads"
 _STORED_AT = "_metadata.file_modification_time AS stored_at"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
@@ -78,6 +79,13 @@ def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return write_files
 
 
+def _unstaged(uploads: DataFrame, staged: DataFrame) -> DataFrame | None:
+    """The uploads that are not staged, if any. Their ids are found first, so that older contents are not read."""
+    new_ids = materialize(uploads.select("file_id").join(staged, "file_id", "left_anti"))
+    first = new_ids.agg(F.min("file_id")).first()[0]
+    return None if first is None else lookup(uploads.where(F.col("file_id") >= first), new_ids, "file_id", even=True)
+
+
 class Stage:
     """A folder that is filled either by ``put`` or by dropping files into it.
 
@@ -96,11 +104,14 @@ class Stage:
 
     def put(self, uploads: DataFrame) -> None:
         """Let the executors write out the uploads that are not staged yet, gzipped if named *.gz."""
-        with self._log.transaction("PUT") as tx:
-            tx.create("uploads", UPLOADS)
-            prefix = f"if(feed IN {tuple(feed.name for feed in FEEDS)}, feed, 'other')"
-            suffix = "if(endswith(file_name, '.gz'), '.csv.gz', '.csv')"
-            new = uploads.join(tx.read("uploads").select("file_id"), "file_id", "left_anti").selectExpr(
+        prefix = f"if(feed IN {tuple(feed.name for feed in FEEDS)}, feed, 'other')"
+        suffix = "if(endswith(file_name, '.gz'), '.csv.gz', '.csv')"
+        with self._log.transaction("PUT", only_if_changed=True) as tx:
+            if _UPLOAD_LOG in tx.tables:
+                uploads = _unstaged(uploads, tx.read(_UPLOAD_LOG))
+            if uploads is None:
+                return
+            files = uploads.selectExpr(
                 "file_id",
                 "file_name",
                 "feed",
@@ -110,7 +121,7 @@ class Stage:
                 f"printf('%s-%019d%s', {prefix}, file_id, {suffix}) AS stored_name",
                 "binary(content) AS content",
             )
-            tx.append("uploads", new.mapInArrow(_file_writer(self.folder.path), ddl(UPLOADS)))
+            tx.append(_UPLOAD_LOG, files.mapInArrow(_file_writer(self.folder.path), ddl(UPLOADS)))
 
     @property
     def is_logged(self) -> bool:
@@ -123,7 +134,7 @@ class Stage:
         ``settled`` has the file_id of files that have been dealt with, and so need not be opened for a checksum.
         """
         if self.is_logged:
-            return of_feeds(self._log.read("uploads"), feeds)
+            return of_feeds(self._log.read(_UPLOAD_LOG), feeds)
         return self._with_checksums(of_feeds(self._dropped_files(), feeds), settled)
 
     def listing(self) -> DataFrame:

@@ -215,7 +215,10 @@ class Warehouse:
 
     def _read_commit(self, version: int) -> Snapshot:
         record = json.loads(self._commits.read_text(f"{version:08d}.json"))
-        tables = Tables({name: Table(**table) for name, table in record["tables"].items()})
+        tables = Tables()
+        for name, table in record["tables"].items():
+            folders = (path if ":/" in path else self.folder / path for path in table["folders"])
+            tables[name] = Table(**table).with_folders(folders)
         committed_at = datetime.fromisoformat(record["committed_at"])
         return Snapshot(self.spark, version, committed_at, record["statement"], tables, record["marks"])
 
@@ -256,10 +259,15 @@ class Warehouse:
             self._commit(tx)
 
     def _commit(self, tx: Transaction) -> None:
+        # Its own folders are noted relative to the warehouse, so that it can be moved or copied as a whole.
+        tables = {
+            name: asdict(table.with_folders(path.removeprefix(self.folder / "") for path in table.folders))
+            for name, table in tx.tables.items()
+        }
         record = {
             "committed_at": tx.committed_at.isoformat(),
             "statement": tx.statement,
-            "tables": {name: asdict(table) for name, table in tx.tables.items()},
+            "tables": tables,
             "marks": tx.marks,
         }
         self._commits.create_text(f"{tx.version:08d}.json", json.dumps(record, indent=1))
@@ -322,9 +330,12 @@ def create_view(spark: SparkSession, name: str, query: str) -> None:
 
 def _point_views_at(snapshot: Snapshot) -> None:
     for view, table in snapshot.marks.get(_VIEWS, {}).items():
-        if table not in snapshot.tables:
+        database = view.rpartition(".")[0]
+        if database and not snapshot.spark.catalog.databaseExists(database):
+            log.warning("the view %s is not updated, because this session's catalog lacks its database", view)
+        elif table not in snapshot.tables:
             snapshot.spark.sql(f"DROP VIEW IF EXISTS {view}")
-        elif "." in view:
+        elif database:
             create_view(snapshot.spark, view, snapshot.tables[table].scan_sql())
         else:
             snapshot.read(table).createOrReplaceTempView(view)

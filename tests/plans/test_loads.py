@@ -6,9 +6,10 @@ import pytest
 
 from rollcall.operators.checks import IntegrityError
 from rollcall.plans.ingest.corrections import claims_upsert, corrected_file_reload
+from rollcall.plans.ingest.ledger import LEDGER
 from rollcall.plans.ingest.loader import HISTORY, QUARANTINE, landing_rows
-from rollcall.plans.ingest.loads import claims_load_quarantine, landing_load, load_files, load_once_ledger
-from rollcall.plans.ingest.policies import OnError
+from rollcall.plans.ingest.loads import claims_load_quarantine, landing_load, load_files, load_once_ledger, run_load
+from rollcall.plans.ingest.policies import LoadOptions, OnError
 from rollcall.plans.profiling.values import typed_claims_quarantine
 from rollcall.sources.schemas import CLAIMS
 from rollcall.storage.warehouse import Warehouse
@@ -72,6 +73,16 @@ def test_a_stopped_load_shows_nothing_and_no_rerun_loads_a_file_twice(spark, sou
     assert rows_of(warehouse.read(HISTORY).where("refused"), "file_name", "first_error_line") == {("broken.csv", 4): 1}
 
 
+def test_a_backlog_is_committed_in_instalments_of_whole_days(spark, source, warehouse, out_dir):
+    days = {"A": 0, "B": 1, "C": 2, "D": 2.5, "E": 2.9}
+    uploads = [upload(n, f"{name}.csv", claim_line(name), day=day) for n, (name, day) in enumerate(days.items())]
+    resent = upload(9, "A.csv", claim_line("A"))
+    run_load(spark, source(*uploads, resent), out_dir, LoadOptions(on_error="ABORT_DAY", commit_files=2))
+    landed = ["".join(values_of(past.read(CLAIMS.table), "claim_id")) for past in warehouse.history()]
+    assert landed == ["ABCDE", "ABCDE", "AB"]
+    assert rows_of(warehouse.read(LEDGER), "action") == {("loaded",): 5, ("skipped",): 1}
+
+
 def test_an_aborted_statement_stays_out_until_a_milder_policy_is_chosen(spark, source, warehouse, out_dir):
     uploads = source(upload(1, "a.csv", claim_line("A")), upload(2, "broken.csv", *_BROKEN_FILE))
     for _ in range(2):

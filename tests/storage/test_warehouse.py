@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import datetime
 
@@ -81,6 +82,14 @@ def test_a_clone_and_its_source_go_their_own_ways(warehouse, tmp_path):
     assert values_of(clone.read("rows"), "id") == [1, 3, 5]
 
 
+def test_a_copied_folder_reads_its_own_files(spark, warehouse, out_dir, tmp_path):
+    _append(warehouse, 1, 2, 3)
+    shutil.copytree(out_dir, tmp_path / "backup")
+    copied = Warehouse(spark, str(tmp_path / "backup")).read("rows")
+    assert values_of(copied, "id") == [1, 2, 3]
+    assert all("/backup/" in file for file in copied.inputFiles())
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(warehouse):
     for first in (0, 3, 6):
         _append(warehouse, first, first + 1)
@@ -105,3 +114,9 @@ def test_a_view_in_the_catalog_follows_commits_for_other_sessions(spark, warehou
     warehouse.expose({"shared.rows": "rows"})
     _append(warehouse, 2)
     assert rows_of(spark.newSession().table("shared.rows")) == Counter([(1, 1), (2, 2), (3, None)])
+
+
+def test_a_session_without_a_views_database_can_still_commit(warehouse, caplog):
+    warehouse.expose({"elsewhere.rows": "rows"})
+    _append(warehouse, 1)
+    assert "elsewhere.rows is not updated" in caplog.text
