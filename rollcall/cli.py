@@ -43,7 +43,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, function: Job) ->
     _session, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, type=parameter.annotation)
         else:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     result = command.add_argument_group("what to do with the result")

@@ -1,17 +1,36 @@
 """Profiles of columns and of joins, for any tables."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import stack, stack_labelled
+from rollcall.operators.groups import stack
+
+
+def _counts_by_column_number(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The columns of all tables are numbered through, which makes a far smaller key than their names."""
+    firsts = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    cells = (
+        rows.select(F.posexplode(F.array(*rows.columns))).selectExpr(f"{first} + pos AS number", "col AS value")
+        for first, rows in zip(firsts, tables.values(), strict=False)
+    )
+    return stack(cells).groupBy("number", "value").count()
+
+
+def _named(numbered: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    names = {
+        "table_name": [table for table, rows in tables.items() for _ in rows.columns],
+        "column_name": [column for rows in tables.values() for column in rows.columns],
+    }
+    labels = (F.lit(values)[F.col("number")].alias(label) for label, values in names.items())
+    return numbered.select(*labels, "*").drop("number")
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How often each value, null included, occurs in each text column: table_name, column_name, value, count."""
-    cells = {name: rows.unpivot([], rows.columns, "column_name", "value") for name, rows in tables.items()}
-    return stack_labelled("table_name", cells).groupBy("table_name", "column_name", "value").count()
+    return _named(_counts_by_column_number(tables), tables)
 
 
 def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -19,12 +38,12 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     All figures come from the value counts, which spreads even a column of unique ids over all tasks.
     """
-    counts = value_counts(tables)
+    counts = _counts_by_column_number(tables)
     # These count for nothing, but keep the columns of an empty table in the profile.
-    declared = ", ".join(f"('{name}', '{column}', 0L)" for name, rows in tables.items() for column in rows.columns)
-    return (
-        stack([counts, counts.sparkSession.sql(f"VALUES {declared} AS declared(table_name, column_name, count)")])
-        .groupBy("table_name", "column_name")
+    columns = counts.sparkSession.range(sum(len(rows.columns) for rows in tables.values()), numPartitions=1)
+    profile = (
+        stack([counts, columns.selectExpr("int(id) AS number", "0L AS count")])
+        .groupBy("number")
         .agg(
             F.expr("sum(count) AS total_rows"),
             F.expr("sum(if(value IS NULL, 0, count)) AS present"),
@@ -36,6 +55,7 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("max(length(value)) AS max_length"),
         )
     )
+    return _named(profile, tables)
 
 
 def join_size(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:

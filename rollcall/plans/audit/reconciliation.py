@@ -7,6 +7,7 @@ from rollcall.functions.dates import is_month_sql
 from rollcall.functions.numbers import ratio, total_money
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
+from rollcall.plans.audit.months import with_registered_capacity
 from rollcall.plans.cleaning import clean_operators, typed_claims, typed_enrollment, with_operator_id
 from rollcall.plans.program import FIRST_AUDITED_MONTH, IS_APPROVED, RATE_CARD
 from rollcall.registry import job
@@ -70,14 +71,13 @@ def expected_subsidy(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     rows = claims_and_enrollment(landing).select("facility_id", "month", "is_claim", "card_amount", "claim_amount")
     return (
-        with_operator_id(rows, landing.facilities)
+        with_registered_capacity(rows, landing)
         .groupBy("operator_id", "month")
         .agg(
             total_money("card_amount").alias("expected_amount"),
             F.expr("count_if(NOT is_claim AND card_amount IS NULL) AS unpriced_rows"),
             total_money("claim_amount").alias("claimed_amount"),
         )
-        .join(landing.operators.select("operator_id"), "operator_id")
         .withColumn("variance", F.expr("CAST(claimed_amount - expected_amount AS decimal(22,2))"))
     )
 

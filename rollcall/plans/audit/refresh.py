@@ -49,6 +49,7 @@ def _running_totals(landing: Landing, arrivals: Arrivals, stored: DataFrame) ->
     delivered = with_operator_id(claims, landing.facilities).selectExpr(
         "operator_id", "claim_month", "run_key", "claimed_children AS children_claimed"
     )
+    # The join leaves the rows partitioned by operator, which serves the window as well.
     so_far = "OVER (PARTITION BY operator_id, claim_month ORDER BY run_key)"
     return (
         stack([delivered, stored.withColumn("run_key", F.lit(0))])

@@ -10,6 +10,7 @@ from rollcall.plans.cleaning import approved_claims, clean_operators
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, ENROLLMENT
+from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers take 8 KB and give a standard error of 0.8 percent.
@@ -55,7 +56,7 @@ def approx_funding_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of approved funding per child within each region, which the average hides."""
     landing = Landing(spark, data_dir)
     regions = clean_operators(landing.operators, landing.region_aliases).select("operator_id", "region")
-    sites = lookup(landing.facilities.select("facility_id", "operator_id"), regions, "operator_id")
+    sites = materialize(lookup(landing.facilities, regions, "operator_id").select("facility_id", "region"))
     priced = approved_claims(landing.claims).selectExpr(
         "facility_id", "if(claimed_children > 0, double(claim_amount) / claimed_children, NULL) AS per_child"
     )

@@ -1,7 +1,7 @@
 """Looking after a folder of stored tables: its history, its earlier states, and repairs.
 
 These jobs take the ``out_dir`` of other jobs. Those that change it commit one version and return its entry
-in the history, so every one of them can be undone with ``restore_table``.
+in the history, so every one of them can be undone with ``restore_version``.
 """
 
 from datetime import datetime, timedelta
@@ -79,6 +79,18 @@ def restore_table(spark: SparkSession, warehouse_dir: str, table: str, version:
     return _history(warehouse, 1)
 
 
+@job
+def restore_version(spark: SparkSession, warehouse_dir: str, version: int) -> DataFrame:
+    """Bring all tables back as they were at a version.
+
+    This is the way to undo a load or a refresh: the ledger and the bookmarks go back with the rows, so
+    the same input can be taken in again.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.rewind(version)
+    return _history(warehouse, 1)
+
+
 @job
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     """Rewrite a table that has grown by many small loads or stream batches as few, full files."""

@@ -286,6 +286,13 @@ class Warehouse:
             tx.tables[name] = self.snapshot(version).tables[name]
         return tx
 
+    def rewind(self, version: int) -> Snapshot:
+        """Bring all tables and marks back as they were at a version, as the newest version."""
+        past = self.snapshot(version)
+        with self.transaction(f"RESTORE ALL TO VERSION {version}") as tx:
+            tx.tables, tx.marks = past.tables, past.marks | {_VIEWS: tx.marks.get(_VIEWS, {})}
+        return tx
+
     def undrop(self, name: str) -> Snapshot:
         """Bring a dropped table back as it last was."""
         last_seen = next((past for past in self.history() if name in past.tables), None)

@@ -39,7 +39,10 @@ def run_stream(
         raise IntegrityError(f"{warehouse.folder.path} holds rows of the stream {name}, but not its checkpoint")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.snapshot().marks.get(last_batch, -1):
+        expected = warehouse.snapshot().marks.get(last_batch, -1) + 1
+        if batch_id > expected:
+            raise IntegrityError(f"the stream {name} is at batch {batch_id}, but its tables lack batch {expected}")
+        if batch_id < expected:
             # Spark saves a stateful operator's state only when its output is consumed.
             batch.write.format("noop").mode("append").save()
             return

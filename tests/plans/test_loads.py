@@ -8,9 +8,17 @@ from rollcall.operators.checks import IntegrityError
 from rollcall.plans.ingest.corrections import claims_upsert, corrected_file_reload
 from rollcall.plans.ingest.ledger import LEDGER
 from rollcall.plans.ingest.loader import HISTORY, QUARANTINE, landing_rows
-from rollcall.plans.ingest.loads import claims_load_quarantine, landing_load, load_files, load_once_ledger, run_load
+from rollcall.plans.ingest.loads import (
+    claims_load_quarantine,
+    landing_load,
+    load_files,
+    load_history,
+    load_once_ledger,
+    run_load,
+)
 from rollcall.plans.ingest.policies import LoadOptions, OnError
 from rollcall.plans.profiling.values import typed_claims_quarantine
+from rollcall.plans.versions.maintenance import restore_version
 from rollcall.sources.schemas import CLAIMS
 from rollcall.storage.warehouse import Warehouse
 from tests.support.compare import rows_of, values_of
@@ -83,6 +91,15 @@ def test_a_backlog_is_committed_in_instalments_of_whole_days(spark, source, ware
     assert rows_of(warehouse.read(LEDGER), "action") == {("loaded",): 5, ("skipped",): 1}
 
 
+def test_an_undone_load_can_be_run_again(spark, source, warehouse, out_dir):
+    uploads = source(upload(1, "a.csv", claim_line("A")))
+    load_history(spark, uploads, out_dir)
+    restore_version(spark, out_dir, 0)
+    assert not warehouse.has(CLAIMS.table)
+    load_history(spark, uploads, out_dir)
+    assert _landed(warehouse) == ["A"]
+
+
 def test_an_aborted_statement_stays_out_until_a_milder_policy_is_chosen(spark, source, warehouse, out_dir):
     uploads = source(upload(1, "a.csv", claim_line("A")), upload(2, "broken.csv", *_BROKEN_FILE))
     for _ in range(2):

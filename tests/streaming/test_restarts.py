@@ -19,7 +19,7 @@ from rollcall.streaming.monitors import (
 )
 from tests.support.compare import difference_from_sql, rows_of, values_of
 from tests.support.faults import stopped_at_commit
-from tests.support.tables import arrow_table, claim, claim_line, facility, operator, upload, write_tables
+from tests.support.tables import arrow_table, claim, claim_line, enrolled, facility, operator, upload, write_tables
 
 
 @pytest.mark.parametrize(
@@ -64,6 +64,19 @@ def test_a_landed_folder_is_watched_in_place_and_a_correction_clears_a_breach(sp
     assert not Path(out_dir, "inbox").exists()
 
 
+def test_a_stream_does_not_go_on_past_batches_that_were_undone(spark, empty_dir, tmp_path, warehouse, out_dir):
+    (tmp_path / "inbox").mkdir()
+
+    def deliver_and_run(name: str) -> None:
+        pq.write_table(arrow_table(ENROLLMENT.table, [enrolled("F1", "2025-01", "Infant", 5)]), tmp_path / name)
+        stream_quality_monitor(spark, empty_dir, out_dir, str(tmp_path / "inbox"))
+
+    deliver_and_run("inbox/first.parquet")
+    warehouse.rewind(1)
+    with pytest.raises(Exception, match="lack batch 0"):
+        deliver_and_run("inbox/second.parquet")
+
+
 def test_each_file_lands_once_across_stops_and_batch_loads(spark, tmp_path, warehouse, out_dir):
     uploads = [upload(n, f"{n}.csv" + ".gz" * (n % 2), claim_line(f"C{n}"), f"ragged {n}") for n in range(3)]
     load_history(spark, write_tables(tmp_path / "in", stage_files=uploads[:1]), out_dir)
