@@ -55,6 +55,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, function: Job) ->
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="rollcall", description="Load, profile, model and audit subsidy claims.")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -74,6 +75,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, show or save its result, and remove its scratch space."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollcall").setLevel(logging.INFO)

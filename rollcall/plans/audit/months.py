@@ -1,6 +1,8 @@
 """The operator's month, which is the unit that every audit judges.
 
-Claims are filed per facility, but a licence covers all of an operator's facilities together.
+Claims are filed per facility, but a licence covers all of an operator's facilities together. A facility
+mostly has one claim a month, so summing before the join to its operator would cost a shuffle and save little.
+The few that have very many are spread out by ``lookup`` and summed within each task right after it.
 """
 
 from pyspark.sql import DataFrame

@@ -126,7 +126,8 @@ def monthly_audit_refresh(
     Each calendar month in which claims landed is one run. Its delivery is added to the stored
     ``monthly_totals``, of which only the months claimed for are rewritten, and its findings go to
     ``run_findings``, where late claims never alter an earlier run. Runs that are overdue are caught up
-    in one pass, with the result they would have had one by one.
+    in one pass, with the result they would have had one by one. A stored month stays judged by the
+    register as it stood when claims last touched it.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
     with warehouse.transaction("REFRESH audit", only_if_changed=True) as tx:

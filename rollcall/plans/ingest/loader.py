@@ -74,6 +74,7 @@ def load(stage: Stage, warehouse: Warehouse, options: LoadOptions, uploads: Data
 
 
 def create_landing_tables(tx: Transaction, feeds: tuple[Feed, ...]) -> None:
+    """Add whichever of the feeds' tables, the quarantine and the ledger do not exist yet."""
     for feed in feeds:
         tx.create(feed.table, feed.schema | RECORD_POSITION)
     tx.create(QUARANTINE, QUARANTINE_SCHEMA)

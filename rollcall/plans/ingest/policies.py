@@ -48,7 +48,11 @@ class OnError:
 
 
 class Resent(StrEnum):
-    """What becomes of an upload whose file name has come before."""
+    """What becomes of an upload whose file name has come before.
+
+    Under REPLACE only a name's last upload is read, and its rows take the place of the stored ones
+    unless the error policy refuses it.
+    """
 
     SKIP_UNCHANGED = "skip_unchanged"
     LOAD_AGAIN = "load_again"

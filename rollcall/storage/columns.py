@@ -14,6 +14,7 @@ def ddl(schema: Schema) -> str:
 
 
 def no_rows_sql(schema: Schema) -> str:
+    """A query that has the columns and no rows."""
     nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())
     return f"SELECT {nulls} LIMIT 0"
 

@@ -54,7 +54,7 @@ def ingest_feed(stage: Stage, warehouse: Warehouse, feed: Feed, every: str | Non
             partial(tx.append, LEDGER, _ledger_entries(checked)),
         )
 
-    lines = stage.stream_lines(feed, files_per_batch(stage.folder.count(f"{feed.name}*")))
+    lines = stage.stream_lines(feed, files_per_batch(stage.folder.count(f"{feed.name}*"), every))
     run_stream(lines, warehouse, f"ingest_{feed.name}", land, every)
 
 

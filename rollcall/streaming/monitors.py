@@ -88,7 +88,7 @@ def stream_breach_monitor(
         months = changed.select("operator_id", "claim_month")
         replace_matching(tx, BREACH_MONTHS, months, breaches.select(*_BREACH_SCHEMA))
 
-    totals = monthly_claims(within_history(inbox.stream()), landing.facilities, skew_from=inbox.backlog())
+    totals = monthly_claims(within_history(inbox.stream(every)), landing.facilities, skew_from=inbox.backlog())
     run_stream(totals, warehouse, "breach_monitor", judge, every)
     return warehouse.read(BREACH_MONTHS).drop("date_key")
 
@@ -140,7 +140,7 @@ def stream_duplicate_alerts(
         alerts = _alerts(lookup(sightings, contested, CLAIM_GRAIN, "left_semi"))
         replace_matching(tx, DUPLICATE_ALERTS, contested, alerts)
 
-    claims = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir).stream()
+    claims = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir).stream(every)
     run_stream(claims, warehouse, "duplicate_alerts", alert, every)
     return warehouse.read(DUPLICATE_ALERTS).drop("date_key")
 
@@ -160,7 +160,7 @@ def stream_license_history(
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
     if not warehouse.has(DIM_OPERATOR):
         dim_operator_initial(spark, data_dir, warehouse.folder.path)
-    changes = open_inbox(landing, "license_changes", warehouse, inbox_dir).stream()
+    changes = open_inbox(landing, "license_changes", warehouse, inbox_dir).stream(every)
     run_stream(changes, warehouse, "license_history", apply_license_changes, every)
     return warehouse.read(DIM_OPERATOR).select("operator_id", "valid_from", "valid_to", *LICENSE_TERMS, "is_current")
 
@@ -185,7 +185,7 @@ def stream_quality_monitor(
     landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, ENROLLMENT_QUALITY, schema)
     inbox = open_inbox(landing, ENROLLMENT.table, warehouse, inbox_dir)
     listed = landing.facilities.selectExpr("facility_id", "true AS listed")
-    arriving = typed_enrollment(inbox.stream()).drop("enrollment_id", "age_band", "record_created", "_source_file")
+    arriving = typed_enrollment(inbox.stream(every)).drop("enrollment_id", "age_band", "record_created", "_source_file")
     daily = (
         lookup(arriving, listed, "facility_id", "left", skew_from=inbox.backlog())
         .withColumn("landed_in", date_key_of("_loaded_at"))

@@ -17,7 +17,10 @@ CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
-def files_per_batch(backlog: int) -> int:
+def files_per_batch(backlog: int, every: str | None) -> int:
+    """How many files a batch takes. For a stream that keeps running, the backlog says nothing about what will come."""
+    if every:
+        return MAX_FILES_PER_BATCH
     return min(max(math.ceil(backlog / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
 
 
@@ -70,8 +73,9 @@ class Inbox:
         """The rows that have arrived so far."""
         return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        batch_size = files_per_batch(len(self.backlog().inputFiles()))
+    def stream(self, every: str | None) -> DataFrame:
+        """The rows as they arrive, in batches that suit ``run_stream`` with the same ``every``."""
+        batch_size = files_per_batch(len(self.backlog().inputFiles()), every)
         reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", batch_size)
         return reader.parquet(self._path, recursiveFileLookup=True)
 

@@ -1,6 +1,8 @@
 """Streams that are stopped on either side of a commit must end with the rows of an undisturbed run."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from rollcall.plans.ingest.loads import load_history
 from rollcall.sources.schemas import CLAIMS, ENROLLMENT
 from rollcall.streaming.file_ingest import stream_file_ingest
 from rollcall.streaming.monitors import (
+    DUPLICATE_ALERTS,
     stream_breach_monitor,
     stream_duplicate_alerts,
     stream_license_history,
@@ -64,6 +67,29 @@ def test_a_landed_folder_is_watched_in_place_and_a_correction_clears_a_breach(sp
     assert not Path(out_dir, "inbox").exists()
 
 
+def test_a_stream_that_keeps_running_alerts_on_files_that_come_later(spark, empty_dir, tmp_path, warehouse, out_dir):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver_and_wait(batch: int) -> DataFrame:
+        pq.write_table(arrow_table(CLAIMS.table, [claim("F1", "2025-01", 5, claim_id=f"C{batch}")]), inbox / ".draft")
+        (inbox / ".draft").rename(inbox / f"{batch}.parquet")
+        deadline = time.monotonic() + 120
+        while warehouse.snapshot().marks.get("duplicate_alerts_last_batch") != batch:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return warehouse.read(DUPLICATE_ALERTS)
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(stream_duplicate_alerts, spark, empty_dir, out_dir, str(inbox), every="200 milliseconds")
+        try:
+            assert deliver_and_wait(0).isEmpty()
+            assert rows_of(deliver_and_wait(1), "first_claim_id", "second_claim_id") == {("C0", "C1"): 1}
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_stream_does_not_go_on_past_batches_that_were_undone(spark, empty_dir, tmp_path, warehouse, out_dir):
     (tmp_path / "inbox").mkdir()
 
