@@ -5,6 +5,7 @@ from rollcall.operators.joins import lookup
 from rollcall.session import sibling_session
 from rollcall.storage.scratch import materialize
 from tests.support.compare import plan_of, rows_of
+from tests.support.faults import rows_despite_lost_shuffles
 
 ROWS = 24_000
 
@@ -51,6 +52,18 @@ def test_rows_without_a_fixed_order_are_not_salted_by_position(shuffling):
     assert "monotonically_increasing_id" not in plan_of(lookup(rows.distinct(), table, "key"))
 
 
+def test_a_salted_join_survives_the_loss_of_its_shuffle_where_a_random_salt_would_not(shuffling, monkeypatch):
+    spark = sibling_session(shuffling, {"spark.sql.adaptive.enabled": False})
+    rows, table = _skewed(spark), _table(spark)
+    expected = rows_of(rows.join(table, "key", "left"), "id", "key", "value")
+    for source in (rows, rows.distinct()):
+        assert rows_despite_lost_shuffles(lookup(source, table, "key", "left")) == expected
+
+    at_random = "bigint(1e6 * double(java_method('java.lang.Math', 'random')))"
+    monkeypatch.setattr("rollcall.operators.joins._spread", lambda _: at_random)
+    assert rows_despite_lost_shuffles(lookup(rows, table, "key", "left")) != expected
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     large = spark.range(10**8).selectExpr("id AS key")
     assert "BroadcastHashJoin" in plan_of(lookup(large, _table(spark), "key", "left"))

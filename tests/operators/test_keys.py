@@ -1,8 +1,9 @@
 import pytest
 
 from rollcall.operators.keys import dense_keys, sparse_keys
+from rollcall.session import sibling_session
 from tests.support.compare import plan_of, rows_of, values_of
-from tests.support.faults import failing_once
+from tests.support.faults import failing_once, rows_despite_lost_shuffles
 
 
 def _named(spark, partitions: int = 5):
@@ -25,3 +26,9 @@ def test_keys_depend_on_neither_the_partitioning_nor_reruns_of_tasks(spark, assi
     steady = assign(_named(spark), ["name"], "key")
     assert "SinglePartition" not in plan_of(steady)
     assert rows_of(steady) == rows_of(failing_once(assign(_named(spark, 2).repartition(3), ["name"], "key")))
+
+
+def test_keys_stay_dense_when_shuffle_outputs_are_lost(spark):
+    session = sibling_session(spark, {"spark.sql.adaptive.enabled": False})
+    keyed = rows_despite_lost_shuffles(dense_keys(_named(session).distinct(), ["name"], "key"))
+    assert sorted(key for key, _ in keyed.elements()) == list(range(1, 3001))

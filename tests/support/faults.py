@@ -1,5 +1,6 @@
 """Stopping jobs and failing tasks on purpose."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -36,3 +37,14 @@ def failing_once(rows: DataFrame) -> DataFrame:
             raise RuntimeError("failed on purpose")
 
     return rows.mapInArrow(hand_on_and_die, rows.schema)
+
+
+def rows_despite_lost_shuffles(rows: DataFrame) -> Counter:
+    """The rows, read while Spark now and then forgets all shuffle outputs, as it does when an executor dies."""
+    outputs = rows.sparkSession.sparkContext._jsc.sc().env().mapOutputTracker()
+    found = Counter()
+    for number, row in enumerate(rows.toLocalIterator()):
+        if number % 5000 == 1000:
+            outputs.removeOutputsOnExecutor(rows.sparkSession.conf.get("spark.executor.id"))
+        found[tuple(row)] += 1
+    return found
