@@ -21,10 +21,12 @@ from rollcall.llm.corpus import DOCUMENT_KEY, attach, beside_findings, corpus_or
 from rollcall.llm.expressions import WORD, let
 from rollcall.llm.naming import numbered_in_order
 from rollcall.operators.joins import lookup
+from rollcall.session import shuffle_partitions
 from rollcall.storage.scratch import materialize
 
 # One step of the descent settles this many binary digits of a depth.
 _DIGITS_PER_STEP = 3
+_LANES_PER_TASK = 2
 
 
 def _along_stretch() -> Window:
@@ -67,13 +69,26 @@ def line_sequences(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> D
     )
 
 
+def _with_next_rank(suffixes: DataFrame, width: int) -> DataFrame:
+    return suffixes.withColumn("next_rank", F.lead("rank", width, -1).over(_along_stretch()))
+
+
 def _doubled(suffixes: DataFrame, width: int) -> DataFrame:
-    """From the ranks of the first ``width`` lines of each suffix to those of twice as many."""
-    paired = suffixes.drop("tied").withColumn("next_rank", F.lead("rank", width, -1).over(_along_stretch()))
-    pairs = paired.groupBy("rank", "next_rank").agg((F.count("*") > 1).alias("tied"))
-    ranked = lookup(paired, numbered_in_order(pairs, ["rank", "next_rank"], "new_rank"), ["rank", "next_rank"])
+    """From the ranks of the first and the next ``width`` lines of each suffix to the rank of both together.
+
+    The suffixes are dealt into lanes. A pair of ranks is sorted once for each lane that has it, and joined back there.
+    """
+    pair, lanes = ["rank", "next_rank"], _LANES_PER_TASK * shuffle_partitions(suffixes.sparkSession)
+    dealt = suffixes.drop("tied").withColumn("lane", F.pmod(F.xxhash64("position"), F.lit(lanes)))
+    pairs = numbered_in_order(dealt.groupBy(*pair, "lane").count(), pair, "place").select(
+        *pair,
+        "lane",
+        F.min("place").over(Window.partitionBy(*pair)).alias("new_rank"),
+        (F.sum("count").over(Window.partitionBy(*pair)) > 1).alias("tied"),
+    )
     ranks = F.when(F.col("lines_left") > width, F.array_append("ranks", F.col("new_rank"))).otherwise(F.col("ranks"))
-    return ranked.withColumns({"ranks": ranks, "rank": F.col("new_rank")}).drop("next_rank", "new_rank")
+    ranked = dealt.join(pairs, [*pair, "lane"]).withColumns({"ranks": ranks, "rank": F.col("new_rank")})
+    return _with_next_rank(ranked.drop("next_rank", "new_rank", "lane"), 2 * width)
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
@@ -82,21 +97,21 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     ``ranks[k]`` ranks the first 2^k lines of the suffix, and so names its LCP interval of that depth. The list
     ends where the suffix does, or where no two suffixes are tied any more.
     """
-    unsorted = materialize(sequences.withColumns({"ranks": F.array("rank"), "tied": F.lit(True)}))
+    unsorted = materialize(_with_next_rank(sequences, 1).withColumns({"ranks": F.array("rank"), "tied": F.lit(True)}))
     finished, width = [], 1
     while not unsorted.where(F.col("tied") & (F.col("lines_left") > width)).isEmpty():
         finished.append(unsorted.where(F.col("stretch_lines") <= width))
         unsorted = materialize(_doubled(unsorted.where(F.col("stretch_lines") > width), width))
         width *= 2
-    return reduce(DataFrame.unionByName, finished, unsorted).drop("rank", "tied")
+    return reduce(DataFrame.unionByName, finished, unsorted).drop("rank", "next_rank", "tied")
 
 
 def _blocks_ahead(suffixes: DataFrame, level: int) -> DataFrame:
     """For each position, the ranks of the whole blocks of 2^level lines that follow, as many as one step tries."""
     width = 2**level
-    blocks = suffixes.where(F.col("lines_left") >= width).select("stretch", "position", F.get("ranks", level).alias("rank"))
+    blocks = suffixes.where(F.col("lines_left") >= width).withColumn("rank", F.get("ranks", level))
     ahead = [F.lead("rank", block * width).over(_along_stretch()) for block in range(2**_DIGITS_PER_STEP - 1)]
-    return blocks.select(F.col("position").alias("reached"), F.array_compact(F.array(*ahead)).alias("ahead"))
+    return blocks.select("stretch", "position", F.array_compact(F.array(*ahead)).alias("ahead"))
 
 
 def _descend(intervals: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
@@ -108,16 +123,16 @@ def _descend(intervals: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
     """
     leaders = intervals.selectExpr("earliest AS position", "depth", "earliest").distinct()
     members = intervals.unionByName(leaders).withColumn("reached", F.expr("position + depth"))
-    at_root = blocks.selectExpr("reached AS position", "0L AS depth", "-1L AS earliest", "ahead")
-    extensions = (
-        members.join(blocks, "reached")
+    continuations = blocks.where("position > stretch").selectExpr("position AS reached", "ahead")
+    at_root = blocks.selectExpr("position", "0L AS depth", "-1L AS earliest", "ahead")
+    child = {"parent": "earliest", "depth": f"depth + taken * {width}L", "path": "slice(ahead, 1, taken)"}
+    extensions = materialize(
+        members.join(continuations, "reached")
         .drop("reached")
         .unionByName(at_root)
         .selectExpr("*", "explode(sequence(1, size(ahead))) AS taken")
-        .selectExpr("position", "earliest AS parent", f"depth + taken * {width}L AS depth", "slice(ahead, 1, taken) AS path")
+        .selectExpr("position", *(f"{value} AS {name}" for name, value in child.items()))
     )
-    child = ["parent", "depth", "path"]
-    extensions = materialize(extensions)
     children = extensions.groupBy(*child).agg(F.min("position").alias("earliest"), F.count("*").alias("size"))
     deeper = lookup(extensions, children.where("size > 1"), child, where="earliest < position")
     # A deeper interval has fewer members, so its earliest is no earlier.

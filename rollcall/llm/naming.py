@@ -12,7 +12,7 @@ _LEAST_PROBE_HITS = 5
 
 
 def numbered_in_order(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
-    """Add numbers that rise, with gaps, along an order without ties.
+    """Add numbers that rise, with gaps, along an order. Tied rows get adjacent ones, in no fixed order.
 
     Each task numbers one range of the order. The ranges are fixed before the shuffle, so a task that is rerun gives
     the same numbers. Another query may draw other ranges: store the result before using it twice.
