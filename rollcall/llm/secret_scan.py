@@ -10,6 +10,7 @@ import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,31 +34,36 @@ CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digi
 ALPHABET = "".join(CHARACTER_CLASSES)
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 
-_ASCII = 128
+_STEPS = tuple(product(ALPHABET, repeat=2))
+_ENTRY_BYTES = 6
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of ASCII codes, the log of how much likelier that step is in a random string."""
+    """For each pair of characters from ``ALPHABET``, the log of how much likelier that step is in a random string."""
 
     log_ratios: tuple[float, ...]
 
     def log_likelihood_ratio(self, token: Column) -> Column:
-        """The evidence, in nats, that a token of two or more characters from ``ALPHABET`` is random.
+        """The evidence, in nats, that a token of characters from ``ALPHABET`` is random.
 
-        The table reaches Spark as one string, which the optimizer turns into a constant array.
+        The table reaches Spark as one constant with entries of a fixed width, instead of thousands of expressions.
         """
-        table = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<double>")
-        return array_sum(F.transform(_steps(token), lambda step: table[step]), "double")
+        table = F.lit("".join(f"{ratio:{_ENTRY_BYTES}.2f}" for ratio in self.log_ratios).encode())
+
+        def log_ratio(step: Column) -> Column:
+            return F.substring(table, step * _ENTRY_BYTES + 1, _ENTRY_BYTES).cast("string").cast("double")
+
+        return array_sum(F.transform(_steps(token), log_ratio), "double")
 
 
 def _steps(token: Column) -> Column:
-    """Each pair of adjacent characters as one number."""
+    """Each pair of adjacent characters as its place in ``_STEPS``."""
 
     def pair_up(codes: Column) -> Column:
-        return F.transform(F.slice(codes, 2, F.size(codes)), lambda code, before: codes[before] * _ASCII + code)
+        return F.transform(F.slice(codes, 2, F.size(codes)), lambda code, before: codes[before] * len(ALPHABET) + code)
 
-    return let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), pair_up)
+    return let(F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1), pair_up)
 
 
 def _step_probabilities(counts: Counter) -> dict[tuple[str, str], float]:
@@ -86,13 +92,11 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     steps = usable.select("is_random", F.explode(_steps(F.col("token"))).alias("step"))
     counts = {True: Counter(), False: Counter()}
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
-        counts[is_random][chr(step // _ASCII), chr(step % _ASCII)] = count
-    log_ratios = [0.0] * _ASCII**2
-    if all(counts.values()):
-        ordinary = _step_probabilities(counts[False])
-        for (a, b), probability in _step_probabilities(counts[True]).items():
-            log_ratios[ord(a) * _ASCII + ord(b)] = round(math.log(probability / ordinary[a, b]), 3)
-    return RandomnessModel(tuple(log_ratios))
+        counts[is_random][_STEPS[step]] = count
+    if not all(counts.values()):
+        return RandomnessModel((0.0,) * len(_STEPS))
+    in_random, in_ordinary = _step_probabilities(counts[True]), _step_probabilities(counts[False])
+    return RandomnessModel(tuple(math.log(in_random[step] / in_ordinary[step]) for step in _STEPS))
 
 
 def labelled_tokens(docs: DataFrame, max_documents: int = 500) -> DataFrame:
