@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import lookup
-from rollcall.storage.scratch import materialize
+from rollcall.storage.scratch import materialize, materialize_compactly
 
 
 def edges_from_shared_values(members: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -51,12 +51,13 @@ def _only_stars(edges: DataFrame) -> bool:
     return tally.where("parents > 0 AND edges > 1").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stored: bool = False) -> DataFrame:
     """From edges (node, parent) with parent < node, the least node that each node can reach.
 
-    Returns (node, component) for every node that is not itself the least of its component.
+    Returns (node, component) for every node that is not itself the least of its component. ``stored`` says
+    that the edges are distinct and materialized already.
     """
-    edges = materialize(edges.distinct())
+    edges = edges if stored else materialize(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), skew_from=edges))
+        edges = materialize_compactly(_small_star(_large_star(edges), skew_from=edges), like=edges)
     return edges.withColumnRenamed("parent", "component")

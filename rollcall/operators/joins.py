@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.session import shuffle_partitions
+from rollcall.storage.files import estimated_bytes
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 5
@@ -20,7 +21,7 @@ _ORDERLY_STEPS = {"Relation", "Range", "Project", "Filter", "Generate", "Union"}
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the input files is within the broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ class Folder:
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(location).toString()
 
+    @property
+    def depth(self) -> int:
+        """The number of segments in the folder's path."""
+        return self._hadoop_path(self.path).depth()
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -25,13 +30,10 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._fs.isDirectory(self._hadoop_path(self / name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match the glob pattern."""
-        return len(self._glob(pattern))
-
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match the glob pattern."""
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
+        entries = self._fs.globStatus(self._hadoop_path(self / pattern)) or ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self / name))
@@ -42,13 +44,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._hadoop_path(self / f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
+        with self.draft_of(name) as draft:
+            stream = self._fs.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def draft_of(self, name: str) -> Iterator[str]:
+        """A hidden path to write a file or folder to, which takes the given name once the block has succeeded."""
+        draft = self / f".draft-{uuid.uuid4().hex}"
+        yield draft
+        if self.has(name) or not self._fs.rename(self._hadoop_path(draft), self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
     @contextmanager
@@ -60,10 +68,25 @@ class Folder:
         finally:
             self._fs.delete(self._hadoop_path(path), True)
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._hadoop_path(self / pattern)) or ()
-
 
 def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per data file under the paths: path, modificationTime, length and, only if used, content."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for the rows from that of their input files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from, without fetching their paths."""
+    return len(rows._jdf.inputFiles())
+
+
+def file_paths(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for the rows, including the empty ones, which no scan shows."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")

@@ -1,6 +1,5 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,19 +7,22 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.storage.files import Folder
+from rollcall.session import shuffle_partitions
+from rollcall.storage.files import Folder, estimated_bytes
+
+_LEAST_FILE_BYTES = 2 * 2**20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """A session that names no checkpoint folder falls back on its warehouse, unless only one machine sees that."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
-        root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/rollcall"
 
 
@@ -53,3 +55,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_compactly(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """``materialize`` for a step of a loop, whose size is about that of the stored table ``like``.
+
+    Loops mostly shrink their data. Once that would leave each task a tiny file, which the next step has to list
+    and open again, the finished rows are gathered into fewer.
+    """
+    files = estimated_bytes(like) // _LEAST_FILE_BYTES + 1
+    return materialize(rows.repartition(files) if files < shuffle_partitions(rows.sparkSession) else rows)

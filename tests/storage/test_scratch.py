@@ -18,10 +18,19 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def _session_with_warehouse(master: str, folder: str) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=context)
+
+
+@pytest.mark.parametrize(("master", "folder"), [("local[2]", "file:/data/tables"), ("yarn", "hdfs:/tables")])
+def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse(master, folder):
+    assert scratch_folder(_session_with_warehouse(master, folder), "step").startswith(folder)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+        scratch_folder(_session_with_warehouse("yarn", "file:/data/tables"), "step")
 
 
 def test_a_scope_removes_its_own_steps_from_any_thread_and_no_others(spark):
