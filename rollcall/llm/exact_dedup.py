@@ -15,7 +15,7 @@ from rollcall.llm.corpus import DOCUMENT_KEY, attach, document_key, earliest, is
 from rollcall.llm.expressions import WHITE_SPACE, let, without
 from rollcall.llm.naming import name_values
 from rollcall.operators.joins import lookup
-from rollcall.storage.scratch import materialize
+from rollcall.storage.scratch import materialize, materialize_compactly
 
 _PROBE_FRACTION = 0.01
 
@@ -63,7 +63,7 @@ def text_identities(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     levels = [materialize(name_values(blocks, _blocks(docs.sample(_PROBE_FRACTION, seed=0), block_bytes)))]
     while not (unfinished := levels[-1].where("parts > 1")).isEmpty():
         probed = unfinished.where(F.xxhash64(*DOCUMENT_KEY) % round(1 / _PROBE_FRACTION) == 0)
-        levels.append(materialize(name_values(_pairs(unfinished), _pairs(probed))))
+        levels.append(materialize_compactly(name_values(_pairs(unfinished), _pairs(probed)), like=unfinished))
     roots = (level.where("parts = 1").withColumn("height", F.lit(height)) for height, level in enumerate(levels))
     identified = reduce(DataFrame.unionByName, roots).groupBy(*DOCUMENT_KEY, "code_points", "height", "name")
     return identified.agg(F.sum("repeats").alias("repeats"))

@@ -22,7 +22,7 @@ from rollcall.llm.expressions import WORD, let
 from rollcall.llm.naming import numbered_in_order
 from rollcall.operators.joins import lookup
 from rollcall.session import shuffle_partitions
-from rollcall.storage.scratch import materialize
+from rollcall.storage.scratch import materialize, materialize_compactly
 
 # One step of the descent settles this many binary digits of a depth.
 _DIGITS_PER_STEP = 3
@@ -98,12 +98,13 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     ends where the suffix does, or where no two suffixes are tied any more.
     """
     unsorted = materialize(_with_next_rank(sequences, 1).withColumns({"ranks": F.array("rank"), "tied": F.lit(True)}))
-    finished, width = [], 1
+    first_pass, finished, width = unsorted, [], 1
     while not unsorted.where(F.col("tied") & (F.col("lines_left") > width)).isEmpty():
         finished.append(unsorted.where(F.col("stretch_lines") <= width))
-        unsorted = materialize(_doubled(unsorted.where(F.col("stretch_lines") > width), width))
+        unsorted = materialize_compactly(_doubled(unsorted.where(F.col("stretch_lines") > width), width), unsorted)
         width *= 2
-    return reduce(DataFrame.unionByName, finished, unsorted).drop("rank", "next_rank", "tied")
+    suffixes = reduce(DataFrame.unionByName, finished, unsorted).drop("rank", "next_rank", "tied")
+    return materialize_compactly(suffixes, like=first_pass)
 
 
 def _blocks_ahead(suffixes: DataFrame, level: int) -> DataFrame:
@@ -114,24 +115,26 @@ def _blocks_ahead(suffixes: DataFrame, level: int) -> DataFrame:
     return blocks.select("stretch", "position", F.array_compact(F.array(*ahead)).alias("ahead"))
 
 
-def _descend(intervals: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
-    """Move each suffix down by as many blocks of ``width`` lines as it shares with an earlier one.
+def _descend(intervals: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
+    """Move each suffix down by as many blocks of 2^level lines as it shares with an earlier one.
 
     ``intervals`` gives the ``depth`` reached so far and the interval's ``earliest`` position; suffixes that it
     lacks are still at the root. Whichever suffix is the earliest of a deeper interval has either stopped at this
     depth or is the earliest here too, so no other needs to be looked at.
     """
+    blocks, width = _blocks_ahead(suffixes, level), 2**level
     leaders = intervals.selectExpr("earliest AS position", "depth", "earliest").distinct()
     members = intervals.unionByName(leaders).withColumn("reached", F.expr("position + depth"))
     continuations = blocks.where("position > stretch").selectExpr("position AS reached", "ahead")
     at_root = blocks.selectExpr("position", "0L AS depth", "-1L AS earliest", "ahead")
     child = {"parent": "earliest", "depth": f"depth + taken * {width}L", "path": "slice(ahead, 1, taken)"}
-    extensions = materialize(
+    extensions = materialize_compactly(
         members.join(continuations, "reached")
         .drop("reached")
         .unionByName(at_root)
         .selectExpr("*", "explode(sequence(1, size(ahead))) AS taken")
-        .selectExpr("position", *(f"{value} AS {name}" for name, value in child.items()))
+        .selectExpr("position", *(f"{value} AS {name}" for name, value in child.items())),
+        like=suffixes,
     )
     children = extensions.groupBy(*child).agg(F.min("position").alias("earliest"), F.count("*").alias("size"))
     deeper = lookup(extensions, children.where("size > 1"), child, where="earliest < position")
@@ -146,7 +149,7 @@ def deepest_lcp_intervals(suffixes: DataFrame) -> DataFrame:
     levels = suffixes.agg(F.max(F.size("ranks"))).first()[0] or 0
     intervals = suffixes.selectExpr("position", "0L AS depth", "position AS earliest").limit(0)
     for level in reversed(range(0, levels, _DIGITS_PER_STEP)):
-        intervals = materialize(_descend(intervals, _blocks_ahead(suffixes, level), 2**level))
+        intervals = materialize_compactly(_descend(intervals, suffixes, level), like=suffixes)
     return intervals
 
 
