@@ -21,3 +21,8 @@ def title_cased(column: str) -> Column:
     words = f"split(lower(trim({column})), r'{_WORD_START}')"
     word_by_word = f"array_join(transform({words}, word -> upper(left(word, 1)) || substr(word, 2)), '')"
     return F.expr(f"if({column} RLIKE '[^A-Za-z ]', {word_by_word}, initcap(trim({column})))")
+
+
+def sql_literal(text: str) -> str:
+    """The text as a constant of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -23,6 +23,11 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows in any order, and all but certainly differs otherwise."""
+    return str(rows.selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20,0)))").first()[0])
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """The row of each key that sorts last by ``order``, with any further aggregates over the key.
 

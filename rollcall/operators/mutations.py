@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import stack
-from rollcall.operators.joins import fits_broadcast, lookup
+from rollcall.operators.joins import lookup
 from rollcall.storage.warehouse import Transaction
 
 
@@ -28,14 +28,7 @@ def update_where(tx: Transaction, table: str, condition: str, assignments: Mappi
 
 def _take_out_keys(tx: Transaction, table: str, keys: DataFrame) -> DataFrame | None:
     """Detach the folders that hold any of the keys, and return their rows of other keys."""
-    if not tx.tables[table].folders:
-        return None
-    touched = tx.read(table)
-    if fits_broadcast(touched):
-        # Rewriting a table this small costs less than searching it.
-        tx.truncate(table)
-    else:
-        touched = tx.take_out(table, lambda stored: lookup(stored, keys, keys.columns, "left_semi"))
+    touched = tx.take_out(table, lambda stored: lookup(stored, keys, keys.columns, "left_semi"))
     return None if touched is None else lookup(touched, keys, keys.columns, "left_anti")
 
 
@@ -52,6 +45,17 @@ def replace_matching(tx: Transaction, table: str, keys: DataFrame, rows: DataFra
     tx.append(table, rows if others is None else others.unionByName(rows))
 
 
+def restate(tx: Transaction, table: str, keys: DataFrame, rows: DataFrame) -> None:
+    """Like ``replace_matching`` for a partitioned table, but partitions whose rows come out the same are left alone."""
+    column = tx.tables[table].partition_by
+    former = lookup(tx.read(table), keys, keys.columns, "left_semi")
+    differing = {value for (value,) in multiset_diff(former, rows, rows.columns).select(column).distinct().collect()}
+    if differing:
+        is_affected = F.when(F.isnull(column), None in differing).otherwise(F.col(column).isin(differing - {None}))
+        others = lookup(tx.read(table, differing), keys, keys.columns, "left_anti")
+        tx.replace_partitions(table, others.unionByName(rows.where(is_affected)), differing)
+
+
 def multiset_diff(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The combinations of values that occur a different number of times: rows_before and rows_after."""
     sides = stack([before.selectExpr(*columns, "true AS was"), after.selectExpr(*columns, "false AS was")])

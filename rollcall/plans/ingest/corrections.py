@@ -9,6 +9,7 @@ from rollcall.functions.dates import as_date_key, moment
 from rollcall.operators.checks import require_same_count
 from rollcall.operators.groups import latest_per_key, stack
 from rollcall.operators.joins import lookup
+from rollcall.operators.mutations import replace_matching
 from rollcall.plans.cleaning import current_claims
 from rollcall.plans.ingest.ledger import LEDGER, last_uploads
 from rollcall.plans.ingest.loader import QUARANTINE
@@ -18,6 +19,7 @@ from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, RECORD_POSITION, Feed
 from rollcall.sources.stage import of_feeds
+from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Warehouse
 
 CURRENT_CLAIMS = "current_claims"
@@ -43,33 +45,38 @@ def corrected_file_reload(spark: SparkSession, source_dir: str, out_dir: str | N
 
 
 def resolve_quarantine(warehouse: Warehouse, feed: Feed) -> None:
-    """Record on each quarantine entry of the feed what the last upload of its file did with the record."""
-    with warehouse.transaction(f"RESOLVE {QUARANTINE} OF {feed.table}") as tx:
+    """Record on each quarantine entry of the feed what the last upload of its file did with the record.
+
+    Only the entries of files that have come again since they were last resolved are looked at.
+    """
+    with warehouse.transaction(f"RESOLVE {QUARANTINE} OF {feed.table}", only_if_changed=True) as tx:
         quarantine = tx.read(QUARANTINE)
-        own = of_feeds(quarantine, [feed]).drop("latest_file_id", "resolution")
         latest = last_uploads(of_feeds(tx.read(LEDGER), [feed])).selectExpr(
             "file_name AS source_file", "file_id AS latest_file_id", "coalesce(duplicate_of, file_id) AS read_as"
         )
-        entries = lookup(own, latest, "source_file", "left")
-
-        corrections = latest.join(own, "source_file", "left_semi").select("read_as")
-        sound = tx.read(feed.table).selectExpr("_file_id AS read_as", f"{feed.id_column} AS record_id", "true AS sound")
+        resolved_by = of_feeds(quarantine, [feed]).selectExpr("feed", "source_file", "latest_file_id AS seen").distinct()
+        resent = materialize(latest.join(resolved_by, "source_file").where("seen <> latest_file_id").drop("seen").distinct())
+        first, last = resent.agg(F.min("read_as"), F.max("read_as")).first()
+        if first is None:
+            return
+        own = lookup(quarantine.drop("latest_file_id", "resolution"), resent, ["feed", "source_file"])
+
+        # The range of file ids reaches the scan, which so skips the row groups of older uploads.
+        landed = tx.read(feed.table).where(F.col("_file_id").between(first, last))
+        sound = landed.selectExpr("_file_id AS read_as", f"{feed.id_column} AS record_id", "true AS sound")
         ragged = own.selectExpr("file_id AS read_as", "record_id", "false AS sound")
         successors = (
-            lookup(stack([sound, ragged]), corrections, "read_as", "left_semi")
+            lookup(stack([sound, ragged]), resent.select("read_as"), "read_as", "left_semi")
             .groupBy("read_as", "record_id")
             .agg(F.expr("bool_or(sound) AS sound"))
         )
         resolution = """
-            CASE WHEN coalesce(read_as, file_id) = file_id THEN 'open'
+            CASE WHEN read_as = file_id THEN 'open'
                  WHEN sound THEN 'fixed'
                  WHEN NOT sound THEN 'still_broken'
                  ELSE 'dropped' END"""
-        resolved = lookup(entries, successors, ["read_as", "record_id"], "left").withColumn(
-            "resolution", F.expr(resolution)
-        )
-        others = quarantine.where(f"feed <> '{feed.name}'")
-        tx.replace(QUARANTINE, others.unionByName(resolved.select(*quarantine.columns)))
+        resolved = lookup(own, successors, ["read_as", "record_id"], "left").withColumn("resolution", F.expr(resolution))
+        replace_matching(tx, QUARANTINE, resent.select("feed", "source_file"), resolved.select(*quarantine.columns))
         require_same_count(QUARANTINE, quarantine, tx.read(QUARANTINE))
 
 
@@ -95,18 +102,19 @@ def merge_loaded_claims(warehouse: Warehouse) -> None:
     """Merge the claim records loaded since the last merge into the current-claims table.
 
     The record that was uploaded last wins, whenever it is merged, so merging again or out of order
-    changes nothing. Only stored months that hold a restated claim are rewritten.
+    changes nothing. Only stored months that hold a restated claim are rewritten, and their other rows
+    are passed through.
     """
     with warehouse.transaction(f"MERGE {CLAIMS.table} INTO {CURRENT_CLAIMS}") as tx:
         staged = tx.read(CLAIMS.table).where("claim_id IS NOT NULL")
         if _MERGED_THROUGH in tx.marks:
             staged = staged.where(F.col("_loaded_at") > moment(tx.marks[_MERGED_THROUGH]))
-        ids = staged.select("claim_id").distinct()
-        restated = tx.take_out(CURRENT_CLAIMS, lambda stored: stored.join(ids, "claim_id", "left_semi"))
+        ids = materialize(staged.select("claim_id").distinct())
+        touched = tx.take_out(CURRENT_CLAIMS, lambda stored: lookup(stored, ids, "claim_id", "left_semi", even=True))
+        touched = tx.read(CURRENT_CLAIMS, ()) if touched is None else touched
 
-        candidates = staged.drop("_loaded_at").withColumn("action", F.lit("inserted"))
-        if restated is not None:
-            candidates = candidates.unionByName(restated.drop("date_key"))
+        restated = lookup(touched, ids, "claim_id", "left_semi", even=True).drop("date_key")
+        candidates = staged.drop("_loaded_at").withColumn("action", F.lit("inserted")).unionByName(restated)
         winners = latest_per_key(
             candidates, ["claim_id"], list(RECORD_POSITION), F.expr("bool_or(action <> 'inserted') AS was_landed")
         )
@@ -114,7 +122,8 @@ def merge_loaded_claims(warehouse: Warehouse) -> None:
             "action": F.expr("if(action = 'inserted' AND was_landed, 'replaced', action)"),
             "date_key": as_date_key("claim_month"),
         }
-        tx.append(CURRENT_CLAIMS, winners.withColumns(outcome).drop("was_landed"))
+        bystanders = lookup(touched, ids, "claim_id", "left_anti", even=True)
+        tx.append(CURRENT_CLAIMS, winners.withColumns(outcome).drop("was_landed").unionByName(bystanders))
         tx.marks[_MERGED_THROUGH] = str(tx.started_at)
 
 

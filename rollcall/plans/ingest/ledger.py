@@ -40,13 +40,13 @@ def decide(new: DataFrame, ledger: DataFrame, options: LoadOptions) -> DataFrame
     if options.resent is Resent.SKIP_UNCHANGED:
         return _skip_unchanged(new, loaded, options.memory_days)
     if options.resent is Resent.REPLACE:
-        return materialize(_supersede(new, loaded))
+        return materialize(_supersede(new, loaded, all_accepted=options.on_error == "CONTINUE"))
     return new.selectExpr("*", "'loaded' AS action", "bigint(NULL) AS duplicate_of")
 
 
 def instalments(decisions: DataFrame, options: LoadOptions) -> list[DataFrame]:
-    """Cut the decisions into runs of upload days, the oldest first, that are committed one by one."""
-    if options.is_indivisible:
+    """Cut the decisions into runs of upload days, the oldest first, unless all must be judged together."""
+    if options.on_error == "ABORT_STATEMENT":
         return [decisions]
     day, starts, files, size = F.col("last_modified").cast("date"), [], 0, 0
     # The calendar bounds the days.
@@ -60,10 +60,13 @@ def instalments(decisions: DataFrame, options: LoadOptions) -> list[DataFrame]:
     return [*earlier, decisions.where(day >= starts[-1]) if earlier else decisions]
 
 
-def _supersede(new: DataFrame, loaded: DataFrame) -> DataFrame:
-    winners = last_uploads(loaded.unionByName(new.select(*loaded.columns))).selectExpr("file_id", "true AS wins")
-    return new.join(winners, "file_id", "left").selectExpr(
-        "* EXCEPT (wins)", "if(wins, 'loaded', 'superseded') AS action", "bigint(NULL) AS duplicate_of"
+def _supersede(new: DataFrame, loaded: DataFrame, all_accepted: bool) -> DataFrame:
+    """Pass over the uploads before one that is known to be accepted. The others have to be read and judged."""
+    accepted = loaded.unionByName(new.select(*loaded.columns)) if all_accepted else loaded
+    place = f"struct({', '.join(UPLOAD_ORDER)})"
+    winners = last_uploads(accepted).selectExpr(*_NAME, f"{place} AS winner")
+    return lookup(new, winners, _NAME, "left").selectExpr(
+        "* EXCEPT (winner)", f"if({place} < winner, 'superseded', 'loaded') AS action", "bigint(NULL) AS duplicate_of"
     )
 
 

@@ -6,10 +6,11 @@ writes the sound records of the accepted files. Landing rows, quarantine, histor
 checked against each other and then committed as one version.
 """
 
+import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import moment
@@ -18,21 +19,24 @@ from rollcall.operators.groups import stack
 from rollcall.operators.joins import lookup
 from rollcall.operators.mutations import delete_matching, delete_where
 from rollcall.parallel import run_together
-from rollcall.plans.ingest.ledger import LEDGER, LEDGER_SCHEMA, decide, instalments
+from rollcall.plans.ingest.ledger import LEDGER, LEDGER_SCHEMA, decide, instalments, last_uploads
 from rollcall.plans.ingest.policies import LoadOptions, OnError, Resent
-from rollcall.sources.csv_format import IS_RECORD, with_errors, with_fields
+from rollcall.sources.csv_format import FEED_FORMAT, CsvFormat, with_errors, with_fields
 from rollcall.sources.schemas import RECORD_POSITION, Feed
 from rollcall.sources.stage import UPLOADS, Stage, StagedFiles, of_feeds
 from rollcall.storage.columns import empty_frame, text_columns
 from rollcall.storage.scratch import materialize, scratch_scope
 from rollcall.storage.warehouse import Snapshot, Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = {
     "feed": "string",
     "file_id": "bigint",
     "source_file": "string",
     "line_number": "bigint",
+    "error_character": "int",
     **text_columns("record_id", "rejected_record", "error_message"),
     "quarantined_at": "timestamp_ntz",
     "latest_file_id": "bigint",
@@ -49,30 +53,43 @@ HISTORY_SCHEMA = {
     "last_load_time": "timestamp_ntz",
 }
 
+# Where files replace their earlier rows, a table is bucketed by file name, so that a correction rewrites little.
+_LEAST_BUCKETS = 8
+_BYTES_PER_BUCKET = 2**30
+
 
 def load(stage: Stage, warehouse: Warehouse, options: LoadOptions, uploads: DataFrame | None = None) -> int:
-    """Load what is new in the stage, or among ``uploads``, and return the number of files read.
+    """Load what is new in the stage, or among some rows of its catalog, and return the number of files read.
 
-    A refused file stays out of the ledger, so that a load under another policy tries it again.
+    A refused file stays out of the ledger, so that a load under another policy tries it again. A file
+    that belongs to no feed is noted in the history.
     """
     policy, files_read = OnError.named(options.on_error), 0
     statement = f"LOAD {', '.join(feed.table for feed in options.feeds)} ON ERROR {policy.name}"
     ledger, settled = _remembered(warehouse.snapshot(), policy, options)
     with scratch_scope(warehouse.spark):
-        offered = stage.uploads(options.feeds, settled) if uploads is None else of_feeds(uploads, options.feeds)
-        for decisions in instalments(decide(offered.join(settled, "file_id", "left_anti"), ledger, options), options):
-            files = stage.select(decisions.where("action = 'loaded'").select(*UPLOADS))
-            passed_over = decisions.where("action <> 'loaded'").withColumn("rows_loaded", F.expr("0L"))
+        staged = stage.catalog() if uploads is None else uploads
+        new = stage.with_checksums(of_feeds(staged, options.feeds).join(settled, "file_id", "left_anti"))
+        parts = instalments(decide(new, ledger, options), options)
+        for committed_together in [parts] if options.force or options.truncate else [[part] for part in parts]:
             with warehouse.transaction(statement, only_if_changed=True) as tx:
                 _prepare_tables(tx, options)
-                if files.count:
-                    _load_files(tx, files, policy, options, passed_over)
-                elif not passed_over.isEmpty():
-                    tx.append(LEDGER, passed_over.select(*LEDGER_SCHEMA))
-            files_read += files.count
+                files_read += sum(_load_instalment(tx, stage, part, policy, options) for part in committed_together)
+        if not stage.is_logged:
+            note_unmatched(warehouse, staged.where("feed IS NULL"))
     return files_read
 
 
+def note_unmatched(warehouse: Warehouse, uploads: DataFrame) -> None:
+    """Give each of the uploads that no load has seen a row in the history, so that none is overlooked."""
+    with warehouse.transaction("NOTE unmatched files", only_if_changed=True) as tx:
+        seen = tx.read(HISTORY).select("file_id").union(tx.read(LEDGER).select("file_id"))
+        unseen = uploads.join(seen, "file_id", "left_anti")
+        if number := unseen.count():
+            log.warning("%d staged files were taken by no load; %s lists them as UNMATCHED", number, HISTORY)
+            tx.append(HISTORY, _unread(tx, unseen.withColumn("status", F.lit("UNMATCHED"))))
+
+
 def create_landing_tables(tx: Transaction, feeds: tuple[Feed, ...]) -> None:
     """Add whichever of the feeds' tables, the quarantine and the ledger do not exist yet."""
     for feed in feeds:
@@ -81,10 +98,10 @@ def create_landing_tables(tx: Transaction, feeds: tuple[Feed, ...]) -> None:
     tx.create(LEDGER, LEDGER_SCHEMA)
 
 
-def landing_rows(checked: DataFrame, feed: Feed, loaded_at: datetime) -> DataFrame:
+def landing_rows(checked: DataFrame, feed: Feed, loaded_at: datetime, csv: CsvFormat = FEED_FORMAT) -> DataFrame:
     """The sound records among lines that went through ``with_errors``, as rows of the feed's table."""
-    sound = checked.where(f"{IS_RECORD} AND error_message IS NULL")
-    return with_fields(sound, {name: position for position, name in enumerate(feed.columns, 1)}).selectExpr(
+    sound = checked.where(f"{csv.is_record} AND error_message IS NULL")
+    return with_fields(sound, feed.positions, csv).selectExpr(
         *feed.columns,
         f"TIMESTAMP_NTZ '{loaded_at}' AS _loaded_at",
         "file_name AS _source_file",
@@ -94,13 +111,14 @@ def landing_rows(checked: DataFrame, feed: Feed, loaded_at: datetime) -> DataFra
     )
 
 
-def quarantine_rows(checked: DataFrame, quarantined_at: datetime) -> DataFrame:
+def quarantine_rows(checked: DataFrame, quarantined_at: datetime, csv: CsvFormat = FEED_FORMAT) -> DataFrame:
     """The faulty records among lines that went through ``with_errors``, as open quarantine entries."""
-    return with_fields(checked.where("error_message IS NOT NULL"), {"record_id": 1}).selectExpr(
+    return with_fields(checked.where("error_message IS NOT NULL"), {"record_id": 1}, csv).selectExpr(
         "feed",
         "file_id",
         "file_name AS source_file",
         "line_number",
+        "error_character",
         "record_id",
         "record AS rejected_record",
         "error_message",
@@ -136,45 +154,75 @@ def _remembered(stored: Snapshot, policy: OnError, options: LoadOptions) -> tupl
     return ledger, settled
 
 
+def _table_name(feeds: tuple[Feed, ...]) -> Column:
+    tables = " ".join(f"WHEN '{feed.name}' THEN '{feed.table}'" for feed in feeds)
+    return F.expr(f"CASE feed {tables} END")
+
+
+def _unread(tx: Transaction, uploads: DataFrame) -> DataFrame:
+    """History rows, without counts, for uploads that have a status although they were not opened."""
+    rows = uploads.selectExpr("*", "false AS refused", "0L AS row_count").withColumn("last_load_time", moment(tx.started_at))
+    return stack([empty_frame(tx.spark, HISTORY_SCHEMA), rows]).select(*HISTORY_SCHEMA)
+
+
+def _load_instalment(tx: Transaction, stage: Stage, decisions: DataFrame, policy: OnError, options: LoadOptions) -> int:
+    files = stage.select(decisions.where("action = 'loaded'").select(*UPLOADS), options.feeds, options.csv)
+    passed_over = decisions.where("action <> 'loaded'").withColumn("rows_loaded", F.expr("0L"))
+    if files.count:
+        _load_files(tx, files, policy, options, passed_over)
+    elif not passed_over.isEmpty():
+        tx.append(LEDGER, passed_over.select(*LEDGER_SCHEMA))
+    if options.resent is Resent.REPLACE and not passed_over.isEmpty():
+        outcome = {"status": F.lit("SUPERSEDED"), "table_name": _table_name(options.feeds), "on_error": F.lit(policy.name)}
+        tx.append(HISTORY, _unread(tx, passed_over.withColumns(outcome)))
+    return files.count
+
+
 def _load_files(
     tx: Transaction, files: StagedFiles, policy: OnError, options: LoadOptions, passed_over: DataFrame
 ) -> None:
-    tally = materialize(_tally(with_errors(files.lines(), options.require_id)))
-    verdicts = _verdicts(files.uploads, tally, policy, tx.started_at)
+    check = partial(with_errors, require_id=options.require_id, feeds=options.feeds, csv=options.csv)
+    tally = materialize(_tally(check(files.lines()), options.csv))
+    verdicts = _verdicts(files.uploads, tally, policy, options, tx.started_at)
     recorded = tx.append(HISTORY, verdicts.join(_refusals(tx, policy), ["file_id", "refused"], "left_anti"))
-    accepted = recorded.scan(tx.spark).where("NOT refused")
+    settled = recorded.scan(tx.spark).where("NOT refused")
+    accepted = settled.where("status <> 'SUPERSEDED'")
 
     def land(feed: Feed) -> DataFrame:
         if options.resent is Resent.REPLACE:
+            tx.bucket(feed.table, "_source_file", max(files.size(feed) // _BYTES_PER_BUCKET, _LEAST_BUCKETS))
             delete_matching(tx, feed.table, of_feeds(accepted, [feed]).selectExpr("file_name AS _source_file"))
-        checked = with_errors(files.lines([feed], among=accepted), options.require_id)
-        landed = tx.append(feed.table, landing_rows(checked, feed, tx.started_at))
+        checked = check(files.lines([feed], among=accepted))
+        landed = tx.append(feed.table, landing_rows(checked, feed, tx.started_at, options.csv))
         return landed.scan(tx.spark).selectExpr("_file_id AS file_id", "1L AS landed")
 
     def quarantine() -> DataFrame:
         faulty = lookup(tally, accepted.select("file_id", "file_name", "feed"), "file_id")
-        held = tx.append(QUARANTINE, quarantine_rows(faulty, tx.started_at))
+        held = tx.append(QUARANTINE, quarantine_rows(faulty, tx.started_at, options.csv))
         return held.scan(tx.spark).selectExpr("file_id", "1L AS quarantined")
 
     def enter_in_ledger() -> None:
-        entries = accepted.selectExpr("*", "'loaded' AS action", "row_count AS rows_loaded")
+        action = "if(status = 'SUPERSEDED', 'superseded', 'loaded') AS action"
+        entries = settled.selectExpr("*", action, "row_count AS rows_loaded")
         tx.append(LEDGER, stack([passed_over, entries]).select(*LEDGER_SCHEMA))
 
     _, *stored = run_together(tx.spark, enter_in_ledger, quarantine, *(partial(land, feed) for feed in files.feeds))
     require_none("files whose stored rows differ from their records", _unbalanced(accepted, stored))
 
 
-def _tally(checked: DataFrame) -> DataFrame:
+def _tally(checked: DataFrame, csv: CsvFormat) -> DataFrame:
     """One row for each faulty record, and one for all other lines of a file, with their number of records."""
-    kept_if_faulty = (f"if(error_message IS NULL, NULL, {name}) AS {name}" for name in ("line_number", "record"))
+    if_faulty = (f"if(error_message IS NULL, NULL, {name}) AS {name}" for name in ("line_number", "record"))
     return (
-        checked.selectExpr("file_id", "error_message", f"{IS_RECORD} AS is_record", *kept_if_faulty)
-        .groupBy("file_id", "line_number", "record", "error_message")
+        checked.selectExpr("file_id", "error_message", "error_character", f"{csv.is_record} AS is_record", *if_faulty)
+        .groupBy("file_id", "line_number", "record", "error_message", "error_character")
         .agg(F.expr("count_if(is_record) AS records"))
     )
 
 
-def _verdicts(uploads: DataFrame, tally: DataFrame, policy: OnError, loaded_at: datetime) -> DataFrame:
+def _verdicts(
+    uploads: DataFrame, tally: DataFrame, policy: OnError, options: LoadOptions, loaded_at: datetime
+) -> DataFrame:
     """The history row of each file."""
     counts = tally.groupBy("file_id").agg(
         F.expr("sum(records) AS records"),
@@ -194,17 +242,23 @@ def _verdicts(uploads: DataFrame, tally: DataFrame, policy: OnError, loaded_at:
         files = lookup(files, failed, policy.statement, "left", skew_from=files).fillna({"refused": False})
     else:
         files = files.withColumn("refused", F.expr(policy.too_broken))
+    if options.resent is Resent.REPLACE and policy.name != "CONTINUE":
+        winners = last_uploads(files.where("NOT refused").select(*UPLOADS)).selectExpr("file_id", "true AS counts")
+        files = files.join(winners, "file_id", "left").fillna({"counts": False})
+    else:
+        files = files.withColumn("counts", ~F.col("refused"))
     status = """
         CASE WHEN refused THEN 'LOAD_FAILED'
+             WHEN NOT counts THEN 'SUPERSEDED'
              WHEN error_count = 0 THEN 'LOADED'
              WHEN error_count = row_parsed THEN 'LOAD_FAILED'
              ELSE 'PARTIALLY_LOADED' END"""
     return files.withColumns(
         {
-            "table_name": F.expr("'raw_' || feed"),
+            "table_name": _table_name(options.feeds),
             "on_error": F.lit(policy.name),
             "status": F.expr(status),
-            "row_count": F.expr("if(refused, 0, row_parsed - error_count)"),
+            "row_count": F.expr("if(counts, row_parsed - error_count, 0)"),
             "last_load_time": moment(loaded_at),
         }
     ).select(*HISTORY_SCHEMA)

@@ -48,7 +48,8 @@ def load_files(
 
     ``on_error`` is CONTINUE, SKIP_FILE, SKIP_FILE_<n>, SKIP_FILE_<n>%, ABORT_STATEMENT or ABORT_DAY.
     ``resent`` says what a file name that comes again does: skip_unchanged, load_again or replace.
-    ``force`` ignores the ledger, and ``truncate`` empties the feeds' tables first.
+    ``force`` ignores the ledger, and ``truncate`` empties the feeds' tables first. Files that a later
+    upload has replaced are counted as SUPERSEDED, and those that belong to no feed as UNMATCHED.
     """
     options = LoadOptions(
         tuple(map(feed_named, feeds)), on_error, resent, force=force, truncate=truncate, require_id=require_id
@@ -61,7 +62,7 @@ def load_files(
             F.expr("count(*) AS files"),
             F.expr("sum(row_parsed) AS rows_parsed"),
             F.expr("sum(row_count) AS rows_loaded"),
-            F.expr("sum(if(refused, 0, error_count)) AS rows_quarantined"),
+            F.expr("sum(if(refused OR status = 'SUPERSEDED', 0, error_count)) AS rows_quarantined"),
             F.expr("sum(if(refused, row_parsed, 0)) AS rows_refused"),
         )
     )
@@ -195,7 +196,7 @@ def forced_reload(spark: SparkSession, source_dir: str, out_dir: str | None = No
     """
     warehouse = Warehouse(spark, out_dir)
     stage = open_stage(spark, source_dir, warehouse.folder.path, (CLAIMS,))
-    current_files = last_uploads(stage.uploads())
+    current_files = last_uploads(stage.catalog())
     steps = {
         "first": EVERY_CLAIMS_UPLOAD,
         "repeat": EVERY_CLAIMS_UPLOAD,

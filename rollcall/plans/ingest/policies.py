@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 from enum import StrEnum
 
+from rollcall.sources.csv_format import FEED_FORMAT, CsvFormat
 from rollcall.sources.schemas import FEEDS, Feed
 
 LEDGER_MEMORY_DAYS = 64
@@ -50,8 +51,8 @@ class OnError:
 class Resent(StrEnum):
     """What becomes of an upload whose file name has come before.
 
-    Under REPLACE only a name's last upload is read, and its rows take the place of the stored ones
-    unless the error policy refuses it.
+    Under REPLACE a name has the rows of its last upload that the error policy accepts, so a broken
+    re-send never costs the rows of a sound file before it.
     """
 
     SKIP_UNCHANGED = "skip_unchanged"
@@ -69,7 +70,7 @@ class LoadOptions:
 
     A backlog is committed in instalments of whole upload days, each of about ``commit_files`` files or
     ``commit_bytes`` bytes at most. Their file lists stay small enough to broadcast, and a stop loses
-    only the instalment under way.
+    only the instalment under way. A forced or truncating load reads in instalments too, but commits once.
     """
 
     feeds: tuple[Feed, ...] = FEEDS
@@ -81,8 +82,4 @@ class LoadOptions:
     require_id: bool = False
     commit_files: int = 100_000
     commit_bytes: int = 2**39
-
-    @property
-    def is_indivisible(self) -> bool:
-        """Whether a part of the load would be wrong without the rest, so that it takes a single commit."""
-        return self.force or self.truncate or self.on_error == "ABORT_STATEMENT"
+    csv: CsvFormat = FEED_FORMAT

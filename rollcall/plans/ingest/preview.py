@@ -6,22 +6,16 @@ from pyspark.sql import functions as F
 from rollcall.operators.groups import latest_per_key, top_per_group
 from rollcall.plans.ingest.ledger import UPLOAD_ORDER
 from rollcall.registry import job
-from rollcall.sources.csv_format import IS_RECORD, split_texts, with_errors, with_fields, without_carriage_return
-from rollcall.sources.schemas import FEEDS, OPERATORS, Feed
-from rollcall.sources.stage import Stage, open_stage, uploaded_texts
-
-_PEEKED_COLUMNS = ("operator_id", "operator_name", "operator_type", "region", "licensed_capacity")
-
-
-def _lines_of(stage: Stage, feeds: tuple[Feed, ...]) -> DataFrame:
-    return stage.select(stage.uploads(feeds)).lines()
+from rollcall.sources.csv_format import CsvFormat, split_texts, with_errors, with_fields, without_carriage_return
+from rollcall.sources.schemas import CLAIMS, FEEDS, OPERATORS, feed_named
+from rollcall.sources.stage import Stage, at_path, of_feeds, open_stage, uploaded_texts
 
 
 @job
 def stage_catalog(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the latest upload of each file name in the stage, with sizes and times, and flag empty files."""
     stage = open_stage(spark, source_dir, out_dir, feeds=None)
-    latest = latest_per_key(stage.uploads(), ["file_name"], UPLOAD_ORDER, F.expr("count(*) AS uploads"))
+    latest = latest_per_key(stage.catalog(), ["file_name"], UPLOAD_ORDER, F.expr("count(*) AS uploads"))
     sizes = stage.listing().select("stored_name", "stored_bytes")
     return (
         latest.drop("stored_bytes")
@@ -41,16 +35,35 @@ def stage_catalog(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
 
 @job
-def stage_peek(spark: SparkSession, source_dir: str, records: int = 10) -> DataFrame:
-    """Show the first records of every operators upload by column position, ragged ones included."""
-    texts = uploaded_texts(spark, source_dir, (OPERATORS,))
-    if texts is None:
-        lines = _lines_of(Stage(spark, source_dir), (OPERATORS,))
+def stage_peek(
+    spark: SparkSession,
+    source_dir: str,
+    records: int = 10,
+    feed: str = OPERATORS.name,
+    positions: tuple[int, ...] = (1, 2, 3, 4, 7),
+    path: str | None = None,
+    separator: str = ",",
+    header_lines: int = 1,
+) -> DataFrame:
+    """Show the first records of every upload of a feed by column position, ragged ones included.
+
+    ``path`` shows the files at or below it instead, whatever their feed; ``*`` stands for any characters.
+    The fields take the names of the feed's columns, and beyond those are named by their position.
+    """
+    layout, csv = feed_named(feed), CsvFormat(separator, header_lines=header_lines)
+
+    def chosen(uploads: DataFrame) -> DataFrame:
+        return of_feeds(uploads, [layout]) if path is None else at_path(uploads, path)
+
+    if (texts := uploaded_texts(spark, source_dir, None)) is None:
+        stage = Stage(spark, source_dir)
+        lines = stage.first_lines(chosen(stage.catalog()), records, layout, csv)
     else:
-        lines = split_texts(texts, OPERATORS.multiline)
-    first = top_per_group(lines.where(IS_RECORD), ["file_id"], ["line_number"], records, "record_number")
-    positions = {name: OPERATORS.columns.index(name) + 1 for name in _PEEKED_COLUMNS}
-    return with_fields(first, positions).select("file_id", "record_number", *positions)
+        lines = split_texts(chosen(texts), layout.multiline, csv)
+    first = top_per_group(lines.where(csv.is_record), ["file_id"], ["line_number"], records, "record_number")
+    names = dict(enumerate(layout.columns, 1))
+    shown = {names.get(position, f"field_{position}"): position for position in positions}
+    return with_fields(first, shown, csv).select("file_id", "record_number", *shown)
 
 
 @job
@@ -62,7 +75,9 @@ def header_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     texts = uploaded_texts(spark, source_dir, FEEDS)
     if texts is None:
-        headers = _lines_of(Stage(spark, source_dir), FEEDS).where("line_number = 1")
+        stage = Stage(spark, source_dir)
+        # A header is a single line in every feed, so all can be read like claims.
+        headers = stage.first_lines(stage.catalog(FEEDS), 0, CLAIMS).where("line_number = 1")
     else:
         first_line = without_carriage_return(r"substring_index(content, '\n', 1)")
         headers = texts.where("content <> ''").withColumn("record", F.expr(first_line))
@@ -86,9 +101,9 @@ def header_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def reject_inspection(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dry-run the load of all feeds, and show each ragged record with its file, line and raw text."""
-    lines = _lines_of(open_stage(spark, source_dir, out_dir, FEEDS), FEEDS)
+    stage = open_stage(spark, source_dir, out_dir, FEEDS)
     return (
-        with_errors(lines)
+        with_errors(stage.select(stage.catalog(FEEDS)).lines())
         .where("error_message IS NOT NULL")
         .selectExpr(
             "file_id",

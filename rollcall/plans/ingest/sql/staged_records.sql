@@ -18,12 +18,12 @@ numbered AS (
     FROM pieces
 ),
 unquoted AS (
-    SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
-               FOR f IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS texts
+    SELECT *, regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS raw_fields,
+           [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f) FOR f IN raw_fields] AS texts
     FROM numbered
     WHERE record <> ''
 )
-SELECT u.* EXCLUDE (content), line_number, record, len(texts) = width AS sound,
+SELECT u.* EXCLUDE (content), line_number, record, raw_fields, len(texts) = width AS sound,
        [if(f IN ('', 'NULL', 'null', 'N/A', '\N'), NULL, f) FOR f IN texts] AS fields
 FROM unquoted
 JOIN staged_uploads u USING (file_id)

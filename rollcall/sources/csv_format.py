@@ -1,40 +1,84 @@
-r"""The one CSV format that all feeds share, read with Spark's text source and string functions.
+r"""CSV files, read with Spark's text source and string functions.
 
-Lines end in LF or CRLF. Line 1 is the header, and an empty line is no record. Fields are separated
-by commas and never trimmed. Inside double quotes, commas are data and ``""`` is one quote; in the
-feeds marked ``multiline``, so are line breaks.
+Lines end in LF or CRLF, and an empty line is no record. Fields are never trimmed. In the format that all
+feeds share, line 1 is the header and commas separate the fields. Inside double quotes, commas are data
+and ``""`` is one quote; in the feeds marked ``multiline``, so are line breaks.
 
 Spark's CSV source cannot serve a loader that has to account for every record: it gives no line
 numbers, knows a single null token, drops lines of spaces, and cannot split a multi-line file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.text import sql_literal
 from rollcall.operators.joins import lookup
-from rollcall.sources.schemas import FEEDS
+from rollcall.sources.schemas import FEEDS, Feed
 from rollcall.storage.scratch import materialize
 
 # Field values that mean "unknown", whether quoted or not.
 NULL_TOKENS = ("", "NULL", "null", "N/A", r"\N")
 
-IS_RECORD = "line_number > 1 AND record <> ''"
-
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-# Captures a field without its quotes if they enclose all of it, and else whatever precedes the next comma.
-_FIELD_AND_COMMA = f'(?:"(?={_INSIDE_QUOTES}",))?((?<="){_INSIDE_QUOTES}|[^,]*+)"?,'
-_QUOTED_FIELDS = f"regexp_extract_all(record || ',', r'{_FIELD_AND_COMMA}', 1)"
 _LINES_PER_CHUNK = 2**16
 
 
 def _occurrences(text: str, character: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"
+    return f"(octet_length({text}) - octet_length(replace({text}, {sql_literal(character)})))"
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a file is written, and the SQL that reads a column ``record`` accordingly."""
+
+    separator: str = ","
+    quote: str = '"'
+    header_lines: int = 1
+    null_tokens: Sequence[str] = NULL_TOKENS
+
+    def __post_init__(self):
+        marks = {self.separator, self.quote} - {"\n", "\r"}
+        if len(marks) < 2 or not all(len(mark) == 1 and mark.isascii() for mark in marks):
+            raise ValueError("the separator and the quote must be two different ASCII characters, and no line ends")
+
+    @property
+    def is_record(self) -> str:
+        return f"line_number > {self.header_lines:d} AND record <> ''"
+
+    @property
+    def fields(self) -> str:
+        """The fields without their enclosing quotes. Most records have no quote, and need no regular expression."""
+        splitter = self.separator if self.separator.isalnum() else f"\\{self.separator}"
+        return f"if({self._has_quote}, {self._matched_fields(1)}, split(record, {sql_literal(splitter)}))"
+
+    @property
+    def field_count(self) -> str:
+        return f"if({self._has_quote}, size({self._matched_fields(1)}), {_occurrences('record', self.separator)} + 1)"
 
+    def position_after(self, fields: str) -> str:
+        """Where the separator after so many fields stands, from 1; the record's length plus 1 if it has none."""
+        return f"length(array_join(slice({self._matched_fields(0)}, 1, {fields}), ''))"
 
-def _opens_or_closes_quote(line: str) -> str:
-    return _occurrences(line, '"') + " % 2 = 1"
+    def opens_or_closes_quote(self, line: str) -> str:
+        return f"{_occurrences(line, self.quote)} % 2 = 1"
+
+    @property
+    def _has_quote(self) -> str:
+        return f"contains(record, {sql_literal(self.quote)})"
+
+    def _matched_fields(self, group: int) -> str:
+        """Group 0 is a field with its separator. Group 1 is the field alone, less quotes that enclose all of it."""
+        separator, quote = (rf"\x{ord(mark):02x}" for mark in (self.separator, self.quote))
+        inside = f"(?:[^{quote}]++|{quote}{quote})*+"
+        opening = f"(?:{quote}(?={inside}{quote}{separator}))?"
+        pattern = f"{opening}((?<={quote}){inside}|[^{separator}]*+){quote}?{separator}"
+        return f"regexp_extract_all(record || {sql_literal(self.separator)}, r'{pattern}', {group})"
+
+
+FEED_FORMAT = CsvFormat()
+IS_RECORD = FEED_FORMAT.is_record
 
 
 def without_carriage_return(line: str) -> str:
@@ -42,7 +86,7 @@ def without_carriage_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
-def split_texts(files: DataFrame, multiline: bool) -> DataFrame:
+def split_texts(files: DataFrame, multiline: bool, csv: CsvFormat = FEED_FORMAT) -> DataFrame:
     """Split each row's ``content``, the text of a whole file, without any shuffle.
 
     Returns the other columns with line_number and record, for the header, the records and the empty
@@ -53,7 +97,8 @@ def split_texts(files: DataFrame, multiline: bool) -> DataFrame:
     if multiline:
         # Lines with an odd number of quotes open and close multi-line records in turn. Cutting before
         # each opener and after each closer leaves runs of ordinary lines between single records.
-        toggles = f"transform(lines, (line, at) -> if(at > 0 AND {_opens_or_closes_quote('line')}, at, NULL))"
+        is_toggle = f"at >= {csv.header_lines:d} AND {csv.opens_or_closes_quote('line')}"
+        toggles = f"transform(lines, (line, at) -> if({is_toggle}, at, NULL))"
         cuts = f"concat(array(0), transform(array_compact({toggles}), (at, nth) -> at + nth % 2), array(size(lines)))"
         run = "slice(lines, cuts[nth] + 1, cuts[nth + 1] - cuts[nth])"
         records = rf"if(nth % 2 = 0, {run}, array(regexp_replace(array_join({run}, '\n'), r'\n\z', '')))"
@@ -67,22 +112,25 @@ def split_texts(files: DataFrame, multiline: bool) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, multiline: bool) -> DataFrame:
+def number_lines(lines: DataFrame, multiline: bool, csv: CsvFormat = FEED_FORMAT) -> DataFrame:
     """Give the same result as ``split_texts`` for files of any size, read line by line.
 
     ``lines`` has stored_name, block_start and line, straight from a text scan. Each file is handled
     in chunks of a fixed number of lines, which learn from the totals of the chunks before them where
     they start and whether a quote is open there.
 
-    The scan is stored first. Another scan might be split differently and so give other positions, and
-    a large gzip file, which only one task can read, is worked on by many from then on.
+    Only those totals are stored, and every use of the result scans the files again. The scan must therefore
+    be split alike each time, as those of a stage and the batches of a stream are.
     """
     chunk = ["stored_name", "block_start", "chunk"]
-    located = materialize(lines.withColumn("position", F.monotonically_increasing_id())).selectExpr(
+    located = lines.withColumn("position", F.monotonically_increasing_id()).selectExpr(
         "*",
         f"position DIV {_LINES_PER_CHUNK} AS chunk",
-        f"int({_opens_or_closes_quote('line') if multiline else 0}) AS toggle",
+        f"int({csv.opens_or_closes_quote('line') if multiline else 0}) AS toggle",
     )
+    # A quote in the header opens nothing, so the toggles of the file's first lines are taken back.
+    first_toggles = f"slice(sort_array(collect_list(if(toggle = 1, position, NULL))), 1, {csv.header_lines:d})"
+    header_toggles = f"size(filter(first_toggles, at -> at + position_to_line <= {csv.header_lines:d}))"
     in_file = "OVER (PARTITION BY stored_name ORDER BY block_start, chunk)"
     starts = materialize(
         located.groupBy(*chunk)
@@ -90,28 +138,25 @@ def number_lines(lines: DataFrame, multiline: bool) -> DataFrame:
             F.expr("min(position) AS first_position"),
             F.expr("count(*) AS lines"),
             F.expr("sum(toggle) AS toggles"),
-            F.expr("min_by(toggle, position) AS first_toggle"),
-        )
-        .selectExpr(
-            *chunk,
-            f"sum(lines) {in_file} - lines - first_position + 1 AS position_to_line",
-            # A quote in the header opens nothing, so the file's very first toggle is taken back.
-            f"sum(toggles) {in_file} - toggles - first(first_toggle) {in_file} AS earlier_toggles",
+            F.expr(f"{first_toggles if multiline else 'CAST(array() AS array<bigint>)'} AS first_toggles"),
         )
+        .withColumn("position_to_line", F.expr(f"sum(lines) {in_file} - lines - first_position + 1"))
+        .selectExpr(*chunk, "position_to_line", f"sum(toggles - {header_toggles}) {in_file} - toggles AS earlier_toggles")
     )
-    numbered = lookup(located, starts, chunk, even=True).selectExpr("*", "position + position_to_line AS line_number")
+    line_number = "position + coalesce(position_to_line, raise_error(stored_name || ' changed while it was read'))"
+    numbered = lookup(located, starts, chunk, "left", even=True).withColumn("line_number", F.expr(line_number))
     if multiline:
-        numbered = _join_quoted_lines(numbered, chunk)
+        numbered = _join_quoted_lines(numbered, chunk, csv.header_lines)
     return numbered.selectExpr("stored_name", "line_number", f"{without_carriage_return('line')} AS record")
 
 
-def _join_quoted_lines(numbered: DataFrame, chunk: list[str]) -> DataFrame:
+def _join_quoted_lines(numbered: DataFrame, chunk: list[str], header_lines: int) -> DataFrame:
     before = f"earlier_toggles + sum(toggle) OVER (PARTITION BY {', '.join(chunk)} ORDER BY position) - toggle"
     marked = numbered.withColumn("before", F.expr(before)).selectExpr(
         "stored_name",
         "line_number",
         "line",
-        "if(line_number > 1 AND (toggle = 1 OR before % 2 = 1), before DIV 2, NULL) AS quoted_record",
+        f"if(line_number > {header_lines:d} AND (toggle = 1 OR before % 2 = 1), before DIV 2, NULL) AS quoted_record",
     )
     joined = (
         marked.where("quoted_record IS NOT NULL")
@@ -124,37 +169,41 @@ def _join_quoted_lines(numbered: DataFrame, chunk: list[str]) -> DataFrame:
     return marked.where("quoted_record IS NULL").unionByName(joined)
 
 
-def with_fields(records: DataFrame, positions: Mapping[str, int]) -> DataFrame:
+def with_fields(records: DataFrame, positions: Mapping[str, int], csv: CsvFormat = FEED_FORMAT) -> DataFrame:
     """Add the fields at the given positions, counted from 1, as text columns.
 
     Enclosing quotes go, and null tokens and positions that the record lacks become null.
     """
-    tokens = ", ".join(f"r'{token}'" for token in NULL_TOKENS)
+    tokens = ", ".join(map(sql_literal, csv.null_tokens)) or "NULL"
+    unescaped = f"{sql_literal(csv.quote * 2)}, {sql_literal(csv.quote)}"
 
     def value(position: int) -> str:
         field = f"get(_fields, {position - 1})"
-        return f"""if({field} IN ({tokens}), NULL, replace({field}, '""', '"'))"""
+        return f"if({field} IN ({tokens}), NULL, replace({field}, {unescaped}))"
 
-    fields = f"""if(contains(record, '"'), {_QUOTED_FIELDS}, split(record, ',')) AS _fields"""
     values = (f"{value(position)} AS {name}" for name, position in positions.items())
-    return records.selectExpr("*", fields).selectExpr("* EXCEPT (_fields)", *values)
+    return records.selectExpr("*", f"{csv.fields} AS _fields").selectExpr("* EXCEPT (_fields)", *values)
 
 
-def with_errors(records: DataFrame, require_id: bool = False) -> DataFrame:
-    """Add expected_fields, found_fields and error_message, which is null for a sound record.
+def with_errors(
+    records: DataFrame, require_id: bool = False, feeds: Sequence[Feed] = FEEDS, csv: CsvFormat = FEED_FORMAT
+) -> DataFrame:
+    """Add expected_fields and found_fields, and for a faulty record its error_message and error_character.
 
-    A record is ragged if it has another number of fields than its ``feed``. With ``require_id``, a
-    record whose first field is null is at fault too.
+    A record is ragged if it has another number of fields than its ``feed``; the fault then lies where its
+    last expected field ends. With ``require_id``, a record whose first field is null is at fault too.
     """
-    widths = " ".join(f"WHEN '{feed.name}' THEN {len(feed.columns)}" for feed in FEEDS)
-    counted = records.selectExpr(
-        "*",
-        f"CASE feed {widths} END AS expected_fields",
-        f"""if(contains(record, '"'), size({_QUOTED_FIELDS}), {_occurrences("record", ",")} + 1) AS found_fields""",
-    )
-    ragged = "printf('%d fields instead of %d', found_fields, expected_fields)"
-    faults = f"WHEN found_fields <> expected_fields THEN {ragged}"
+    widths = " ".join(f"WHEN '{feed.name}' THEN {feed.width}" for feed in feeds)
+    counted = records.selectExpr("*", f"CASE feed {widths} END AS expected_fields", f"{csv.field_count} AS found_fields")
+    ragged, character = "WHEN found_fields <> expected_fields THEN", csv.position_after("expected_fields")
+    messages = f"{ragged} printf('%d fields instead of %d, at character %d', found_fields, expected_fields, {character})"
+    characters = f"{ragged} {character}"
     if require_id:
-        counted = with_fields(counted, {"_id": 1})
-        faults += " WHEN _id IS NULL THEN 'the record has no id'"
-    return counted.withColumn("error_message", F.expr(f"if({IS_RECORD}, CASE {faults} END, NULL)")).drop("_id")
+        counted = with_fields(counted, {"_id": 1}, csv)
+        messages += " WHEN _id IS NULL THEN 'the record has no id'"
+        characters += " WHEN _id IS NULL THEN 1"
+    return counted.selectExpr(
+        "*",
+        f"if({csv.is_record}, CASE {messages} END, NULL) AS error_message",
+        f"if({csv.is_record}, CASE {characters} END, NULL) AS error_character",
+    ).drop("_id")

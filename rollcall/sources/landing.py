@@ -2,10 +2,11 @@
 
 import copy
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators.groups import latest_per_key
+from rollcall.operators.groups import fingerprint, latest_per_key
 from rollcall.sources.schemas import (
     CLAIMS,
     ENROLLMENT,
@@ -17,6 +18,7 @@ from rollcall.sources.schemas import (
     RECORD_POSITION,
 )
 from rollcall.storage.columns import ddl, empty_frame
+from rollcall.storage.files import file_listing
 from rollcall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,16 @@ class Landing:
             return list(self._loaded.tables[name].folders)
         return [self._folder / f"{name}.parquet"]
 
+    def state(self, name: str) -> list[str] | str | None:
+        """A value that changes whenever the table's files do: the folders of a versioned table, else a digest."""
+        if self.is_versioned(name):
+            return self.paths(name)
+        return fingerprint(file_listing(self.spark, self.paths(name)).drop("content")) if self.has(name) else None
+
+    def rows_in(self, name: str, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders that a versioned table has, or once had."""
+        return self._loaded.tables[name].with_folders(folders).scan(self.spark).select(*INPUT_SCHEMAS[name])
+
     def growing_folder(self, name: str) -> str | None:
         """The table's folder if it is a plain dataset of several files, to which new ones can be added."""
         dataset = f"{name}.parquet"

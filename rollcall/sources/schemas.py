@@ -15,17 +15,31 @@ class Feed:
 
     In a ``multiline`` feed a quoted field may hold line breaks. A ``register`` is delivered as fresh
     extracts, in which a record takes the place of earlier ones with its id.
+
+    By default the columns are all the fields of a record, in order, and the table is named after the feed.
+    Otherwise ``picked`` gives the field of each column, from 1, out of ``field_count``, and ``target`` the table.
     """
 
     name: str
     columns: tuple[str, ...]
-    date_column: str
+    date_column: str | None = None
     multiline: bool = False
     register: bool = False
+    target: str | None = None
+    picked: tuple[int, ...] = ()
+    field_count: int | None = None
 
     @property
     def table(self) -> str:
-        return f"raw_{self.name}"
+        return self.target or f"raw_{self.name}"
+
+    @property
+    def positions(self) -> dict[str, int]:
+        return dict(zip(self.columns, self.picked or range(1, len(self.columns) + 1), strict=True))
+
+    @property
+    def width(self) -> int:
+        return self.field_count or max(self.positions.values())
 
     @property
     def id_column(self) -> str:

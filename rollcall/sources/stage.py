@@ -1,23 +1,23 @@
 """The stage: a folder of CSV files that wait to be loaded."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from datetime import datetime
+import re
+from collections.abc import Iterable, Sequence
 from functools import cached_property, partial, reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import stack
 from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.parallel import run_together
-from rollcall.session import sibling_session
-from rollcall.sources.csv_format import number_lines, split_texts
+from rollcall.session import shuffle_partitions, sibling_session
+from rollcall.sources.csv_format import FEED_FORMAT, CsvFormat, number_lines, split_texts
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import FEEDS, Feed
+from rollcall.sources.stage_tasks import arrow_location, file_writer, head_reader
 from rollcall.storage.columns import ddl, empty_frame, text_columns
-from rollcall.storage.files import Folder
+from rollcall.storage.files import Folder, file_count, file_paths
 from rollcall.storage.scratch import materialize, scratch_folder
 from rollcall.storage.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ _LINES = {
 }
 _FILE_COLUMNS = [name for name in _LINES if name in UPLOADS]
 _UPLOAD_LOG = "uploads"
-_STORED_AT = "_metadata.file_modification_time AS stored_at"
+_LINE_COLUMNS = ("_metadata.file_block_start AS block_start", "value AS line")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 WHOLE_FILE_BYTES = 4 * 2**20
@@ -50,50 +50,67 @@ _LEAST_TASK_BYTES = 2**20
 _MOST_TASK_BYTES = 128 * 2**20
 
 
-def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that writes each row's content as a file. It needs nothing of this package."""
-    location = folder.removeprefix("file:").replace("s3a://", "s3://", 1)
+def _unstaged(uploads: DataFrame, staged: DataFrame) -> DataFrame | None:
+    """The uploads that are not staged, if any. Their ids are found first, so that older contents are not read."""
+    new_ids = materialize(uploads.select("file_id").join(staged, "file_id", "left_anti"))
+    first = new_ids.agg(F.min("file_id")).first()[0]
+    return None if first is None else lookup(uploads.where(F.col("file_id") >= first), new_ids, "file_id", even=True)
+
 
-    def write_files(batches):
-        import gzip
-        import uuid
+def _feed_by_path(path: str) -> str:
+    """SQL for the feed that a file's name starts with, in any case, or else the name of a folder above it."""
+    by_name = (f"WHEN {path} RLIKE '(?i)(^|/){feed.name}[^/]*$' THEN '{feed.name}'" for feed in FEEDS)
+    by_folder = (f"WHEN {path} RLIKE '(?i)(^|/){feed.name}' THEN '{feed.name}'" for feed in FEEDS)
+    return f"CASE {' '.join(by_name)} {' '.join(by_folder)} END"
 
-        from pyarrow.fs import FileSystem
 
-        files, root = FileSystem.from_uri(location)
-        files.create_dir(root)
-        for batch in batches:
-            sizes = []
-            for name, content in zip(batch["stored_name"].to_pylist(), batch["content"], strict=True):
-                data = content.as_py()
-                if name.endswith(".gz"):
-                    data = gzip.compress(data, compresslevel=1, mtime=0)
-                # Spark does not list dot files, so no reader sees the work of a task that dies half way.
-                draft = f"{root}/.draft-{uuid.uuid4().hex}"
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(data)
-                files.move(draft, f"{root}/{name}")
-                sizes.append(len(data))
-            yield batch.drop_columns("content").append_column("stored_bytes", pa.array(sizes, pa.int64()))
+def _content_digests(lines: DataFrame) -> DataFrame:
+    """One digest per file of a text scan, whatever its size, its compression and the blocks it was read in.
 
-    return write_files
+    It sums the hashes of the lines, once as they are and once times their line numbers. Each block can do so by
+    itself, and be moved to its place afterwards.
+    """
+    hashed = lines.selectExpr(
+        "stored_name",
+        "block_start",
+        "CAST(shiftright(xxhash64(line), 8) AS decimal(17,0)) AS hash",
+        "CAST(monotonically_increasing_id() % shiftleft(1L, 33) AS decimal(10,0)) AS position",
+    )
+    blocks = hashed.groupBy("stored_name", "block_start").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("min(position) AS first"),
+        F.expr("sum(hash) AS plain"),
+        F.expr("sum(hash * position) AS weighted"),
+    )
+    shift = "sum(lines) OVER (PARTITION BY stored_name ORDER BY block_start) - lines - first"
+    digest = "sha2(concat_ws(' ', sum(lines), sum(plain), sum(weighted + shift * plain)), 256) AS digest"
+    return blocks.withColumn("shift", F.expr(shift)).groupBy("stored_name").agg(F.expr(digest))
 
 
-def _unstaged(uploads: DataFrame, staged: DataFrame) -> DataFrame | None:
-    """The uploads that are not staged, if any. Their ids are found first, so that older contents are not read."""
-    new_ids = materialize(uploads.select("file_id").join(staged, "file_id", "left_anti"))
-    first = new_ids.agg(F.min("file_id")).first()[0]
-    return None if first is None else lookup(uploads.where(F.col("file_id") >= first), new_ids, "file_id", even=True)
+def _reading_session(spark: SparkSession, extents: Iterable[Row]) -> SparkSession:
+    """A session that splits a scan of these files alike at every use, however the cluster grows or shrinks.
+
+    Left alone, Spark also gives a task 32 files however tiny they are, and the landing tables would be as
+    fragmented as the stage.
+    """
+    share = sum(extent.work for extent in extents) // (2 * spark.sparkContext.defaultParallelism)
+    packing = {
+        "spark.sql.files.openCostInBytes": _OPENING_BYTES,
+        "spark.sql.files.maxPartitionBytes": min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES),
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    return sibling_session(spark, packing)
 
 
 class Stage:
     """A folder that is filled either by ``put`` or by dropping files into it.
 
     ``put`` stores each upload under its id, so that re-sent files lie side by side, and keeps their
-    names and times in a log. A dropped file belongs to the feed that its name starts with.
+    names and times in a log. A dropped file is known by its path within the stage, and belongs to the feed
+    that its name, or else that of a folder above it, starts with.
 
-    Files up to ``whole_file_bytes`` are read in one piece, which needs no shuffle. Larger ones are
-    read by line, in as many tasks as they have blocks.
+    Plain ``.csv`` files up to ``whole_file_bytes`` are read in one piece, which needs no shuffle. All others
+    are read by line, in as many tasks as they have blocks. Both ways give the same lines.
     """
 
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
@@ -102,10 +119,14 @@ class Stage:
         self.whole_file_bytes = whole_file_bytes
         self._log = Warehouse(spark, self.folder / "_log")
 
-    def put(self, uploads: DataFrame) -> None:
-        """Let the executors write out the uploads that are not staged yet, gzipped if named *.gz."""
+    def put(self, uploads: DataFrame, in_subfolders: bool = False) -> None:
+        """Let the executors write out the uploads that are not staged yet, gzipped if named *.gz.
+
+        ``in_subfolders`` gives each a folder ``<feed>/<file_id>/``, which becomes part of its name.
+        """
         prefix = f"if(feed IN {tuple(feed.name for feed in FEEDS)}, feed, 'other')"
         suffix = "if(endswith(file_name, '.gz'), '.csv.gz', '.csv')"
+        subfolder = f"printf('%s/%d/', {prefix}, file_id)" if in_subfolders else "''"
         with self._log.transaction("PUT", only_if_changed=True) as tx:
             if _UPLOAD_LOG in tx.tables:
                 uploads = _unstaged(uploads, tx.read(_UPLOAD_LOG))
@@ -113,84 +134,132 @@ class Stage:
                 return
             files = uploads.selectExpr(
                 "file_id",
-                "file_name",
+                f"{subfolder} || file_name AS file_name",
                 "feed",
                 "last_modified",
                 "sha2(content, 256) AS checksum",
                 "bigint(octet_length(content)) AS text_bytes",
-                f"printf('%s-%019d%s', {prefix}, file_id, {suffix}) AS stored_name",
+                f"{subfolder} || printf('%s-%019d%s', {prefix}, file_id, {suffix}) AS stored_name",
                 "binary(content) AS content",
             )
-            tx.append(_UPLOAD_LOG, files.mapInArrow(_file_writer(self.folder.path), ddl(UPLOADS)))
+            tx.append(_UPLOAD_LOG, files.mapInArrow(file_writer(self.folder.path), ddl(UPLOADS)))
 
     @property
     def is_logged(self) -> bool:
         """Whether the stage is filled by ``put``."""
         return self._log.version > 0
 
-    def uploads(self, feeds: Sequence[Feed] | None = None, settled: DataFrame | None = None) -> DataFrame:
-        """One row per staged file, with the columns of ``UPLOADS``.
+    def catalog(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
+        """One row per staged file, with the columns of ``UPLOADS``. No file is opened, so dropped ones lack a checksum."""
+        return of_feeds(self._log.read(_UPLOAD_LOG) if self.is_logged else self._dropped_files(), feeds)
 
-        ``settled`` has the file_id of files that have been dealt with, and so need not be opened for a checksum.
-        """
+    def uploads(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
+        """The ``catalog`` with a checksum for every file."""
+        return self.with_checksums(self.catalog(feeds))
+
+    def with_checksums(self, files: DataFrame) -> DataFrame:
+        """Some rows of the ``catalog`` with a digest of their content. No file outside their extents is opened."""
         if self.is_logged:
-            return of_feeds(self._log.read(_UPLOAD_LOG), feeds)
-        return self._with_checksums(of_feeds(self._dropped_files(), feeds), settled)
+            return files
+        files = materialize(files)
+        if not (extents := self._extents(files.where("stored_bytes > 0"))):
+            return files
+        lines = self.scan_lines(_reading_session(self.spark, extents.values())).where(self.is_within(extents.values()))
+        hashed = files.join(_content_digests(lines), "stored_name", "left")
+        return materialize(hashed.withColumn("checksum", F.coalesce("digest", "checksum")).select(*UPLOADS))
 
-    def listing(self) -> DataFrame:
+    def listing(self, session: SparkSession | None = None) -> DataFrame:
         """The files that hold any bytes, as the file system reports them. Only a use of content opens them."""
-        files = self.spark.read.format("binaryFile").load(self.folder.path)
-        return files.selectExpr("_metadata.file_name AS stored_name", "length AS stored_bytes", _STORED_AT, "content")
+        files = (session or self.spark).read.load(self.folder.path, "binaryFile", recursiveFileLookup=True)
+        return self._located(files, "content")
+
+    def file_count(self) -> int:
+        return file_count(self.listing())
+
+    def select(self, uploads: DataFrame, feeds: Sequence[Feed] = FEEDS, csv: CsvFormat = FEED_FORMAT) -> "StagedFiles":
+        """Prepare some rows of the ``catalog`` for reading, each as the feed that its row names."""
+        return StagedFiles(self, uploads, self._extents(uploads), feeds, csv)
+
+    def first_lines(self, uploads: DataFrame, records: int, feed: Feed, csv: CsvFormat = FEED_FORMAT) -> DataFrame:
+        """The header and at least so many records of each file, read as the feed's, with line_number and record.
+
+        Only the start of each file is read, unless the stage is on a file system that only Spark can open.
+        """
+        files = uploads.where("stored_bytes > 0")
+        if location := arrow_location(self.folder.path):
+            spread = files.repartition(shuffle_partitions(self.spark), "file_id").select(*UPLOADS)
+            heads = spread.mapInArrow(head_reader(location, records, feed.multiline, csv), ddl(UPLOADS | {"content": "string"}))
+            return split_texts(heads.where("content <> ''"), feed.multiline, csv)
+        lines = self.select(files.withColumn("feed", F.lit(feed.name)), [feed], csv).lines()
+        return lookup(lines.select("file_id", "line_number", "record"), files, "file_id")
+
+    def scan_lines(self, session: SparkSession) -> DataFrame:
+        """The lines of all files, for ``number_lines``."""
+        return self._located(session.read.text(self.folder.path, lineSep="\n", recursiveFileLookup=True), *_LINE_COLUMNS)
 
-    def select(self, uploads: DataFrame) -> "StagedFiles":
-        """Prepare some of ``uploads()`` for reading."""
+    def stream_lines(self, feed: Feed, files_per_batch: int) -> DataFrame:
+        """The lines of the feed's files as they arrive, for ``number_lines``."""
+        packed = sibling_session(self.spark, {"spark.sql.files.openCostInBytes": _OPENING_BYTES})
+        reader = packed.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
+        lines = self._located(reader.text(self.folder.path, lineSep="\n", recursiveFileLookup=True), *_LINE_COLUMNS)
+        return lines.where(f"{_feed_by_path('stored_name')} = '{feed.name}'")
+
+    @property
+    def is_read_whole(self) -> Column:
+        return F.expr(f"endswith(stored_name, '.csv') AND stored_bytes <= {self.whole_file_bytes:d}")
+
+    def is_within(self, extents: Iterable[Row]) -> Column:
+        """A filter on a scan by which Spark passes over the files outside some ranges of names and times."""
+
+        def is_inside(extent: Row) -> Column:
+            named = F.col("stored_name").between(extent.first_name, extent.last_name)
+            if self.is_logged:
+                return named
+            # Only a dropped file's upload time is the time that the file system gives it.
+            alike = F.coalesce(F.expr(_feed_by_path("stored_name")), F.lit("")).isin(extent.named_feeds)
+            return named & alike & F.expr(f"stored_at >= TIMESTAMP_LTZ '{extent.oldest}Z'")
+
+        return reduce(or_, map(is_inside, extents))
+
+    def _extents(self, uploads: DataFrame) -> dict[str, Row]:
         extents = uploads.groupBy("feed").agg(
             F.expr("count(*) AS files"),
             F.expr("min(stored_name) AS first_name"),
             F.expr("max(stored_name) AS last_name"),
             F.expr("min(last_modified) AS oldest"),
-            F.expr("max(stored_bytes) AS largest"),
+            F.expr(f"collect_set(coalesce({_feed_by_path('stored_name')}, '')) AS named_feeds"),
+            F.bool_and(self.is_read_whole).alias("all_read_whole"),
             F.expr(f"sum(stored_bytes + {_OPENING_BYTES}) AS work"),
         )
-        return StagedFiles(self, uploads, {extent.feed: extent for extent in extents.collect()})
+        return {extent.feed: extent for extent in extents.collect()}
 
-    def stream_lines(self, feed: Feed, files_per_batch: int) -> DataFrame:
-        """The lines of the feed's files as they arrive, for ``number_lines``."""
-        packed = sibling_session(self.spark, {"spark.sql.files.openCostInBytes": _OPENING_BYTES})
-        reader = packed.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
-        return _located(reader.text(self.folder.path, lineSep="\n", pathGlobFilter=f"{feed.name}*"))
+    def _name_of(self, uri: str) -> str:
+        """SQL for a file's path within the stage, still percent-encoded."""
+        return f"regexp_replace({uri}, '^[^/]*(//[^/]*)?(/[^/]+){{{self.folder.depth}}}/', '') AS stored_name"
+
+    def _located(self, scan: DataFrame, *columns: str) -> DataFrame:
+        about_file = "_metadata.file_size AS stored_bytes", "_metadata.file_modification_time AS stored_at"
+        return scan.selectExpr(self._name_of("_metadata.file_path"), *about_file, *columns)
 
     def _dropped_files(self) -> DataFrame:
-        # Spark lists empty files but scans no row for them, so the names come from its file index.
         listing = self.listing()
-        names = pa.array([path.rpartition("/")[2] for path in listing.inputFiles()], pa.string())
-        feed_by_name = " ".join(f"WHEN startswith(stored_name, '{feed.name}') THEN '{feed.name}'" for feed in FEEDS)
         return (
-            self.spark.createDataFrame(pa.table({"stored_name": names}))
+            file_paths(listing)
+            .selectExpr(self._name_of("path"))
             .join(listing.drop("content"), "stored_name", "left")
             .fillna({"stored_bytes": 0})
             .selectExpr(
                 "shiftrightunsigned(xxhash64(stored_name, stored_bytes, stored_at), 1) AS file_id",
                 "url_decode(replace(stored_name, '+', '%2B')) AS file_name",
-                f"CASE {feed_by_name} END AS feed",
+                f"{_feed_by_path('stored_name')} AS feed",
                 f"timestampadd(MICROSECOND, unix_micros(coalesce(stored_at, now())), {_EPOCH}) AS last_modified",
-                "concat_ws('@', stored_bytes, unix_micros(stored_at)) AS checksum",
+                "'' AS checksum",
                 "if(endswith(stored_name, '.gz') AND stored_bytes > 0, NULL, stored_bytes) AS text_bytes",
                 "stored_name",
                 "stored_bytes",
             )
         )
 
-    def _with_checksums(self, files: DataFrame, settled: DataFrame | None) -> DataFrame:
-        """Hash the small files from the oldest unsettled one on. Size and time stand for the content of others."""
-        waiting = files if settled is None else files.join(settled, "file_id", "left_anti")
-        oldest = waiting.agg(F.min("last_modified")).first()[0]
-        if oldest is None:
-            return files
-        recent = self.listing().where(_stored_since(oldest)).where(f"stored_bytes <= {self.whole_file_bytes}")
-        hashed = files.join(recent.selectExpr("stored_name", "sha2(content, 256) AS digest"), "stored_name", "left")
-        return materialize(hashed.withColumn("checksum", F.coalesce("digest", "checksum")).select(*UPLOADS))
-
 
 class StagedFiles:
     """Chosen files of a stage, which is listed once however often they are read.
@@ -198,12 +267,17 @@ class StagedFiles:
     ``extents`` gives each feed's range of names and times, outside which no file is opened.
     """
 
-    def __init__(self, stage: Stage, uploads: DataFrame, extents: dict[str, Row]):
+    def __init__(self, stage: Stage, uploads: DataFrame, extents: dict[str, Row], feeds: Sequence[Feed], csv: CsvFormat):
         self.uploads = uploads
         self.count: int = sum(extent.files for extent in extents.values())
-        self.feeds = [feed for feed in FEEDS if feed.name in extents]
+        self.feeds = [feed for feed in feeds if feed.name in extents]
         self._stage = stage
         self._extents = extents
+        self._csv = csv
+
+    def size(self, feed: Feed) -> int:
+        """About how many bytes the feed's files have."""
+        return self._extents[feed.name].work
 
     def lines(self, feeds: Sequence[Feed] | None = None, among: DataFrame | None = None) -> DataFrame:
         """Each header, record and empty line, with its line_number and its file's id, name, feed and time.
@@ -215,68 +289,42 @@ class StagedFiles:
         parts = [empty_frame(self._stage.spark, _LINES)]
         for multiline in sorted({feed.multiline for feed in feeds}):
             alike = self._within_extents(feed for feed in feeds if feed.multiline == multiline)
-            texts = self._small_texts.where(alike).drop("stored_at")
-            parts.append(split_texts(broadcast_if_small(uploads).join(texts, "stored_name"), multiline))
+            texts = self._small_texts.where(alike).select("stored_name", "content")
+            parts.append(split_texts(broadcast_if_small(uploads).join(texts, "stored_name"), multiline, self._csv))
         for feed in feeds:
-            if feed in self._large_lines:
-                parts.append(lookup(self._large_lines[feed], uploads, "stored_name"))
+            if feed in self._numbered_lines:
+                parts.append(lookup(self._numbered_lines[feed], uploads, "stored_name"))
         return stack(parts)
 
     def _within_extents(self, feeds: Iterable[Feed]) -> Column:
-        extents = [self._extents[feed.name] for feed in feeds]
-        named = reduce(or_, (F.col("stored_name").between(extent.first_name, extent.last_name) for extent in extents))
-        # Only a dropped file's upload time is the time that the file system gives it.
-        return named if self._stage.is_logged else named & _stored_since(min(extent.oldest for extent in extents))
+        return self._stage.is_within(self._extents[feed.name] for feed in feeds)
 
     @cached_property
-    def _small_texts(self) -> DataFrame:
-        """The content of each small file.
+    def _session(self) -> SparkSession:
+        return _reading_session(self._stage.spark, self._extents.values())
 
-        Left alone, Spark gives a task 32 files however tiny they are, and the landing tables would be as
-        fragmented as the stage. Only the text source decompresses, but it opens a file four times slower.
-        """
-        spark, path = self._stage.spark, self._stage.folder.path
-        share = sum(extent.work for extent in self._extents.values()) // (2 * spark.sparkContext.defaultParallelism)
-        packing = {
-            "spark.sql.files.openCostInBytes": _OPENING_BYTES,
-            "spark.sql.files.maxPartitionBytes": min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES),
-            "spark.sql.files.minPartitionNum": 1,
-        }
-        packed = sibling_session(spark, packing)
-        is_plain = "endswith(_metadata.file_name, '.csv')"
-        scans = {
-            "string(content)": packed.read.format("binaryFile").load(path).where(is_plain),
-            "value": packed.read.text(path, wholetext=True).where(f"NOT {is_plain}"),
-        }
-        is_small = f"_metadata.file_size <= {self._stage.whole_file_bytes}"
-        return stack(
-            scan.where(is_small).selectExpr("_metadata.file_name AS stored_name", _STORED_AT, f"{text} AS content")
-            for text, scan in scans.items()
-        )
+    @cached_property
+    def _small_texts(self) -> DataFrame:
+        return self._stage.listing(self._session).where(self._stage.is_read_whole)
 
     @cached_property
-    def _large_lines(self) -> dict[Feed, DataFrame]:
-        """The numbered lines of the large files, for each feed that has any."""
-        spark, limit = self._stage.spark, self._stage.whole_file_bytes
-        feeds = [feed for feed in self.feeds if self._extents[feed.name].largest > limit]
+    def _numbered_lines(self) -> dict[Feed, DataFrame]:
+        """The lines of the other files, for each feed that has any."""
+        feeds = [feed for feed in self.feeds if not self._extents[feed.name].all_read_whole]
         if not feeds:
             return {}
-        lines = _located(spark.read.text(self._stage.folder.path, lineSep="\n").where(f"_metadata.file_size > {limit}"))
+        lines = self._stage.scan_lines(self._session).where(~self._stage.is_read_whole)
 
         def numbered(feed: Feed) -> tuple[Feed, DataFrame]:
-            return feed, number_lines(lines.where(self._within_extents([feed])), feed.multiline)
+            return feed, number_lines(lines.where(self._within_extents([feed])), feed.multiline, self._csv)
 
-        return dict(run_together(spark, *(partial(numbered, feed) for feed in feeds)))
+        return dict(run_together(self._stage.spark, *(partial(numbered, feed) for feed in feeds)))
 
 
-def _stored_since(utc_time: datetime) -> Column:
-    return F.expr(f"stored_at >= TIMESTAMP_LTZ '{utc_time}Z'")
-
-
-def _located(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(
-        "_metadata.file_name AS stored_name", _STORED_AT, "_metadata.file_block_start AS block_start", "value AS line"
-    )
+def at_path(uploads: DataFrame, path: str) -> DataFrame:
+    """The uploads at or below a path within the stage, in which ``*`` stands for any characters."""
+    pattern = re.sub(r"[\\%_]", r"\\\g<0>", path.strip("/") or "*").replace("*", "%")
+    return uploads.where(F.col("file_name").like(pattern) | F.col("file_name").like(f"{pattern}/%"))
 
 
 def of_feeds(uploads: DataFrame, feeds: Sequence[Feed] | None) -> DataFrame:
@@ -290,7 +338,9 @@ def uploaded_texts(spark: SparkSession, source_dir: str, feeds: Sequence[Feed] |
     return of_feeds(source.table("stage_files"), feeds) if source.has("stage_files") else None
 
 
-def open_stage(spark: SparkSession, source_dir: str, out_dir: str | None, feeds: Sequence[Feed] | None) -> Stage:
+def open_stage(
+    spark: SparkSession, source_dir: str, out_dir: str | None, feeds: Sequence[Feed] | None, in_subfolders: bool = False
+) -> Stage:
     """The stage that a load reads.
 
     ``source_dir`` is either a stage folder, used as it is, or holds a ``stage_files`` table of
@@ -300,5 +350,5 @@ def open_stage(spark: SparkSession, source_dir: str, out_dir: str | None, feeds:
     if uploads is None:
         return Stage(spark, source_dir)
     stage = Stage(spark, f"{out_dir}/stage" if out_dir else scratch_folder(spark, "stage"))
-    stage.put(uploads)
+    stage.put(uploads, in_subfolders)
     return stage

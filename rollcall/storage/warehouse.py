@@ -13,10 +13,11 @@ current, and restoring or cloning copies no rows. One job at a time may write to
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial, reduce
 from typing import Any
@@ -43,14 +44,19 @@ class NotStoredError(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """The folders that hold a table's rows. ``partition_by`` names an integer column, such as a month key."""
+    """The folders that hold a table's rows.
+
+    ``partition_by`` names an integer column, such as a month key. A table without one may be ``bucket_by`` a SQL
+    expression, which parts each batch into folders, so that a change to a few keys rewrites only theirs.
+    """
 
     schema: Schema
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
 
     def with_folders(self, folders: Iterable[str]) -> "Table":
-        return Table(self.schema, self.partition_by, list(folders))
+        return replace(self, folders=list(folders))
 
     def partition_of(self, folder: str) -> int | None:
         value = folder.rpartition("=")[2]
@@ -104,6 +110,10 @@ class Snapshot:
     tables: Tables = field(default_factory=Tables)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def frozen(self) -> "Snapshot":
+        """The tables as they are now, to compare with after a transaction has changed them."""
+        return Snapshot(self.spark, tables=Tables(self.tables))
+
     def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
         table = self.tables[name]
@@ -123,6 +133,10 @@ class Transaction(Snapshot):
         """Add an empty table, unless there is one of that name."""
         self.tables.setdefault(name, Table(schema, partition_by))
 
+    def bucket(self, name: str, column: str, buckets: int) -> None:
+        """From now on, write the table's rows into so many folders by a hash of the column."""
+        self.tables[name] = replace(self.tables[name], bucket_by=f"pmod(xxhash64({column}), {buckets:d})")
+
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Add rows to a table, which is created if need be. Returns the part that was added."""
         schema = dict(rows.dtypes)
@@ -130,7 +144,7 @@ class Transaction(Snapshot):
         table = self.tables[name]
         if schema != table.schema:
             raise ValueError(f"{name} has the columns {ddl(table.schema)}, not {ddl(schema)}")
-        added = self._write(name, rows, table.partition_by)
+        added = self._write(name, rows, table.partition_by, table.bucket_by)
         self.tables[name] = table.with_folders(table.folders + added)
         return table.with_folders(added)
 
@@ -183,8 +197,13 @@ class Transaction(Snapshot):
     def _batch_name(self) -> str:
         return f"v{self.version}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        batch = f"{name}/_batch={self._batch_name()}"
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, bucket_by: str | None) -> list[str]:
+        batch_name = self._batch_name()
+        batch = f"{name}/_batch={batch_name}"
+        if bucket_by:
+            bucketed = rows.selectExpr("*", f"'{batch_name}-' || string({bucket_by}) AS _batch")
+            bucketed.write.mode("append").partitionBy("_batch").parquet(self.folder / name)
+            return [self.folder / f"{name}/{part}" for part in self.folder.names(f"{batch}-*")]
         if partition_by is None:
             rows.write.parquet(self.folder / batch)
             return [self.folder / batch]
@@ -203,7 +222,15 @@ class Warehouse:
 
     @property
     def version(self) -> int:
-        return self._commits.count("*.json")
+        """Commits are numbered without gaps, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(f"{version:08d}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the current one."""
@@ -313,7 +340,8 @@ class Warehouse:
         with self.transaction(f"COMPACT {name}") as tx:
             rows, partition_by = tx.read(name), tx.tables[name].partition_by
             balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
-            tx.replace(name, balanced, partition_by)
+            tx.truncate(name)
+            tx.append(name, balanced)
 
     def expose(self, views: Mapping[str, str]) -> None:
         """Let SQL reach tables under view names, given as {view: table}. Each commit moves these views along.

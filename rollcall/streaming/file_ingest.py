@@ -39,11 +39,12 @@ def ingest_feed(stage: Stage, warehouse: Warehouse, feed: Feed, every: str | Non
 
     def land(tx: Transaction, batch: DataFrame) -> None:
         ledger = tx.read(LEDGER).selectExpr("file_id", "true AS is_loaded").distinct()
-        numbered, files = run_together(
+        numbered, staged = run_together(
             tx.spark,
             lambda: number_lines(batch, feed.multiline),
-            lambda: materialize(stage.uploads([feed], ledger).join(ledger, "file_id", "left")),
+            lambda: materialize(stage.catalog([feed]).join(ledger, "file_id", "left")),
         )
+        files = stack([staged.where("is_loaded"), stage.with_checksums(staged.where("is_loaded IS NULL"))])
         # A file can be seen before its upload is logged. Failing leaves the batch to the next start.
         is_new = "if(file_id IS NULL, raise_error(stored_name || ' is not in the upload log yet'), is_loaded IS NULL)"
         checked = with_errors(lookup(numbered, files, "stored_name", "left").where(is_new))
@@ -54,7 +55,7 @@ def ingest_feed(stage: Stage, warehouse: Warehouse, feed: Feed, every: str | Non
             partial(tx.append, LEDGER, _ledger_entries(checked)),
         )
 
-    lines = stage.stream_lines(feed, files_per_batch(stage.folder.count(f"{feed.name}*"), every))
+    lines = stage.stream_lines(feed, files_per_batch(stage.file_count(), every))
     run_stream(lines, warehouse, f"ingest_{feed.name}", land, every)
 
 

@@ -14,6 +14,7 @@ from rollcall.plans.ingest.loads import (
     load_files,
     load_history,
     load_once_ledger,
+    load_skip_file,
     run_load,
 )
 from rollcall.plans.ingest.policies import LoadOptions, OnError
@@ -152,3 +153,29 @@ def test_a_load_that_loses_a_row_is_not_committed(spark, source, warehouse, out_
 def test_unknown_policies_are_refused(name):
     with pytest.raises(ValueError, match="unknown error policy"):
         OnError.named(name)
+
+
+@pytest.mark.parametrize("runs", [[3], [1, 3], [2, 3]])
+def test_a_broken_resend_never_costs_the_sound_file_before_it(spark, source, warehouse, out_dir, runs):
+    uploads = [upload(1, "a.csv", claim_line("old")), upload(2, "a.csv", claim_line("new")), upload(3, "a.csv", "ragged")]
+    for staged in runs:
+        load_files(spark, source(*uploads[:staged]), out_dir, feeds=(CLAIMS.name,))
+    assert _landed(warehouse) == ["new"]
+    statuses = dict(warehouse.read(HISTORY).select("file_id", "status").collect())
+    assert statuses == {1: "LOADED" if runs[0] == 1 else "SUPERSEDED", 2: "LOADED", 3: "LOAD_FAILED"}
+
+
+def test_a_corrected_file_rewrites_only_its_bucket(spark, source, warehouse, out_dir):
+    uploads = [upload(number, f"{number}.csv", claim_line(f"C{number}")) for number in range(50)]
+    corrected_file_reload(spark, source(*uploads), out_dir)
+    before = set(warehouse.snapshot().tables[CLAIMS.table].folders)
+    assert corrected_file_reload(spark, source(upload(50, "7.csv", claim_line("new"))), out_dir).count() == 50
+    assert len(before) >= 8
+    assert len(before - set(warehouse.snapshot().tables[CLAIMS.table].folders)) == 1
+
+
+def test_each_skip_policy_stores_its_own_rows(spark, source, out_dir):
+    uploads = [upload(1, "a.csv", claim_line("A")), upload(2, "b.csv", claim_line("B"), "ragged")]
+    load_skip_file(spark, source(*uploads, upload(3, "c.csv", *[claim_line("C")] * 9, "ragged")), out_dir)
+    expected = {"skip_file": "A", "skip_file_5": "AB" + "C" * 9, "skip_file_10_percent": "A" + "C" * 9}
+    assert {name: "".join(_landed(Warehouse(spark, f"{out_dir}/{name}"))) for name in expected} == expected

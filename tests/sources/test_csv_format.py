@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.session import sibling_session
 from rollcall.sources.csv_format import IS_RECORD, NULL_TOKENS, split_texts, with_errors, with_fields
 from rollcall.sources.schemas import CLAIMS, FACILITIES, Feed
 from rollcall.sources.stage import WHOLE_FILE_BYTES, Stage
@@ -39,14 +38,14 @@ def _file(feed: Feed, seed: int) -> tuple[str, dict[int, list[str]]]:
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "by_line"])
 def test_round_trip_of_fields_and_line_numbers(spark, tmp_path, monkeypatch, feed, whole_file_bytes):
     monkeypatch.setattr("rollcall.sources.csv_format._LINES_PER_CHUNK", 4)
-    in_small_blocks = sibling_session(spark, {"spark.sql.files.maxPartitionBytes": 2000})
+    monkeypatch.setattr("rollcall.sources.stage._MOST_TASK_BYTES", 2000)
     files = [_file(feed, seed) for seed in range(6)]
     uploads = [
         upload(file_id, "sites.csv" + ".gz" * (file_id > 3), feed=feed) | {"content": text}
         for file_id, (text, _) in enumerate(files)
     ]
-    stage = Stage(in_small_blocks, str(tmp_path), whole_file_bytes)
-    stage.put(in_small_blocks.createDataFrame(arrow_table("stage_files", uploads)))
+    stage = Stage(spark, str(tmp_path), whole_file_bytes)
+    stage.put(spark.createDataFrame(arrow_table("stage_files", uploads)))
 
     positions = {f"field_{position}": position for position in range(1, 11)}
     records = with_fields(with_errors(stage.select(stage.uploads()).lines().where(IS_RECORD)), positions)
@@ -70,9 +69,9 @@ def test_what_makes_a_record_faulty(spark):
     expected = {
         "C1,F1,soon,many,,,": None,
         'C1,F1,2026-01,3,"1,200.00",2026-02-01,Approved': None,
-        "C1,F1,2026-01,3,1,200.00,2026-02-01,Approved": "8 fields instead of 7",
-        claim_line("C1") + ",": "8 fields instead of 7",
-        " ": "1 fields instead of 7",
+        "C1,F1,2026-01,3,1,200.00,2026-02-01,Approved": "8 fields instead of 7, at character 36",
+        claim_line("C1") + ",": "8 fields instead of 7, at character 44",
+        " ": "1 fields instead of 7, at character 2",
         claim_line('"N/A"'): "the record has no id",
     }
     lines = spark.createDataFrame(pa.table({"record": list(expected)}))

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from rollcall.plans.ingest.loads import landing_load
+from rollcall.plans.ingest.loader import HISTORY, QUARANTINE
+from rollcall.plans.ingest.loads import landing_load, load_once_ledger
+from rollcall.plans.ingest.paths import load_path
 from rollcall.plans.ingest.preview import header_drift_check, reject_inspection, stage_catalog, stage_peek
 from rollcall.session import sibling_session
 from rollcall.sources.schemas import CLAIMS, OPERATORS
-from rollcall.sources.stage import Stage
+from rollcall.sources.stage import WHOLE_FILE_BYTES, Stage
 from tests.support.compare import rows_of, values_of
 from tests.support.faults import failing_once
 from tests.support.tables import arrow_table, claim_line, csv_text, upload, write_tables
@@ -84,3 +86,73 @@ def test_many_tiny_files_land_as_few(spark, tmp_path, warehouse):
     uploads = [upload(number, f"{number}.csv", claim_line(f"C{number}")) for number in range(200)]
     assert landing_load(spark, write_tables(tmp_path / "in", stage_files=uploads), warehouse.folder.path).count() == 200
     assert len(warehouse.read(CLAIMS.table).inputFiles()) <= 4
+
+
+@pytest.mark.parametrize("run", [landing_load, load_once_ledger])
+def test_a_large_file_sent_again_loads_only_if_its_content_changed(spark, tmp_path, warehouse, out_dir, run):
+    stage, claims = tmp_path / "stage", [claim_line(os.urandom(5000).hex()) for _ in range(900)]
+    stage.mkdir()
+
+    def send_and_load(second: int, records: list[str]) -> int:
+        text = csv_text(CLAIMS, *records).encode()
+        for name, data in {"subsidy_claims.csv": text, "subsidy_claims.csv.gz": gzip.compress(text, 1, mtime=second)}.items():
+            assert len(data) > WHOLE_FILE_BYTES
+            (stage / name).write_bytes(data)
+            os.utime(stage / name, (1_770_000_000 + second,) * 2)
+        run(spark, str(stage), out_dir)
+        return warehouse.read(CLAIMS.table).count()
+
+    assert send_and_load(0, claims) == send_and_load(1, claims) == 1800
+    assert send_and_load(2, claims[::-1]) == 3600
+
+
+def test_a_checksum_depends_on_neither_blocks_nor_compression(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.stage._MOST_TASK_BYTES", 2000)
+    text = csv_text(CLAIMS, *(claim_line(f"C{number}") for number in range(200))).encode()
+    (tmp_path / "in_blocks.csv").write_bytes(text)
+    (tmp_path / "in_one.csv.gz").write_bytes(gzip.compress(text))
+    (checksum,) = set(values_of(Stage(spark, str(tmp_path)).uploads(), "checksum"))
+    assert len(checksum) == 64
+
+
+def test_a_file_of_many_blocks_is_numbered_without_a_copy_in_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollcall.sources.stage._MOST_TASK_BYTES", 200_000)
+    monkeypatch.setattr("rollcall.storage.scratch._shared_root", lambda _: str(tmp_path / "scratch"))
+    records = ["ragged" if number % 400 == 0 else claim_line(os.urandom(500).hex()) for number in range(1000)]
+    (tmp_path / "stage").mkdir()
+    (tmp_path / "stage" / "subsidy_claims.csv.txt").write_text(csv_text(CLAIMS, *records))
+    assert values_of(reject_inspection(spark, str(tmp_path / "stage")), "line_number") == [2, 402, 802]
+    assert sum(path.stat().st_size for path in (tmp_path / "scratch").rglob("*.parquet")) < 20_000
+
+
+def test_every_file_in_every_subfolder_is_loaded_or_reported(spark, tmp_path, warehouse, out_dir):
+    names = ["subsidy_claims.csv", "mid March/subsidy_claims.csv", "Subsidy_Claims_c.csv", "subsidy_claims/2026/d.csv"]
+    for name in [*names, "march/notes.csv"]:
+        (tmp_path / "my stage" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "my stage" / name).write_text(csv_text(CLAIMS, claim_line("C1")))
+    for _ in range(2):
+        assert values_of(landing_load(spark, str(tmp_path / "my stage"), out_dir), "source_file") == sorted(names)
+    assert values_of(warehouse.read(HISTORY).where("status = 'UNMATCHED'"), "file_name") == ["march/notes.csv"]
+
+
+def test_a_path_loads_into_a_chosen_table_in_a_format_of_its_own(spark, tmp_path, warehouse, out_dir):
+    text = "it's a title\nid|note|size\n1|'a|''b''\nc'|-\n2|NULL|7\n3|é|8|surplus\n4|short\n".encode()
+    (tmp_path / "stage" / "rooms").mkdir(parents=True)
+    for name, data in {"rooms/a_1.csv": text, "rooms/a_2.csv.gz": gzip.compress(text), "rooms/ab.csv": text}.items():
+        (tmp_path / "stage" / name).write_bytes(data)
+    csv = {"separator": "|", "quote": "'", "header_lines": 2, "null_tokens": ("-",), "multiline": True}
+    for _ in range(2):
+        load_path(spark, str(tmp_path / "stage"), "rooms/a_*", out_dir, "rooms", ("size", "note"), (3, 2), **csv)
+    assert rows_of(warehouse.read("rooms"), "size", "note") == {(None, "a|'b'\nc"): 2, ("7", "NULL"): 2}
+    assert rows_of(warehouse.read(QUARANTINE), "line_number", "error_character") == {(6, 6): 2, (7, 8): 2}
+    assert values_of(warehouse.read(HISTORY).where("status = 'UNMATCHED'"), "file_name") == ["rooms/ab.csv"]
+
+
+def test_a_preview_reads_only_the_start_of_any_file_by_any_positions(spark, tmp_path):
+    text = csv_text(CLAIMS, *(f"C{number};{os.urandom(50).hex()};x" for number in range(20_000)))
+    (tmp_path / "odd dir").mkdir()
+    # Cut short on purpose: reading it to its end would fail.
+    (tmp_path / "odd dir" / "subsidy_claims.csv.gz").write_bytes(gzip.compress(text.encode())[:-1000])
+    peeked = stage_peek(spark, str(tmp_path), 2, CLAIMS.name, (3, 1, 9), path="odd dir", separator=";")
+    assert rows_of(peeked, "claim_month", "claim_id", "field_9") == Counter([("x", "C0", None), ("x", "C1", None)])
+    assert header_drift_check(spark, str(tmp_path)).isEmpty()
