@@ -1,4 +1,4 @@
-"""Finding what has happened to the landed claims since a job last ran.
+"""Finding what has happened to the landed claims and the registers since a job last ran.
 
 A job keeps a bookmark among the marks of its tables: the landing time up to which it has read, and how
 many claims it found for each month. Months are date keys, which the calendar bounds, and None stands
@@ -16,7 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key, date_key_of, moment
+from rollcall.operators.joins import lookup
+from rollcall.operators.mutations import multiset_diff
 from rollcall.parallel import run_together
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Transaction
 
 Bookmark = dict[str, Any]
 
@@ -84,3 +88,25 @@ def in_months(date_keys: Collection[int | None]) -> Column:
     """Whether a raw claim is for one of the months. For valid months this is a filter that reaches the scan."""
     valid = F.col("claim_month").isin([f"{key // 100:04d}-{key % 100:02d}" for key in date_keys if key is not None])
     return valid | as_date_key("claim_month").isNull() if None in date_keys else valid
+
+
+def months_claimed_by(claims: DataFrame, facilities: DataFrame) -> set[int | None]:
+    """The months for which some facilities have raw claims."""
+    ids = facilities.select("facility_id").distinct()
+    theirs = lookup(claims.select("facility_id", "claim_month"), ids, "facility_id", "left_semi")
+    return {month for (month,) in theirs.select(as_date_key("claim_month")).distinct().collect()}
+
+
+def register_changes(tx: Transaction, table: str, register: DataFrame) -> DataFrame | None:
+    """Keep in ``table`` what a job takes from the registers, and return the rows that have come or gone since.
+
+    A row that changed is returned as it was and as it is. Returns None at the first run, and if nothing has changed.
+    """
+    if table not in tx.tables:
+        tx.replace(table, register)
+        return None
+    changed = materialize(multiset_diff(tx.read(table), register, register.columns))
+    if changed.isEmpty():
+        return None
+    tx.replace(table, register)
+    return changed

@@ -223,4 +223,4 @@ def finding_lineage(spark: SparkSession, data_dir: str, min_months: int = PERSIS
             F.expr("max(_loaded_at) AS last_loaded_at"),
         )
     )
-    return lookup(per_file, totals, month, null_safe=True, even=True)
+    return lookup(materialize(per_file), totals, month, null_safe=True)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key, date_key_of, month_label
 from rollcall.operators.groups import stack
+from rollcall.operators.joins import lookup
+from rollcall.operators.mutations import restate
 from rollcall.parallel import run_together
-from rollcall.plans.arrivals import Arrivals, find_arrivals, in_months, landed_between
+from rollcall.plans.arrivals import Arrivals, find_arrivals, in_months, landed_between, register_changes
 from rollcall.plans.audit.months import months_against_register
 from rollcall.plans.cleaning import clean_operators, typed_claims, with_operator_id
 from rollcall.plans.program import PERSISTENT_MONTHS
@@ -35,16 +37,16 @@ _FINDINGS_SCHEMA = {
     "total_excess_children": "bigint",
     "newly_flagged": "boolean",
 }
+_REGISTER = "audited_register"
 _RUNS = "audit_runs"
 _BOOKMARK = "audit_bookmark"
 
 
-def _running_totals(landing: Landing, arrivals: Arrivals, stored: DataFrame) -> DataFrame:
+def _running_totals(landing: Landing, new: DataFrame, stored: DataFrame) -> DataFrame:
     """Each touched operator month after each run that changes it, valid from run_key until next_run.
 
     The stored totals enter as run 0. A window holds at most one row per run.
     """
-    new = landed_between(landing.claims, arrivals.start, arrivals.end)
     claims = typed_claims(new).withColumn("run_key", date_key_of("_loaded_at"))
     delivered = with_operator_id(claims, landing.facilities).selectExpr(
         "operator_id", "claim_month", "run_key", "claimed_children AS children_claimed"
@@ -94,13 +96,28 @@ def _total_thinned_months_again(tx: Transaction, landing: Landing, arrivals: Arr
     tx.replace_partitions(MONTHLY_TOTALS, totals, arrivals.thinned_months)
 
 
+def _audit_operators_again(tx: Transaction, landing: Landing, operators: DataFrame, before: str, min_months: int) -> None:
+    """Replay all runs so far for some operators, from the claims of the facilities that they have now."""
+    sites = materialize(lookup(landing.facilities.select("facility_id", "operator_id"), operators, "operator_id", "left_semi"))
+    audited = landed_between(landing.claims, None, before)
+    totals = materialize(_running_totals(landing.with_tables(raw_facilities=sites), audited, tx.read(MONTHLY_TOTALS, ())))
+    findings = _findings(totals.where("excess > 0"), tx.marks[_RUNS], tx.read(RUN_FINDINGS, ()), 0, min_months)
+    run_together(
+        tx.spark,
+        partial(restate, tx, MONTHLY_TOTALS, operators, totals.where("next_run IS NULL").select(*_TOTALS_SCHEMA)),
+        partial(restate, tx, RUN_FINDINGS, operators, findings),
+    )
+
+
 def _audit_arrivals(tx: Transaction, landing: Landing, arrivals: Arrivals, min_months: int) -> None:
-    runs, touched = arrivals.landing_months, arrivals.claim_months
+    """Make a run for each month in which claims landed. If claims were only withdrawn, the last run is made again."""
+    runs, touched = arrivals.landing_months or tx.marks[_RUNS][-1:], arrivals.claim_months
+    new = landed_between(landing.claims, arrivals.start, arrivals.end)
     untouched = tx.tables[MONTHLY_TOTALS].partitions - touched
     earlier_runs = [run for run in tx.marks.get(_RUNS, []) if run < runs[0]]
     earlier_run = max(earlier_runs, default=0)
 
-    totals = materialize(_running_totals(landing, arrivals, tx.read(MONTHLY_TOTALS, touched)))
+    totals = materialize(_running_totals(landing, new, tx.read(MONTHLY_TOTALS, touched)))
     standing = tx.read(MONTHLY_TOTALS, untouched).withColumn("run_key", F.lit(0))
     breaches = stack([totals, standing]).where("excess > 0")
     findings = _findings(breaches, runs, tx.read(RUN_FINDINGS, [earlier_run]), earlier_run, min_months)
@@ -126,17 +143,23 @@ def monthly_audit_refresh(
     Each calendar month in which claims landed is one run. Its delivery is added to the stored
     ``monthly_totals``, of which only the months claimed for are rewritten, and its findings go to
     ``run_findings``, where late claims never alter an earlier run. Runs that are overdue are caught up
-    in one pass, with the result they would have had one by one. A stored month stays judged by the
-    register as it stood when claims last touched it.
+    in one pass, with the result they would have had one by one.
+
+    Every run is judged by the registers as they are now. An operator that was listed late, or whose capacity or
+    facilities have changed, is audited again from the start; the rows of all others stay as they are.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
+    capacities = clean_operators(landing.operators).select("operator_id", "licensed_capacity")
+    register = lookup(landing.facilities.select("facility_id", "operator_id"), capacities, "operator_id")
     with warehouse.transaction("REFRESH audit", only_if_changed=True) as tx:
         tx.create(MONTHLY_TOTALS, _TOTALS_SCHEMA, "date_key")
         tx.create(RUN_FINDINGS, _FINDINGS_SCHEMA, "run_key")
         arrivals = find_arrivals(landing.claims, tx.marks.get(_BOOKMARK), landed_before)
+        if (changed := register_changes(tx, _REGISTER, register)) is not None and _RUNS in tx.marks:
+            _audit_operators_again(tx, landing, changed.select("operator_id").distinct(), arrivals.start, min_months)
         if arrivals.thinned_months:
             _total_thinned_months_again(tx, landing, arrivals)
-        if arrivals.claim_months:
+        if arrivals.changed_months:
             _audit_arrivals(tx, landing, arrivals, min_months)
         tx.marks[_BOOKMARK] = arrivals.bookmark
     return warehouse.read(RUN_FINDINGS).select(month_label("run_key").alias("run_month"), "*").drop("run_key")

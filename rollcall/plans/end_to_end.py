@@ -9,8 +9,9 @@ from rollcall.parallel import run_together
 from rollcall.plans.ingest.loads import run_load
 from rollcall.plans.ingest.policies import LoadOptions, Resent
 from rollcall.plans.program import PERSISTENT_MONTHS
-from rollcall.plans.star.model import write_star
-from rollcall.plans.star.tables import DIM_DATE, DIM_FACILITY, DIM_OPERATOR, FACT_CLAIMS
+from rollcall.plans.star.model import update_entity_dimensions
+from rollcall.plans.star.refresh import build_refreshable_star, is_refreshable, refresh_claims_fact
+from rollcall.plans.star.tables import DIM_FACILITY, DIM_OPERATOR, FACT_CLAIMS_REFRESHED
 from rollcall.plans.star.views import publish_capacity_audit
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
@@ -18,15 +19,14 @@ from rollcall.sources.schemas import CLAIMS, FACILITIES, OPERATORS
 from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Warehouse
 
-_STAR_BUILT_FROM = "star_built_from_version"
 _MODELLED_FEEDS = (OPERATORS, FACILITIES, CLAIMS)
 
 
 def _star_is_current(warehouse: Warehouse) -> bool:
     now = warehouse.snapshot()
-    if FACT_CLAIMS not in now.tables or _STAR_BUILT_FROM not in now.marks:
+    if not is_refreshable(now):
         return False
-    then = warehouse.snapshot(now.marks[_STAR_BUILT_FROM])
+    then = warehouse.snapshot(now.marks[FACT_CLAIMS_REFRESHED]["version"])
     return all(now.tables[feed.table] == then.tables[feed.table] for feed in _MODELLED_FEEDS)
 
 
@@ -36,16 +36,17 @@ def _model_landed_files(warehouse: Warehouse, aliases: DataFrame) -> None:
         operators, facilities = run_together(
             spark, partial(materialize, landed.operators), partial(materialize, landed.facilities)
         )
-        # A fresh extract restates an operator or facility outright, so the dimensions start afresh too.
-        for dimension in (DIM_DATE, DIM_OPERATOR, DIM_FACILITY):
-            tx.drop(dimension)
-        write_star(tx, landed.with_tables(raw_operators=operators, raw_facilities=facilities, region_aliases=aliases))
+        landed = landed.with_tables(raw_operators=operators, raw_facilities=facilities, region_aliases=aliases)
+        if is_refreshable(tx):
+            update_entity_dimensions(tx, landed)
+            refresh_claims_fact(warehouse, tx, landed.claims)
+        else:
+            build_refreshable_star(tx, landed)
         run_together(
             spark,
             partial(require_same_count, DIM_OPERATOR, operators, tx.read(DIM_OPERATOR).where("is_current")),
             partial(require_same_count, DIM_FACILITY, facilities, tx.read(DIM_FACILITY)),
         )
-        tx.marks[_STAR_BUILT_FROM] = tx.version
 
 
 @job
@@ -61,7 +62,8 @@ def files_to_audit(
 
     The last upload of each file counts, and ragged records are quarantined. Each layer is checked
     against the one before it and committed on its own, so a restart resumes after the last finished
-    one. ``region_aliases`` is read from ``aliases_dir``, by default from the source.
+    one. Later files leave the star its keys, and rewrite only the months that they touch.
+    ``region_aliases`` is read from ``aliases_dir``, by default from the source.
     """
     warehouse = run_load(spark, source_dir, out_dir, LoadOptions(on_error="CONTINUE", resent=Resent.REPLACE))
     if not _star_is_current(warehouse):

@@ -1,18 +1,37 @@
-"""Fresh extracts of the operator register, set against what is on record."""
+"""Fresh extracts of the operator register, set against what is on record or merged into it."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.groups import latest_per_key
+from rollcall.parallel import run_together
 from rollcall.plans.cleaning import clean_operators
 from rollcall.plans.ingest.loads import run_load
 from rollcall.plans.ingest.policies import LoadOptions, Resent
 from rollcall.plans.licenses import operator_versions
 from rollcall.plans.program import LICENSE_TERMS
+from rollcall.plans.star.dimensions import (
+    log_license_changes,
+    merge_facility_changes,
+    merge_facility_register,
+    merge_operator_register,
+    verify_dimensions,
+)
+from rollcall.plans.star.model import facts_in_step
+from rollcall.plans.star.refresh import build_refreshable_star, is_refreshable, refresh_claims_fact
+from rollcall.plans.star.tables import DIM_OPERATOR, FACT_CLAIMS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import OPERATORS
+from rollcall.sources.schemas import OPERATORS, RECORD_POSITION
+from rollcall.storage.scratch import materialize
+from rollcall.storage.warehouse import Transaction
 
 _COMPARED = ("operator_name", "operator_type", "region", "license_number", *LICENSE_TERMS)
+_EXTRACTS = LoadOptions((OPERATORS,), "CONTINUE", Resent.REPLACE, require_id=True)
+# The change id of an extract's terms, by which they outrank every licence change of their day.
+_LAST_OF_THE_DAY = 2**63 - 1
 
 
 @job
@@ -26,8 +45,7 @@ def operator_extract_changes(
     without a licence change being filed. For an operator that is not on record, every value is new.
     """
     landing = Landing(spark, data_dir)
-    options = LoadOptions((OPERATORS,), "CONTINUE", Resent.REPLACE, require_id=True)
-    extracted = Landing(spark, run_load(spark, stage_dir or data_dir, out_dir, options).folder.path).operators
+    extracted = Landing(spark, run_load(spark, stage_dir or data_dir, out_dir, _EXTRACTS).folder.path).operators
 
     def as_texts(operators: DataFrame, name: str) -> DataFrame:
         return operators.select("operator_id", F.array(*(F.col(c).cast("string") for c in _COMPARED)).alias(name))
@@ -47,3 +65,45 @@ def operator_extract_changes(
         )
         .where("NOT recorded_value <=> extract_value")
     )
+
+
+def _merge_extracts(tx: Transaction, landing: Landing) -> None:
+    records = materialize(latest_per_key(tx.read(OPERATORS.table), ["operator_id"], list(RECORD_POSITION)))
+    extracted, registered = (clean_operators(rows, landing.region_aliases) for rows in (records, landing.operators))
+    first_terms = registered.select("operator_id", F.struct(*LICENSE_TERMS).alias("listed"))
+    described = extracted.join(first_terms, "operator_id", "left").withColumns(
+        {term: F.expr(f"if(listed IS NULL, {term}, listed.{term})") for term in LICENSE_TERMS}
+    )
+    register = registered.join(records, "operator_id", "left_anti").unionByName(described.drop("listed"))
+    days = records.selectExpr("operator_id", "date(_uploaded_at) AS effective_date", f"{_LAST_OF_THE_DAY}L AS change_id")
+    log_license_changes(tx, landing.license_changes)
+    merge_operator_register(tx, register, extracted.select("operator_id", *LICENSE_TERMS).join(days, "operator_id"))
+
+
+def _merge_facilities(tx: Transaction, landing: Landing) -> None:
+    merge_facility_register(tx, landing.facilities)
+    merge_facility_changes(tx, landing.facility_changes)
+
+
+@job
+def register_extract_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stage_dir: str | None = None
+) -> DataFrame:
+    """Merge the staged operator extracts and the facility changes into the stored star, built first if there is none.
+
+    An operator's last extracted record describes it in all its versions, and its terms apply from the day of
+    the upload. A facility that changes hands takes all its claims along. Surviving keys stay as they are, and
+    only months with a claim whose keys change are rewritten. Returns every version with its number of claims.
+    """
+    landing, warehouse = Landing(spark, data_dir), run_load(spark, stage_dir or data_dir, out_dir, _EXTRACTS)
+    if not is_refreshable(warehouse.snapshot()):
+        with warehouse.transaction("BUILD star") as tx:
+            build_refreshable_star(tx, landing)
+    with warehouse.transaction("MERGE extracts INTO star") as tx:
+        with facts_in_step(tx):
+            run_together(spark, partial(_merge_extracts, tx, landing), partial(_merge_facilities, tx, landing))
+        refresh_claims_fact(warehouse, tx, landing.claims)
+        verify_dimensions(tx)
+    claims = tx.read(FACT_CLAIMS).groupBy("operator_key").count()
+    shown = ("operator_id", "valid_from", "valid_to", "is_current", *LICENSE_TERMS, "operator_name", "region")
+    return tx.read(DIM_OPERATOR).join(claims, "operator_key", "left").selectExpr(*shown, "coalesce(count, 0) AS claim_rows")

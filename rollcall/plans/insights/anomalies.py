@@ -28,7 +28,7 @@ def _robust_z(value: str, quartiles: str) -> str:
 
 
 def _facility_months(landing: Landing) -> DataFrame:
-    kinds = clean_operators(landing.operators).select("operator_id", "region", "operator_type")
+    kinds = clean_operators(landing.operators, landing.region_aliases).select("operator_id", "region", "operator_type")
     sites = lookup(landing.facilities.select("facility_id", "operator_id"), kinds, "operator_id", "left")
     return (
         claims_and_enrollment(landing)
@@ -69,7 +69,7 @@ def claim_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float =
     Three signed signals say how many standard deviations off a month is, and are null without enough
     to compare with:
 
-    history_z     children claimed, against the facility's other months
+    history_z     children claimed, against all the facility's months, this one included
     enrollment_z  children claimed, against the eligible children enrolled that month
     peer_z        amount per child, against that month's facilities of the same region and operator type
 

@@ -45,9 +45,9 @@ def _centres(patterns: DataFrame, clusters: int) -> list[list[float]]:
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(laid_out)
     for seed in _SEEDS:
         model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS).fit(vectors)
-        if all(model.summary.clusterSizes):
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return sorted(centre.tolist() for centre in model.clusterCenters())
-    raise RuntimeError(f"k-means left a cluster empty from each of {len(_SEEDS)} starts")
+    raise RuntimeError(f"k-means did not converge, or left a cluster empty, from each of {len(_SEEDS)} starts")
 
 
 def _nearest(centres: list[list[float]]) -> Column:

@@ -96,7 +96,7 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def _area_under_roc(scored: DataFrame, score: str) -> float:
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="outcome").evaluate(scored)
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="outcome", numBins=0).evaluate(scored)
 
 
 @job

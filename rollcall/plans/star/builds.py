@@ -13,6 +13,7 @@ from rollcall.plans.star.dimensions import (
     date_rows,
     licensed_facilities,
     merge_facility_changes,
+    merge_facility_register,
     month_texts,
     verify_dimensions,
     without_gaps,
@@ -21,7 +22,7 @@ from rollcall.plans.star.dimensions import (
     write_dimensions,
 )
 from rollcall.plans.star.facts import write_enrollment_fact
-from rollcall.plans.star.model import apply_license_changes, open_star, update_entity_dimensions, write_star
+from rollcall.plans.star.model import facts_in_step, open_star, update_dim_operator, update_entity_dimensions, write_star
 from rollcall.plans.star.tables import (
     DIM_AGE_BAND,
     DIM_DATE,
@@ -61,14 +62,14 @@ def dim_operator_initial(spark: SparkSession, data_dir: str, out_dir: str | None
 def dim_operator_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge licence changes into the operator dimension, keeping earlier terms with the dates they applied.
 
-    The dimension is loaded first if there is none. Changes for unlisted operators go to
-    ``license_changes_set_aside``.
+    The dimension is loaded first if there is none, and otherwise follows the register as it is now. Changes
+    for unlisted operators go to ``license_changes_set_aside``.
     """
     warehouse = Warehouse(spark, out_dir)
     if not warehouse.has(DIM_OPERATOR):
         dim_operator_initial(spark, data_dir, warehouse.folder.path)
-    with warehouse.transaction(f"MERGE license_changes INTO {DIM_OPERATOR}") as tx:
-        apply_license_changes(tx, Landing(spark, data_dir).license_changes)
+    with warehouse.transaction(f"MERGE license_changes INTO {DIM_OPERATOR}") as tx, facts_in_step(tx):
+        update_dim_operator(tx, Landing(spark, data_dir))
     return tx.read(DIM_OPERATOR)
 
 
@@ -84,13 +85,15 @@ def dim_facility(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def dim_facility_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite changed facilities and add new ones, without disturbing the keys that facts hold.
 
-    The dimension is built first if there is none.
+    The dimension is built first if there is none, and otherwise follows the register as it is now.
     """
-    warehouse = Warehouse(spark, out_dir)
-    if not warehouse.has(DIM_FACILITY):
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
+    if is_new := not warehouse.has(DIM_FACILITY):
         dim_facility(spark, data_dir, warehouse.folder.path)
-    with warehouse.transaction(f"MERGE facility_changes INTO {DIM_FACILITY}") as tx:
-        merge_facility_changes(tx, Landing(spark, data_dir).facility_changes)
+    with warehouse.transaction(f"MERGE facility_changes INTO {DIM_FACILITY}") as tx, facts_in_step(tx):
+        if not is_new:
+            merge_facility_register(tx, landing.facilities)
+        merge_facility_changes(tx, landing.facility_changes)
     return tx.read(DIM_FACILITY).drop("change_id")
 
 
@@ -149,7 +152,7 @@ def key_resolution(star: Snapshot) -> DataFrame:
 def fact_claims_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the claims fact: typed measures, surrogate keys, the operator version in force, a flag on doubles.
 
-    Stored dimensions keep their keys and gain what is new; missing ones are built. ``unresolved_keys``
+    Stored dimensions keep their keys and follow the registers; missing ones are built. ``unresolved_keys``
     gets the number of rows that lack each key. Returns the fact with what its keys lead to.
     """
     lacking = (f"count_if({key}_key IS NULL) AS lacks_{key}" for key in ("operator", "facility", "date"))

@@ -11,7 +11,7 @@ from rollcall.operators.groups import latest_per_key, repeated_keys, stack, stac
 from rollcall.operators.history import VALIDITY, broken_versions, opening_versions
 from rollcall.operators.joins import lookup
 from rollcall.operators.keys import dense_keys, sparse_keys
-from rollcall.operators.mutations import delete_matching, replace_matching
+from rollcall.operators.mutations import multiset_diff, replace_matching
 from rollcall.parallel import run_together
 from rollcall.plans.cleaning import clean_facilities, clean_operators
 from rollcall.plans.licenses import operator_versions
@@ -30,6 +30,7 @@ from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Snapshot, Transaction
 
 _VERSION = ["operator_id", "valid_from"]
+_OPERATOR_BUCKETS = 16
 _UNIQUE_COLUMNS = (
     (DIM_DATE, "date_key"),
     (DIM_OPERATOR, "operator_key"),
@@ -91,7 +92,11 @@ def write_dim_operator(tx: Transaction, operators: DataFrame, changes: DataFrame
         tx.drop(table)
         tx.create(table, INPUT_SCHEMAS["license_changes"])
     if changes is None:
-        tx.replace(DIM_OPERATOR, dense_keys(opening_versions(operators, HISTORY_START), _VERSION, "operator_key"))
+        opening = dense_keys(opening_versions(operators, HISTORY_START), _VERSION, "operator_key")
+        tx.drop(DIM_OPERATOR)
+        tx.create(DIM_OPERATOR, dict(opening.dtypes))
+        tx.bucket(DIM_OPERATOR, "operator_id", _OPERATOR_BUCKETS)
+        tx.append(DIM_OPERATOR, opening)
         return
     run_together(
         tx.spark,
@@ -105,46 +110,61 @@ def _set_aside_unlisted(tx: Transaction, changes: DataFrame, operators: DataFram
     tx.append(LICENSE_CHANGES_SET_ASIDE, lookup(changes, operators.select("operator_id"), "operator_id", "left_anti"))
 
 
-def add_new_operators(tx: Transaction, operators: DataFrame) -> None:
-    """Add the cleaned operators that the dimension lacks, with the changes that were set aside for them."""
-    new = materialize(operators.join(tx.read(DIM_OPERATOR).where("is_current"), "operator_id", "left_anti"))
-    if new.isEmpty():
-        return
-    versions = operator_versions(new, tx.read(LICENSE_CHANGES_SET_ASIDE))
-    last_key = _last_key(tx, DIM_OPERATOR, "operator_key")
-    tx.append(DIM_OPERATOR, sparse_keys(versions, _VERSION, "operator_key", last_key))
-    delete_matching(tx, LICENSE_CHANGES_SET_ASIDE, new.select("operator_id"))
+def _store_versions(tx: Transaction, touched: DataFrame, versions: DataFrame) -> None:
+    """Give some operators new histories, and verify those. Only the buckets that hold them are rewritten.
+
+    A version that keeps its start date keeps its key.
+    """
+    former = lookup(tx.read(DIM_OPERATOR), touched, "operator_id", "left_semi", even=True)
+    keyed = materialize(
+        sparse_keys(versions, _VERSION, "new_key", _last_key(tx, DIM_OPERATOR, "operator_key"))
+        .join(former.select(*_VERSION, "operator_key"), _VERSION, "left")
+        .withColumn("operator_key", F.coalesce("operator_key", "new_key"))
+        .drop("new_key")
+    )
+    tx.bucket(DIM_OPERATOR, "operator_id", _OPERATOR_BUCKETS)
+    run_together(
+        tx.spark,
+        partial(replace_matching, tx, DIM_OPERATOR, touched, keyed),
+        partial(require_none, "broken operator history", broken_versions(keyed, "operator_id", HISTORY_START)),
+    )
+
+
+def log_license_changes(tx: Transaction, changes: DataFrame) -> DataFrame:
+    """Add the changes that the log lacks, and return them."""
+    unseen = changes.distinct().join(tx.read(LICENSE_CHANGE_LOG).select("change_id"), "change_id", "left_anti")
+    return tx.append(LICENSE_CHANGE_LOG, unseen).scan(tx.spark)
+
+
+def merge_operator_register(tx: Transaction, operators: DataFrame, unlogged: DataFrame | None = None) -> None:
+    """Make the dimension what these cleaned operators, the logged changes and any ``unlogged`` ones would build.
+
+    Operators come, go or are restated as the register says; those whose history comes out the same are left alone.
+    """
+    logged = tx.read(LICENSE_CHANGE_LOG)
+    wanted = materialize(operator_versions(operators, logged if unlogged is None else stack([logged, unlogged])))
+    touched = materialize(multiset_diff(tx.read(DIM_OPERATOR), wanted, wanted.columns).select("operator_id").distinct())
+    if not touched.isEmpty():
+        _store_versions(tx, touched, lookup(wanted, touched, "operator_id", "left_semi", even=True))
+    tx.truncate(LICENSE_CHANGES_SET_ASIDE)
+    _set_aside_unlisted(tx, logged, operators)
 
 
 def merge_license_changes(tx: Transaction, changes: DataFrame) -> None:
     """Fold licence changes into the stored operator dimension, however late, often or disordered they come.
 
     The history of each operator with a new change is derived again from its first version and all its
-    logged changes. A version that keeps its start date keeps its key.
+    logged changes.
     """
-    unseen = changes.distinct().join(tx.read(LICENSE_CHANGE_LOG).select("change_id"), "change_id", "left_anti")
-    logged, last_key = run_together(
-        tx.spark, partial(tx.append, LICENSE_CHANGE_LOG, unseen), partial(_last_key, tx, DIM_OPERATOR, "operator_key")
-    )
-    new, stored = logged.scan(tx.spark), tx.read(DIM_OPERATOR)
+    new, stored = log_license_changes(tx, changes), tx.read(DIM_OPERATOR)
     if new.isEmpty():
         return
     touched = new.select("operator_id").distinct()
-    is_first = f"valid_from = DATE '{HISTORY_START}'"
-
-    def rebuild_touched() -> None:
-        theirs = lookup(stored, touched, "operator_id", "left_semi", even=True)
-        # A first version has the registered terms, unless a logged change overrules those from the start.
-        base = theirs.where(is_first).drop("operator_key", *VALIDITY)
-        versions = operator_versions(base, lookup(tx.read(LICENSE_CHANGE_LOG), touched, "operator_id", "left_semi"))
-        keyed = (
-            sparse_keys(versions, _VERSION, "new_key", last_key)
-            .join(theirs.select(*_VERSION, "operator_key"), _VERSION, "left")
-            .withColumn("operator_key", F.coalesce("operator_key", "new_key"))
-        )
-        replace_matching(tx, DIM_OPERATOR, touched, keyed.drop("new_key"))
-
-    run_together(tx.spark, rebuild_touched, partial(_set_aside_unlisted, tx, new, stored.where(is_first)))
+    # A first version has the registered terms, unless a logged change overrules those from the start.
+    firsts = stored.where(f"valid_from = DATE '{HISTORY_START}'").drop("operator_key", *VALIDITY)
+    base = lookup(firsts, touched, "operator_id", "left_semi", even=True)
+    versions = operator_versions(base, lookup(tx.read(LICENSE_CHANGE_LOG), touched, "operator_id", "left_semi"))
+    run_together(tx.spark, partial(_store_versions, tx, touched, versions), partial(_set_aside_unlisted, tx, new, base))
 
 
 def _registered_facilities(facilities: DataFrame) -> DataFrame:
@@ -158,15 +178,28 @@ def write_dim_facility(tx: Transaction, facilities: DataFrame) -> None:
     tx.replace(DIM_FACILITY, dense_keys(_registered_facilities(facilities), ["facility_id"], "facility_key"))
 
 
-def _with_next_facility_keys(tx: Transaction, rows: DataFrame) -> DataFrame:
-    return dense_keys(rows, ["facility_id"], "facility_key", _last_key(tx, DIM_FACILITY, "facility_key"))
+def _store_facilities(tx: Transaction, touched: DataFrame, rows: DataFrame) -> None:
+    """Put the rows in place of the touched facilities. Those without a facility_key get the next ones."""
+    new = rows.where("facility_key IS NULL").drop("facility_key")
+    inserted = dense_keys(new, ["facility_id"], "facility_key", _last_key(tx, DIM_FACILITY, "facility_key"))
+    replace_matching(tx, DIM_FACILITY, touched, inserted.unionByName(rows.where("facility_key IS NOT NULL")))
 
 
-def add_new_facilities(tx: Transaction, facilities: DataFrame) -> None:
-    """Add the landed facilities that the dimension lacks."""
-    new = materialize(facilities.join(tx.read(DIM_FACILITY), "facility_id", "left_anti"))
-    if not new.isEmpty():
-        tx.append(DIM_FACILITY, _with_next_facility_keys(tx, _registered_facilities(new)))
+def merge_facility_register(tx: Transaction, facilities: DataFrame) -> None:
+    """Add, restate and remove facilities as the landed register says. A merged change still outranks it."""
+    stored, registered = tx.read(DIM_FACILITY), _registered_facilities(facilities)
+    changed = (
+        stored.where("change_id IS NOT NULL")
+        .join(facilities.selectExpr("facility_id", "true AS listed"), "facility_id", "left")
+        .withColumn("action", F.expr("if(listed, 'overwritten', 'inserted')"))
+        .select(*registered.columns)
+    )
+    wanted = registered.join(changed, "facility_id", "left_anti").unionByName(changed)
+    touched = materialize(multiset_diff(stored, wanted, wanted.columns).select("facility_id").distinct())
+    if not touched.isEmpty():
+        restated = wanted.join(touched, "facility_id", "left_semi")
+        keyed = restated.join(stored.select("facility_id", "facility_key"), "facility_id", "left")
+        _store_facilities(tx, touched, materialize(keyed))
 
 
 def merge_facility_changes(tx: Transaction, changes: DataFrame) -> None:
@@ -179,9 +212,8 @@ def merge_facility_changes(tx: Transaction, changes: DataFrame) -> None:
         .withColumn("action", F.expr("if(action <> 'inserted', 'overwritten', 'inserted')"))
         .drop("applied")
     )
-    inserted = _with_next_facility_keys(tx, updates.where("facility_key IS NULL").drop("facility_key"))
-    keyed = inserted.unionByName(updates.where("facility_key IS NOT NULL"))
-    replace_matching(tx, DIM_FACILITY, updates.select("facility_id"), keyed)
+    if not updates.isEmpty():
+        _store_facilities(tx, updates.select("facility_id"), updates)
 
 
 def write_entity_dimensions(tx: Transaction, landing: Landing) -> None:

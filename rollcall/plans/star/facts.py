@@ -16,10 +16,10 @@ from rollcall.operators.groups import flag_repeats
 from rollcall.operators.history import covering_a_month_start
 from rollcall.operators.joins import lookup
 from rollcall.operators.keys import dense_keys
+from rollcall.operators.mutations import multiset_diff
 from rollcall.parallel import run_together
 from rollcall.plans.arrivals import in_months
 from rollcall.plans.cleaning import typed_claims, typed_enrollment
-from rollcall.plans.licenses import with_terms_in_force
 from rollcall.plans.program import CLAIM_GRAIN, ENROLLMENT_GRAIN, HISTORY_START, IS_IMPOSSIBLE, RATE_CARD
 from rollcall.plans.star.dimensions import extend_dim_date
 from rollcall.plans.star.tables import (
@@ -35,24 +35,38 @@ from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Snapshot, Transaction
 
 _CLAIM_MEASURES = ("claimed_children", "claim_amount", "claim_status")
+_VERSION_KEYS = ("operator_key", "region_key")
 
 
-def _with_shared_keys(rows: DataFrame, month: str, star: Snapshot, versions: DataFrame, source: DataFrame) -> DataFrame:
+def _facility_spans(star: Snapshot, fact: str) -> DataFrame:
+    """Each facility with the keys that its operator gives to the fact's rows, and the dates between which it does."""
+    versions = star.read(DIM_OPERATOR).select("operator_id", "operator_key", "region", "valid_from", "valid_to")
+    if fact == FACT_ENROLLMENT:
+        versions = lookup(versions, star.read(DIM_REGION), "region", "left")
+    facilities = star.read(DIM_FACILITY).select("facility_id", "facility_key", "operator_id")
+    return lookup(facilities, covering_a_month_start(versions).drop("region"), "operator_id", "left").drop("operator_id")
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rows joined by facility would make a file per task and month. This gathers small months and splits large ones."""
+    return rows.hint("rebalance", "date_key")
+
+
+def _with_shared_keys(rows: DataFrame, month: str, star: Snapshot, fact: str, source: DataFrame) -> DataFrame:
     """Add date_key, facility_key and the key columns of the operator version in force in the month.
 
     Facilities meet their operators' versions first, so the many fact rows take one join for both.
     """
     # The calendar bounds the date dimension.
     dates = F.broadcast(star.read(DIM_DATE).selectExpr(f"claim_month AS {month}", "date_key"))
-    facilities = star.read(DIM_FACILITY).select("facility_id", "facility_key", "operator_id")
-    spans = materialize(lookup(facilities, covering_a_month_start(versions), "operator_id", "left").drop("operator_id"))
+    spans = materialize(_facility_spans(star, fact))
 
     # A row outside the history still needs its facility key, so it matches the first span and then
     # gives up that span's operator keys.
     in_span = f"valid_from IS NULL OR greatest(month_start, DATE '{HISTORY_START}') BETWEEN valid_from AND valid_to"
     dated = rows.join(dates, month, "left").withColumn("month_start", first_day())
     keyed = lookup(dated, spans, "facility_id", "left", where=in_span, skew_from=source)
-    version_keys = (name for name in versions.columns if name.endswith("_key"))
+    version_keys = (key for key in _VERSION_KEYS if key in spans.columns)
     return keyed.withColumns({key: F.expr(f"if(month_start >= valid_from, {key}, NULL)") for key in version_keys})
 
 
@@ -63,9 +77,9 @@ def flagged_claims(claims: DataFrame) -> DataFrame:
 
 
 def _claims_fact_rows(claims: DataFrame, flagged: DataFrame, star: Snapshot) -> DataFrame:
-    versions = star.read(DIM_OPERATOR).select("operator_id", "operator_key", "valid_from", "valid_to")
-    keyed = _with_shared_keys(flagged, "claim_month", star, versions, claims)
-    return keyed.select("claim_id", "operator_key", "facility_key", "date_key", *_CLAIM_MEASURES, "is_duplicate_grain")
+    keyed = _with_shared_keys(flagged, "claim_month", star, FACT_CLAIMS, claims)
+    keys = ("operator_key", "facility_key", "date_key")
+    return _by_month(keyed.select("claim_id", *keys, *_CLAIM_MEASURES, "is_duplicate_grain"))
 
 
 def write_claims_fact(tx: Transaction, claims: DataFrame, flagged: DataFrame) -> None:
@@ -90,27 +104,28 @@ def _write_dim_age_band(tx: Transaction) -> None:
     tx.replace(DIM_AGE_BAND, tx.spark.sql(f"VALUES {bands} AS bands(age_band_key, age_band, monthly_rate)").coalesce(1))
 
 
-def _write_dim_region(tx: Transaction) -> None:
-    regions = dense_keys(tx.read(DIM_OPERATOR).select("region").dropna().distinct(), ["region"], "region_key")
-    tx.replace(DIM_REGION, regions)
+def _extend_dim_region(tx: Transaction) -> None:
+    """Add the operators' regions that the region dimension lacks."""
+    tx.create(DIM_REGION, {"region_key": "bigint", "region": "string"})
+    known = tx.read(DIM_REGION)
+    new = tx.read(DIM_OPERATOR).select("region").dropna().distinct().join(known, "region", "left_anti")
+    tx.append(DIM_REGION, dense_keys(new, ["region"], "region_key", known.count()))
 
 
 def write_enrollment_fact(tx: Transaction, enrollment: DataFrame) -> None:
     """Build the enrollment fact on the stored dimensions, together with the age band and region dimensions."""
     measures = ("enrolled_count", "subsidized_count")
     typed = typed_enrollment(enrollment).select("enrollment_id", *ENROLLMENT_GRAIN, *measures)
+    tx.drop(DIM_REGION)
     flagged, *_ = run_together(
         tx.spark,
         partial(flag_repeats, typed, ENROLLMENT_GRAIN, "is_duplicate_grain"),
-        partial(_write_dim_region, tx),
+        partial(_extend_dim_region, tx),
         partial(_write_dim_age_band, tx),
         partial(extend_dim_date, tx, enrollment, "enrollment_month"),
     )
-    versions = lookup(tx.read(DIM_OPERATOR), tx.read(DIM_REGION), "region", "left").select(
-        "operator_id", "operator_key", "region_key", "valid_from", "valid_to"
-    )
     rows = (
-        _with_shared_keys(flagged, "enrollment_month", tx, versions, enrollment)
+        _with_shared_keys(flagged, "enrollment_month", tx, FACT_ENROLLMENT, enrollment)
         .join(F.broadcast(tx.read(DIM_AGE_BAND)), "age_band", "left")
         .selectExpr(
             "enrollment_id",
@@ -124,25 +139,38 @@ def write_enrollment_fact(tx: Transaction, enrollment: DataFrame) -> None:
             "is_duplicate_grain",
         )
     )
-    tx.replace(FACT_ENROLLMENT, rows, "date_key")
+    tx.replace(FACT_ENROLLMENT, _by_month(rows), "date_key")
     require_same_count(FACT_ENROLLMENT, enrollment, tx.read(FACT_ENROLLMENT))
 
 
-def rekey_fact(tx: Transaction, fact: str, versions_before: DataFrame) -> None:
-    """After a merge of licence changes, point the fact rows whose month has another version at that one."""
-    span = ["operator_key", "valid_from", "valid_to"]
-    versions, rows_before = tx.read(DIM_OPERATOR), tx.read(fact)
-    reshaped = versions_before.join(versions, span, "left_anti").select("operator_key", "operator_id")
-    months = lookup(rows_before.select("operator_key", "date_key"), reshaped, "operator_key").distinct()
-    successors = versions.selectExpr("operator_id", "operator_key AS new_key", "valid_from", "valid_to")
-    moved = with_terms_in_force(months, successors).where("new_key <> operator_key")
-    moves = materialize(moved.select("operator_key", "date_key", "new_key"))
+def rekey_fact(tx: Transaction, fact: str, before: Snapshot) -> None:
+    """After the dimensions have changed, give each fact row the keys that its facility and month lead to now.
+
+    Only months with a row whose keys differ are rewritten. A row that had no facility key cannot get one here,
+    since it does not hold the facility's id; reloading its month does that.
+    """
+    if fact == FACT_ENROLLMENT:
+        _extend_dim_region(tx)
+    versions, rows_before, spans = tx.read(DIM_OPERATOR), tx.read(fact), materialize(_facility_spans(tx, fact))
+    version_keys = [key for key in _VERSION_KEYS if key in spans.columns]
+    keys, on = ["facility_key", *version_keys], ["facility_key", "date_key"]
+    reshaped = multiset_diff(_facility_spans(before, fact), spans, spans.columns).select("facility_key").distinct()
+    listed = tx.read(DIM_FACILITY).selectExpr("facility_key", "facility_key AS new_facility_key")
+    months = (
+        lookup(rows_before.select(*keys, "date_key"), materialize(reshaped), "facility_key", "left_semi")
+        .distinct()
+        .join(listed, "facility_key", "left")
+        .withColumn("month_start", first_day())
+    )
+    in_force = spans.selectExpr("facility_key", "valid_from", "valid_to", *(f"{key} AS new_{key}" for key in version_keys))
+    resolved = lookup(months, in_force, "facility_key", "left", where="month_start BETWEEN valid_from AND valid_to", even=True)
+    moved = resolved.where(" OR ".join(f"NOT {key} <=> new_{key}" for key in keys))
+    moves = materialize(moved.selectExpr(*on, f"struct({', '.join(f'new_{key} AS {key}' for key in keys)}) AS new"))
 
-    on = ["operator_key", "date_key"]
-    affected = tx.take_out(fact, lambda stored: lookup(stored, moves, on, "left_semi"))
+    affected = tx.take_out(fact, lambda stored: lookup(stored, moves, on, "left_semi", null_safe=True))
     if affected is not None:
-        rekeyed = lookup(affected, moves, on, "left").withColumn("operator_key", F.coalesce("new_key", "operator_key"))
-        tx.append(fact, rekeyed.drop("new_key"))
+        new_keys = {key: F.expr(f"if(new IS NULL, {key}, new.{key})") for key in keys}
+        tx.append(fact, _by_month(lookup(affected, moves, on, "left", null_safe=True).withColumns(new_keys).drop("new")))
 
     dangling = tx.read(fact).select("operator_key").dropna().distinct().join(versions, "operator_key", "left_anti")
     run_together(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import moment, month_label, quarter_label
 from rollcall.functions.numbers import ratio, total_money
 from rollcall.operators.groups import stack
-from rollcall.plans.arrivals import find_arrivals, in_months, landed_between
+from rollcall.operators.joins import lookup
+from rollcall.plans.arrivals import find_arrivals, in_months, landed_between, months_claimed_by, register_changes
 from rollcall.plans.cleaning import approved_claims, clean_operators, with_operator_id
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
@@ -16,6 +17,7 @@ from rollcall.storage.warehouse import Warehouse
 
 FUNDING_SUMMARY = "funding_summary"
 
+_REGISTER = "funding_summary_register"
 _BOOKMARK = "funding_summary_bookmark"
 
 
@@ -48,14 +50,17 @@ def _funding_by_region_and_month(landing: Landing, claims: DataFrame, is_new: Co
     )
 
 
-def _summarise_arrivals(warehouse: Warehouse, landing: Landing, landed_before: datetime | None = None) -> None:
+def _summarise_arrivals(warehouse: Warehouse, landing: Landing, new_from: datetime, landed_before: datetime | None) -> None:
+    regions = clean_operators(landing.operators, landing.region_aliases).select("operator_id", "region")
+    register = lookup(landing.facilities.select("facility_id", "operator_id"), regions, "operator_id")
     with warehouse.transaction(f"REFRESH {FUNDING_SUMMARY}", only_if_changed=True) as tx:
         bookmark = tx.marks.get(_BOOKMARK) if FUNDING_SUMMARY in tx.tables else None
         arrivals = find_arrivals(landing.claims, bookmark, landed_before)
-        months = arrivals.changed_months - {None}
-        claims = approved_claims(landed_between(landing.claims, None, arrivals.end).where(in_months(months)))
-        is_new = F.col("_loaded_at") >= moment(arrivals.start or datetime.min) if bookmark else F.lit(False)
-        summary = _funding_by_region_and_month(landing, claims, is_new)
+        landed, months = landed_between(landing.claims, None, arrivals.end), arrivals.changed_months - {None}
+        if (moved := register_changes(tx, _REGISTER, register)) is not None:
+            months |= months_claimed_by(approved_claims(landed), moved)
+        claims = approved_claims(landed.where(in_months(months)))
+        summary = _funding_by_region_and_month(landing, claims, F.col("_loaded_at") >= moment(new_from))
         tx.create(FUNDING_SUMMARY, dict(summary.dtypes), "date_key")
         if months:
             tx.replace_partitions(FUNDING_SUMMARY, summary, months)
@@ -68,14 +73,14 @@ def funding_summary_refresh(
 ) -> DataFrame:
     """Refresh the stored summary of approved funding by region and month from newly landed claims.
 
-    Only the months that new claims are for are computed and written again, and ``refreshed`` marks
-    the rows that those claims count in. If ``out_dir`` has no summary yet, one is first built from the
-    claims landed before ``first_build_before``.
+    Only the months that new claims are for are computed and written again, and those claimed by a facility
+    whose listing, operator or region has changed. If ``out_dir`` has no summary yet, one is first built from
+    the claims landed before ``first_build_before``. ``refreshed`` marks the rows that later claims count in.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
     if not warehouse.has(FUNDING_SUMMARY):
-        _summarise_arrivals(warehouse, landing, first_build_before)
-    _summarise_arrivals(warehouse, landing)
+        _summarise_arrivals(warehouse, landing, first_build_before, landed_before=first_build_before)
+    _summarise_arrivals(warehouse, landing, first_build_before, landed_before=None)
     return warehouse.read(FUNDING_SUMMARY).drop("date_key")
 
 

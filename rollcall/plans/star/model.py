@@ -1,5 +1,7 @@
 """Steps that keep the dimensions and the facts consistent with each other, because they share keys."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.parallel import run_together
 from rollcall.plans.cleaning import clean_operators
 from rollcall.plans.star.dimensions import (
-    add_new_facilities,
-    add_new_operators,
     extend_dim_date,
+    log_license_changes,
+    merge_facility_register,
     merge_license_changes,
+    merge_operator_register,
     verify_dimensions,
     write_entity_dimensions,
 )
@@ -20,13 +23,25 @@ from rollcall.sources.landing import Landing
 from rollcall.storage.warehouse import Transaction, Warehouse
 
 
+@contextmanager
+def facts_in_step(tx: Transaction) -> Iterator[None]:
+    """Once the block has changed the operator or facility dimension, re-point whichever facts are stored."""
+    before = tx.frozen()
+    yield
+    if any(tx.tables.get(name) != before.tables.get(name) for name in (DIM_OPERATOR, DIM_FACILITY)):
+        run_together(tx.spark, *(partial(rekey_fact, tx, fact, before) for fact in FACTS if fact in tx.tables))
+
+
 def apply_license_changes(tx: Transaction, changes: DataFrame) -> None:
     """Merge licence changes into the operator dimension, and re-point whichever facts are stored."""
-    before = tx.tables[DIM_OPERATOR]
-    merge_license_changes(tx, changes)
-    if tx.tables[DIM_OPERATOR] != before:
-        rekeyings = [partial(rekey_fact, tx, fact, before.scan(tx.spark)) for fact in FACTS if fact in tx.tables]
-        run_together(tx.spark, partial(verify_dimensions, tx), *rekeyings)
+    with facts_in_step(tx):
+        merge_license_changes(tx, changes)
+
+
+def update_dim_operator(tx: Transaction, landing: Landing) -> None:
+    """Merge the landed register and its licence changes into the stored operator dimension."""
+    log_license_changes(tx, landing.license_changes)
+    merge_operator_register(tx, clean_operators(landing.operators, landing.region_aliases))
 
 
 def update_entity_dimensions(tx: Transaction, landing: Landing) -> None:
@@ -34,12 +49,9 @@ def update_entity_dimensions(tx: Transaction, landing: Landing) -> None:
     if not {DIM_OPERATOR, DIM_FACILITY} <= tx.tables.keys():
         write_entity_dimensions(tx, landing)
         return
-    run_together(
-        tx.spark,
-        partial(add_new_operators, tx, clean_operators(landing.operators, landing.region_aliases)),
-        partial(add_new_facilities, tx, landing.facilities),
-    )
-    apply_license_changes(tx, landing.license_changes)
+    with facts_in_step(tx):
+        update_facilities = partial(merge_facility_register, tx, landing.facilities)
+        run_together(tx.spark, partial(update_dim_operator, tx, landing), update_facilities)
 
 
 def write_star(tx: Transaction, landing: Landing) -> None:

@@ -6,13 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import as_date_key, moment, month_label
-from rollcall.operators.joins import lookup
+from rollcall.functions.dates import moment, month_label
 from rollcall.parallel import run_together
-from rollcall.plans.arrivals import find_arrivals, landed_between
+from rollcall.plans.arrivals import find_arrivals, landed_between, months_claimed_by
 from rollcall.plans.licenses import with_terms_in_force
-from rollcall.plans.program import CLAIM_GRAIN
-from rollcall.plans.star.dimensions import licensed_facilities
 from rollcall.plans.star.facts import reload_claim_months
 from rollcall.plans.star.model import apply_license_changes, update_entity_dimensions, write_star
 from rollcall.plans.star.tables import DIM_FACILITY, DIM_OPERATOR, FACT_CLAIMS, FACT_CLAIMS_REFRESHED
@@ -22,28 +19,29 @@ from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Snapshot, Transaction, Warehouse
 
 
-def _months_of_moved_facilities(claims: DataFrame, then: Snapshot, now: Snapshot) -> set[int | None]:
-    """The months claimed by facilities that have become listed since, or have got another listed operator."""
-    if all(then.tables[name] == now.tables[name] for name in (DIM_OPERATOR, DIM_FACILITY)):
+def months_of_new_facilities(claims: DataFrame, then: Snapshot, now: Snapshot) -> set[int | None]:
+    """The months claimed by facilities that have got their key since, and whose fact rows therefore lack it."""
+    if then.tables[DIM_FACILITY] == now.tables[DIM_FACILITY]:
         return set()
-    moved = materialize(licensed_facilities(now).subtract(licensed_facilities(then)).select("facility_id"))
-    if moved.isEmpty():
-        return set()
-    theirs = lookup(claims.select(*CLAIM_GRAIN), moved, "facility_id", "left_semi")
-    # The calendar bounds the date keys.
-    return {month for (month,) in theirs.select(as_date_key("claim_month")).distinct().collect()}
+    new = now.read(DIM_FACILITY).join(then.read(DIM_FACILITY), "facility_key", "left_anti")
+    return months_claimed_by(claims, materialize(new.select("facility_id")))
+
+
+def is_refreshable(star: Snapshot) -> bool:
+    return FACT_CLAIMS in star.tables and FACT_CLAIMS_REFRESHED in star.marks
 
 
-def _build_fact(tx: Transaction, landing: Landing) -> None:
+def build_refreshable_star(tx: Transaction, landing: Landing) -> None:
+    """Build the star, and note which claims it stands on."""
     arrivals, _ = run_together(tx.spark, partial(find_arrivals, landing.claims, None), partial(write_star, tx, landing))
     tx.marks[FACT_CLAIMS_REFRESHED] = {"bookmark": arrivals.bookmark, "version": tx.version}
 
 
-def _refresh_fact(warehouse: Warehouse, tx: Transaction, claims: DataFrame) -> set[int | None]:
+def refresh_claims_fact(warehouse: Warehouse, tx: Transaction, claims: DataFrame) -> set[int | None]:
     """Reload the months that are out of date, and return them."""
     state = tx.marks[FACT_CLAIMS_REFRESHED]
     arrivals = find_arrivals(claims, state["bookmark"])
-    months = arrivals.changed_months | _months_of_moved_facilities(claims, warehouse.snapshot(state["version"]), tx)
+    months = arrivals.changed_months | months_of_new_facilities(claims, warehouse.snapshot(state["version"]), tx)
     if months:
         reload_claim_months(tx, claims, months)
     tx.marks[FACT_CLAIMS_REFRESHED] = {"bookmark": arrivals.bookmark, "version": tx.version}
@@ -54,23 +52,23 @@ def _refresh_fact(warehouse: Warehouse, tx: Transaction, claims: DataFrame) -> s
 def fact_claims_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_build_before: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
-    """Bring the stored star up to date with new claims, operators, facilities and licence changes.
+    """Bring the stored star up to date with new claims, changed registers and licence changes.
 
     Only the months that these touch are written again, including those of claims that came before
     their facility did. If ``out_dir`` has no fact that this job keeps, one is first built from the claims
     landed before ``first_build_before``. Returns the totals per month, and whether this run reloaded it.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    is_first_run = not warehouse.has(FACT_CLAIMS) or FACT_CLAIMS_REFRESHED not in warehouse.snapshot().marks
+    is_first_run = not is_refreshable(warehouse.snapshot())
     if is_first_run:
         with warehouse.transaction("BUILD star") as tx:
             early = landed_between(landing.claims, None, first_build_before)
-            _build_fact(tx, landing.with_tables(raw_subsidy_claims=early))
+            build_refreshable_star(tx, landing.with_tables(raw_subsidy_claims=early))
 
     with warehouse.transaction("REFRESH star") as tx:
         if not is_first_run:
             update_entity_dimensions(tx, landing)
-        reloaded = _refresh_fact(warehouse, tx, landing.claims)
+        reloaded = refresh_claims_fact(warehouse, tx, landing.claims)
     return (
         tx.read(FACT_CLAIMS)
         .groupBy("date_key")

@@ -5,6 +5,7 @@ and reporting tools. With any other prefix they last as long as the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import ratio_sql, total_prorated_sql
 from rollcall.plans.program import IS_APPROVED, PERSISTENT_MONTHS
@@ -77,10 +78,11 @@ def capacity_audit_view(
 ) -> DataFrame:
     """Publish the compliance view: persistent breaches of the capacity in force at the time.
 
-    An operator appears once for each capacity that it breached persistently. The star is built first
-    if ``out_dir`` has none.
+    An operator appears once for each capacity that it breached persistently, the greatest excess value
+    first. The star is built first if ``out_dir`` has none.
     """
-    return publish_capacity_audit(open_star(spark, data_dir, out_dir), view_prefix, min_months)
+    audit = publish_capacity_audit(open_star(spark, data_dir, out_dir), view_prefix, min_months)
+    return audit.orderBy(F.desc("est_excess_value"), "operator_id", "capacity_in_force")
 
 
 @job
@@ -89,6 +91,7 @@ def funding_by_region_view(
 ) -> DataFrame:
     """Publish the policy view: approved funding, and funding per child, by region.
 
-    The star is built first if ``out_dir`` has none.
+    The best-funded region comes first. The star is built first if ``out_dir`` has none.
     """
-    return publish_funding_by_region(open_star(spark, data_dir, out_dir), view_prefix)
+    funding = publish_funding_by_region(open_star(spark, data_dir, out_dir), view_prefix)
+    return funding.orderBy(F.desc("total_funding"), "region")

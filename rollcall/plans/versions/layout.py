@@ -1,4 +1,4 @@
-"""How landing tables are stored: arranged by month, shared with clones, and kept beyond a drop."""
+"""How landing tables are stored: arranged by month, and shared with clones."""
 
 import logging
 from functools import partial
@@ -11,7 +11,8 @@ from rollcall.operators.groups import stack, stack_labelled
 from rollcall.parallel import run_together
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import CLAIMS, FEEDS, OPERATORS
+from rollcall.sources.schemas import CLAIMS, FEEDS
+from rollcall.storage.files import file_count
 from rollcall.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ def clustered_month_read(
     """
     stored = store_claims_by_month(Warehouse(spark, out_dir), Landing(spark, data_dir).claims)
     candidates = stored.read(CLAIMS.table, [month_to_key(month)])
-    files_read, files_stored = len(candidates.inputFiles()), len(stored.read(CLAIMS.table).inputFiles())
+    files_read, files_stored = file_count(candidates), file_count(stored.read(CLAIMS.table))
     log.info("the claims of %s are read from %d of %d stored files", month, files_read, files_stored)
     return candidates.where(F.col("claim_month") == month).selectExpr(
         *CLAIMS.columns, "_source_file AS source_file", "_loaded_at AS loaded_at"
@@ -62,24 +63,3 @@ def clone_isolation(
         for feed in FEEDS
     }
     return stack_labelled("table_name", counts).groupBy("table_name").agg(*(F.sum(side).alias(side) for side in sides))
-
-
-@job
-def dropped_table_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery from a dropped table: store the operators, drop them, and bring them back.
-
-    Returns one row per step, with the rows that the table had after it; null while it was gone.
-    """
-    warehouse, table = Warehouse(spark, out_dir), OPERATORS.table
-    with warehouse.transaction(f"CREATE {table}") as created:
-        created.replace(table, Landing(spark, data_dir).operators)
-    with warehouse.transaction(f"DROP {table}") as dropped:
-        dropped.drop(table)
-    steps = {"created": created, "dropped": dropped, "recovered": warehouse.undrop(table)}
-
-    def size(state: Snapshot) -> DataFrame:
-        if table in state.tables:
-            return state.read(table).selectExpr("count(*) AS row_count", "count(licensed_capacity) AS capacities")
-        return spark.sql("SELECT bigint(NULL) AS row_count")
-
-    return stack_labelled("step", {step: size(warehouse.snapshot(state.version)) for step, state in steps.items()})

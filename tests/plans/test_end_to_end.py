@@ -31,6 +31,11 @@ def test_a_restart_resumes_after_the_last_finished_layer_and_new_files_flow_thro
     assert [past.statement.split()[0] for past in warehouse.history()] == ["EXPOSE", "BUILD", "LOAD"]
     assert values_of(warehouse.read(QUARANTINE), "rejected_record") == ["ragged"]
 
+    before = warehouse.snapshot()
+    uploads.append(upload(5, "april.csv", claim_line("C4", 1, month="2026-04")))
+    files_to_audit(spark, write_tables(tmp_path / "in", stage_files=uploads), out_dir)
+    assert rewritten(FACT_CLAIMS, before, warehouse.snapshot()) == {202604}
+
     raised = upload(4, "operators.csv", operator_line("OP1", 12), feed=OPERATORS)
     assert files_to_audit(spark, write_tables(tmp_path / "in", stage_files=[*uploads, raised]), out_dir).isEmpty()
 
