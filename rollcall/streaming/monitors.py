@@ -2,30 +2,36 @@
 
 Each job watches ``inbox_dir`` for Parquet files, or without one the landed table, and keeps
 its tables and its checkpoint in ``out_dir``. There is no watermark: in an audit no row is too late.
+Rows that a corrected file withdraws from a landed table are taken back, and a change in the registers is followed.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import as_date_key, date_key_of, month_index
-from rollcall.operators.groups import repeated_keys, stack, top_per_group
+from rollcall.operators.checks import require_none
+from rollcall.operators.groups import fingerprint, repeated_keys, stack, top_per_group
 from rollcall.operators.joins import lookup
 from rollcall.operators.mutations import replace_matching
-from rollcall.parallel import run_together
-from rollcall.plans.audit.months import judge_in_force, monthly_claims
-from rollcall.plans.cleaning import typed_enrollment, within_history
+from rollcall.plans.audit.months import judge_in_force
+from rollcall.plans.cleaning import clean_operators, typed_claims, typed_enrollment, with_operator_id, within_history
 from rollcall.plans.licenses import license_history
 from rollcall.plans.program import CLAIM_GRAIN, IS_IMPOSSIBLE, LICENSE_TERMS
 from rollcall.plans.star.builds import dim_operator_initial
-from rollcall.plans.star.model import apply_license_changes
+from rollcall.plans.star.dimensions import merge_operator_register
+from rollcall.plans.star.model import apply_license_changes, facts_in_step
 from rollcall.plans.star.tables import DIM_OPERATOR
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import CLAIMS, ENROLLMENT
+from rollcall.sources.schemas import CLAIMS, ENROLLMENT, FACILITIES, OPERATORS
 from rollcall.storage.columns import Schema, text_columns
-from rollcall.storage.scratch import materialize
+from rollcall.storage.scratch import materialize, scratch_scope
 from rollcall.storage.warehouse import Transaction, Warehouse
-from rollcall.streaming.runner import open_inbox, run_stream
+from rollcall.streaming.inbox import Inbox, open_inbox
+from rollcall.streaming.runner import run_stream
 
 BREACH_MONTHS = "breach_months"
 DUPLICATE_ALERTS = "duplicate_alerts"
@@ -51,15 +57,62 @@ _ALERT_SCHEMA = {
 }
 
 
-def _with_table(spark: SparkSession, out_dir: str | None, table: str, schema: Schema) -> Warehouse:
-    """The warehouse, in which the table exists even before the first batch.
+@dataclass(frozen=True)
+class _Stream:
+    name: str
+    rows: DataFrame
+    apply_batch: Callable[[Transaction, DataFrame], None]
+
 
-    A table with a date_key is stored by month, so that a batch rewrites only the months that it changes.
+def _prepare(warehouse: Warehouse, stream: str, table: str, schema: Schema, *registers: DataFrame) -> str:
+    """Make sure that the table exists, and return the name under which the stream keeps its checkpoint.
+
+    What a stream has counted holds only for the ``registers`` that it looked its rows up in. If those have changed,
+    the table is emptied and the stream gets a new name, so that it starts over. A table with a date_key is stored
+    by month, so that a batch rewrites only the months that it changes.
     """
-    warehouse = Warehouse(spark, out_dir)
+    basis = [fingerprint(register) for register in registers]
     with warehouse.transaction(f"CREATE {table}", only_if_changed=True) as tx:
         tx.create(table, schema, "date_key" if "date_key" in schema else None)
-    return warehouse
+        former_basis, restarts = tx.marks.get(f"{stream}_basis", (basis, 0))
+        if former_basis != basis:
+            tx.truncate(table)
+            restarts += 1
+        tx.marks[f"{stream}_basis"] = [basis, restarts]
+    return f"{stream}_{restarts}" if restarts else stream
+
+
+def _follow(
+    warehouse: Warehouse,
+    data_dir: str,
+    table: str,
+    registers: Sequence[str],
+    plan: Callable[[Landing, Inbox], _Stream],
+    inbox_dir: str | None,
+    every: str | None,
+) -> None:
+    """Run the stream that ``plan`` makes of a table, and plan it anew whenever the files of a register change."""
+    spark, is_finished = warehouse.spark, False
+
+    def register_states(landing: Landing) -> list:
+        return [landing.state(name) for name in registers if every]
+
+    def carry_on() -> bool:
+        now = Landing(spark, data_dir)
+        inbox.take_in(now)
+        return register_states(now) == planned_on
+
+    while not is_finished:
+        landing = Landing(spark, data_dir)
+        planned_on, inbox = register_states(landing), open_inbox(landing, table, warehouse, inbox_dir)
+        with scratch_scope(spark):
+            stream = plan(landing, inbox)
+            is_finished = run_stream(stream.rows, warehouse, stream.name, stream.apply_batch, every, carry_on)
+
+
+def _net_sum(column: str) -> str:
+    """SQL for a sum over rows that come and go. It is null again once the last value has been withdrawn."""
+    return f"if(sum(_copies) FILTER (WHERE {column} IS NOT NULL) > 0, sum(_copies * {column}), NULL)"
 
 
 @job
@@ -75,27 +128,41 @@ def stream_breach_monitor(
     Spark's state holds one running total per operator and month. Each total that a batch changes is
     judged again, so a correction that brings a month back within capacity takes it off the list.
     """
-    landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, BREACH_MONTHS, _BREACH_SCHEMA)
-    inbox, versions = run_together(
-        spark,
-        lambda: open_inbox(landing, CLAIMS.table, warehouse, inbox_dir),
-        lambda: materialize(license_history(landing)),
-    )
+    warehouse = Warehouse(spark, out_dir)
 
-    def judge(tx: Transaction, batch: DataFrame) -> None:
-        changed = materialize(batch, spark)
-        breaches = judge_in_force(changed, versions).where("excess > 0").withColumnRenamed("excess", "excess_children")
-        months = changed.select("operator_id", "claim_month")
-        replace_matching(tx, BREACH_MONTHS, months, breaches.select(*_BREACH_SCHEMA))
+    def plan(landing: Landing, inbox: Inbox) -> _Stream:
+        owners = landing.facilities.select("facility_id", "operator_id").where("operator_id IS NOT NULL")
+        versions = materialize(license_history(landing))
+
+        def judge(tx: Transaction, batch: DataFrame) -> None:
+            changed = materialize(batch, spark)
+            judged = judge_in_force(changed, versions).withColumnRenamed("excess", "excess_children")
+            breaches = judged.where("excess_children > 0").select(*_BREACH_SCHEMA)
+            replace_matching(tx, BREACH_MONTHS, changed.select("operator_id", "claim_month"), breaches)
+
+        claims = typed_claims(within_history(inbox.stream(every)))
+        measures = claims.select(*CLAIM_GRAIN, "claimed_children", "claim_amount", "_copies")
+        totals = (
+            with_operator_id(measures, owners, skew_from=inbox.backlog())
+            .groupBy("operator_id", "claim_month")
+            .agg(
+                F.expr("sum(_copies) AS claim_rows"),
+                F.expr(f"{_net_sum('claimed_children')} AS children_claimed"),
+                F.expr(f"CAST({_net_sum('claim_amount')} AS decimal(22,2)) AS amount_claimed"),
+            )
+        )
+        name = _prepare(warehouse, "breach_monitor", BREACH_MONTHS, _BREACH_SCHEMA, owners, versions)
+        return _Stream(name, totals, judge)
 
-    totals = monthly_claims(within_history(inbox.stream(every)), landing.facilities, skew_from=inbox.backlog())
-    run_stream(totals, warehouse, "breach_monitor", judge, every)
+    registers = (FACILITIES.table, OPERATORS.table, "license_changes")
+    _follow(warehouse, data_dir, CLAIMS.table, registers, plan, inbox_dir, every)
     return warehouse.read(BREACH_MONTHS).drop("date_key")
 
 
 def _alerts(sightings: DataFrame) -> DataFrame:
     """The facility months that have several claim ids, with the two that landed first."""
-    claims = sightings.groupBy(*CLAIM_GRAIN, "claim_id").agg(F.expr("min(landed_at) AS landed_at"))
+    standing = sightings.where("copies > 0")
+    claims = standing.groupBy(*CLAIM_GRAIN, "claim_id").agg(F.expr("min(landed_at) AS landed_at"))
     first_two = top_per_group(claims, CLAIM_GRAIN, ["landed_at", "claim_id"], 2, "place")
     return (
         stack([first_two, claims.selectExpr(*CLAIM_GRAIN, "landed_at AS counted")])
@@ -124,24 +191,27 @@ def stream_duplicate_alerts(
     A claim that merely lands again raises none. Each batch adds to ``claim_sightings``, and the alerts
     of the facility months in it are derived again from there, so the order of arrival does not matter.
     """
-    landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, DUPLICATE_ALERTS, _ALERT_SCHEMA)
+    warehouse, sighting = Warehouse(spark, out_dir), (*CLAIM_GRAIN, "claim_id", "landed_at")
 
     def alert(tx: Transaction, batch: DataFrame) -> None:
         seen = (
-            batch.groupBy(*CLAIM_GRAIN, "claim_id")
-            .agg(F.expr("min(_loaded_at) AS landed_at"))
+            batch.withColumnRenamed("_loaded_at", "landed_at")
+            .groupBy(*sighting)
+            .agg(F.expr("sum(_copies) AS copies"))
             .withColumn("date_key", as_date_key("claim_month"))
             .dropna(subset=["facility_id", "date_key"])
         )
         added = tx.append(CLAIM_SIGHTINGS, seen, "date_key")
         touched = added.scan(spark).select(*CLAIM_GRAIN).distinct()
-        sightings = tx.read(CLAIM_SIGHTINGS, added.partitions)
-        contested = materialize(repeated_keys(lookup(sightings, touched, CLAIM_GRAIN, "left_semi"), CLAIM_GRAIN))
-        alerts = _alerts(lookup(sightings, contested, CLAIM_GRAIN, "left_semi"))
-        replace_matching(tx, DUPLICATE_ALERTS, contested, alerts)
+        theirs = lookup(tx.read(CLAIM_SIGHTINGS, added.partitions), touched, CLAIM_GRAIN, "left_semi")
+        sightings = materialize(theirs.groupBy(*sighting).agg(F.expr("sum(copies) AS copies")))
+        contested = materialize(repeated_keys(sightings, CLAIM_GRAIN))
+        replace_matching(tx, DUPLICATE_ALERTS, contested, _alerts(lookup(sightings, contested, CLAIM_GRAIN, "left_semi")))
 
-    claims = open_inbox(landing, CLAIMS.table, warehouse, inbox_dir).stream(every)
-    run_stream(claims, warehouse, "duplicate_alerts", alert, every)
+    def plan(_: Landing, inbox: Inbox) -> _Stream:
+        return _Stream(_prepare(warehouse, "duplicate_alerts", DUPLICATE_ALERTS, _ALERT_SCHEMA), inbox.stream(every), alert)
+
+    _follow(warehouse, data_dir, CLAIMS.table, (), plan, inbox_dir, every)
     return warehouse.read(DUPLICATE_ALERTS).drop("date_key")
 
 
@@ -155,13 +225,27 @@ def stream_license_history(
 ) -> DataFrame:
     """Maintain the operator dimension from licence changes that come late, twice and out of order.
 
-    Every batch is merged and verified like a batch load, and re-points any facts in ``out_dir``.
+    Every batch is merged and verified like a batch load, and re-points any facts in ``out_dir``. A change can
+    be corrected by a later one but not withdrawn; the stream fails if one disappears from its table.
     """
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    if not warehouse.has(DIM_OPERATOR):
-        dim_operator_initial(spark, data_dir, warehouse.folder.path)
-    changes = open_inbox(landing, "license_changes", warehouse, inbox_dir).stream(every)
-    run_stream(changes, warehouse, "license_history", apply_license_changes, every)
+    warehouse = Warehouse(spark, out_dir)
+
+    def merge(tx: Transaction, batch: DataFrame) -> None:
+        withdrawn = batch.where("_copies < 0").select("change_id")
+        if not withdrawn.isEmpty():
+            left = Landing(spark, data_dir).license_changes
+            require_none("withdrawn licence changes", withdrawn.join(left, "change_id", "left_anti"))
+        apply_license_changes(tx, batch.drop("_copies"))
+
+    def plan(landing: Landing, inbox: Inbox) -> _Stream:
+        if warehouse.has(DIM_OPERATOR):
+            with warehouse.transaction(f"MERGE {OPERATORS.table} INTO {DIM_OPERATOR}") as tx, facts_in_step(tx):
+                merge_operator_register(tx, clean_operators(landing.operators, landing.region_aliases))
+        else:
+            dim_operator_initial(spark, data_dir, warehouse.folder.path)
+        return _Stream("license_history", inbox.stream(every), merge)
+
+    _follow(warehouse, data_dir, "license_changes", [OPERATORS.table], plan, inbox_dir, every)
     return warehouse.read(DIM_OPERATOR).select("operator_id", "valid_from", "valid_to", *LICENSE_TERMS, "is_current")
 
 
@@ -182,21 +266,23 @@ def stream_quality_monitor(
         "late_rows": f"months_late >= {_LATE_AFTER_MONTHS}",
     }
     schema = {"load_date": "date"} | dict.fromkeys(counters, "bigint")
-    landing, warehouse = Landing(spark, data_dir), _with_table(spark, out_dir, ENROLLMENT_QUALITY, schema)
-    inbox = open_inbox(landing, ENROLLMENT.table, warehouse, inbox_dir)
-    listed = landing.facilities.selectExpr("facility_id", "true AS listed")
-    arriving = typed_enrollment(inbox.stream(every)).drop("enrollment_id", "age_band", "record_created", "_source_file")
-    daily = (
-        lookup(arriving, listed, "facility_id", "left", skew_from=inbox.backlog())
-        .withColumn("landed_in", date_key_of("_loaded_at"))
-        .withColumn("months_late", month_index("landed_in") - month_index())
-        .groupBy(F.expr("date(_loaded_at) AS load_date"))
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counters.items()))
-    )
+    warehouse = Warehouse(spark, out_dir)
 
     def update(tx: Transaction, batch: DataFrame) -> None:
         changed = materialize(batch, spark)
-        replace_matching(tx, ENROLLMENT_QUALITY, changed.select("load_date"), changed)
+        replace_matching(tx, ENROLLMENT_QUALITY, changed.select("load_date"), changed.where("rows_landed > 0"))
+
+    def plan(landing: Landing, inbox: Inbox) -> _Stream:
+        listed = landing.facilities.selectExpr("facility_id", "true AS listed")
+        arriving = typed_enrollment(inbox.stream(every)).drop("enrollment_id", "age_band", "record_created", "_source_file")
+        daily = (
+            lookup(arriving, listed, "facility_id", "left", skew_from=inbox.backlog())
+            .withColumn("landed_in", date_key_of("_loaded_at"))
+            .withColumn("months_late", month_index("landed_in") - month_index())
+            .groupBy(F.expr("date(_loaded_at) AS load_date"))
+            .agg(*(F.expr(f"sum(if({condition}, _copies, 0)) AS {name}") for name, condition in counters.items()))
+        )
+        return _Stream(_prepare(warehouse, "quality_monitor", ENROLLMENT_QUALITY, schema, listed), daily, update)
 
-    run_stream(daily, warehouse, "quality_monitor", update, every)
+    _follow(warehouse, data_dir, ENROLLMENT.table, [FACILITIES.table], plan, inbox_dir, every)
     return warehouse.read(ENROLLMENT_QUALITY)

@@ -1,21 +1,20 @@
 """Running a stream into a warehouse so that every batch takes effect exactly once."""
 
 import math
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.functions.text import sql_literal
 from rollcall.operators.checks import IntegrityError
-from rollcall.sources.landing import Landing
-from rollcall.sources.schemas import INPUT_SCHEMAS
-from rollcall.storage.columns import ddl
 from rollcall.storage.warehouse import Transaction, Warehouse
 
 # A backlog is worked off in this many batches, unless that would put more files into one than allowed.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_LEAST_PAUSE_SECONDS = 1
+
 
 def files_per_batch(backlog: int, every: str | None) -> int:
     """How many files a batch takes. For a stream that keeps running, the backlog says nothing about what will come."""
@@ -24,18 +23,26 @@ def files_per_batch(backlog: int, every: str | None) -> int:
     return min(max(math.ceil(backlog / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
 
 
+def _seconds(spark: SparkSession, interval: str) -> float:
+    return spark.sql(f"SELECT unix_millis(timestamp_millis(0) + INTERVAL {sql_literal(interval)})").first()[0] / 1000
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply_batch: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
-) -> None:
+    carry_on: Callable[[], bool] = lambda: True,
+) -> bool:
     """Apply each batch in a transaction of its own.
 
     The stream ends once it has caught up, or with ``every``, such as '5 minutes', keeps running. The
     batch number is committed with the rows, so a batch that Spark replays after a stop is passed over.
     Aggregations deliver the rows that the batch changed.
+
+    A stream that keeps running calls ``carry_on`` at that interval. If the answer is no, it finishes what has
+    arrived, stops and returns False.
     """
     last_batch, checkpoint = f"{name}_last_batch", f"checkpoints/{name}"
     if last_batch in warehouse.snapshot().marks and not warehouse.folder.has(checkpoint):
@@ -53,47 +60,19 @@ def run_stream(
             apply_batch(tx, batch)
             tx.marks[last_batch] = batch_id
 
-    (
+    query = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode("update")
         .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
-        .awaitTermination()
     )
-
-
-class Inbox:
-    """A folder in which Parquet files with the rows of one input table keep arriving."""
-
-    def __init__(self, spark: SparkSession, path: str, table: str):
-        self._spark, self._path, self._schema = spark, path, ddl(INPUT_SCHEMAS[table])
-
-    def backlog(self) -> DataFrame:
-        """The rows that have arrived so far."""
-        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
-
-    def stream(self, every: str | None) -> DataFrame:
-        """The rows as they arrive, in batches that suit ``run_stream`` with the same ``every``."""
-        batch_size = files_per_batch(len(self.backlog().inputFiles()), every)
-        reader = self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", batch_size)
-        return reader.parquet(self._path, recursiveFileLookup=True)
-
-
-def open_inbox(landing: Landing, table: str, warehouse: Warehouse, inbox_dir: str | None) -> Inbox:
-    """Watch ``inbox_dir``, or without one the landed table itself.
-
-    A stream can only watch a folder that merely grows. A table in a single file, or a versioned one,
-    is therefore copied once into an inbox in the warehouse, quarter by quarter as it arrived.
-    """
-    spark, backfill = landing.spark, f"{table}_backfill_inbox"
-    if inbox_dir := inbox_dir or landing.growing_folder(table):
-        return Inbox(spark, inbox_dir, table)
-    if backfill not in warehouse.snapshot().marks:
-        rows = landing.table(table)
-        arrived = next(name for name, data_type in rows.dtypes if data_type == "timestamp_ntz")
-        deliveries = rows.selectExpr("*", f"year({arrived}) * 10 + quarter({arrived}) AS delivery")
-        with warehouse.transaction(f"BACKFILL inbox FROM {table}") as tx:
-            tx.marks[backfill] = warehouse.folder / f"inbox/{table}-{uuid.uuid4().hex[:12]}"
-            deliveries.write.partitionBy("delivery").parquet(tx.marks[backfill])
-    return Inbox(spark, warehouse.snapshot().marks[backfill], table)
+    try:
+        pause = max(_seconds(warehouse.spark, every), _LEAST_PAUSE_SECONDS) if every else None
+        while query.awaitTermination(pause) is False:
+            if not carry_on():
+                query.processAllAvailable()
+                return False
+        return True
+    finally:
+        query.stop()

@@ -3,6 +3,7 @@
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +11,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rollcall.operators.checks import IntegrityError
-from rollcall.plans.ingest.loads import load_history
-from rollcall.sources.schemas import CLAIMS, ENROLLMENT
+from rollcall.parallel import run_together
+from rollcall.plans.ingest.loads import load_files, load_history
+from rollcall.sources.schemas import CLAIMS, ENROLLMENT, FACILITIES, OPERATORS
 from rollcall.streaming.file_ingest import stream_file_ingest
 from rollcall.streaming.monitors import (
+    BREACH_MONTHS,
     DUPLICATE_ALERTS,
     stream_breach_monitor,
     stream_duplicate_alerts,
@@ -22,7 +25,19 @@ from rollcall.streaming.monitors import (
 )
 from tests.support.compare import difference_from_sql, rows_of, values_of
 from tests.support.faults import stopped_at_commit
-from tests.support.tables import arrow_table, claim, claim_line, enrolled, facility, operator, upload, write_tables
+from tests.support.tables import (
+    arrow_table,
+    claim,
+    claim_line,
+    enrolled,
+    facility,
+    facility_line,
+    license_change,
+    operator,
+    operator_line,
+    upload,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -125,3 +140,64 @@ def test_a_stream_does_not_start_over_on_tables_whose_checkpoint_is_missing(spar
         tx.marks["quality_monitor_last_batch"] = 4
     with pytest.raises(IntegrityError, match="not its checkpoint"):
         stream_quality_monitor(spark, awkward_dir, out_dir)
+
+
+_REGISTERS = (
+    upload(1, "operators.csv", operator_line("OP1", 10), feed=OPERATORS),
+    upload(2, "facilities.csv", facility_line("F1", "OP1"), feed=FACILITIES),
+)
+
+
+def test_monitors_follow_later_loads_and_corrected_files(spark, tmp_path):
+    def load_and_monitor(*uploads: dict) -> tuple[list, list, list]:
+        load_files(spark, write_tables(tmp_path / "in", stage_files=uploads), str(tmp_path / "landing"))
+        monitors = (stream_breach_monitor, stream_duplicate_alerts, stream_quality_monitor)
+        runs = (partial(run, spark, str(tmp_path / "landing"), str(tmp_path / run.__name__)) for run in monitors)
+        return tuple(map(values_of, run_together(spark, *runs), ("children_claimed", "second_claim_id", "rows_landed")))
+
+    def enrollment(file_id: int, rows: int) -> dict:
+        return upload(file_id, "enrollment.csv", *["E1,F1,2026-01,Infant,5,5,2026-02-01"] * rows, feed=ENROLLMENT)
+
+    doubled = upload(3, "january.csv", claim_line("C1", 6), claim_line("C2", 6))
+    assert load_and_monitor(*_REGISTERS, doubled, enrollment(4, 3)) == ([12], ["C2"], [3])
+    later = upload(5, "january.csv", claim_line("C1", 6)), upload(6, "february.csv", claim_line("C3", 50, month="2026-02"))
+    assert load_and_monitor(*later, enrollment(7, 2)) == ([50], [], [2])
+
+
+def test_a_running_monitor_takes_in_new_loads_and_late_facilities(spark, tmp_path, warehouse, out_dir):
+    def load(*uploads: dict) -> None:
+        load_files(spark, write_tables(tmp_path / "in", stage_files=uploads), str(tmp_path / "landing"))
+
+    def wait_for(children: list[int]) -> None:
+        deadline = time.monotonic() + 180
+        while not (warehouse.has(BREACH_MONTHS) and values_of(warehouse.read(BREACH_MONTHS), "children_claimed") == children):
+            assert time.monotonic() < deadline
+            assert not running.done(), running.result()
+            time.sleep(1)
+
+    load(*_REGISTERS, upload(3, "a.csv", claim_line("C1", 11), claim_line("C2", 5, "F2")))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_breach_monitor, spark, str(tmp_path / "landing"), out_dir, every="1 second")
+        try:
+            wait_for([11])
+            load(upload(4, "b.csv", claim_line("C3", 1)))
+            wait_for([12])
+            load(upload(5, "annex.csv", facility_line("F2", "OP1"), feed=FACILITIES))
+            wait_for([17])
+        finally:
+            while not running.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+
+
+def test_licence_history_follows_a_rewritten_table_and_refuses_a_withdrawn_change(spark, tmp_path, out_dir):
+    def history(operators: str, *changes: dict) -> Counter:
+        source = write_tables(tmp_path / "in", raw_operators=map(operator, operators), license_changes=changes)
+        return rows_of(stream_license_history(spark, source, out_dir), "operator_id", "licensed_capacity")
+
+    early, late = license_change(1, "B", "2025-03-01", 30), license_change(2, "A", "2025-04-01", 40)
+    assert history("A", early) == Counter([("A", 50)])
+    assert history("AB", early, late) == Counter([("A", 50), ("A", 40), ("B", 50), ("B", 30)])
+    with pytest.raises(Exception, match="withdrawn licence changes"):
+        history("AB", late)
