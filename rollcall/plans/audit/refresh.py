@@ -96,11 +96,14 @@ def _total_thinned_months_again(tx: Transaction, landing: Landing, arrivals: Arr
     tx.replace_partitions(MONTHLY_TOTALS, totals, arrivals.thinned_months)
 
 
-def _audit_operators_again(tx: Transaction, landing: Landing, operators: DataFrame, before: str, min_months: int) -> None:
+def _audit_operators_again(
+    tx: Transaction, landing: Landing, operators: DataFrame, before: str, min_months: int
+) -> None:
     """Replay all runs so far for some operators, from the claims of the facilities that they have now."""
-    sites = materialize(lookup(landing.facilities.select("facility_id", "operator_id"), operators, "operator_id", "left_semi"))
+    sites = lookup(landing.facilities.select("facility_id", "operator_id"), operators, "operator_id", "left_semi")
+    theirs = landing.with_tables(raw_facilities=materialize(sites))
     audited = landed_between(landing.claims, None, before)
-    totals = materialize(_running_totals(landing.with_tables(raw_facilities=sites), audited, tx.read(MONTHLY_TOTALS, ())))
+    totals = materialize(_running_totals(theirs, audited, tx.read(MONTHLY_TOTALS, ())))
     findings = _findings(totals.where("excess > 0"), tx.marks[_RUNS], tx.read(RUN_FINDINGS, ()), 0, min_months)
     run_together(
         tx.spark,

@@ -54,8 +54,9 @@ def resolve_quarantine(warehouse: Warehouse, feed: Feed) -> None:
         latest = last_uploads(of_feeds(tx.read(LEDGER), [feed])).selectExpr(
             "file_name AS source_file", "file_id AS latest_file_id", "coalesce(duplicate_of, file_id) AS read_as"
         )
-        resolved_by = of_feeds(quarantine, [feed]).selectExpr("feed", "source_file", "latest_file_id AS seen").distinct()
-        resent = materialize(latest.join(resolved_by, "source_file").where("seen <> latest_file_id").drop("seen").distinct())
+        resolved_by = of_feeds(quarantine, [feed]).selectExpr("feed", "source_file", "latest_file_id AS seen")
+        outdated = resolved_by.distinct().join(latest, "source_file").where("seen <> latest_file_id")
+        resent = materialize(outdated.drop("seen").distinct())
         first, last = resent.agg(F.min("read_as"), F.max("read_as")).first()
         if first is None:
             return
@@ -75,7 +76,8 @@ def resolve_quarantine(warehouse: Warehouse, feed: Feed) -> None:
                  WHEN sound THEN 'fixed'
                  WHEN NOT sound THEN 'still_broken'
                  ELSE 'dropped' END"""
-        resolved = lookup(own, successors, ["read_as", "record_id"], "left").withColumn("resolution", F.expr(resolution))
+        followed_up = lookup(own, successors, ["read_as", "record_id"], "left")
+        resolved = followed_up.withColumn("resolution", F.expr(resolution))
         replace_matching(tx, QUARANTINE, resent.select("feed", "source_file"), resolved.select(*quarantine.columns))
         require_same_count(QUARANTINE, quarantine, tx.read(QUARANTINE))
 

@@ -75,7 +75,9 @@ def _merge_extracts(tx: Transaction, landing: Landing) -> None:
         {term: F.expr(f"if(listed IS NULL, {term}, listed.{term})") for term in LICENSE_TERMS}
     )
     register = registered.join(records, "operator_id", "left_anti").unionByName(described.drop("listed"))
-    days = records.selectExpr("operator_id", "date(_uploaded_at) AS effective_date", f"{_LAST_OF_THE_DAY}L AS change_id")
+    days = records.selectExpr(
+        "operator_id", "date(_uploaded_at) AS effective_date", f"{_LAST_OF_THE_DAY}L AS change_id"
+    )
     log_license_changes(tx, landing.license_changes)
     merge_operator_register(tx, register, extracted.select("operator_id", *LICENSE_TERMS).join(days, "operator_id"))
 
@@ -106,4 +108,5 @@ def register_extract_merge(
         verify_dimensions(tx)
     claims = tx.read(FACT_CLAIMS).groupBy("operator_key").count()
     shown = ("operator_id", "valid_from", "valid_to", "is_current", *LICENSE_TERMS, "operator_name", "region")
-    return tx.read(DIM_OPERATOR).join(claims, "operator_key", "left").selectExpr(*shown, "coalesce(count, 0) AS claim_rows")
+    versions = tx.read(DIM_OPERATOR).join(claims, "operator_key", "left")
+    return versions.selectExpr(*shown, "coalesce(count, 0) AS claim_rows")

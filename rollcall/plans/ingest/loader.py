@@ -161,8 +161,9 @@ def _table_name(feeds: tuple[Feed, ...]) -> Column:
 
 def _unread(tx: Transaction, uploads: DataFrame) -> DataFrame:
     """History rows, without counts, for uploads that have a status although they were not opened."""
-    rows = uploads.selectExpr("*", "false AS refused", "0L AS row_count").withColumn("last_load_time", moment(tx.started_at))
-    return stack([empty_frame(tx.spark, HISTORY_SCHEMA), rows]).select(*HISTORY_SCHEMA)
+    rows = uploads.selectExpr("*", "false AS refused", "0L AS row_count")
+    dated = rows.withColumn("last_load_time", moment(tx.started_at))
+    return stack([empty_frame(tx.spark, HISTORY_SCHEMA), dated]).select(*HISTORY_SCHEMA)
 
 
 def _load_instalment(tx: Transaction, stage: Stage, decisions: DataFrame, policy: OnError, options: LoadOptions) -> int:
@@ -173,8 +174,8 @@ def _load_instalment(tx: Transaction, stage: Stage, decisions: DataFrame, policy
     elif not passed_over.isEmpty():
         tx.append(LEDGER, passed_over.select(*LEDGER_SCHEMA))
     if options.resent is Resent.REPLACE and not passed_over.isEmpty():
-        outcome = {"status": F.lit("SUPERSEDED"), "table_name": _table_name(options.feeds), "on_error": F.lit(policy.name)}
-        tx.append(HISTORY, _unread(tx, passed_over.withColumns(outcome)))
+        superseded = passed_over.withColumns({"status": F.lit("SUPERSEDED"), "on_error": F.lit(policy.name)})
+        tx.append(HISTORY, _unread(tx, superseded.withColumn("table_name", _table_name(options.feeds))))
     return files.count
 
 

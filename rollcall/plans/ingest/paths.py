@@ -104,12 +104,13 @@ def stage_path_load(spark: SparkSession, source_dir: str, out_dir: str | None =
     that no statement took as unmatched.
     """
     warehouse = Warehouse(spark, out_dir)
-    load_paths(open_stage(spark, source_dir, warehouse.folder.path, FEEDS, in_subfolders=True), warehouse, _QUARTERLY_LOADS)
+    stage = open_stage(spark, source_dir, warehouse.folder.path, FEEDS, in_subfolders=True)
+    load_paths(stage, warehouse, _QUARTERLY_LOADS)
     stored, feeds = warehouse.snapshot(), [statement.feed for statement in _QUARTERLY_LOADS]
     fields = [f"field_{number}" for number in range(1, max(len(feed.columns) for feed in feeds) + 1)]
     loaded = (
         stored.read(table).selectExpr(
-            "_file_id AS file_id", "'loaded' AS outcome", *(f"{name} AS {field}" for name, field in zip(columns, fields))
+            "_file_id AS file_id", "'loaded' AS outcome", *map("{} AS {}".format, columns, fields)
         )
         for table, columns in {feed.table: feed.columns for feed in feeds}.items()
     )

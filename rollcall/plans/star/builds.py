@@ -22,7 +22,13 @@ from rollcall.plans.star.dimensions import (
     write_dimensions,
 )
 from rollcall.plans.star.facts import write_enrollment_fact
-from rollcall.plans.star.model import facts_in_step, open_star, update_dim_operator, update_entity_dimensions, write_star
+from rollcall.plans.star.model import (
+    facts_in_step,
+    open_star,
+    update_dim_operator,
+    update_entity_dimensions,
+    write_star,
+)
 from rollcall.plans.star.tables import (
     DIM_AGE_BAND,
     DIM_DATE,

@@ -44,7 +44,7 @@ def _facility_spans(star: Snapshot, fact: str) -> DataFrame:
     if fact == FACT_ENROLLMENT:
         versions = lookup(versions, star.read(DIM_REGION), "region", "left")
     facilities = star.read(DIM_FACILITY).select("facility_id", "facility_key", "operator_id")
-    return lookup(facilities, covering_a_month_start(versions).drop("region"), "operator_id", "left").drop("operator_id")
+    return lookup(facilities, covering_a_month_start(versions), "operator_id", "left").drop("operator_id", "region")
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
@@ -162,15 +162,17 @@ def rekey_fact(tx: Transaction, fact: str, before: Snapshot) -> None:
         .join(listed, "facility_key", "left")
         .withColumn("month_start", first_day())
     )
-    in_force = spans.selectExpr("facility_key", "valid_from", "valid_to", *(f"{key} AS new_{key}" for key in version_keys))
-    resolved = lookup(months, in_force, "facility_key", "left", where="month_start BETWEEN valid_from AND valid_to", even=True)
+    in_force = spans.drop("facility_id").withColumnsRenamed({key: f"new_{key}" for key in version_keys})
+    in_span = "month_start BETWEEN valid_from AND valid_to"
+    resolved = lookup(months, in_force, "facility_key", "left", where=in_span, even=True)
     moved = resolved.where(" OR ".join(f"NOT {key} <=> new_{key}" for key in keys))
     moves = materialize(moved.selectExpr(*on, f"struct({', '.join(f'new_{key} AS {key}' for key in keys)}) AS new"))
 
     affected = tx.take_out(fact, lambda stored: lookup(stored, moves, on, "left_semi", null_safe=True))
     if affected is not None:
         new_keys = {key: F.expr(f"if(new IS NULL, {key}, new.{key})") for key in keys}
-        tx.append(fact, _by_month(lookup(affected, moves, on, "left", null_safe=True).withColumns(new_keys).drop("new")))
+        rekeyed = lookup(affected, moves, on, "left", null_safe=True).withColumns(new_keys)
+        tx.append(fact, _by_month(rekeyed.drop("new")))
 
     dangling = tx.read(fact).select("operator_key").dropna().distinct().join(versions, "operator_key", "left_anti")
     run_together(

@@ -50,7 +50,9 @@ def _funding_by_region_and_month(landing: Landing, claims: DataFrame, is_new: Co
     )
 
 
-def _summarise_arrivals(warehouse: Warehouse, landing: Landing, new_from: datetime, landed_before: datetime | None) -> None:
+def _summarise_arrivals(
+    warehouse: Warehouse, landing: Landing, new_from: datetime, landed_before: datetime | None
+) -> None:
     regions = clean_operators(landing.operators, landing.region_aliases).select("operator_id", "region")
     register = lookup(landing.facilities.select("facility_id", "operator_id"), regions, "operator_id")
     with warehouse.transaction(f"REFRESH {FUNDING_SUMMARY}", only_if_changed=True) as tx:

@@ -132,6 +132,7 @@ def number_lines(lines: DataFrame, multiline: bool, csv: CsvFormat = FEED_FORMAT
     first_toggles = f"slice(sort_array(collect_list(if(toggle = 1, position, NULL))), 1, {csv.header_lines:d})"
     header_toggles = f"size(filter(first_toggles, at -> at + position_to_line <= {csv.header_lines:d}))"
     in_file = "OVER (PARTITION BY stored_name ORDER BY block_start, chunk)"
+    earlier_toggles = f"sum(toggles - {header_toggles}) {in_file} - toggles AS earlier_toggles"
     starts = materialize(
         located.groupBy(*chunk)
         .agg(
@@ -141,7 +142,7 @@ def number_lines(lines: DataFrame, multiline: bool, csv: CsvFormat = FEED_FORMAT
             F.expr(f"{first_toggles if multiline else 'CAST(array() AS array<bigint>)'} AS first_toggles"),
         )
         .withColumn("position_to_line", F.expr(f"sum(lines) {in_file} - lines - first_position + 1"))
-        .selectExpr(*chunk, "position_to_line", f"sum(toggles - {header_toggles}) {in_file} - toggles AS earlier_toggles")
+        .selectExpr(*chunk, "position_to_line", earlier_toggles)
     )
     line_number = "position + coalesce(position_to_line, raise_error(stored_name || ' changed while it was read'))"
     numbered = lookup(located, starts, chunk, "left", even=True).withColumn("line_number", F.expr(line_number))
@@ -194,10 +195,12 @@ def with_errors(
     last expected field ends. With ``require_id``, a record whose first field is null is at fault too.
     """
     widths = " ".join(f"WHEN '{feed.name}' THEN {feed.width}" for feed in feeds)
-    counted = records.selectExpr("*", f"CASE feed {widths} END AS expected_fields", f"{csv.field_count} AS found_fields")
+    counted = records.selectExpr(
+        "*", f"CASE feed {widths} END AS expected_fields", f"{csv.field_count} AS found_fields"
+    )
     ragged, character = "WHEN found_fields <> expected_fields THEN", csv.position_after("expected_fields")
-    messages = f"{ragged} printf('%d fields instead of %d, at character %d', found_fields, expected_fields, {character})"
-    characters = f"{ragged} {character}"
+    message = f"printf('%d fields instead of %d, at character %d', found_fields, expected_fields, {character})"
+    messages, characters = f"{ragged} {message}", f"{ragged} {character}"
     if require_id:
         counted = with_fields(counted, {"_id": 1}, csv)
         messages += " WHEN _id IS NULL THEN 'the record has no id'"

@@ -150,7 +150,7 @@ class Stage:
         return self._log.version > 0
 
     def catalog(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
-        """One row per staged file, with the columns of ``UPLOADS``. No file is opened, so dropped ones lack a checksum."""
+        """One row per staged file, as in ``UPLOADS``. No file is opened, so dropped ones have an empty checksum."""
         return of_feeds(self._log.read(_UPLOAD_LOG) if self.is_logged else self._dropped_files(), feeds)
 
     def uploads(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
@@ -188,14 +188,16 @@ class Stage:
         files = uploads.where("stored_bytes > 0")
         if location := arrow_location(self.folder.path):
             spread = files.repartition(shuffle_partitions(self.spark), "file_id").select(*UPLOADS)
-            heads = spread.mapInArrow(head_reader(location, records, feed.multiline, csv), ddl(UPLOADS | {"content": "string"}))
+            reader = head_reader(location, records, feed.multiline, csv)
+            heads = spread.mapInArrow(reader, ddl(UPLOADS | {"content": "string"}))
             return split_texts(heads.where("content <> ''"), feed.multiline, csv)
         lines = self.select(files.withColumn("feed", F.lit(feed.name)), [feed], csv).lines()
         return lookup(lines.select("file_id", "line_number", "record"), files, "file_id")
 
     def scan_lines(self, session: SparkSession) -> DataFrame:
         """The lines of all files, for ``number_lines``."""
-        return self._located(session.read.text(self.folder.path, lineSep="\n", recursiveFileLookup=True), *_LINE_COLUMNS)
+        scan = session.read.text(self.folder.path, lineSep="\n", recursiveFileLookup=True)
+        return self._located(scan, *_LINE_COLUMNS)
 
     def stream_lines(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """The lines of the feed's files as they arrive, for ``number_lines``."""
@@ -267,7 +269,9 @@ class StagedFiles:
     ``extents`` gives each feed's range of names and times, outside which no file is opened.
     """
 
-    def __init__(self, stage: Stage, uploads: DataFrame, extents: dict[str, Row], feeds: Sequence[Feed], csv: CsvFormat):
+    def __init__(
+        self, stage: Stage, uploads: DataFrame, extents: dict[str, Row], feeds: Sequence[Feed], csv: CsvFormat
+    ):
         self.uploads = uploads
         self.count: int = sum(extent.files for extent in extents.values())
         self.feeds = [feed for feed in feeds if feed.name in extents]

@@ -206,10 +206,12 @@ def stream_duplicate_alerts(
         theirs = lookup(tx.read(CLAIM_SIGHTINGS, added.partitions), touched, CLAIM_GRAIN, "left_semi")
         sightings = materialize(theirs.groupBy(*sighting).agg(F.expr("sum(copies) AS copies")))
         contested = materialize(repeated_keys(sightings, CLAIM_GRAIN))
-        replace_matching(tx, DUPLICATE_ALERTS, contested, _alerts(lookup(sightings, contested, CLAIM_GRAIN, "left_semi")))
+        alerts = _alerts(lookup(sightings, contested, CLAIM_GRAIN, "left_semi"))
+        replace_matching(tx, DUPLICATE_ALERTS, contested, alerts)
 
     def plan(_: Landing, inbox: Inbox) -> _Stream:
-        return _Stream(_prepare(warehouse, "duplicate_alerts", DUPLICATE_ALERTS, _ALERT_SCHEMA), inbox.stream(every), alert)
+        name = _prepare(warehouse, "duplicate_alerts", DUPLICATE_ALERTS, _ALERT_SCHEMA)
+        return _Stream(name, inbox.stream(every), alert)
 
     _follow(warehouse, data_dir, CLAIMS.table, (), plan, inbox_dir, every)
     return warehouse.read(DUPLICATE_ALERTS).drop("date_key")
@@ -274,7 +276,8 @@ def stream_quality_monitor(
 
     def plan(landing: Landing, inbox: Inbox) -> _Stream:
         listed = landing.facilities.selectExpr("facility_id", "true AS listed")
-        arriving = typed_enrollment(inbox.stream(every)).drop("enrollment_id", "age_band", "record_created", "_source_file")
+        unused = ("enrollment_id", "age_band", "record_created", "_source_file")
+        arriving = typed_enrollment(inbox.stream(every)).drop(*unused)
         daily = (
             lookup(arriving, listed, "facility_id", "left", skew_from=inbox.backlog())
             .withColumn("landed_in", date_key_of("_loaded_at"))

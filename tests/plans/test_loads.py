@@ -157,7 +157,11 @@ def test_unknown_policies_are_refused(name):
 
 @pytest.mark.parametrize("runs", [[3], [1, 3], [2, 3]])
 def test_a_broken_resend_never_costs_the_sound_file_before_it(spark, source, warehouse, out_dir, runs):
-    uploads = [upload(1, "a.csv", claim_line("old")), upload(2, "a.csv", claim_line("new")), upload(3, "a.csv", "ragged")]
+    uploads = [
+        upload(1, "a.csv", claim_line("old")),
+        upload(2, "a.csv", claim_line("new")),
+        upload(3, "a.csv", "ragged"),
+    ]
     for staged in runs:
         load_files(spark, source(*uploads[:staged]), out_dir, feeds=(CLAIMS.name,))
     assert _landed(warehouse) == ["new"]

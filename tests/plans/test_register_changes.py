@@ -9,7 +9,12 @@ import pytest
 from rollcall.parallel import run_together
 from rollcall.plans.audit.refresh import MONTHLY_TOTALS, monthly_audit_refresh
 from rollcall.plans.ingest.extracts import register_extract_merge
-from rollcall.plans.star.builds import dim_facility_upsert, dim_operator_history, fact_claims_build, fact_enrollment_build
+from rollcall.plans.star.builds import (
+    dim_facility_upsert,
+    dim_operator_history,
+    fact_claims_build,
+    fact_enrollment_build,
+)
 from rollcall.plans.star.funding import FUNDING_SUMMARY, funding_summary_refresh
 from rollcall.plans.star.refresh import fact_claims_refresh
 from rollcall.plans.star.tables import DIM_FACILITY, DIM_OPERATOR, DIM_REGION, FACT_CLAIMS, FACT_ENROLLMENT
@@ -18,16 +23,34 @@ from rollcall.session import sibling_session
 from rollcall.sources.schemas import OPERATORS
 from rollcall.storage.warehouse import Warehouse
 from tests.support.compare import difference_from_sql, rewritten, rows_of
-from tests.support.tables import claim, enrolled, facility, license_change, operator, operator_line, upload, write_tables
+from tests.support.tables import (
+    claim,
+    enrolled,
+    facility,
+    license_change,
+    operator,
+    operator_line,
+    upload,
+    write_tables,
+)
 
-_MONTHS = {"moved": (1, 2, 3), "late": (2, 3, 4), "of_late": (1, 2, 3), "cut": (3, 4, 5), "gone": (1, 2, 3), "steady": (7, 8, 9)}
+_MONTHS = {
+    "moved": (1, 2, 3),
+    "late": (2, 3, 4),
+    "of_late": (1, 2, 3),
+    "cut": (3, 4, 5),
+    "gone": (1, 2, 3),
+    "steady": (7, 8, 9),
+}
 _EVENTS = {
     "raw_subsidy_claims": [
         claim(site, f"2025-0{month}", 60, 600, _loaded_at=datetime(2025, month + 1, 5))
         for site, months in _MONTHS.items()
         for month in months
     ],
-    "raw_enrollment": [enrolled(site, f"2025-0{months[0]}", "Infant", 5, enrollment_id=site) for site, months in _MONTHS.items()],
+    "raw_enrollment": [
+        enrolled(site, f"2025-0{months[0]}", "Infant", 5, enrollment_id=site) for site, months in _MONTHS.items()
+    ],
     "license_changes": [license_change(1, "L", "2025-02-01", 20), license_change(2, "C", "2025-05-01", 100)],
 }
 _BEFORE = {
@@ -77,14 +100,21 @@ def second_runs(spark, tmp_path_factory, before_dir, after_dir) -> dict:
 def test_a_second_run_equals_a_fresh_one_and_keeps_surviving_keys(second_runs, after_dir, run):
     first, second, result = second_runs[run]
     assert difference_from_sql(result, run.__name__, after_dir) == ""
-    identities = {DIM_OPERATOR: ("operator_key", "operator_id", "valid_from"), DIM_FACILITY: ("facility_key", "facility_id")}
+    identities = {
+        DIM_OPERATOR: ("operator_key", "operator_id", "valid_from"),
+        DIM_FACILITY: ("facility_key", "facility_id"),
+    }
     for table in identities.keys() & first.tables.keys():
-        old, new = ({row[1:]: row[0] for row in rows_of(star.read(table), *identities[table])} for star in (first, second))
+        old, new = (
+            {row[1:]: row[0] for row in rows_of(star.read(table), *identities[table])} for star in (first, second)
+        )
         assert old.keys() & new.keys()
         assert all(new[name] == key if name in new else key not in new.values() for name, key in old.items())
 
 
-@pytest.mark.parametrize(("run", "table"), [(monthly_audit_refresh, MONTHLY_TOTALS), (funding_summary_refresh, FUNDING_SUMMARY)])
+@pytest.mark.parametrize(
+    ("run", "table"), [(monthly_audit_refresh, MONTHLY_TOTALS), (funding_summary_refresh, FUNDING_SUMMARY)]
+)
 def test_months_that_no_change_touches_keep_their_files(second_runs, run, table):
     assert rewritten(table, *second_runs[run][:2]) == set(range(202501, 202506))
 
@@ -98,7 +128,9 @@ def test_a_refresh_carries_the_registers_into_both_facts(spark, before_dir, afte
     assert difference_from_sql(funding, "funding_by_region_view", after_dir) == ""
     assert funding["region"].to_pylist() == ["S", "B", "L", "NEW"]
     assert rewritten(FACT_CLAIMS, before, warehouse.snapshot()) == set(range(202501, 202506))
-    regions = warehouse.read(FACT_ENROLLMENT).join(warehouse.read(DIM_REGION), "region_key").select("enrollment_id", "region")
+    regions = warehouse.read(FACT_ENROLLMENT).join(
+        warehouse.read(DIM_REGION), "region_key"
+    ).select("enrollment_id", "region")
     assert dict(regions.collect()) == {"moved": "B", "of_late": "L", "cut": "NEW", "steady": "S"}
 
 
@@ -109,8 +141,12 @@ def test_an_extract_opens_a_version_and_a_second_merge_changes_nothing(spark, tm
         raw_facilities=[facility("F1", "A"), facility("F2", "A")],
         raw_subsidy_claims=[claim(site, month, 1) for site in ("F1", "F2", "F3") for month in ("2026-02", "2026-03")],
         license_changes=[license_change(9, "A", "2026-02-02", 99)],
-        facility_changes=[facility(site, "N", change_id=n, received_at=datetime(2026, 1, 9)) for n, site in enumerate(["F2", "F3"])],
-        stage_files=[upload(1, "operators.csv", operator_line("A", 40), operator_line("N", 7), "ragged", feed=OPERATORS)],
+        facility_changes=[
+            facility(site, "N", change_id=n, received_at=datetime(2026, 1, 9)) for n, site in enumerate(["F2", "F3"])
+        ],
+        stage_files=[
+            upload(1, "operators.csv", operator_line("A", 40), operator_line("N", 7), "ragged", feed=OPERATORS)
+        ],
     )
     versions = rows_of(register_extract_merge(spark, source, out_dir), "operator_id", "licensed_capacity", "claim_rows")
     assert versions == Counter([("A", 50, 1), ("A", 40, 1), ("N", 7, 4)])
@@ -121,12 +157,16 @@ def test_an_extract_opens_a_version_and_a_second_merge_changes_nothing(spark, tm
 
 def test_one_licence_change_rewrites_one_bucket_of_the_dimension(spark, tmp_path, warehouse, out_dir):
     operators = [operator(f"OP{number}") for number in range(100)]
-    source = write_tables(tmp_path / "in", raw_operators=operators, license_changes=[license_change(1, "OP7", "2025-03-01", 9)])
+    source = write_tables(
+        tmp_path / "in", raw_operators=operators, license_changes=[license_change(1, "OP7", "2025-03-01", 9)]
+    )
     assert dim_operator_history(spark, source, out_dir).count() == 101
     initial, merged = (set(warehouse.snapshot(version).tables[DIM_OPERATOR].folders) for version in (1, 2))
     assert (len(initial - merged), len(initial)) == (1, 16)
 
 
 def test_a_fact_has_few_files_per_month_however_many_tasks_joined_it(shuffling, sample_dir, warehouse, out_dir):
-    fact_claims_build(sibling_session(shuffling, {"spark.sql.adaptive.coalescePartitions.enabled": False}), sample_dir, out_dir)
+    fact_claims_build(
+        sibling_session(shuffling, {"spark.sql.adaptive.coalescePartitions.enabled": False}), sample_dir, out_dir
+    )
     assert len(warehouse.read(FACT_CLAIMS).inputFiles()) == len(warehouse.snapshot().tables[FACT_CLAIMS].partitions)

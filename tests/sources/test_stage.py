@@ -95,7 +95,10 @@ def test_a_large_file_sent_again_loads_only_if_its_content_changed(spark, tmp_pa
 
     def send_and_load(second: int, records: list[str]) -> int:
         text = csv_text(CLAIMS, *records).encode()
-        for name, data in {"subsidy_claims.csv": text, "subsidy_claims.csv.gz": gzip.compress(text, 1, mtime=second)}.items():
+        for name, data in {
+            "subsidy_claims.csv": text,
+            "subsidy_claims.csv.gz": gzip.compress(text, 1, mtime=second),
+        }.items():
             assert len(data) > WHOLE_FILE_BYTES
             (stage / name).write_bytes(data)
             os.utime(stage / name, (1_770_000_000 + second,) * 2)

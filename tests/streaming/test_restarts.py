@@ -160,7 +160,9 @@ def test_monitors_follow_later_loads_and_corrected_files(spark, tmp_path):
 
     doubled = upload(3, "january.csv", claim_line("C1", 6), claim_line("C2", 6))
     assert load_and_monitor(*_REGISTERS, doubled, enrollment(4, 3)) == ([12], ["C2"], [3])
-    later = upload(5, "january.csv", claim_line("C1", 6)), upload(6, "february.csv", claim_line("C3", 50, month="2026-02"))
+    later = upload(5, "january.csv", claim_line("C1", 6)), upload(
+        6, "february.csv", claim_line("C3", 50, month="2026-02")
+    )
     assert load_and_monitor(*later, enrollment(7, 2)) == ([50], [], [2])
 
 
@@ -170,7 +172,9 @@ def test_a_running_monitor_takes_in_new_loads_and_late_facilities(spark, tmp_pat
 
     def wait_for(children: list[int]) -> None:
         deadline = time.monotonic() + 180
-        while not (warehouse.has(BREACH_MONTHS) and values_of(warehouse.read(BREACH_MONTHS), "children_claimed") == children):
+        while not (
+            warehouse.has(BREACH_MONTHS) and values_of(warehouse.read(BREACH_MONTHS), "children_claimed") == children
+        ):
             assert time.monotonic() < deadline
             assert not running.done(), running.result()
             time.sleep(1)
