@@ -53,7 +53,7 @@ def concatenate(codec: Codec, left_text: str, left: np.ndarray, right_text: str,
 
 
 def _with_ids(rows: DataFrame, codec: Callable[[], Codec], kept: list[str], decoded: bool = False) -> DataFrame:
-    """The ``kept`` columns and the ids of each text. Results leave the worker slice by slice, which bounds its memory."""
+    """The ``kept`` columns and the ids of each text. Results leave a worker in slices, which bounds its memory."""
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,8 +68,12 @@ def _with_ids(rows: DataFrame, codec: Callable[[], Codec], kept: list[str], deco
 
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     """The leaves of each distinct document, spread over all tasks. Combining marks stay with their letter."""
-    cut = texts.select(*document_key(), F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{leaf_chars}}}\p{{M}}*"), 0).alias("leaves"))
-    leaves = cut.withColumn("nodes", F.size("leaves")).select(*DOCUMENT_KEY, "nodes", F.posexplode_outer("leaves").alias("node", "text"))
+    cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{leaf_chars}}}\p{{M}}*"), 0)
+    leaves = (
+        texts.select(*document_key(), cut.alias("leaves"))
+        .withColumn("nodes", F.size("leaves"))
+        .select(*DOCUMENT_KEY, "nodes", F.posexplode_outer("leaves").alias("node", "text"))
+    )
     spread = leaves.repartition(shuffle_partitions(texts.sparkSession), *DOCUMENT_KEY, "node")
     return spread.groupBy(*leaves.columns).agg(F.count("*").alias("repeats"))
 
@@ -100,7 +104,9 @@ def _with_decoded(rows: DataFrame, codec: Callable[[], Codec]) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids))
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, leaf_chars: int = 32_768, decoded: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, leaf_chars: int = 32_768, decoded: bool = False
+) -> DataFrame:
     """For every row, its ``doc_id`` and the ``ids`` of its text, and with ``decoded`` also what they decode to.
 
     A text that fits one leaf is encoded where it lies, without a shuffle. The size of the leaves never changes the

@@ -126,7 +126,9 @@ _PARSERS = (
     _after_cue("account", ("account", "acct"), r"[0-9](?:[ -]?[0-9])++", _has_digits(6, 20)),
     _after_cue("ssn", ("ssn", "social security"), r"(?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4}"),
     _after_cue("passport", ("passport",), r"[0-9A-Z]{6,9}", _has_digits(5, 9)),
-    _after_cue("local_phone", ("telephone", "tel", "phone", "mobile", "fax"), r"[(0-9][ ().0-9-]+[0-9]", _has_digits(7, 15)),
+    _after_cue(
+        "local_phone", ("telephone", "tel", "phone", "mobile", "fax"), r"[(0-9][ ().0-9-]+[0-9]", _has_digits(7, 15)
+    ),
 )
 
 

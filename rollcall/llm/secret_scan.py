@@ -174,7 +174,8 @@ def secret_spans(text: Column, model: RandomnessModel, min_evidence: float) -> C
 
     def named(span: Column) -> Column:
         kind, is_base = F.lit(list(KINDS))[span["kind"]], span["kind"] < len(BASE_KINDS)
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), is_base.alias("base"))
+        bounds = span["start"].alias("start"), span["end"].alias("end")
+        return F.struct(kind.alias("kind"), *bounds, is_base.alias("base"))
 
     found = F.concat(
         _spans_of("assign", text, ASSIGNMENT, is_long_enough),
@@ -196,7 +197,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float =
     return docs.withColumn("secret_spans", secret_spans(whole_text(), model, min_evidence))
 
 
-def redact_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float = 8.0, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: RandomnessModel, min_evidence: float = 8.0, mask: str = "[SECRET]"
+) -> DataFrame:
     """Every row, with what ``find_secrets`` finds in its text replaced by the mask. A null text stays null."""
     spans = secret_spans(whole_text(), model, min_evidence)
     return docs.withColumn("text", let(spans, lambda found: masked(F.col("text"), found, mask)))

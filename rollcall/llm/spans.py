@@ -13,7 +13,8 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 def listed(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def masked(text: Column, spans: Column, mask: str) -> Column:

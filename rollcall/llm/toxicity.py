@@ -156,7 +156,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 def _candidate_terms(labelled: DataFrame, max_terms: int) -> list[str]:
     """The words that are in a much greater share of the toxic texts than of the others, the most telling first."""
     totals = Counter(dict(labelled.groupBy("grade").count().collect()))
-    words = labelled.select("grade", F.explode(computed_from_text(labelled, _distinct_words, "array<string>")).alias("term"))
+    vocabulary = computed_from_text(labelled, _distinct_words, "array<string>")
+    words = labelled.select("grade", F.explode(vocabulary).alias("term"))
     counts = words.groupBy("term").agg(F.sum("grade").alias("toxic"), F.sum(1 - F.col("grade")).alias("clean"))
     lift = F.col("toxic") / (F.col("clean") + 0.5) * (totals[0] / max(totals[1], 1))
     telling = counts.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (lift >= _MIN_LIFT))
@@ -195,4 +196,5 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     matcher = _Matcher(lexicon.weights, lexicon.exceptions)
     model = OrdinalModel(np.array(list(lexicon.weights.values()), float), (0, 1), (lexicon.threshold,))
     evidence = computed_from_text(docs, lambda texts: model.scores(matcher(texts)), "double")
-    return docs.withColumn("toxic_evidence", evidence).withColumn("toxicity", model.at_least(F.col("toxic_evidence"), 1))
+    probability = model.at_least(F.col("toxic_evidence"), 1)
+    return docs.withColumn("toxic_evidence", evidence).withColumn("toxicity", probability)

@@ -79,7 +79,9 @@ def test_odd_rows_are_packed_whole_and_read_back(session):
     assert len(sequences) == count_gapless_sequences(pieces, 64)
     assert all(sequences[piece.sequence_id][piece.offset :][: piece.length] == piece.ids for piece in pieces)
 
-    again = pack_documents(documents(session, rows[::-1]), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, 64, False)
+    again = pack_documents(
+        documents(session, rows[::-1]), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, 64, False
+    )
     assert rows_of(again) == rows_of(placed.drop("ids"))
 
 

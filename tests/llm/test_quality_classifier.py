@@ -69,5 +69,7 @@ def test_the_training_sample_is_bounded_and_repeatable(session):
 
 
 def test_held_out_documents_of_the_sample_are_kept_as_labelled(spark, sample_dir, sample_labels):
-    held_out = [row for row in quality_grades(spark, sample_dir).collect() if row.held_out and row.doc_id in sample_labels]
+    held_out = [
+        row for row in quality_grades(spark, sample_dir).collect() if row.held_out and row.doc_id in sample_labels
+    ]
     assert np.mean([row.kept == sample_labels[row.doc_id]["quality"] for row in held_out]) >= 0.95

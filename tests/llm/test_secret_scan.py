@@ -67,7 +67,12 @@ def test_base_spans_are_the_leftmost_matches_of_their_patterns(session, model):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + "+/", string.ascii_letters, string.ascii_lowercase + string.digits, "0123456789ABCDEF"],
+    [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_letters,
+        string.ascii_lowercase + string.digits,
+        "0123456789ABCDEF",
+    ],
 )
 def test_unseen_random_keys_are_found_without_any_cue(session, model, alphabet):
     draw = random.Random(2)

@@ -67,5 +67,7 @@ def test_a_learnt_lexicon_finds_held_out_texts_without_seeing_their_labels(sessi
 
 
 def test_held_out_documents_of_the_sample_are_scored_as_labelled(spark, sample_dir, sample_labels):
-    held_out = [row for row in toxicity_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in sample_labels]
+    held_out = [
+        row for row in toxicity_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in sample_labels
+    ]
     assert sum(row.predicted == sample_labels[row.doc_id]["toxic"] for row in held_out) >= 0.92 * len(held_out)
