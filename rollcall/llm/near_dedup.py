@@ -1,111 +1,120 @@
 """Near duplicates: similarity sketches, banding, exact verification and connected components.
 
-Documents with the same set of shingles are first collapsed into one node. Nodes that share a bucket are candidates,
-and every link is confirmed on the full sets. The groups come out as if all candidates had been compared, but a
-bucket is never expanded into all its pairs, and no bucket is capped:
-
-1. Each member is compared with the bucket's first. This settles most buckets, however large, in linear time.
-2. A node leaves if too few of its shingles occur in other groups for any link, as when it shares just a passage.
-3. While a bucket spans several groups, some members outside its largest group are compared with the members of the
-   other groups, and leave. Groups merge between passes, and two nodes of one group are never compared.
+Documents with the same set of shingles are first collapsed into one node. The buckets whose least node is the same,
+their *hub*, are merged into one neighbourhood, and every link is confirmed there on the full sets. The groups come
+out as if all candidates had been compared, but no pairs are listed, no task gets more than a tile of sets, and
+nothing is capped:
+
+1. Each neighbourhood is dealt into tiles that overlap a little. Nearly all need just one and are settled by it.
+   A mass of near copies needs many, and is joined through the overlaps in linear time.
+2. Of the large neighbourhoods, a node leaves if too few of its shingles occur in other groups for any link, as
+   when it merely shares a passage with them.
+3. Whatever is then outside the largest group of its neighbourhood meets all other members, tile by tile.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import computed_from_text
 from rollcall.llm.corpus import DOCUMENT_KEY, attach, beside_findings, document_key, earliest, is_first_repeat
 from rollcall.llm.naming import numbered_in_order
 from rollcall.llm.similarity_sketch import SKETCH_TYPE, Banding, full_sets, sketch_texts
+from rollcall.llm.verification import spanning_links
 from rollcall.operators.components import connected_components
 from rollcall.operators.joins import lookup
-from rollcall.storage.scratch import materialize
+from rollcall.storage.scratch import materialize, materialize_compactly
 
-_PIVOT_GROWTH = 16
-_LOTS = 2**30
+_SETS_PER_BLOCK = 512
+_SHINGLES_PER_BLOCK = 2**19
+_ONE_OVERLAPS_IN = 8
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
     """One ``node`` per set that is not empty, numbered in the order of the ``first`` documents that have them."""
-    sets = sketched.where("n_shingles > 0").groupBy("digest", "n_shingles")
-    return numbered_in_order(sets.agg(earliest().alias("first"), F.first("buckets").alias("buckets")), ["first"], "node")
+    copies = sketched.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    sets = copies.agg(earliest().alias("first"), F.first("buckets").alias("buckets"))
+    return numbered_in_order(sets, ["first"], "node")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, with the least of them as ``hub``."""
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Each node with the ``hub`` of every bucket that it shares."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    return lookup(members, shared.drop("size"), "bucket")
+    return lookup(members, shared, "bucket").select("hub", "node", "n_shingles").distinct()
 
 
 def _shingles_of(members: DataFrame, nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The full sets of the candidates. Those of all other documents are never stored."""
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select(
-        "node", F.struct("first.doc_id", "first.text_hash").alias("document")
-    )
+    wanted = nodes.join(members.select("node"), "node", "left_semi")
+    keys = wanted.select("node", F.struct("first.doc_id", "first.text_hash").alias("document"))
     texts = docs.select(F.struct(*document_key()).alias("document"), "text")
-    found = texts.join(wanted.hint("shuffle_hash"), "document").dropDuplicates(["node"])
-    return found.select("node", computed_from_text(docs, partial(full_sets, width=width), "array<bigint>").alias("shingles"))
+    shingles = computed_from_text(docs, partial(full_sets, width=width), "array<bigint>").alias("shingles")
+    return texts.join(keys.hint("shuffle_hash"), "document").dropDuplicates(["node"]).select("node", shingles)
 
 
-def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Of pairs (node, other), those that are similar enough on their full sets, as edges (node, parent).
+def _blocks(sets: Column, shingles: Column) -> Column:
+    """Into how many blocks so many sets, with so many shingles between them, have to be dealt."""
+    return F.ceil(F.greatest(sets / _SETS_PER_BLOCK, F.least(shingles / _SHINGLES_PER_BLOCK, sets / 2)))
 
-    The set of ``other``, which many pairs share, is the one that travels: its copies compress to little.
-    """
-    pairs = materialize(pairs.distinct())
-    others = shingles.selectExpr("node AS other", "shingles AS other_shingles")
-    compared = lookup(lookup(pairs, others, "other"), shingles, "node", skew_from=pairs)
-    shared = "bigint(size(array_intersect(shingles, other_shingles)))"
-    similar = compared.where(f"{100 + percent} * {shared} >= {percent}L * (size(shingles) + size(other_shingles))")
-    return similar.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, with the ``largest`` and the number of ``outsiders``."""
-    placed = members.drop("component").join(components, "node", "left").selectExpr(
-        "bucket", "node", "n_shingles", "coalesce(component, node) AS component"
-    )
-    shares = placed.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    return materialize(lookup(placed, buckets.where("outsiders > 0"), "bucket", skew_from=members))
+
+def _confirmed_links(tiled: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    def verify(tile: pa.Table) -> pa.Table:
+        return spanning_links(tile, percent)
+
+    filled = tiled.join(shingles, "node").select("hub", "tile", "component", "shingles")
+    return filled.groupBy("hub", "tile").applyInArrow(verify, "node bigint, parent bigint")
+
+
+def _overlapping_tiles(members: DataFrame) -> DataFrame:
+    """The blocks form a binary tree, in which some members of each also join its parent."""
+    overlaps = f"block > 0 AND pmod(xxhash64(node), {_ONE_OVERLAPS_IN}) = 0"
+    dealt = members.selectExpr("hub", "node", "node AS component", "pmod(xxhash64(hub, node), blocks) AS block")
+    return dealt.selectExpr("*", f"explode(if({overlaps}, array(block, block div 2), array(block))) AS tile")
 
 
 def _linkable(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The members that have enough shingles in common with all other components together to link with one."""
-    nodes = members.select("node", "component", "n_shingles").distinct()
+    nodes = materialize_compactly(members.select("node", "component", "n_shingles").distinct(), like=members)
     held = shingles.join(nodes, "node").select(*nodes.columns, F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
     shared = lookup(held, spread.where("is_shared"), "shingle", "left_semi").groupBy("node", "n_shingles").count()
-    return members.join(shared.where(f"100 * count >= {percent} * n_shingles"), "node", "left_semi")
+    linkable = shared.where(f"100 * count >= {percent} * n_shingles")
+    return materialize_compactly(members.join(linkable, "node", "left_semi"), like=members)
+
+
+def _tiles_of_outsiders(members: DataFrame) -> DataFrame:
+    """A grid of tiles for each neighbourhood: outsiders are dealt into its rows, and all members into its columns."""
+    shares = members.groupBy("hub", "component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    largest, sets, shingles = F.max(F.struct("sets", "shingles", "component")), F.sum("sets"), F.sum("shingles")
+    grids = shares.groupBy("hub").agg(
+        largest["component"].alias("largest"),
+        _blocks(sets - largest["sets"], shingles - largest["shingles"]).alias("height"),
+        _blocks(sets, shingles).alias("width"),
+    )
+    own_column = "transform(sequence(0, height - 1), row -> row * width + pmod(xxhash64(node), width))"
+    own_row = "transform(sequence(0, width - 1), column -> pmod(xxhash64(node), height) * width + column)"
+    tiles = f"if(component = largest, {own_column}, array_union({own_column}, {own_row}))"
+    return lookup(members, grids.where("height > 0"), "hub").selectExpr("*", f"explode({tiles}) AS tile")
 
 
 def _components(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """(node, component) for each node that confirmed links connect with a lesser one."""
-    spokes = members.where("node > hub").selectExpr("node", "hub AS other")
-    components = connected_components(_confirmed(spokes, shingles, percent))
-    members = materialize(_linkable(_unsettled(members, components), shingles, percent))
-    quota = _PIVOT_GROWTH
-    while not (members := _unsettled(members, components)).isEmpty():
-        is_drawn = f"pmod(xxhash64(node), {_LOTS}) < {float(quota * _LOTS)}D / outsiders"
-        members = members.withColumn("is_pivot", F.expr(f"component != largest AND {is_drawn}"))
-        pivots = members.where("is_pivot").selectExpr(
-            "bucket", "node AS other", "component AS other_component", "n_shingles AS other_size"
-        )
-        worth_comparing = (
-            "component != other_component AND NOT (is_pivot AND node < other)"
-            f" AND 100 * least(n_shingles, other_size) >= {percent} * greatest(n_shingles, other_size)"
-        )
-        pairs = lookup(members, pivots, "bucket", where=worth_comparing).select("node", "other")
-        known = components.withColumnRenamed("component", "parent")
-        components = connected_components(_confirmed(pairs, shingles, percent).unionByName(known))
-        members, quota = members.where("NOT is_pivot"), quota * _PIVOT_GROWTH
-    return components
+
+    def connected(edges: DataFrame) -> DataFrame:
+        return connected_components(materialize_compactly(edges.distinct(), like=members), stored=True)
+
+    sizes = members.groupBy("hub").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    sized = materialize_compactly(lookup(members, sizes, "hub"), like=members)
+    components = connected(_confirmed_links(_overlapping_tiles(sized), shingles, percent))
+    if (divided := sized.where("blocks > 1")).isEmpty():
+        return components
+    placed = divided.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    tiled = _tiles_of_outsiders(_linkable(materialize_compactly(placed, like=members), shingles, percent))
+    known = components.withColumnRenamed("component", "parent")
+    return connected(_confirmed_links(tiled, shingles, percent).unionByName(known))
 
 
 def _groups(docs: DataFrame, percent: int, width: int, miss_probability: float) -> DataFrame:
@@ -116,7 +125,7 @@ def _groups(docs: DataFrame, percent: int, width: int, miss_probability: float)
     sketches = docs.select(*document_key(), computed_from_text(docs, sketch, SKETCH_TYPE).alias("sketch"))
     sketched = materialize(sketches.select(*DOCUMENT_KEY, "sketch.*"))
     nodes = materialize(_distinct_sets(sketched))
-    members = materialize(_bucket_members(nodes))
+    members = materialize_compactly(_neighbourhoods(nodes), like=nodes.select("node"))
     components = _components(members, materialize(_shingles_of(members, nodes, docs, width)), percent)
 
     leaders = lookup(components, nodes.selectExpr("node AS component", "first AS leader"), "component")

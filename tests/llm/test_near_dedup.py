@@ -12,6 +12,7 @@ import pytest
 from rollcall.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from rollcall.llm.queries import near_duplicates
 from rollcall.llm.similarity_sketch import Banding, shingle_sets, similarity_sketch
+from rollcall.llm.verification import intersection_sizes
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words
 from tests.support.compare import rows_of
 
@@ -62,7 +63,16 @@ def test_banding_meets_its_miss_probability(similarity):
     assert (1 - similarity**banding.rows) ** banding.bands <= 1e-6
 
 
-def test_groups_equal_those_of_all_pairs(session):
+def test_intersections_are_exact_for_rare_and_common_members():
+    draw = random.Random(1)
+    sets = [{*draw.sample(range(5000), 2500), *draw.sample(range(-3000, 0), 200)} for _ in range(50)]
+    shared = intersection_sizes(pa.array(map(list, sets)))
+    assert all(shared[a, b] == shared[b, a] == len(sets[a] & sets[b]) for a, b in combinations(range(50), 2))
+
+
+@pytest.mark.parametrize("sets_per_block", [8, 512])
+def test_groups_equal_those_of_all_pairs_whatever_the_tiles(session, monkeypatch, sets_per_block):
+    monkeypatch.setattr("rollcall.llm.near_dedup._SETS_PER_BLOCK", sets_per_block)
     draw, base, passage = random.Random(1), words(100, 1), prose(150, 2)
     texts = [" ".join(edited(base, draw.randint(1, 4), draw)) for _ in range(150)]
     texts += [f"{passage} {prose(draw.randint(10, 40), 10 + number)}" for number in range(80)]
