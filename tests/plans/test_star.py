@@ -20,6 +20,7 @@ from rollcall.plans.star.builds import (
     fact_key_resolution,
 )
 from rollcall.plans.star.dimensions import verify_dimensions
+from rollcall.plans.star.facts import flagged_claims, write_claims_fact
 from rollcall.plans.star.funding import FUNDING_SUMMARY, funding_summary_refresh
 from rollcall.plans.star.model import open_star
 from rollcall.plans.star.refresh import fact_claims_refresh, fact_late_change_rekey
@@ -31,6 +32,7 @@ from rollcall.plans.star.tables import (
     LICENSE_CHANGES_SET_ASIDE,
 )
 from rollcall.plans.star.views import capacity_audit_view, funding_by_region_view
+from rollcall.sources.landing import Landing
 from tests.support.compare import rewritten, rows_of, values_of
 from tests.support.tables import claim, enrolled, facility, license_change, operator, write_tables
 
@@ -133,8 +135,11 @@ def test_a_damaged_dimension_fails_verification_and_a_rebuild_retires_the_facts(
         tx.append(DIM_OPERATOR, tx.read(DIM_OPERATOR).withColumn("operator_key", F.expr("operator_key + 1000")))
     with pytest.raises(IntegrityError, match="broken operator history"):
         fact_key_resolution(spark, source(), out_dir)
-    with pytest.raises(IntegrityError, match="expected 7 rows, found 13"):
+    with pytest.raises(IntegrityError, match="broken operator history"):
         fact_claims_build(spark, source(), out_dir)
+    claims = Landing(spark, source()).claims
+    with pytest.raises(IntegrityError, match="expected 7 rows, found 13"), warehouse.transaction("BUILD") as tx:
+        write_claims_fact(tx, claims, flagged_claims(claims))
 
     dimension_build(spark, source(), out_dir)
     assert not warehouse.has(FACT_CLAIMS)
