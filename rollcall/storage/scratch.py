@@ -1,7 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,6 +45,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def _stored(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to scratch and read them back, in ``spark`` if that is not their own session.
 
@@ -52,9 +57,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     later joins tell whether it can be broadcast.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, spark, scratch_folder(spark, "step"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a computation of many steps returns, and remove the steps."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        return _stored(compute(), spark, folder)
 
 
 def materialize_compactly(rows: DataFrame, like: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rollcall.parallel import run_together
-from rollcall.storage.scratch import materialize, scratch_folder, scratch_scope
+from rollcall.storage.scratch import (
+    materialize,
+    materialize_compactly,
+    materialize_result,
+    scratch_folder,
+    scratch_scope,
+)
 
 
 def _exists(step: DataFrame) -> bool:
@@ -44,3 +50,20 @@ def test_a_scope_removes_its_own_steps_from_any_thread_and_no_others(spark):
         assert _exists(outer)
     assert not _exists(outer)
     assert _exists(outside)
+
+
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute() -> DataFrame:
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("sum(id)")
+
+    assert materialize_result(spark, compute).first()[0] == 3
+    assert not _exists(steps[0])
+
+
+def test_a_small_step_is_gathered_into_one_file(spark):
+    stored = materialize(spark.range(100, numPartitions=8))
+    gathered = materialize_compactly(stored, like=stored)
+    assert (gathered.count(), len(gathered.inputFiles())) == (100, 1)
