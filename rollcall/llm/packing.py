@@ -99,9 +99,10 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity)))
 
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*_PIECE_ORDER))
-    ranked = lookup(stored, lane_sizes, ["length", "lane"], even=True).withColumn("rank", F.col("lane_start") + in_lane - 1)
     return (
-        ranked.join(F.broadcast(slots), "length")
+        lookup(stored, lane_sizes, ["length", "lane"], even=True)
+        .withColumn("rank", F.col("lane_start") + in_lane - 1)
+        .join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr(
             *pieces.columns,

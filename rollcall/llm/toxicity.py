@@ -170,7 +170,7 @@ def learn_lexicon(
     max_labels: int = 30_000,
     max_terms: int = 20_000,
     exceptions: Sequence[str] = EXCEPTIONS,
-    penalty: float = 0.05,
+    penalty: float = 0.01,
 ) -> Lexicon:
     """A lexicon of at most ``max_terms`` words, from at most ``max_labels`` rows of doc_id and ``toxic`` (0 or 1).
 
