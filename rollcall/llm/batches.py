@@ -25,8 +25,8 @@ _SLICE_BYTES = 2**21
 def ship_library(context: SparkContext) -> None:
     """Let Spark hand the library to the executors, so that it need not be installed there."""
     package = Path(__file__).parents[1]
-    archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{package.name}.zip")
-    archive.parent.mkdir()
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid.uuid4().hex}.zip")
+    archive.parent.mkdir(exist_ok=True)
     with zipfile.ZipFile(archive, "w") as content:
         for module in package.rglob("*.py"):
             content.writestr(str(module.relative_to(package.parent)), module.read_bytes())

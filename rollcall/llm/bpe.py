@@ -68,7 +68,8 @@ def _with_ids(rows: DataFrame, codec: Callable[[], Codec], kept: list[str], deco
 
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     """The leaves of each distinct document, spread over all tasks. Combining marks stay with their letter."""
-    cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{leaf_chars}}}\p{{M}}*"), 0)
+    # Unless the repetition is possessive, Java recurses at every change between one- and two-unit characters.
+    cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{leaf_chars}}}+\p{{M}}*"), 0)
     leaves = (
         texts.select(*document_key(), cut.alias("leaves"))
         .withColumn("nodes", F.size("leaves"))

@@ -92,7 +92,7 @@ def test_a_join_in_unsplit_text_encodes_only_a_small_window(codec, library, monk
 
 def test_trees_over_odd_rows_equal_the_library(session, tokenizer_file, library):
     rows = [*odd_rows(), (1, "a" * 20_001), (2, "x" * 9998 + "a" + "̖" * 900 + "́"), (3, " " * 20_001)]
-    rows += [(None, prose(5000, 1))] * 2
+    rows += [(4, "a😀" * 15_000), *[(None, prose(5000, 1))] * 2]
     docs = with_clashing_columns(documents(session, rows))
     encoded = encode_documents(docs, tokenizer_file, leaf_chars=10_000, decoded=True).collect()
     expected = [(row[0], tuple(ids_of(library, row[1]))) for row in rows]
