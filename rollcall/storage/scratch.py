@@ -46,7 +46,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _stored(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
