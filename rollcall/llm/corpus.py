@@ -1,5 +1,7 @@
 """Reading a corpus, telling its documents apart, and bringing results back to its rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +30,9 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
-def corpus_order() -> list[Column]:
-    """The order in which documents count as earlier and later."""
-    return [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
-
-
-def earliest(*preferences: Column) -> Column:
-    """Aggregate to the key of the document that is least by the preferences, and then in corpus order."""
-    return F.min(F.struct(*preferences, F.isnull("doc_id").alias("unnumbered"), *DOCUMENT_KEY))
+def earliest(*preferences: Column, then: Sequence[str] = ()) -> Column:
+    """Aggregate to the key of the row that is least by the preferences, by corpus order and ``then`` by more."""
+    return F.min(F.struct(*preferences, F.isnull("doc_id").alias("unnumbered"), *DOCUMENT_KEY, *then))
 
 
 def beside_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

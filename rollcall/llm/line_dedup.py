@@ -1,9 +1,10 @@
 """Repeated runs of lines, found with a suffix array over line ids, in DataFrame operations only.
 
 1. Every line that occurs more than once gets an integer id. A line that occurs once can be in no repeat, so it
-   ends a *stretch*, as the end of a document does. Suffixes run to the end of their stretch.
+   ends a *stretch*, as the end of a document does. Equal stretches are copies outright, and only the first
+   of them goes on. Suffixes run to the end of their stretch.
 2. Prefix doubling (Manber and Myers, 1993) sorts the suffixes: pass k ranks their first 2^k lines by two ranks of
-   the pass before. A stretch leaves as soon as it is ranked in full.
+   the pass before. A stretch leaves as soon as none of its suffixes has a tie left to break.
 3. The suffixes that share their first n lines form an interval of the suffix array, an LCP interval of depth n.
    Each suffix descends to the deepest interval in which it is not the earliest. That depth is the length of the
    longest run that starts there and has been seen before, and the earliest member is the run's first copy.
@@ -12,13 +13,14 @@ Intervals are only ever aggregated, and joined back with hot keys salted, so a l
 documents. The number of passes grows with the logarithm of the longest repeated run.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import DOCUMENT_KEY, attach, beside_findings, corpus_order, document_key, whole_text
-from rollcall.llm.expressions import WORD, let
+from rollcall.llm.corpus import DOCUMENT_KEY, attach, beside_findings, document_key, earliest, whole_text
+from rollcall.llm.expressions import WORD, array_sum, let
 from rollcall.llm.naming import numbered_in_order
 from rollcall.operators.joins import lookup
 from rollcall.session import shuffle_partitions
@@ -27,6 +29,7 @@ from rollcall.storage.scratch import materialize, materialize_compactly
 # One step of the descent settles this many binary digits of a depth.
 _DIGITS_PER_STEP = 3
 _LANES_PER_TASK = 2
+_SUFFIX = ("stretch", "position", "lines_left")
 
 
 def _along_stretch() -> Window:
@@ -34,41 +37,48 @@ def _along_stretch() -> Window:
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once, told apart by their SHA-256, with an id as their ``rank``."""
+    """The lines that occur more than once, told apart by 128 bits of their SHA-256, each with a ``line_id``."""
     lines = docs.select(*document_key(), "text").select(
         *DOCUMENT_KEY, F.posexplode(F.split(whole_text(), "\n")).alias("line_number", "line")
     )
-    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    digest = F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest")
     digests = materialize(lines.select(*DOCUMENT_KEY, "line_number", F.length("line").alias("chars"), digest))
     repeated = digests.groupBy("digest").count().where("count > 1").drop("count")
-    line_ids = numbered_in_order(repeated, ["digest"], "rank")
-    return lookup(digests, line_ids, "digest").drop("digest").distinct()
+    line_ids = repeated.sortWithinPartitions("digest").withColumn("line_id", F.monotonically_increasing_id())
+    return lookup(digests, line_ids, "digest")
 
 
-def line_sequences(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
-    """The lines of all stretches that have at least so many lines and characters, with their ids as ``rank``.
+def line_stretches(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
+    """One row per stretch of at least so many lines and characters.
 
-    ``position`` rises in corpus order, in steps of one within a stretch, which is named after its first position.
+    Beside the document key it has the stretch's ``first_line``, and the ``line_ids`` and ``chars`` of its lines.
     """
-    in_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("line_number")
-    in_stretch = Window.partitionBy(*DOCUMENT_KEY, "lines_skipped")
-    measured = (
-        _repeated_lines(docs)
-        .repartitionByRange(*corpus_order())
-        .withColumn("lines_skipped", F.col("line_number") - F.row_number().over(in_document))
-        .withColumn("stretch_lines", F.count("*").over(in_stretch))
-        .withColumn("stretch_chars", F.sum("chars").over(in_stretch))
-        .withColumn("lines_left", F.max("line_number").over(in_stretch) - F.col("line_number") + 1)
-    )
+    lines = F.col("lines")
+
+    def follows_gap(at: Column) -> Column:
+        return ~F.get(lines, at - 1)["line_number"].eqNullSafe(lines[at]["line_number"] - 1)
+
+    def cut(starts: Column) -> Column:
+        ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(lines))
+        return F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+
+    in_order = F.sort_array(F.collect_set(F.struct("line_number", "line_id", "chars"))).alias("lines")
+    starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), follows_gap)
     return (
-        measured.where((F.col("stretch_lines") >= min_lines) & (F.col("stretch_chars") >= min_chars))
-        .sortWithinPartitions(*corpus_order(), "line_number")
-        .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("stretch", F.expr("position + lines_left - stretch_lines"))
-        .drop("lines_skipped", "stretch_chars")
+        _repeated_lines(docs)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(in_order)
+        .select(*DOCUMENT_KEY, F.explode(let(starts, cut)).alias("run"))
+        .selectExpr(*DOCUMENT_KEY, "run[0].line_number AS first_line", "run.line_id AS line_ids", "run.chars AS chars")
+        .where((F.size("chars") >= min_lines) & (array_sum(F.col("chars")) >= min_chars))
     )
 
 
+def first_stretches(stretches: DataFrame) -> DataFrame:
+    """Each distinct stretch with the place where it ``first`` stands."""
+    return stretches.groupBy("line_ids", "chars").agg(earliest(then=["first_line"]).alias("first"))
+
+
 def _with_next_rank(suffixes: DataFrame, width: int) -> DataFrame:
     return suffixes.withColumn("next_rank", F.lead("rank", width, -1).over(_along_stretch()))
 
@@ -79,104 +89,146 @@ def _doubled(suffixes: DataFrame, width: int) -> DataFrame:
     The suffixes are dealt into lanes. A pair of ranks is sorted once for each lane that has it, and joined back there.
     """
     pair, lanes = ["rank", "next_rank"], _LANES_PER_TASK * shuffle_partitions(suffixes.sparkSession)
-    dealt = suffixes.drop("tied").withColumn("lane", F.pmod(F.xxhash64("position"), F.lit(lanes)))
+    dealt = suffixes.select(*_SUFFIX, *pair).withColumn("lane", F.pmod(F.xxhash64("position"), F.lit(lanes)))
     pairs = numbered_in_order(dealt.groupBy(*pair, "lane").count(), pair, "place").select(
         *pair,
         "lane",
         F.min("place").over(Window.partitionBy(*pair)).alias("new_rank"),
         (F.sum("count").over(Window.partitionBy(*pair)) > 1).alias("tied"),
     )
-    ranks = F.when(F.col("lines_left") > width, F.array_append("ranks", F.col("new_rank"))).otherwise(F.col("ranks"))
-    ranked = dealt.join(pairs, [*pair, "lane"]).withColumns({"ranks": ranks, "rank": F.col("new_rank")})
-    return _with_next_rank(ranked.drop("next_rank", "new_rank", "lane"), 2 * width)
+    ranked = dealt.join(pairs, [*pair, "lane"]).selectExpr(*_SUFFIX, "new_rank AS rank", "tied")
+    has_ties = F.bool_or(F.col("tied") & (F.col("lines_left") > 2 * width)).over(Window.partitionBy("stretch"))
+    return _with_next_rank(ranked, 2 * width).withColumn("goes_on", has_ties)
 
 
-def suffix_array(sequences: DataFrame) -> DataFrame:
-    """Add ``ranks`` to the rows of ``line_sequences``. Ordered by that column, the rows are the suffix array.
+@dataclass(frozen=True)
+class SuffixArray:
+    """The sorted suffixes, as the passes of prefix doubling leave them.
 
-    ``ranks[k]`` ranks the first 2^k lines of the suffix, and so names its LCP interval of that depth. The list
-    ends where the suffix does, or where no two suffixes are tied any more.
+    ``levels[k]`` gives suffixes the ``rank`` of their first 2^k lines, which names their LCP interval of that depth,
+    and tells whether they are ``tied`` with another there. A suffix is known by its ``position``, which rises in
+    corpus order, in steps of one within a ``stretch``. The first level also has each line's place in its document.
     """
-    unsorted = materialize(_with_next_rank(sequences, 1).withColumns({"ranks": F.array("rank"), "tied": F.lit(True)}))
-    first_pass, finished, width = unsorted, [], 1
-    while not unsorted.where(F.col("tied") & (F.col("lines_left") > width)).isEmpty():
-        finished.append(unsorted.where(F.col("stretch_lines") <= width))
-        unsorted = materialize_compactly(_doubled(unsorted.where(F.col("stretch_lines") > width), width), unsorted)
-        width *= 2
-    suffixes = reduce(DataFrame.unionByName, finished, unsorted).drop("rank", "next_rank", "tied")
-    return materialize_compactly(suffixes, like=first_pass)
-
-
-def _blocks_ahead(suffixes: DataFrame, level: int) -> DataFrame:
-    """For each position, the ranks of the whole blocks of 2^level lines that follow, as many as one step tries."""
-    width = 2**level
-    blocks = suffixes.where(F.col("lines_left") >= width).withColumn("rank", F.get("ranks", level))
+
+    levels: list[DataFrame]
+
+    @classmethod
+    def of(cls, stretches: DataFrame) -> "SuffixArray":
+        """Sort the suffixes of the stored rows of ``first_stretches``."""
+        lines = (
+            stretches.repartitionByRange("first")
+            .sortWithinPartitions("first")
+            .selectExpr("first.*", "size(chars) AS n_lines", "posexplode(arrays_zip(line_ids, chars)) AS (at, line)")
+            .withColumn("position", F.monotonically_increasing_id())
+            .selectExpr(
+                *DOCUMENT_KEY,
+                "first_line + at AS line_number",
+                "line.chars",
+                "position - at AS stretch",
+                "position",
+                "n_lines - at AS lines_left",
+                "line.line_ids AS rank",
+                "true AS tied",
+                "n_lines > 1 AS goes_on",
+            )
+        )
+        levels = [materialize_compactly(_with_next_rank(lines, 1), like=stretches)]
+        while not (unsorted := levels[-1].where("goes_on")).isEmpty():
+            levels.append(materialize_compactly(_doubled(unsorted, 2 ** (len(levels) - 1)), like=unsorted))
+        return cls(levels)
+
+    def in_order(self) -> DataFrame:
+        """The positions of all suffixes in ascending order of their line ids."""
+        ranked = (level.select("position", F.lit(k).alias("level"), "rank") for k, level in enumerate(self.levels))
+        ranks = F.sort_array(F.collect_list(F.struct("level", "rank"))).alias("ranks")
+        return reduce(DataFrame.union, ranked).groupBy("position").agg(ranks).orderBy("ranks").select("position")
+
+
+def _blocks_ahead(level: DataFrame, width: int) -> DataFrame:
+    """For each tied suffix, the ranks of its first whole blocks of ``width`` lines, as many as one step tries."""
     ahead = [F.lead("rank", block * width).over(_along_stretch()) for block in range(2**_DIGITS_PER_STEP - 1)]
-    return blocks.select("stretch", "position", F.array_compact(F.array(*ahead)).alias("ahead"))
+    blocks = level.where(F.col("lines_left") >= width).withColumn("ahead", F.array_compact(F.array(*ahead)))
+    return blocks.where("tied").select("stretch", "position", "ahead")
 
 
-def _descend(intervals: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
-    """Move each suffix down by as many blocks of 2^level lines as it shares with an earlier one.
+def _descend(intervals: DataFrame, level: DataFrame, width: int) -> DataFrame:
+    """Move each suffix down by as many blocks of ``width`` lines as it shares with an earlier one.
 
     ``intervals`` gives the ``depth`` reached so far and the interval's ``earliest`` position; suffixes that it
     lacks are still at the root. Whichever suffix is the earliest of a deeper interval has either stopped at this
     depth or is the earliest here too, so no other needs to be looked at.
     """
-    blocks, width = _blocks_ahead(suffixes, level), 2**level
+    blocks = _blocks_ahead(level, width)
     leaders = intervals.selectExpr("earliest AS position", "depth", "earliest").distinct()
-    members = intervals.unionByName(leaders).withColumn("reached", F.expr("position + depth"))
-    continuations = blocks.where("position > stretch").selectExpr("position AS reached", "ahead")
-    at_root = blocks.selectExpr("position", "0L AS depth", "-1L AS earliest", "ahead")
+    members = intervals.drop("stretch").unionByName(leaders).withColumn("reached", F.expr("position + depth"))
+    continuations = blocks.where("position > stretch").withColumnRenamed("position", "reached")
+    at_root = blocks.selectExpr("*", "0L AS depth", "-1L AS earliest")
     child = {"parent": "earliest", "depth": f"depth + taken * {width}L", "path": "slice(ahead, 1, taken)"}
     extensions = materialize_compactly(
         members.join(continuations, "reached")
         .drop("reached")
         .unionByName(at_root)
         .selectExpr("*", "explode(sequence(1, size(ahead))) AS taken")
-        .selectExpr("position", *(f"{value} AS {name}" for name, value in child.items())),
-        like=suffixes,
+        .selectExpr("stretch", "position", *(f"{value} AS {name}" for name, value in child.items())),
+        like=level,
     )
     children = extensions.groupBy(*child).agg(F.min("position").alias("earliest"), F.count("*").alias("size"))
     deeper = lookup(extensions, children.where("size > 1"), child, where="earliest < position")
     # A deeper interval has fewer members, so its earliest is no earlier.
-    found = deeper.select(*intervals.columns).unionByName(intervals).groupBy("position")
+    found = deeper.select(*intervals.columns).unionByName(intervals).groupBy("stretch", "position")
     return found.agg(F.max("depth").alias("depth"), F.max("earliest").alias("earliest"))
 
 
-def deepest_lcp_intervals(suffixes: DataFrame) -> DataFrame:
-    """For each suffix that begins like an earlier one: the ``depth`` of the deepest LCP interval in which it is not
-    the earliest, and the position that is ``earliest`` there."""
-    levels = suffixes.agg(F.max(F.size("ranks"))).first()[0] or 0
-    intervals = suffixes.selectExpr("position", "0L AS depth", "position AS earliest").limit(0)
-    for level in reversed(range(0, levels, _DIGITS_PER_STEP)):
-        intervals = materialize_compactly(_descend(intervals, suffixes, level), like=suffixes)
-    return intervals
+def deepest_lcp_intervals(suffixes: SuffixArray) -> DataFrame:
+    """For each suffix that begins like an earlier one, the deepest LCP interval in which it is not the earliest.
 
+    Returns its ``stretch`` and ``position``, the interval's ``depth``, and the position that is ``earliest`` there.
+    """
+    intervals = suffixes.levels[0].selectExpr("stretch", "position", "0L AS depth", "position AS earliest").limit(0)
+    for k in reversed(range(0, len(suffixes.levels), _DIGITS_PER_STEP)):
+        intervals = materialize_compactly(_descend(intervals, suffixes.levels[k], 2**k), like=suffixes.levels[k])
+    return intervals
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
-    """The later copies of maximal runs that have at least ``min_lines`` lines and ``min_chars`` characters.
 
-    One row per copy: its document key, ``first_line`` (from 0), ``n_lines``, and the ``source_id`` and
-    ``source_line`` of the first copy. A run is maximal if neither the line before it nor the one after it could be
-    added; two such runs may overlap. Line ends do not count as characters.
-    """
-    suffixes = suffix_array(line_sequences(docs, min_lines, min_chars))
-    lines = suffixes.join(deepest_lcp_intervals(suffixes), "position", "left").withColumns(
+def _maximal_runs(suffixes: SuffixArray, min_lines: int, min_chars: int) -> DataFrame:
+    """A run is not maximal if the line before it starts a longer one, of which it is just the rest."""
+    lines = suffixes.levels[0]
+    placed = lines.join(deepest_lcp_intervals(suffixes), ["stretch", "position"], "left").withColumns(
         {
             "chars_so_far": F.sum("chars").over(_along_stretch()),
-            "starts_run": F.col("depth") >= F.coalesce(F.lag("depth").over(_along_stretch()), F.lit(0)),
+            "is_maximal": F.col("depth") >= F.coalesce(F.lag("depth").over(_along_stretch()), F.lit(0)),
         }
     )
-    ends = lines.selectExpr("position AS last", "chars_so_far AS chars_at_end")
+    ends = lines.select(F.col("position").alias("last"), F.sum("chars").over(_along_stretch()).alias("chars_at_end"))
     runs = (
-        lines.where(F.col("starts_run") & (F.col("depth") >= min_lines))
+        placed.where(F.col("is_maximal") & (F.col("depth") >= min_lines))
         .withColumn("last", F.expr("position + depth - 1"))
         .join(ends, "last")
         .where(F.expr("chars_at_end - chars_so_far + chars") >= min_chars)
         .selectExpr(*DOCUMENT_KEY, "line_number AS first_line", "int(depth) AS n_lines", "earliest")
     )
-    sources = suffixes.selectExpr("position AS earliest", "doc_id AS source_id", "line_number AS source_line")
-    return lookup(materialize(runs), sources, "earliest").drop("earliest")
+    sources = lines.selectExpr("position AS earliest", "doc_id AS source_id", "line_number AS source_line")
+    return lookup(materialize_compactly(runs, like=lines), sources, "earliest").drop("earliest")
+
+
+def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+    """The later copies of maximal runs that have at least ``min_lines`` lines and ``min_chars`` characters.
+
+    One row per copy: its document key, ``first_line`` (from 0), ``n_lines``, and the ``source_id`` and
+    ``source_line`` of an earlier copy. A run is maximal if neither the line before it nor the one after it could be
+    added; two such runs may overlap. Line ends do not count as characters.
+    """
+    stretches = materialize(line_stretches(docs, min_lines, min_chars))
+    firsts = materialize_compactly(first_stretches(stretches), like=stretches)
+    is_first = "first.doc_id <=> doc_id AND first.text_hash = text_hash AND first.first_line = first_line"
+    whole = lookup(stretches, firsts.drop("chars"), "line_ids", where=f"NOT ({is_first})").selectExpr(
+        *DOCUMENT_KEY,
+        "first_line",
+        "size(line_ids) AS n_lines",
+        "first.doc_id AS source_id",
+        "first.first_line AS source_line",
+    )
+    return whole.unionByName(_maximal_runs(SuffixArray.of(firsts), min_lines, min_chars))
 
 
 def _lines_outside(lines: Column, runs: Column) -> Column:

@@ -7,11 +7,12 @@ from os.path import commonprefix
 import pytest
 
 from rollcall.llm.line_dedup import (
+    SuffixArray,
     deepest_lcp_intervals,
     drop_repeated_lines,
-    line_sequences,
+    first_stretches,
+    line_stretches,
     remove_repeated_lines,
-    suffix_array,
 )
 from rollcall.llm.queries import line_dedup
 from tests.llm.support import documents, odd_rows, with_clashing_columns
@@ -46,10 +47,13 @@ def tangled_texts(seed: int) -> dict[int, str]:
 
 
 def test_suffixes_are_sorted_and_descend_to_their_longest_earlier_match(session):
-    suffixes = suffix_array(line_sequences(documents(session, tangled_texts(1).items())))
-    ordered = suffixes.orderBy("ranks").collect()
-    line_ids = {row.position: row.ranks[0] for row in ordered}
-    content = {row.position: [line_ids[row.position + step] for step in range(row.lines_left)] for row in ordered}
+    suffixes = SuffixArray.of(first_stretches(line_stretches(documents(session, tangled_texts(1).items()))))
+    lines = {line.position: line for line in suffixes.levels[0].collect()}
+    content = {
+        position: [lines[position + step].rank for step in range(lines[position].lines_left)]
+        for (position,) in suffixes.in_order().collect()
+    }
+    assert content.keys() == lines.keys()
     assert list(content.values()) == sorted(content.values())
 
     expected = Counter()
@@ -58,7 +62,7 @@ def test_suffixes_are_sorted_and_descend_to_their_longest_earlier_match(session)
         depth, earliest = max(matches, default=(0, 0))
         if depth:
             expected[position, depth, -earliest] += 1
-    assert rows_of(deepest_lcp_intervals(suffixes)) == expected
+    assert rows_of(deepest_lcp_intervals(suffixes), "position", "depth", "earliest") == expected
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 21), (11, 0)])
