@@ -24,7 +24,7 @@ from rollcall.llm.expressions import WORD, array_sum, let
 from rollcall.llm.naming import numbered_in_order
 from rollcall.operators.joins import lookup
 from rollcall.session import shuffle_partitions
-from rollcall.storage.scratch import materialize, materialize_compactly
+from rollcall.storage.scratch import materialize, materialize_compactly, materialize_result
 
 # One step of the descent settles this many binary digits of a depth.
 _DIGITS_PER_STEP = 3
@@ -253,7 +253,8 @@ def _lines_covered(runs: Column) -> Column:
 
 def _runs_by_document(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines", "source_id", "source_line")))
-    return repeated_line_runs(docs, min_lines, min_chars).groupBy(*DOCUMENT_KEY).agg(runs.alias("runs"))
+    found = materialize_result(docs.sparkSession, lambda: repeated_line_runs(docs, min_lines, min_chars))
+    return found.groupBy(*DOCUMENT_KEY).agg(runs.alias("runs"))
 
 
 def _shortened_text() -> Column:

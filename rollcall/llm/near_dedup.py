@@ -25,7 +25,7 @@ from rollcall.llm.similarity_sketch import SKETCH_TYPE, Banding, full_sets, sket
 from rollcall.llm.verification import spanning_links
 from rollcall.operators.components import connected_components
 from rollcall.operators.joins import lookup
-from rollcall.storage.scratch import materialize, materialize_compactly
+from rollcall.storage.scratch import materialize, materialize_compactly, materialize_result
 
 _SETS_PER_BLOCK = 512
 _SHINGLES_PER_BLOCK = 2**19
@@ -150,7 +150,7 @@ def mark_near_duplicates(
     One row of each group is kept, also where ids are null or rows are repeated. A null or blank text has no
     shingles and is linked with nothing, so each such document is kept once.
     """
-    groups = _groups(docs, percent, shingle_words, miss_probability)
+    groups = materialize_result(docs.sparkSession, lambda: _groups(docs, percent, shingle_words, miss_probability))
     kept = F.col("leads") & is_first_repeat()
     return attach(docs, groups, n_shingles=F.col("n_shingles"), component_id=F.col("component_id"), kept=kept)
 
@@ -159,5 +159,6 @@ def drop_near_duplicates(
     docs: DataFrame, percent: int = 80, shingle_words: int = 5, miss_probability: float = 1e-6
 ) -> DataFrame:
     """The rows that ``mark_near_duplicates`` keeps, with their columns as they were."""
-    grouped = beside_findings(docs, _groups(docs, percent, shingle_words, miss_probability))
-    return grouped.where("leads").withColumn("is_first", is_first_repeat()).where("is_first").select("row.*")
+    groups = materialize_result(docs.sparkSession, lambda: _groups(docs, percent, shingle_words, miss_probability))
+    leaders = beside_findings(docs, groups).where("leads")
+    return leaders.withColumn("is_first", is_first_repeat()).where("is_first").select("row.*")
