@@ -145,7 +145,7 @@ def load_skip_file(
     def load_under(policy: str) -> DataFrame:
         warehouse = Warehouse(spark, root / policy.lower().replace("%", "_percent"))
         load(stage, warehouse, replace(EVERY_CLAIMS_UPLOAD, on_error=policy))
-        return warehouse.read(HISTORY)
+        return warehouse.read(HISTORY).where(F.col("on_error") == policy)
 
     return stack(run_together(spark, *(partial(load_under, policy) for policy in policies))).selectExpr(
         "on_error AS policy",

@@ -29,6 +29,7 @@ from tests.support.tables import (
     arrow_table,
     claim,
     claim_line,
+    csv_text,
     enrolled,
     facility,
     facility_line,
@@ -135,6 +136,14 @@ def test_each_file_lands_once_across_stops_and_batch_loads(spark, tmp_path, ware
     assert warehouse.version == version
 
 
+def test_files_dropped_into_subfolders_are_streamed_in(spark, tmp_path, out_dir):
+    (tmp_path / "stage" / "march").mkdir(parents=True)
+    for name in ("march/Subsidy_Claims.csv", "march/operators.csv"):
+        (tmp_path / "stage" / name).write_text(csv_text(CLAIMS, claim_line("C1"), "ragged"))
+    files = stream_file_ingest(spark, str(tmp_path / "stage"), out_dir)
+    assert rows_of(files, "source_file", "rows_loaded", "rows_quarantined") == {("march/Subsidy_Claims.csv", 1, 1): 1}
+
+
 def test_a_stream_does_not_start_over_on_tables_whose_checkpoint_is_missing(spark, awkward_dir, warehouse, out_dir):
     with warehouse.transaction("STREAM") as tx:
         tx.marks["quality_monitor_last_batch"] = 4
