@@ -27,12 +27,12 @@ from rollcall.storage.scratch import materialize
 # for i or l, so those two are folded together.
 HOMOGLYPHS = {
     "a": "аАαΑɑ",
-    "b": "ВΒь",
+    "b": "вВβΒьЬ",
     "c": "сСϲ",
     "d": "ԁ",
     "e": "еЕεΕ",
     "g": "ɡ",
-    "h": "һНΗ",
+    "h": "һҺнНΗ",
     "i": "іІιΙıӏlL",
     "j": "јЈ",
     "k": "кКκΚ",
@@ -75,13 +75,18 @@ _SUBSTITUTE = re.compile(r"[0-9@$]")
 _DISGUISED_WORD = re.compile(r"(?<!\S)[^\s0-9@$]*+[0-9@$]\S*")
 _INVISIBLE = 0
 _SHORT_TEXT_WORDS = 100
-_MIN_TOXIC_TEXTS = 2
+_ANY_ENDING = "*"
+_STEM_CHARS = 6
+_MIN_TOXIC_TEXTS = 3
 _MIN_LIFT = 8
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of words or phrases. A text whose evidence equals ``threshold`` scores one half."""
+    """Weights of words or phrases. A text whose evidence equals ``threshold`` scores one half.
+
+    A term that ends in ``*`` is a stem, and matches with any ending. A word gets the weights of all terms it matches.
+    """
 
     weights: Mapping[str, float]
     threshold: float
@@ -119,13 +124,13 @@ def folded_words(text: str) -> list[str]:
 
 
 class _Matcher:
-    """Finds all terms and exceptions in one pass. Patterns are padded with spaces, so only whole words match."""
+    """Finds all terms and exceptions in one pass. Spaces around a pattern tie it to the bounds of words."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
         self._automaton = ahocorasick.Automaton()
         for number, phrase in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
             if words := folded_words(phrase):
-                pattern = f" {' '.join(words)} "
+                pattern = f" {' '.join(words)}{'' if phrase.endswith(_ANY_ENDING) else ' '}"
                 self._automaton.add_word(pattern, (len(pattern), number))
         self._automaton.make_automaton()
 
@@ -149,14 +154,19 @@ class _Matcher:
         return sparse_rows(bounds, indices, values)
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([list(set(folded_words(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+def _words_and_stems(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words and their stems, which pool forms that are too rare to be judged one by one."""
+
+    def with_stems(words: set[str]) -> list[str]:
+        return [*words, *{word[:_STEM_CHARS] + _ANY_ENDING for word in words if len(word) >= _STEM_CHARS}]
+
+    return pa.array([with_stems(set(folded_words(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
 
 
 def _candidate_terms(labelled: DataFrame, max_terms: int) -> list[str]:
-    """The words that are in a much greater share of the toxic texts than of the others, the most telling first."""
+    """The terms that are in a much greater share of the toxic texts than of the others, the most telling first."""
     totals = Counter(dict(labelled.groupBy("grade").count().collect()))
-    vocabulary = computed_from_text(labelled, _distinct_words, "array<string>")
+    vocabulary = computed_from_text(labelled, _words_and_stems, "array<string>")
     words = labelled.select("grade", F.explode(vocabulary).alias("term"))
     counts = words.groupBy("term").agg(F.sum("grade").alias("toxic"), F.sum(1 - F.col("grade")).alias("clean"))
     lift = F.col("toxic") / (F.col("clean") + 0.5) * (totals[0] / max(totals[1], 1))
@@ -172,10 +182,10 @@ def learn_lexicon(
     exceptions: Sequence[str] = EXCEPTIONS,
     penalty: float = 0.01,
 ) -> Lexicon:
-    """A lexicon of at most ``max_terms`` words, from at most ``max_labels`` rows of doc_id and ``toxic`` (0 or 1).
+    """A lexicon of at most ``max_terms`` terms, from at most ``max_labels`` rows of doc_id and ``toxic`` (0 or 1).
 
-    Counts by label propose the words. Logistic regression on their matches then weighs them together, so that the
-    ordinary words of one much-copied rant share its weight instead of each taking all of it. Labels with a null
+    Counts by label propose words and stems. Logistic regression on their matches then weighs them together, so that
+    the ordinary words of one much-copied rant share its weight instead of each taking all of it. Labels with a null
     are passed over. Unless both labels occur, the lexicon is empty and scores every text 0.
     """
     grades = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))

@@ -25,6 +25,24 @@ def test_numbers_and_accents_are_not_folded():
     assert folded_words("455 año $cum 1o$er") == ["455", "año", "scum", *folded_words("loser")]
 
 
+def test_a_cyrillic_word_folds_alike_in_either_case():
+    assert folded_words("ВРАГ ночь") == folded_words("враг НОЧЬ")
+
+
+def test_a_stem_matches_any_ending_but_not_inside_a_word_or_an_exception(session):
+    texts = ["idiot", "ID10TS", "so idiotic", "antidiotic", "idiot proof", "idio"]
+    scored = score_toxicity(documents(session, enumerate(texts)), Lexicon({"idiot*": 4.0}, threshold=2.5))
+    assert {row.text for row in scored.collect() if row.toxic_evidence} == set(texts[:3])
+
+
+def test_a_learnt_stem_finds_a_form_that_no_labelled_text_has(session):
+    forms = {n: f"grawlix{ending}" for n, ending in enumerate(["", "es", "ed", "ing", "er", "ish", "ly", "ful"])}
+    docs = documents(session, [(n, f"{prose(30, n)} {forms.get(n, '')}") for n in range(100)])
+    lexicon = learn_lexicon(docs, session.createDataFrame([(n, int(n in forms)) for n in range(100)], LABELS))
+    unseen = documents(session, [(1, f"{prose(30, 500)} grawlixness"), (2, prose(30, 500))])
+    assert {row.doc_id: row.toxicity > 0.5 for row in score_toxicity(unseen, lexicon).collect()} == {1: True, 2: False}
+
+
 def test_evidence_is_the_weight_of_whole_terms_outside_exceptions_over_the_root_of_the_length(session):
     weights = {
         "you 1d10t, you L0SER": 7,
