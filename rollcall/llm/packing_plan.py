@@ -5,10 +5,11 @@ combination that the counts allow. Time and the size of the plan thus depend on
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import combinations_with_replacement
 
 Lengths = tuple[int, ...]
+Fills = list[tuple[Lengths, int]]
 
 _HAND_BACK_STEPS = 16
 
@@ -54,16 +55,15 @@ class _ComplementIndex:
             yield from ((least, *pair) for pair in self.pairs(total - least) if least <= pair[0])
 
 
-def _fill_exactly(index: _ComplementIndex, capacity: int) -> Counter[Lengths]:
-    """Longest first, fill the gap beside each length. A single complement is never a mistake, so all those go first."""
+def _fill_exactly(index: _ComplementIndex, capacity: int, *searches: Callable[[int], Iterator[Lengths]]) -> Fills:
+    """Longest first, fill the gap beside each length with what the searches find, in their order."""
     plan: Counter[Lengths] = Counter()
-    for searches in ((index.singles,), (index.pairs, index.triples)):
-        for length in sorted(+index.available, reverse=True):
-            complements = (complement for search in searches for complement in search(capacity - length))
-            while index.available[length] and (complement := next(complements, None)) is not None:
-                lengths = tuple(sorted((length, *complement), reverse=True))
-                plan[lengths] += index.take_all(lengths)
-    return +plan
+    for length in sorted(+index.available, reverse=True):
+        complements = (complement for search in searches for complement in search(capacity - length))
+        while index.available[length] and (complement := next(complements, None)) is not None:
+            lengths = tuple(sorted((length, *complement), reverse=True))
+            plan[lengths] += index.take_all(lengths)
+    return list((+plan).items())
 
 
 def fill_best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Lengths]:
@@ -83,7 +83,7 @@ def fill_best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Lengths]:
     return Counter({content: n for group in by_room.values() for content, n in group.items() if content})
 
 
-def _completed(exact: list[tuple[Lengths, int]], counts: Mapping[int, int], capacity: int) -> Counter[Lengths]:
+def _completed(exact: Fills, counts: Mapping[int, int], capacity: int) -> Counter[Lengths]:
     residual = Counter(counts)
     for lengths, copies in exact:
         for length in lengths:
@@ -94,11 +94,13 @@ def _completed(exact: list[tuple[Lengths, int]], counts: Mapping[int, int], capa
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> Counter[Lengths]:
     """How many sequences to make of each combination of lengths: exact fills first, and best fit for the rest.
 
-    The last exact fills can use up short pieces that the rest needs. They are handed back if that saves sequences,
-    so the plan is never worse than best fit alone.
+    A gap filled by a single piece is never a mistake, so those fills go first and always stay. The last fills by pairs
+    and triples can use up short pieces that the rest needs, and are handed back if that saves sequences.
     """
     if misfits := [length for length in counts if not 0 < length <= capacity]:
         raise ValueError(f"pieces must have 1 to {capacity} tokens, but one has {misfits[0]}")
-    exact = list(_fill_exactly(_ComplementIndex(counts, capacity), capacity).items())
-    kept = (len(exact) * step // _HAND_BACK_STEPS for step in range(_HAND_BACK_STEPS, -1, -1))
-    return min((_completed(exact[:number], counts, capacity) for number in kept), key=Counter.total)
+    index = _ComplementIndex(counts, capacity)
+    by_one = _fill_exactly(index, capacity, index.singles)
+    by_several = _fill_exactly(index, capacity, index.pairs, index.triples)
+    kept = (len(by_several) * step // _HAND_BACK_STEPS for step in range(_HAND_BACK_STEPS, -1, -1))
+    return min((_completed(by_one + by_several[:number], counts, capacity) for number in kept), key=Counter.total)
