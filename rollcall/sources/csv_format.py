@@ -23,6 +23,7 @@ from rollcall.storage.scratch import materialize
 NULL_TOKENS = ("", "NULL", "null", "N/A", r"\N")
 
 _LINES_PER_CHUNK = 2**16
+_ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def _occurrences(text: str, character: str) -> str:
@@ -31,22 +32,35 @@ def _occurrences(text: str, character: str) -> str:
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a file is written, and the SQL that reads a column ``record`` accordingly."""
+    """How a file is written, and the SQL that reads a column ``record`` accordingly.
+
+    A quote that stays open for ``open_quote_lines`` lines is taken for a stray one. What it encloses is rejected in
+    records of that many lines, so that no text is lost and no value grows with the file.
+    """
 
     separator: str = ","
     quote: str = '"'
     header_lines: int = 1
     null_tokens: Sequence[str] = NULL_TOKENS
+    open_quote_lines: int = 10_000
 
     def __post_init__(self):
         marks = {self.separator, self.quote} - {"\n", "\r"}
         if len(marks) < 2 or not all(len(mark) == 1 and mark.isascii() for mark in marks):
             raise ValueError("the separator and the quote must be two different ASCII characters, and no line ends")
+        if self.open_quote_lines < 2:
+            raise ValueError("open_quote_lines must be at least 2")
 
     @property
     def is_record(self) -> str:
         return f"line_number > {self.header_lines:d} AND record <> ''"
 
+    @property
+    def is_cut_off(self) -> str:
+        """Whether the record ends only because its quote has been open for too long."""
+        breaks = self.open_quote_lines - 1
+        return f"octet_length(record) >= {breaks:d} AND {_occurrences('record', '\n')} >= {breaks:d}"
+
     @property
     def fields(self) -> str:
         """The fields without their enclosing quotes. Most records have no quote, and need no regular expression."""
@@ -93,22 +107,26 @@ def split_texts(files: DataFrame, multiline: bool, csv: CsvFormat = FEED_FORMAT)
     lines. A record that spans lines has the number of its first.
     """
     carried = [name for name in files.columns if name != "content"]
-    runs = files.selectExpr(*carried, "0 AS skipped", r"split(content, '\n') AS lines")
+    runs = files.selectExpr(*carried, "0 AS skipped", "1 AS step", r"split(content, '\n') AS lines")
     if multiline:
         # Lines with an odd number of quotes open and close multi-line records in turn. Cutting before
         # each opener and after each closer leaves runs of ordinary lines between single records.
         is_toggle = f"at >= {csv.header_lines:d} AND {csv.opens_or_closes_quote('line')}"
         toggles = f"transform(lines, (line, at) -> if({is_toggle}, at, NULL))"
-        cuts = f"concat(array(0), transform(array_compact({toggles}), (at, nth) -> at + nth % 2), array(size(lines)))"
-        run = "slice(lines, cuts[nth] + 1, cuts[nth + 1] - cuts[nth])"
-        records = rf"if(nth % 2 = 0, {run}, array(regexp_replace(array_join({run}, '\n'), r'\n\z', '')))"
+        end, most = "size(lines) - int(element_at(lines, -1) = '')", csv.open_quote_lines
+        cuts = f"concat(array(0), transform(array_compact({toggles}), (at, nth) -> at + nth % 2), array({end}))"
+        record = rf"array_join(slice(lines, at + 1, least({most:d}, cuts[nth + 1] - at)), '\n')"
+        run = f"""named_struct(
+            'skipped', cuts[nth],
+            'step', if(nth % 2 = 0, 1, {most:d}),
+            'lines', if(nth % 2 = 0,
+                        slice(lines, cuts[nth] + 1, cuts[nth + 1] - cuts[nth]),
+                        transform(sequence(cuts[nth], cuts[nth + 1] - 1, {most:d}), at -> {record})))"""
         runs = runs.selectExpr(*carried, "lines", f"{cuts} AS cuts").selectExpr(
-            *carried,
-            f"""inline_outer(transform(
-                sequence(0, size(cuts) - 2), nth -> named_struct('skipped', cuts[nth], 'lines', {records})))""",
+            *carried, f"inline_outer(transform(sequence(0, size(cuts) - 2), nth -> {run}))"
         )
-    return runs.selectExpr(*carried, "skipped", "posexplode_outer(lines) AS (at, line)").selectExpr(
-        *carried, "bigint(skipped + at + 1) AS line_number", f"{without_carriage_return('line')} AS record"
+    return runs.selectExpr(*carried, "skipped", "step", "posexplode_outer(lines) AS (at, line)").selectExpr(
+        *carried, "bigint(skipped + at * step + 1) AS line_number", f"{without_carriage_return('line')} AS record"
     )
 
 
@@ -117,7 +135,7 @@ def number_lines(lines: DataFrame, multiline: bool, csv: CsvFormat = FEED_FORMAT
 
     ``lines`` has stored_name, block_start and line, straight from a text scan. Each file is handled
     in chunks of a fixed number of lines, which learn from the totals of the chunks before them where
-    they start and whether a quote is open there.
+    they start, whether a quote is open there, and since when.
 
     Only those totals are stored, and every use of the result scans the files again. The scan must therefore
     be split alike each time, as those of a stage and the batches of a stream are.
@@ -131,33 +149,44 @@ def number_lines(lines: DataFrame, multiline: bool, csv: CsvFormat = FEED_FORMAT
     # A quote in the header opens nothing, so the toggles of the file's first lines are taken back.
     first_toggles = f"slice(sort_array(collect_list(if(toggle = 1, position, NULL))), 1, {csv.header_lines:d})"
     header_toggles = f"size(filter(first_toggles, at -> at + position_to_line <= {csv.header_lines:d}))"
-    in_file = "OVER (PARTITION BY stored_name ORDER BY block_start, chunk)"
-    earlier_toggles = f"sum(toggles - {header_toggles}) {in_file} - toggles AS earlier_toggles"
+    in_file = "PARTITION BY stored_name ORDER BY block_start, chunk"
     starts = materialize(
         located.groupBy(*chunk)
         .agg(
             F.expr("min(position) AS first_position"),
             F.expr("count(*) AS lines"),
             F.expr("sum(toggle) AS toggles"),
+            F.expr("max(if(toggle = 1, position, NULL)) AS last_toggle"),
             F.expr(f"{first_toggles if multiline else 'CAST(array() AS array<bigint>)'} AS first_toggles"),
         )
-        .withColumn("position_to_line", F.expr(f"sum(lines) {in_file} - lines - first_position + 1"))
-        .selectExpr(*chunk, "position_to_line", earlier_toggles)
+        .withColumn("position_to_line", F.expr(f"sum(lines) OVER ({in_file}) - lines - first_position + 1"))
+        .selectExpr(
+            *chunk,
+            "position_to_line",
+            f"sum(toggles - {header_toggles}) OVER ({in_file}) - toggles AS earlier_toggles",
+            f"max(last_toggle + position_to_line) OVER ({in_file} {_ROWS_BEFORE}) AS earlier_toggle_line",
+        )
     )
     line_number = "position + coalesce(position_to_line, raise_error(stored_name || ' changed while it was read'))"
     numbered = lookup(located, starts, chunk, "left", even=True).withColumn("line_number", F.expr(line_number))
     if multiline:
-        numbered = _join_quoted_lines(numbered, chunk, csv.header_lines)
+        numbered = _join_quoted_lines(numbered, chunk, csv)
     return numbered.selectExpr("stored_name", "line_number", f"{without_carriage_return('line')} AS record")
 
 
-def _join_quoted_lines(numbered: DataFrame, chunk: list[str], header_lines: int) -> DataFrame:
-    before = f"earlier_toggles + sum(toggle) OVER (PARTITION BY {', '.join(chunk)} ORDER BY position) - toggle"
-    marked = numbered.withColumn("before", F.expr(before)).selectExpr(
+def _join_quoted_lines(numbered: DataFrame, chunk: list[str], csv: CsvFormat) -> DataFrame:
+    in_chunk = f"PARTITION BY {', '.join(chunk)} ORDER BY position"
+    last_toggle_line = f"max(if(toggle = 1, line_number, NULL)) OVER ({in_chunk} {_ROWS_BEFORE})"
+    first_line = f"line_number - if(is_open, (line_number - opened_at) % {csv.open_quote_lines:d}, 0)"
+    marked = numbered.selectExpr(
+        "*",
+        f"(earlier_toggles + sum(toggle) OVER ({in_chunk}) - toggle) % 2 = 1 AS is_open",
+        f"coalesce({last_toggle_line}, earlier_toggle_line) AS opened_at",
+    ).selectExpr(
         "stored_name",
         "line_number",
         "line",
-        f"if(line_number > {header_lines:d} AND (toggle = 1 OR before % 2 = 1), before DIV 2, NULL) AS quoted_record",
+        f"if(line_number > {csv.header_lines:d} AND (toggle = 1 OR is_open), {first_line}, NULL) AS quoted_record",
     )
     joined = (
         marked.where("quoted_record IS NOT NULL")
@@ -192,7 +221,8 @@ def with_errors(
     """Add expected_fields and found_fields, and for a faulty record its error_message and error_character.
 
     A record is ragged if it has another number of fields than its ``feed``; the fault then lies where its
-    last expected field ends. With ``require_id``, a record whose first field is null is at fault too.
+    last expected field ends. One that was cut off within a quote is at fault as a whole, and with ``require_id``
+    so is one whose first field is null.
     """
     widths = " ".join(f"WHEN '{feed.name}' THEN {feed.width}" for feed in feeds)
     counted = records.selectExpr(
@@ -200,7 +230,8 @@ def with_errors(
     )
     ragged, character = "WHEN found_fields <> expected_fields THEN", csv.position_after("expected_fields")
     message = f"printf('%d fields instead of %d, at character %d', found_fields, expected_fields, {character})"
-    messages, characters = f"{ragged} {message}", f"{ragged} {character}"
+    messages = f"WHEN {csv.is_cut_off} THEN 'a quote stays open for {csv.open_quote_lines:d} lines' {ragged} {message}"
+    characters = f"WHEN {csv.is_cut_off} THEN 1 {ragged} {character}"
     if require_id:
         counted = with_fields(counted, {"_id": 1}, csv)
         messages += " WHEN _id IS NULL THEN 'the record has no id'"

@@ -57,16 +57,17 @@ def file_writer(folder: str) -> Task:
 
 def head_reader(location: str, records: int, multiline: bool, csv: CsvFormat) -> Task:
     """Adds to each row the content of its file up to the end of so many records, and reads no further."""
-    header_lines, quote = csv.header_lines, csv.quote.encode()
+    header_lines, quote, open_quote_lines = csv.header_lines, csv.quote.encode(), csv.open_quote_lines
 
     def first_lines(lines):
-        found, is_open = 0, False
+        found, is_open, open_for = 0, False, 0
         for number, line in enumerate(lines, 1):
             if number > header_lines:
                 if found == records:
                     return
                 is_open ^= multiline and line.count(quote) % 2 == 1
-                found += not is_open and line not in (b"\n", b"\r\n")
+                open_for = open_for + 1 if is_open else 0
+                found += open_for % open_quote_lines == 0 if is_open else line not in (b"\n", b"\r\n")
             yield line
 
     def read_heads(batches):

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.sources.csv_format import IS_RECORD, NULL_TOKENS, split_texts, with_errors, with_fields
+from rollcall.sources.csv_format import IS_RECORD, NULL_TOKENS, CsvFormat, split_texts, with_errors, with_fields
 from rollcall.sources.schemas import CLAIMS, FACILITIES, Feed
 from rollcall.sources.stage import WHOLE_FILE_BYTES, Stage
 from tests.support.compare import rows_of
@@ -65,6 +65,30 @@ def test_a_quote_that_is_never_closed_loses_no_text(spark, multiline, expected):
     assert rows_of(split_texts(file, multiline).where(IS_RECORD)) == Counter(expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "by_line"])
+def test_what_a_stray_quote_encloses_is_rejected_in_bounded_pieces(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("rollcall.sources.csv_format._LINES_PER_CHUNK", 2)
+    cut_off, ragged = "a quote stays open for 3 lines", "1 fields instead of 8, at character 3"
+    expected = [
+        (2, 'F1,"two\nlines",,,,,,', None),
+        (4, 'F2,"stray,,,,,,\na\n', cut_off),
+        (7, "b\nc\nd", cut_off),
+        (10, 'e"', ragged),
+        (11, "F3,,,,,,,", None),
+        (12, '"f\ng\nh', cut_off),
+        (15, "ij", ragged),
+    ]
+    text = "".join(f"{record}\n" for _, record, _ in [(1, 'a "header', None), *expected])
+    stage, short = Stage(spark, str(tmp_path), whole_file_bytes), CsvFormat(open_quote_lines=3)
+    uploads = [upload(1, "sites.csv", feed=FACILITIES) | {"content": text}]
+    stage.put(spark.createDataFrame(arrow_table("stage_files", uploads)))
+
+    records = with_errors(stage.select(stage.uploads(), csv=short).lines().where(IS_RECORD), csv=short)
+    assert rows_of(records, "line_number", "record", "error_message") == Counter(expected)
+    head = stage.first_lines(stage.uploads(), 3, FACILITIES, short).where(IS_RECORD)
+    assert rows_of(head, "line_number", "record") == Counter(record[:2] for record in expected[:3])
+
+
 def test_what_makes_a_record_faulty(spark):
     expected = {
         "C1,F1,soon,many,,,": None,
