@@ -69,13 +69,10 @@ def delete_rows(spark: SparkSession, warehouse_dir: str, table: str, condition:
 
 
 @job
-def restore_table(spark: SparkSession, warehouse_dir: str, table: str, version: int | None = None) -> DataFrame:
-    """Bring a table back as it was at a version or, without one, as it was before it was dropped."""
+def restore_table(spark: SparkSession, warehouse_dir: str, table: str, version: int) -> DataFrame:
+    """Bring a table back as it was at a version."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if version is None:
-        warehouse.undrop(table)
-    else:
-        warehouse.restore(table, version)
+    warehouse.restore(table, version)
     return _history(warehouse, 1)
 
 

@@ -20,6 +20,8 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial, reduce
+from itertools import takewhile
+from operator import eq
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,14 +79,19 @@ class Table:
         return rows.select(*(schema if with_batch else self.schema))
 
     def scan_sql(self) -> str:
-        """The same rows as SQL text, which a catalog can keep."""
-        selects = [no_rows_sql(self.schema)]
+        """The same rows as SQL text, which a catalog can keep: one scan per partition, however many batches it has."""
+        selects, batches = [no_rows_sql(self.schema)], defaultdict(list)
         for folder in self.folders:
+            base, _, rest = folder.rpartition("/_batch=")
+            batch, _, partition = rest.partition("/")
+            batches[base, partition].append(batch)
+        for (base, partition), names in batches.items():
             columns = dict(zip(self.schema, self.schema, strict=True))
             if self.partition_by:
-                value = self.partition_of(folder)
+                value = self.partition_of(partition)
                 columns[self.partition_by] = "NULL" if value is None else str(value)
-            selects.append(f"SELECT {', '.join(columns.values())} FROM parquet.`{folder}`")
+            pattern = f"{base}/_batch={{{','.join(names)}}}/{partition}"
+            selects.append(f"SELECT {', '.join(columns.values())} FROM parquet.`{pattern}`")
         return " UNION ALL ".join(f"({select})" for select in selects)
 
 
@@ -212,6 +219,15 @@ class Transaction(Snapshot):
         return [self.folder / f"{batch}/{part}" for part in self.folder.names(f"{batch}/{partition_by}=*")]
 
 
+def _basis_of(version: int) -> int:
+    """The version from which a commit inherits the first folders of its tables, instead of naming them again.
+
+    It is the commit's number less the lowest binary one. After n appends, a version is thus read from at most
+    log n commits, and no folder is named in more than that many.
+    """
+    return version & (version - 1)
+
+
 class Warehouse:
     """A folder of versioned tables. Without a path, a new scratch folder is taken."""
 
@@ -238,13 +254,17 @@ class Warehouse:
         version = current if version is None else version
         if not 0 <= version <= current:
             raise NotStoredError(f"there is no version {version}; {self.folder.path} is at version {current}")
-        return self._read_commit(version) if version else Snapshot(self.spark)
+        return self._read_commit(version)
 
     def _read_commit(self, version: int) -> Snapshot:
+        if not version:
+            return Snapshot(self.spark)
         record = json.loads(self._commits.read_text(f"{version:08d}.json"))
-        tables = Tables()
+        tables, inherited = Tables(), record.get("inherited", {})
+        basis = self._read_commit(_basis_of(version) if inherited else 0)
         for name, table in record["tables"].items():
-            folders = (path if ":/" in path else self.folder / path for path in table["folders"])
+            folders = basis.tables[name].folders[: inherited[name]] if name in inherited else []
+            folders += (path if ":/" in path else self.folder / path for path in table["folders"])
             tables[name] = Table(**table).with_folders(folders)
         committed_at = datetime.fromisoformat(record["committed_at"])
         return Snapshot(self.spark, version, committed_at, record["statement"], tables, record["marks"])
@@ -286,15 +306,19 @@ class Warehouse:
             self._commit(tx)
 
     def _commit(self, tx: Transaction) -> None:
-        # Its own folders are noted relative to the warehouse, so that it can be moved or copied as a whole.
-        tables = {
-            name: asdict(table.with_folders(path.removeprefix(self.folder / "") for path in table.folders))
-            for name, table in tx.tables.items()
-        }
+        tables, inherited, basis = {}, {}, self._read_commit(_basis_of(tx.version))
+        for name, table in tx.tables.items():
+            former = basis.tables[name].folders if name in basis.tables else []
+            if shared := sum(takewhile(bool, map(eq, former, table.folders))):
+                inherited[name] = shared
+            # Its own folders are noted relative to the warehouse, so that it can be moved or copied as a whole.
+            named = (path.removeprefix(self.folder / "") for path in table.folders[shared:])
+            tables[name] = asdict(table.with_folders(named))
         record = {
             "committed_at": tx.committed_at.isoformat(),
             "statement": tx.statement,
             "tables": tables,
+            "inherited": inherited,
             "marks": tx.marks,
         }
         self._commits.create_text(f"{tx.version:08d}.json", json.dumps(record, indent=1))
@@ -320,13 +344,6 @@ class Warehouse:
             tx.tables, tx.marks = past.tables, past.marks | {_VIEWS: tx.marks.get(_VIEWS, {})}
         return tx
 
-    def undrop(self, name: str) -> Snapshot:
-        """Bring a dropped table back as it last was."""
-        last_seen = next((past for past in self.history() if name in past.tables), None)
-        if last_seen is None:
-            raise NotStoredError(f"{self.folder.path} never had a table {name}")
-        return self.restore(name, last_seen.version)
-
     def clone(self, path: str | None = None) -> "Warehouse":
         """A second warehouse that starts from the same stored rows and then goes its own way."""
         source, copy = self.snapshot(), Warehouse(self.spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import utc_now
 from rollcall.operators.mutations import delete_where
-from rollcall.storage.warehouse import Warehouse
+from rollcall.storage.warehouse import Table, Warehouse
 from tests.support.compare import rows_of, values_of
 from tests.support.faults import failing_once, stopped_at_commit
 
@@ -58,14 +58,14 @@ def test_a_version_dates_from_its_commit_and_not_from_its_start(warehouse):
     assert (warehouse.as_of(meanwhile).version, warehouse.as_of(utc_now()).version) == (0, 1)
 
 
-def test_restore_undrop_and_clone_write_no_rows(warehouse, tmp_path):
+def test_restore_and_clone_write_no_rows(warehouse, tmp_path):
     _append(warehouse, 1, 2, 3)
     _append(warehouse, 4)
     files = set(tmp_path.rglob("*.parquet"))
     warehouse.restore("rows", 1)
     with warehouse.transaction("DROP") as tx:
         tx.drop("rows")
-    warehouse.undrop("rows")
+    warehouse.restore("rows", 3)
     clone = warehouse.clone(str(tmp_path / "clone"))
     assert values_of(clone.read("rows"), "id") == [1, 2, 3]
     assert set(tmp_path.rglob("*.parquet")) == files
@@ -90,6 +90,17 @@ def test_a_copied_folder_reads_its_own_files(spark, warehouse, out_dir, tmp_path
     assert all("/backup/" in file for file in copied.inputFiles())
 
 
+def test_a_long_run_of_appends_keeps_every_version_without_naming_each_folder_every_time(warehouse, tmp_path):
+    versions = []
+    for number in range(100):
+        with warehouse.transaction("APPEND") as tx:
+            folders = [warehouse.folder / f"rows/_batch={n}" for n in range(number + 1) if n != 40 or number < 70]
+            tx.tables["rows"] = Table({"id": "int"}, folders=folders)
+        versions.append(folders)
+    assert [past.tables["rows"].folders for past in warehouse.history()] == versions[::-1]
+    assert sum(commit.read_text().count("_batch=") for commit in tmp_path.rglob("_commits/*.json")) <= 7 * 100
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(warehouse):
     for first in (0, 3, 6):
         _append(warehouse, first, first + 1)
@@ -116,6 +127,14 @@ def test_a_view_in_the_catalog_follows_commits_for_other_sessions(spark, warehou
     assert rows_of(spark.newSession().table("shared.rows")) == Counter([(1, 1), (2, 2), (3, None)])
 
 
+def test_the_sql_of_a_table_has_one_scan_per_partition(spark, warehouse):
+    for first in (0, 3, 6):
+        _append(warehouse, first, first + 1)
+    sql = warehouse.snapshot().tables["rows"].scan_sql()
+    assert sql.count("FROM parquet") == 2
+    assert rows_of(spark.sql(sql)) == rows_of(warehouse.read("rows"))
+
+
 def test_a_session_without_a_views_database_can_still_commit(warehouse, caplog):
     warehouse.expose({"elsewhere.rows": "rows"})
     _append(warehouse, 1)

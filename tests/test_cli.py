@@ -79,7 +79,7 @@ def test_a_mistaken_delete_is_found_in_the_history_and_undone(run, tmp_path, out
     assert re.search(r" 2\|.*DELETE FROM.*\[raw_subsidy_claims\]", run("version_history", out_dir))
     assert "first" in run("read_table", out_dir, CLAIMS.table, "--version", 1)
 
-    run("restore_table", out_dir, CLAIMS.table, "--version", 1)
+    run("restore_table", out_dir, CLAIMS.table, 1)
     run("compact_table", out_dir, CLAIMS.table)
     run("clone_tables", out_dir, tmp_path / "development")
     assert "first" in run("read_table", tmp_path / "development", CLAIMS.table)
