@@ -16,7 +16,6 @@ from rollcall.plans.star.views import publish_capacity_audit
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import CLAIMS, FACILITIES, OPERATORS
-from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Warehouse
 
 _MODELLED_FEEDS = (OPERATORS, FACILITIES, CLAIMS)
@@ -31,21 +30,17 @@ def _star_is_current(warehouse: Warehouse) -> bool:
 
 
 def _model_landed_files(warehouse: Warehouse, aliases: DataFrame) -> None:
-    spark, landed = warehouse.spark, Landing(warehouse.spark, warehouse.folder.path)
+    landed = Landing(warehouse.spark, warehouse.folder.path).with_tables(region_aliases=aliases)
     with warehouse.transaction("BUILD star") as tx:
-        operators, facilities = run_together(
-            spark, partial(materialize, landed.operators), partial(materialize, landed.facilities)
-        )
-        landed = landed.with_tables(raw_operators=operators, raw_facilities=facilities, region_aliases=aliases)
         if is_refreshable(tx):
             update_entity_dimensions(tx, landed)
             refresh_claims_fact(warehouse, tx, landed.claims)
         else:
             build_refreshable_star(tx, landed)
         run_together(
-            spark,
-            partial(require_same_count, DIM_OPERATOR, operators, tx.read(DIM_OPERATOR).where("is_current")),
-            partial(require_same_count, DIM_FACILITY, facilities, tx.read(DIM_FACILITY)),
+            tx.spark,
+            partial(require_same_count, DIM_OPERATOR, landed.operators, tx.read(DIM_OPERATOR).where("is_current")),
+            partial(require_same_count, DIM_FACILITY, landed.facilities, tx.read(DIM_FACILITY)),
         )
 
 

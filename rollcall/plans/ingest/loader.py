@@ -22,6 +22,7 @@ from rollcall.parallel import run_together
 from rollcall.plans.ingest.ledger import LEDGER, LEDGER_SCHEMA, decide, instalments, last_uploads
 from rollcall.plans.ingest.policies import LoadOptions, OnError, Resent
 from rollcall.sources.csv_format import FEED_FORMAT, CsvFormat, with_errors, with_fields
+from rollcall.sources.registers import store_current_records
 from rollcall.sources.schemas import RECORD_POSITION, Feed
 from rollcall.sources.stage import UPLOADS, Stage, StagedFiles, of_feeds
 from rollcall.storage.columns import empty_frame, text_columns
@@ -208,7 +209,11 @@ def _load_files(
         tx.append(LEDGER, stack([passed_over, entries]).select(*LEDGER_SCHEMA))
 
     _, *stored = run_together(tx.spark, enter_in_ledger, quarantine, *(partial(land, feed) for feed in files.feeds))
-    require_none("files whose stored rows differ from their records", _unbalanced(accepted, stored))
+    run_together(
+        tx.spark,
+        partial(require_none, "files whose stored rows differ from their records", _unbalanced(accepted, stored)),
+        *(partial(store_current_records, tx, feed) for feed in files.feeds if feed.register),
+    )
 
 
 def _tally(checked: DataFrame, csv: CsvFormat) -> DataFrame:

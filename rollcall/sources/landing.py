@@ -6,17 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators.groups import fingerprint, latest_per_key
-from rollcall.sources.schemas import (
-    CLAIMS,
-    ENROLLMENT,
-    FACILITIES,
-    FEEDS,
-    INPUT_SCHEMAS,
-    INSPECTIONS,
-    OPERATORS,
-    RECORD_POSITION,
-)
+from rollcall.operators.groups import fingerprint
+from rollcall.sources.registers import current_records
+from rollcall.sources.schemas import CLAIMS, ENROLLMENT, FACILITIES, FEEDS, INPUT_SCHEMAS, INSPECTIONS, OPERATORS
 from rollcall.storage.columns import ddl, empty_frame
 from rollcall.storage.files import file_listing
 from rollcall.storage.warehouse import Warehouse
@@ -25,7 +17,7 @@ log = logging.getLogger(__name__)
 
 # An installation that has seen no changes or misspellings yet may lack these tables.
 _OPTIONAL = ("license_changes", "facility_changes", "region_aliases")
-_REGISTER_IDS = {feed.table: feed.id_column for feed in FEEDS if feed.register}
+_REGISTERS = {feed.table: feed for feed in FEEDS if feed.register}
 
 
 class Landing:
@@ -90,10 +82,7 @@ class Landing:
         schema = INPUT_SCHEMAS[name]
         if not self.is_versioned(name):
             return self.spark.read.schema(ddl(schema)).parquet(*self.paths(name))
-        rows = self._loaded.read(name)
-        if id_column := _REGISTER_IDS.get(name):
-            rows = rows.dropna(subset=[id_column])
-            rows = latest_per_key(rows, [id_column], [column for column in RECORD_POSITION if column in rows.columns])
+        rows = current_records(self._loaded, _REGISTERS[name]) if name in _REGISTERS else self._loaded.read(name)
         return rows.select(*schema)
 
     @property

@@ -2,6 +2,7 @@ import pytest
 
 from rollcall.plans.audit.breaches import operator_monthly_claims
 from rollcall.plans.ingest.loads import landing_load
+from rollcall.plans.versions.maintenance import delete_rows
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import FACILITIES, OPERATORS
 from tests.support.compare import rows_of
@@ -20,6 +21,20 @@ def test_jobs_see_the_last_extract_of_a_register_and_every_claim(spark, tmp_path
     assert rows_of(months, "operator_id", "licensed_capacity", "children_claimed") == {("OP1", 9, 20): 1}
 
 
+def test_a_register_is_picked_once_per_load_and_never_goes_stale(spark, tmp_path, out_dir):
+    first = upload(1, "march.csv", operator_line("OP1", 8), operator_line("OP2", 5), feed=OPERATORS)
+    second = upload(2, "april.csv", operator_line("OP1", 9), feed=OPERATORS, day=9)
+    landing_load(spark, write_tables(tmp_path / "first", stage_files=[first]), out_dir)
+    landing_load(spark, write_tables(tmp_path / "second", stage_files=[first, second]), out_dir)
+    current = Landing(spark, out_dir).operators
+    assert set(rows_of(current, "operator_id", "licensed_capacity")) == {("OP1", "9"), ("OP2", "5")}
+    assert all("/raw_operators_current/" in file for file in current.inputFiles())
+
+    delete_rows(spark, out_dir, OPERATORS.table, "_source_file = 'april.csv'")
+    current = Landing(spark, out_dir).operators
+    assert set(rows_of(current, "operator_id", "licensed_capacity")) == {("OP1", "8"), ("OP2", "5")}
+
+
 def test_only_the_change_feeds_and_aliases_may_be_missing(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     assert landing.license_changes.isEmpty()
