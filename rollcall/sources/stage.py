@@ -211,14 +211,17 @@ class Stage:
         return F.expr(f"endswith(stored_name, '.csv') AND stored_bytes <= {self.whole_file_bytes:d}")
 
     def is_within(self, extents: Iterable[Row]) -> Column:
-        """A filter on a scan by which Spark passes over the files outside some ranges of names and times."""
+        """A filter on a scan by which Spark passes over the files outside some ranges of names and times.
+
+        Spark applies it again to every line of the other files, so it has to do without regular expressions.
+        """
 
         def is_inside(extent: Row) -> Column:
             named = F.col("stored_name").between(extent.first_name, extent.last_name)
             if self.is_logged:
                 return named
+            alike = reduce(or_, map(F.lower("stored_name").contains, extent.named_feeds))
             # Only a dropped file's upload time is the time that the file system gives it.
-            alike = F.coalesce(F.expr(_feed_by_path("stored_name")), F.lit("")).isin(extent.named_feeds)
             return named & alike & F.expr(f"stored_at >= TIMESTAMP_LTZ '{extent.oldest}Z'")
 
         return reduce(or_, map(is_inside, extents))
@@ -237,7 +240,8 @@ class Stage:
 
     def _name_of(self, uri: str) -> str:
         """SQL for a file's path within the stage, still percent-encoded."""
-        return f"regexp_replace({uri}, '^[^/]*(//[^/]*)?(/[^/]+){{{self.folder.depth}}}/', '') AS stored_name"
+        slashes = f"{self.folder.depth} + if(contains({uri}, '://'), 3, 1)"
+        return f"substring({uri}, length(substring_index({uri}, '/', {slashes})) + 2) AS stored_name"
 
     def _located(self, scan: DataFrame, *columns: str) -> DataFrame:
         about_file = "_metadata.file_size AS stored_bytes", "_metadata.file_modification_time AS stored_at"
