@@ -31,27 +31,38 @@ _DIGITS_PER_STEP = 3
 _LANES_PER_TASK = 2
 _SUFFIX = ("stretch", "position", "lines_left")
 
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+# A shorter run without any letter or digit is layout, such as a blank line or a closing brace.
+_LAYOUT_CHARS = 50
+
 
 def _along_stretch() -> Window:
     return Window.partitionBy("stretch").orderBy("position")
 
 
+def _is_deletable(chars: Column, has_text: Column, min_chars: int) -> Column:
+    """What holds for a run holds for all that contain it, so a stretch that fails has no run that would pass."""
+    return (has_text | (chars >= _LAYOUT_CHARS)) & (chars >= min_chars)
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur more than once, told apart by 128 bits of their SHA-256, each with a ``line_id``."""
     lines = docs.select(*document_key(), "text").select(
         *DOCUMENT_KEY, F.posexplode(F.split(whole_text(), "\n")).alias("line_number", "line")
     )
     digest = F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest")
-    digests = materialize(lines.select(*DOCUMENT_KEY, "line_number", F.length("line").alias("chars"), digest))
+    chars, has_text = F.length("line").alias("chars"), F.col("line").rlike(_LETTER_OR_DIGIT).alias("has_text")
+    digests = materialize(lines.select(*DOCUMENT_KEY, "line_number", chars, has_text, digest))
     repeated = digests.groupBy("digest").count().where("count > 1").drop("count")
     line_ids = repeated.sortWithinPartitions("digest").withColumn("line_id", F.monotonically_increasing_id())
     return lookup(digests, line_ids, "digest")
 
 
 def line_stretches(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
-    """One row per stretch of at least so many lines and characters.
+    """One row per stretch that is more than layout and has at least so many lines and characters.
 
-    Beside the document key it has the stretch's ``first_line``, and the ``line_ids`` and ``chars`` of its lines.
+    Beside the document key it has the stretch's ``first_line``, the ``line_ids`` and ``chars`` of its lines, and for
+    each whether it ``has_text``, that is a letter or digit.
     """
     lines = F.col("lines")
 
@@ -62,21 +73,23 @@ def line_stretches(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> D
         ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(lines))
         return F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
 
-    in_order = F.sort_array(F.collect_set(F.struct("line_number", "line_id", "chars"))).alias("lines")
+    in_order = F.sort_array(F.collect_set(F.struct("line_number", "line_id", "chars", "has_text"))).alias("lines")
     starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), follows_gap)
+    per_line = ("run.line_id AS line_ids", "run.chars AS chars", "run.has_text AS has_text")
+    deletable = _is_deletable(array_sum(F.col("chars")), F.array_contains("has_text", True), min_chars)
     return (
         _repeated_lines(docs)
         .groupBy(*DOCUMENT_KEY)
         .agg(in_order)
         .select(*DOCUMENT_KEY, F.explode(let(starts, cut)).alias("run"))
-        .selectExpr(*DOCUMENT_KEY, "run[0].line_number AS first_line", "run.line_id AS line_ids", "run.chars AS chars")
-        .where((F.size("chars") >= min_lines) & (array_sum(F.col("chars")) >= min_chars))
+        .selectExpr(*DOCUMENT_KEY, "run[0].line_number AS first_line", *per_line)
+        .where((F.size("chars") >= min_lines) & deletable)
     )
 
 
 def first_stretches(stretches: DataFrame) -> DataFrame:
     """Each distinct stretch with the place where it ``first`` stands."""
-    return stretches.groupBy("line_ids", "chars").agg(earliest(then=["first_line"]).alias("first"))
+    return stretches.groupBy("line_ids", "chars", "has_text").agg(earliest(then=["first_line"]).alias("first"))
 
 
 def _with_next_rank(suffixes: DataFrame, width: int) -> DataFrame:
@@ -115,15 +128,17 @@ class SuffixArray:
     @classmethod
     def of(cls, stretches: DataFrame) -> "SuffixArray":
         """Sort the suffixes of the stored rows of ``first_stretches``."""
+        each_line = "posexplode(arrays_zip(line_ids, chars, has_text)) AS (at, line)"
         lines = (
             stretches.repartitionByRange("first")
             .sortWithinPartitions("first")
-            .selectExpr("first.*", "size(chars) AS n_lines", "posexplode(arrays_zip(line_ids, chars)) AS (at, line)")
+            .selectExpr("first.*", "size(chars) AS n_lines", each_line)
             .withColumn("position", F.monotonically_increasing_id())
             .selectExpr(
                 *DOCUMENT_KEY,
                 "first_line + at AS line_number",
                 "line.chars",
+                "line.has_text",
                 "position - at AS stretch",
                 "position",
                 "n_lines - at AS lines_left",
@@ -193,26 +208,31 @@ def deepest_lcp_intervals(suffixes: SuffixArray) -> DataFrame:
 def _maximal_runs(suffixes: SuffixArray, min_lines: int, min_chars: int) -> DataFrame:
     """A run is not maximal if the line before it starts a longer one, of which it is just the rest."""
     lines = suffixes.levels[0]
+    chars_so_far, texts_so_far = F.sum("chars").over(_along_stretch()), F.count_if("has_text").over(_along_stretch())
     placed = lines.join(deepest_lcp_intervals(suffixes), ["stretch", "position"], "left").withColumns(
         {
-            "chars_so_far": F.sum("chars").over(_along_stretch()),
+            "chars_so_far": chars_so_far,
+            "texts_so_far": texts_so_far,
             "is_maximal": F.col("depth") >= F.coalesce(F.lag("depth").over(_along_stretch()), F.lit(0)),
         }
     )
-    ends = lines.select(F.col("position").alias("last"), F.sum("chars").over(_along_stretch()).alias("chars_at_end"))
+    ends = lines.select(
+        F.col("position").alias("last"), chars_so_far.alias("chars_at_end"), texts_so_far.alias("texts_at_end")
+    )
+    chars, has_text = F.expr("chars_at_end - chars_so_far + chars"), F.expr("has_text OR texts_at_end > texts_so_far")
     runs = (
         placed.where(F.col("is_maximal") & (F.col("depth") >= min_lines))
         .withColumn("last", F.expr("position + depth - 1"))
         .join(ends, "last")
-        .where(F.expr("chars_at_end - chars_so_far + chars") >= min_chars)
+        .where(_is_deletable(chars, has_text, min_chars))
         .selectExpr(*DOCUMENT_KEY, "line_number AS first_line", "int(depth) AS n_lines", "earliest")
     )
     sources = lines.selectExpr("position AS earliest", "doc_id AS source_id", "line_number AS source_line")
     return lookup(materialize_compactly(runs, like=lines), sources, "earliest").drop("earliest")
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
-    """The later copies of maximal runs that have at least ``min_lines`` lines and ``min_chars`` characters.
+def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
+    """The later copies of maximal runs, other than layout, of at least ``min_lines`` and ``min_chars``.
 
     One row per copy: its document key, ``first_line`` (from 0), ``n_lines``, and the ``source_id`` and
     ``source_line`` of an earlier copy. A run is maximal if neither the line before it nor the one after it could be
@@ -221,7 +241,7 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50)
     stretches = materialize(line_stretches(docs, min_lines, min_chars))
     firsts = materialize_compactly(first_stretches(stretches), like=stretches)
     is_first = "first.doc_id <=> doc_id AND first.text_hash = text_hash AND first.first_line = first_line"
-    whole = lookup(stretches, firsts.drop("chars"), "line_ids", where=f"NOT ({is_first})").selectExpr(
+    whole = lookup(stretches, firsts.drop("chars", "has_text"), "line_ids", where=f"NOT ({is_first})").selectExpr(
         *DOCUMENT_KEY,
         "first_line",
         "size(line_ids) AS n_lines",
@@ -262,12 +282,13 @@ def _shortened_text() -> Column:
     return F.when(F.isnull("runs"), F.col("row.text")).otherwise(shortened)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Delete from ``text`` every run of lines that stands earlier in the corpus, by id and then by line.
 
-    Only runs of at least ``min_lines`` lines and ``min_chars`` characters go, so a blank line or a closing brace
-    is deleted as part of a longer repeat but never alone. Lines end at ``\\n`` and must be identical. The first
-    copy of every line stays. Adds ``n_removed_lines``, and ``removed_runs`` as in ``repeated_line_runs``.
+    A run with a letter or digit goes however short or rare it is. One without goes from 50 characters on, so a blank
+    line or a closing brace is deleted as part of a longer repeat but never alone. Raise ``min_lines`` or
+    ``min_chars`` to spare short runs. Lines end at ``\\n`` and must be identical. The first copy of every line
+    stays. Adds ``n_removed_lines``, and ``removed_runs`` as in ``repeated_line_runs``.
 
     Every row is returned: a text that loses all its lines becomes empty, and a null text stays null. Rows that are
     equal in id and text are one document and not copies of each other; all of them get the same result.
@@ -278,7 +299,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     return attach(docs, findings, text=_shortened_text(), n_removed_lines=counted, removed_runs=runs)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Like ``remove_repeated_lines`` without added columns, and without the documents that lose all their words."""
     compared = beside_findings(docs, _runs_by_document(docs, min_lines, min_chars))
     remaining = compared.where(F.isnull("runs") | _shortened_text().rlike(WORD))

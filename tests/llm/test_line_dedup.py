@@ -25,7 +25,9 @@ def by_brute_force(texts: dict[int, str], min_lines: int, min_chars: int) -> Cou
         lines, removed = texts[doc_id].split("\n"), set()
         for at, line in enumerate(lines):
             run = max((commonprefix([lines[at:], suffix]) for suffix in places.get(line, [])), key=len, default=[])
-            if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+            content = "".join(run)
+            is_layout = len(content) < 50 and not any(map(str.isalnum, content))
+            if len(run) >= min_lines and len(content) >= min_chars and not is_layout:
                 removed.update(range(at, at + len(run)))
             places.setdefault(line, []).append(lines[at:])
         result[doc_id, "\n".join(line for at, line in enumerate(lines) if at not in removed), len(removed)] += 1
@@ -65,13 +67,26 @@ def test_suffixes_are_sorted_and_descend_to_their_longest_earlier_match(session)
     assert rows_of(deepest_lcp_intervals(suffixes), "position", "depth", "earliest") == expected
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 21), (11, 0)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 0), (1, 21), (11, 0)])
 def test_deletions_equal_brute_force(session, min_lines, min_chars):
     texts = tangled_texts(2)
     shortened = remove_repeated_lines(documents(session, texts.items()), min_lines, min_chars)
     assert rows_of(shortened, "doc_id", "text", "n_removed_lines") == by_brute_force(texts, min_lines, min_chars)
 
 
+def test_a_short_line_shared_by_many_documents_stays_only_in_the_first(session):
+    rows = [(number, f"before {number}\nRead more\nafter {number}") for number in range(40)]
+    expected = Counter([rows[0], *((number, f"before {number}\nafter {number}") for number in range(1, 40))])
+    assert rows_of(drop_repeated_lines(documents(session, rows)), "doc_id", "text") == expected
+
+
+def test_only_layout_stays_when_it_repeats_alone(session):
+    repeats = ["7", "漢", "é", "-" * 50, "}", ""]
+    rows = [(number, "\n".join(f"{line}\n{number}.{at}" for at, line in enumerate(repeats))) for number in (1, 2)]
+    shortened = remove_repeated_lines(documents(session, rows))
+    assert rows_of(shortened, "doc_id", "text") == Counter([rows[0], (2, "2.0\n2.1\n2.2\n2.3\n}\n2.4\n\n2.5")])
+
+
 def test_odd_rows_stay_and_later_copies_name_their_source(session):
     notice = "All rights reserved.\n\nNo part may be copied without permission."
     rows = [(2, f"two\n{notice}\nend\n}}"), (1, f"}}\none\n{notice}"), (None, notice), (3, notice), (3, notice)]
@@ -94,4 +109,4 @@ def test_no_documents(session):
 
 def test_the_sample_equals_brute_force(spark, sample_dir, sample_texts):
     found = rows_of(line_dedup(spark, sample_dir), "doc_id", "text", "n_removed_lines")
-    assert found == by_brute_force(sample_texts, 1, 50)
+    assert found == by_brute_force(sample_texts, 1, 0)
