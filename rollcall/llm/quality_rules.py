@@ -141,8 +141,8 @@ def judge_quality(
     """The rows of ``measure`` with ``outliers``, the names of the signals beyond their fences, and ``kept``.
 
     Fences lie ``fence`` interquartile ranges beyond the quartiles of the document's language and source. A source
-    with fewer than ``min_documents`` is judged by its whole language, and a language with fewer by the base rules
-    alone. ``earlier_sketches``, from ``sketch_signals``, lets former deliveries count too.
+    with fewer than ``min_documents`` is judged by its whole language, and a language with fewer by the whole corpus,
+    however small that is. ``earlier_sketches``, from ``sketch_signals``, lets former deliveries count too.
 
     A null language or source is a group of its own. Null and empty texts fail the base rules. Repeated rows each
     count, and get the same verdict. Quartiles are exact up to 2,048 documents and then off by about 0.1% in rank.
@@ -153,11 +153,12 @@ def judge_quality(
         sketches = sketches.unionByName(earlier_sketches)
     by_source = _norms(sketches, GROUP, min_documents, "source_norm")
     by_language = _norms(sketches, ("lang",), min_documents, "language_norm")
+    of_corpus = _norms(sketches, (), 1, "corpus_norm")
     compared = lookup(measured, by_source, GROUP, "left", null_safe=True)
     compared = lookup(compared, by_language, "lang", "left", null_safe=True, skew_from=measured)
     outliers = F.array_compact(F.array(*(F.when(_is_outlier(signal, fence), signal.name) for signal in SIGNALS)))
     return (
-        compared.withColumn("norm", F.coalesce("source_norm", "language_norm"))
+        compared.withColumn("norm", F.coalesce("source_norm", "language_norm", of_corpus.scalar()))
         .select(*measured.columns, outliers.alias("outliers"))
         .withColumn("kept", F.expr("NOT base_failed AND size(outliers) = 0"))
     )

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from rollcall.llm.quality_rules import COUNTS, drop_low_quality, judge_quality, measure, sketch_signals
 from rollcall.llm.queries import quality_rules
@@ -39,12 +40,25 @@ def test_the_same_text_is_judged_by_its_own_group(session):
     rows += [(2000, prose(100, 1).upper(), "en", "news"), (2001, " ".join(map(str, range(100))), "en", "news")]
     rejected = judge_quality(documents(session, rows)).where("NOT kept").collect()
     assert {row.doc_id: row.outliers for row in rejected} == {
-        **dict.fromkeys([1000, 1002, 1003], ["symbol_rate"]),
+        **dict.fromkeys([1000, 1002, 1003, 1004], ["symbol_rate"]),
         2000: ["capital_share"],
         2001: ["word_length"],
     }
 
 
+@pytest.mark.parametrize("n_common", [8, 60])
+def test_a_rare_language_is_judged_by_the_whole_corpus_however_small(session, n_common):
+    rows = [(number, prose(100, number), "en", "web") for number in range(n_common)]
+    rows += [(100, prose(100, 100), "es", "web"), (101, tabular(101), "es", "web"), (102, tabular(102), None, None)]
+    rejected = judge_quality(documents(session, rows)).where("NOT kept").collect()
+    assert {row.doc_id: row.outliers for row in rejected} == {101: ["word_length", "symbol_rate"], 102: ["symbol_rate"]}
+
+
+def test_texts_get_their_verdict_when_none_passes_the_base_rules(session):
+    verdicts = judge_quality(documents(session, [(1, "too short"), (2, None)]))
+    assert rows_of(verdicts, "doc_id", "kept") == Counter([(1, False), (2, False)])
+
+
 def test_sketches_of_an_earlier_delivery_count_too(session):
     earlier = sketch_signals(measure(documents(session, [(number, prose(100, number)) for number in range(50)])))
     verdicts = judge_quality(documents(session, [(1, tabular(1)), (2, prose(100, 2))]), earlier_sketches=earlier)
