@@ -1,9 +1,10 @@
 """The stage: a folder of CSV files that wait to be loaded."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property, partial, reduce
 from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -87,19 +88,28 @@ def _content_digests(lines: DataFrame) -> DataFrame:
     return blocks.withColumn("shift", F.expr(shift)).groupBy("stored_name").agg(F.expr(digest))
 
 
-def _reading_session(spark: SparkSession, extents: Iterable[Row]) -> SparkSession:
-    """A session that splits a scan of these files alike at every use, however the cluster grows or shrinks.
+def _listing_tasks(spark: SparkSession) -> dict[str, int]:
+    """Left alone, Spark lists each subfolder in a task of its own, whose metrics far outweigh the names it finds."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism}
+
+
+def _task_bytes(spark: SparkSession, extents: Iterable[Row]) -> int:
+    share = sum(extent.work for extent in extents) // (2 * spark.sparkContext.defaultParallelism)
+    return min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+
+
+def _reading_session(spark: SparkSession, task_bytes: int) -> SparkSession:
+    """A session that splits a scan alike at every use, however the cluster grows or shrinks.
 
     Left alone, Spark also gives a task 32 files however tiny they are, and the landing tables would be as
     fragmented as the stage.
     """
-    share = sum(extent.work for extent in extents) // (2 * spark.sparkContext.defaultParallelism)
     packing = {
         "spark.sql.files.openCostInBytes": _OPENING_BYTES,
-        "spark.sql.files.maxPartitionBytes": min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES),
+        "spark.sql.files.maxPartitionBytes": task_bytes,
         "spark.sql.files.minPartitionNum": 1,
     }
-    return sibling_session(spark, packing)
+    return sibling_session(spark, packing | _listing_tasks(spark))
 
 
 class Stage:
@@ -118,6 +128,7 @@ class Stage:
         self.folder = Folder(spark, path)
         self.whole_file_bytes = whole_file_bytes
         self._log = Warehouse(spark, self.folder / "_log")
+        self._scans: dict[tuple[str, bool, int], DataFrame] = {}
 
     def put(self, uploads: DataFrame, in_subfolders: bool = False) -> None:
         """Let the executors write out the uploads that are not staged yet, gzipped if named *.gz.
@@ -151,6 +162,8 @@ class Stage:
 
     def catalog(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
         """One row per staged file, as in ``UPLOADS``. No file is opened, so dropped ones have an empty checksum."""
+        # It may name files that came after the kept scans were listed.
+        self._scans = {}
         return of_feeds(self._log.read(_UPLOAD_LOG) if self.is_logged else self._dropped_files(), feeds)
 
     def uploads(self, feeds: Sequence[Feed] | None = None) -> DataFrame:
@@ -164,14 +177,13 @@ class Stage:
         files = materialize(files)
         if not (extents := self._extents(files.where("stored_bytes > 0"))):
             return files
-        lines = self.scan_lines(_reading_session(self.spark, extents.values())).where(self.is_within(extents.values()))
+        lines = self.scan_around(extents.values(), by_line=True).where(self.is_within(extents.values()))
         hashed = files.join(_content_digests(lines), "stored_name", "left")
         return materialize(hashed.withColumn("checksum", F.coalesce("digest", "checksum")).select(*UPLOADS))
 
-    def listing(self, session: SparkSession | None = None) -> DataFrame:
+    def listing(self) -> DataFrame:
         """The files that hold any bytes, as the file system reports them. Only a use of content opens them."""
-        files = (session or self.spark).read.load(self.folder.path, "binaryFile", recursiveFileLookup=True)
-        return self._located(files, "content")
+        return self._scan(sibling_session(self.spark, _listing_tasks(self.spark)), self.folder.path, by_line=False)
 
     def file_count(self) -> int:
         return file_count(self.listing())
@@ -194,14 +206,21 @@ class Stage:
         lines = self.select(files.withColumn("feed", F.lit(feed.name)), [feed], csv).lines()
         return lookup(lines.select("file_id", "line_number", "record"), files, "file_id")
 
-    def scan_lines(self, session: SparkSession) -> DataFrame:
-        """The lines of all files, for ``number_lines``."""
-        scan = session.read.text(self.folder.path, lineSep="\n", recursiveFileLookup=True)
-        return self._located(scan, *_LINE_COLUMNS)
+    def scan_around(self, extents: Collection[Row], by_line: bool) -> DataFrame:
+        """The files of the folder that holds the extents: as in ``listing``, or by line for ``number_lines``.
+
+        Until the next ``catalog``, extents of about one size share a scan, so a load's instalments list nothing anew.
+        """
+        scans, folder, task_bytes = self._scans, self._folder_around(extents), _task_bytes(self.spark, extents)
+        kind = folder, by_line, task_bytes.bit_length()
+        if kind not in scans:
+            scans[kind] = self._scan(_reading_session(self.spark, task_bytes), folder, by_line)
+        return scans[kind]
 
     def stream_lines(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """The lines of the feed's files as they arrive, for ``number_lines``."""
-        packed = sibling_session(self.spark, {"spark.sql.files.openCostInBytes": _OPENING_BYTES})
+        packing = {"spark.sql.files.openCostInBytes": _OPENING_BYTES}
+        packed = sibling_session(self.spark, packing | _listing_tasks(self.spark))
         reader = packed.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
         lines = self._located(reader.text(self.folder.path, lineSep="\n", recursiveFileLookup=True), *_LINE_COLUMNS)
         return lines.where(f"{_feed_by_path('stored_name')} = '{feed.name}'")
@@ -238,6 +257,20 @@ class Stage:
         )
         return {extent.feed: extent for extent in extents.collect()}
 
+    def _folder_around(self, extents: Iterable[Row]) -> str:
+        """The deepest folder above all the files that is named plainly, so that Spark takes it for no pattern."""
+        shared = commonprefix([name for extent in extents for name in (extent.first_name, extent.last_name)])
+        subfolder = re.match(r"([\w.=-]+/)*", shared)[0].rstrip("/")
+        # Pointed at the output of a stream, Spark would follow that stream's log instead of listing the files.
+        if subfolder and self.folder.has(subfolder) and not self.folder.has(f"{subfolder}/_spark_metadata"):
+            return self.folder / subfolder
+        return self.folder.path
+
+    def _scan(self, session: SparkSession, folder: str, by_line: bool) -> DataFrame:
+        if by_line:
+            return self._located(session.read.text(folder, lineSep="\n", recursiveFileLookup=True), *_LINE_COLUMNS)
+        return self._located(session.read.load(folder, "binaryFile", recursiveFileLookup=True), "content")
+
     def _name_of(self, uri: str) -> str:
         """SQL for a file's path within the stage, still percent-encoded."""
         slashes = f"{self.folder.depth} + if(contains({uri}, '://'), 3, 1)"
@@ -250,7 +283,7 @@ class Stage:
     def _dropped_files(self) -> DataFrame:
         listing = self.listing()
         return (
-            file_paths(listing)
+            file_paths(self.spark, listing)
             .selectExpr(self._name_of("path"))
             .join(listing.drop("content"), "stored_name", "left")
             .fillna({"stored_bytes": 0})
@@ -307,13 +340,9 @@ class StagedFiles:
     def _within_extents(self, feeds: Iterable[Feed]) -> Column:
         return self._stage.is_within(self._extents[feed.name] for feed in feeds)
 
-    @cached_property
-    def _session(self) -> SparkSession:
-        return _reading_session(self._stage.spark, self._extents.values())
-
     @cached_property
     def _small_texts(self) -> DataFrame:
-        return self._stage.listing(self._session).where(self._stage.is_read_whole)
+        return self._stage.scan_around(self._extents.values(), by_line=False).where(self._stage.is_read_whole)
 
     @cached_property
     def _numbered_lines(self) -> dict[Feed, DataFrame]:
@@ -321,7 +350,7 @@ class StagedFiles:
         feeds = [feed for feed in self.feeds if not self._extents[feed.name].all_read_whole]
         if not feeds:
             return {}
-        lines = self._stage.scan_lines(self._session).where(~self._stage.is_read_whole)
+        lines = self._stage.scan_around(self._extents.values(), by_line=True).where(~self._stage.is_read_whole)
 
         def numbered(feed: Feed) -> tuple[Feed, DataFrame]:
             return feed, number_lines(lines.where(self._within_extents([feed])), feed.multiline, self._csv)

@@ -84,9 +84,9 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def file_paths(rows: DataFrame) -> DataFrame:
+def file_paths(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark has listed for the rows, including the empty ones, which no scan shows."""
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    jvm = spark._jvm
     paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("path")

@@ -15,6 +15,7 @@ from rollcall.sources.stage import WHOLE_FILE_BYTES, Stage
 from tests.support.compare import rows_of, values_of
 from tests.support.faults import failing_once
 from tests.support.tables import arrow_table, claim_line, csv_text, upload, write_tables
+from tests.support.tasks import tasks_per_stage
 
 
 def _staged(folder: Path) -> dict[str, bytes]:
@@ -88,6 +89,43 @@ def test_many_tiny_files_land_as_few(spark, tmp_path, warehouse):
     assert len(warehouse.read(CLAIMS.table).inputFiles()) <= 4
 
 
+def _drop_in_subfolders(stage: Path, numbers: range) -> None:
+    for number in numbers:
+        (stage / CLAIMS.name / str(number)).mkdir(parents=True)
+        (stage / CLAIMS.name / str(number) / "a.csv").write_text(csv_text(CLAIMS, claim_line(f"C{number}")))
+
+
+def test_many_subfolders_are_listed_by_few_tasks_and_once_per_catalog(spark, tmp_path):
+    few = 2 * spark.sparkContext.defaultParallelism
+    _drop_in_subfolders(tmp_path, range(few + 40))
+    stage = Stage(spark, str(tmp_path))
+    assert tasks_per_stage(spark, stage.listing) == [few]
+
+    staged = stage.catalog()
+    assert tasks_per_stage(spark, stage.select(staged).lines) == [few]
+    assert tasks_per_stage(spark, stage.select(staged.where("file_name NOT LIKE '%/7/%'")).lines) == []
+
+    _drop_in_subfolders(tmp_path, range(few + 40, few + 41))
+    assert stage.select(stage.catalog()).lines().where("line_number = 2").count() == few + 41
+
+
+def test_files_are_read_without_listing_the_folders_of_other_feeds(spark, tmp_path):
+    uploads = [upload(1, "a.csv", "A"), upload(2, "b.csv.gz", "B"), upload(3, "c.csv", "C", feed=OPERATORS)]
+    stage = Stage(spark, str(tmp_path))
+    stage.put(spark.createDataFrame(arrow_table("stage_files", uploads)), in_subfolders=True)
+    lines = stage.select(stage.catalog([CLAIMS])).lines()
+    assert rows_of(lines.where("line_number = 2"), "file_id", "record") == {(1, "A"): 1, (2, "B"): 1}
+    assert not [path for path in lines.inputFiles() if f"/{OPERATORS.name}/3/" in path]
+
+
+@pytest.mark.parametrize("folder", ["in/[q1] 50%", "in/month=03", "in/März", "streamed"])
+def test_a_subfolder_is_read_whatever_its_name_and_origin(spark, tmp_path, folder):
+    (tmp_path / "streamed" / "_spark_metadata").mkdir(parents=True)
+    (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+    (tmp_path / folder / "subsidy_claims.csv").write_text(csv_text(CLAIMS, "ragged"))
+    assert values_of(reject_inspection(spark, str(tmp_path)), "file_name") == [f"{folder}/subsidy_claims.csv"]
+
+
 @pytest.mark.parametrize("run", [landing_load, load_once_ledger])
 def test_a_large_file_sent_again_loads_only_if_its_content_changed(spark, tmp_path, warehouse, out_dir, run):
     stage, claims = tmp_path / "stage", [claim_line(os.urandom(5000).hex()) for _ in range(900)]
