@@ -1,12 +1,17 @@
 """Profiles of columns and of joins, for any tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import stack
+from rollcall.session import shuffle_partitions, sibling_session
+from rollcall.storage.scratch import materialize
+
+# A task holds every distinct value that it meets, at about 100 bytes for a short one.
+_CELLS_PER_TASK = 2**23
 
 
 def _counts_by_column_number(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,12 +57,37 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("sum(if(startswith(value, ' ') OR endswith(value, ' '), count, 0)) AS padded"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
-            F.expr("max(length(value)) AS max_length"),
+            # With a set among the aggregates, Spark finds the extremes of text without sorting the rows first.
+            F.expr("array_max(collect_set(length(value))) AS max_length"),
         )
     )
     return _named(profile, tables)
 
 
+def in_bounded_tasks(
+    spark: SparkSession,
+    open_tables: Callable[[SparkSession], Mapping[str, DataFrame]],
+    count: Callable[[Mapping[str, DataFrame]], DataFrame],
+) -> DataFrame:
+    """Apply ``value_counts`` or ``profile_text_columns`` so that larger tables take more tasks, not larger ones.
+
+    Left alone, Spark sizes tasks by compressed bytes, and a column of ids takes many times those in memory.
+    Tables beyond one task's share are therefore counted at once, in a session that divides them by their cells,
+    and the result is kept in scratch. No scan is divided more finely than its Parquet row groups.
+    """
+    tables = open_tables(spark)
+    widths = stack(rows.select(F.lit(len(rows.columns)).alias("cells")) for rows in tables.values())
+    tasks = (widths.agg(F.sum("cells")).first()[0] or 0) // _CELLS_PER_TASK + 1
+    if tasks == 1:
+        return count(tables)
+    sizing = {
+        "spark.sql.files.minPartitionNum": max(tasks, spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return materialize(count(open_tables(sibling_session(spark, sizing))), spark)
+
+
 def join_size(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     """One row that tells how large an inner join on all columns would be, without forming a single pair."""
     keys = left_keys.columns

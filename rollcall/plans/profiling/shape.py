@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import moment
 from rollcall.functions.numbers import ratio
 from rollcall.operators.groups import stack, stack_labelled
-from rollcall.operators.profile import profile_text_columns
+from rollcall.operators.profile import in_bounded_tasks, profile_text_columns
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
 from rollcall.sources.schemas import FEEDS
@@ -36,8 +36,12 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw text of every business column: missing and distinct values, padding and extremes."""
-    landing = Landing(spark, data_dir)
-    return profile_text_columns({feed.table: landing.table(feed.table).select(*feed.columns) for feed in FEEDS})
+
+    def business_columns(session: SparkSession) -> dict[str, DataFrame]:
+        landing = Landing(session, data_dir)
+        return {feed.table: landing.table(feed.table).select(*feed.columns) for feed in FEEDS}
+
+    return in_bounded_tasks(spark, business_columns, profile_text_columns)
 
 
 @job

@@ -8,7 +8,7 @@ from rollcall.functions.numbers import as_amount, as_count, is_numeral
 from rollcall.functions.text import normalized
 from rollcall.operators.checks import require_same_count
 from rollcall.operators.groups import stack, stack_labelled
-from rollcall.operators.profile import value_counts
+from rollcall.operators.profile import in_bounded_tasks, value_counts
 from rollcall.plans.cleaning import map_regions, typed_enrollment
 from rollcall.plans.program import CODE_LISTS, ENROLLMENT_FAULTS
 from rollcall.registry import job
@@ -83,19 +83,22 @@ def value_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``likely_value`` is the list entry that differs only in case or outer spaces, if there is one.
     """
-    landing = Landing(spark, data_dir)
-    coded = {
-        feed.table: landing.table(feed.table).select(*columns)
-        for feed in FEEDS
-        if (columns := [name for name in feed.columns if name in CODE_LISTS])
-    }
+
+    def coded_columns(session: SparkSession) -> dict[str, DataFrame]:
+        landing = Landing(session, data_dir)
+        return {
+            feed.table: landing.table(feed.table).select(*columns)
+            for feed in FEEDS
+            if (columns := [name for name in feed.columns if name in CODE_LISTS])
+        }
+
     likely = " ".join(
         f"WHEN column_name = '{name}' AND lower(trim(value)) = '{code.lower()}' THEN '{code}'"
         for name, codes in CODE_LISTS.items()
         for code in codes
     )
     return (
-        value_counts(coded)
+        in_bounded_tasks(spark, coded_columns, value_counts)
         .withColumn("likely_value", F.expr(f"CASE {likely} END"))
         .groupBy("column_name", F.expr("value AS raw_value"))
         .agg(F.expr("sum(count) AS row_count"), F.expr("max(likely_value) AS likely_value"))

@@ -4,10 +4,14 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
-from rollcall.plans.profiling.shape import recent_loads, rolling_usage, table_statistics
-from rollcall.plans.profiling.values import region_alias_suggestions
-from tests.support.compare import rows_of, values_of
-from tests.support.tables import operator, write_tables
+import pytest
+
+from rollcall.plans.profiling.shape import column_profile, recent_loads, rolling_usage, table_statistics
+from rollcall.plans.profiling.values import region_alias_suggestions, value_domain_check
+from rollcall.session import sibling_session
+from tests.support.compare import difference_from_sql, rows_of, values_of
+from tests.support.tables import claim, operator, write_tables
+from tests.support.tasks import tasks_per_stage
 
 
 def test_recent_loads_include_both_ends_of_the_chosen_window(spark, tmp_path):
@@ -33,3 +37,23 @@ def test_table_sizes_are_those_of_the_files(spark, awkward_dir):
     for row in table_statistics(spark, awkward_dir).collect():
         assert row.bytes == Path(awkward_dir, f"{row.table_name}.parquet").stat().st_size
         assert row.kb == (Decimal(row.bytes) / 1024).quantize(Decimal("0.1"), ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize(("run", "columns", "stages"), [(column_profile, 7, 3), (value_domain_check, 1, 2)])
+def test_more_values_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, run, columns, stages):
+    monkeypatch.setattr("rollcall.operators.profile._CELLS_PER_TASK", 10 * columns)
+    coarse = {
+        "spark.sql.shuffle.partitions": 1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.openCostInBytes": 1,
+    }
+    session, tasks = sibling_session(spark, coarse), 6 * spark.sparkContext.defaultParallelism
+    claims = [claim(" F" * (n % 4), None, n, claim_status="é" * (n % 200)) for n in range(10 * tasks)]
+    data_dir, results = write_tables(tmp_path, raw_subsidy_claims=claims), []
+
+    def count_values() -> None:
+        run(session, data_dir).createOrReplaceTempView("counted")
+        results.append(session.table("counted").toArrow())
+
+    assert sum(ran > tasks for ran in tasks_per_stage(spark, count_values)) == stages
+    assert difference_from_sql(results[0], run.__name__, data_dir) == ""

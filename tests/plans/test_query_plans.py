@@ -46,6 +46,10 @@ def test_a_month_is_judged_in_the_task_that_sums_it(plan):
     assert re.search(r"HashAggregate\(keys=\[operator_id#\d+, claim_month", steps[judging + 1])
 
 
+def test_the_column_profile_sorts_no_values(plan):
+    assert not re.search(r"\bSort", plan(column_profile))
+
+
 @pytest.mark.parametrize(
     ("run", "shuffles"),
     [
