@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import ratio
 from rollcall.operators.groups import stack
+from rollcall.operators.joins import lookup
 from rollcall.plans.audit.findings import unassessable_operators
 from rollcall.plans.audit.months import breach_totals, monthly_claims, months_against_register
 from rollcall.plans.cleaning import clean_operators, current_claims, typed_claims, with_operator_id
 from rollcall.plans.program import CLAIM_GRAIN, IS_APPROVED, PERSISTENT_MONTHS
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
+from rollcall.storage.scratch import materialize
 from rollcall.storage.warehouse import Warehouse
 
 
@@ -143,26 +145,61 @@ def breach_sensitivity(
     )
 
 
+def _suspect_months(landing: Landing) -> DataFrame:
+    """The operators' months that some choice of their claim rows may put over capacity, with children_all.
+
+    No choice sums to more than the one that leaves out just the negative counts.
+    """
+    sites = landing.facilities.select("facility_id", "operator_id")
+    capacities = clean_operators(landing.operators).groupBy("operator_id").agg(F.expr("min(licensed_capacity) AS room"))
+    licensed = lookup(sites, capacities, "operator_id")
+    every_row = typed_claims(landing.claims).select(*CLAIM_GRAIN, "claimed_children")
+    return (
+        lookup(every_row, licensed, "facility_id", size_from=sites.withColumn("room", F.lit(0)))
+        .groupBy("operator_id", "claim_month", "room")
+        .agg(F.expr("sum(claimed_children) AS children_all"), F.expr("sum(least(claimed_children, 0)) AS negative"))
+        .where("children_all - negative > room")
+        .select("operator_id", "claim_month", "children_all")
+    )
+
+
+def _claims_within(claims: DataFrame, months: DataFrame, landing: Landing) -> DataFrame:
+    """The claims of each operator in ``months``, from its first to its last month there, and those without a month.
+
+    A span rather than a list of months keeps the join at one row per facility.
+    """
+    spans = months.groupBy("operator_id").agg(F.min("claim_month").alias("since"), F.max("claim_month").alias("until"))
+    sites = lookup(landing.facilities.select("facility_id", "operator_id"), spans, "operator_id")
+    in_span = "claim_month IS NULL OR claim_month BETWEEN since AND until"
+    return lookup(claims, sites, "facility_id", "left_semi", where=in_span, skew_from=landing.claims)
+
+
 @job
 def breach_after_dedupe(spark: SparkSession, data_dir: str, min_months: int = PERSISTENT_MONTHS) -> DataFrame:
     """Test whether breaches survive once re-landed rows, unapproved claims and double submissions are out.
 
     Breach months are counted over all rows, over each claim's current row, and over the one approved
-    claim per facility and month that should have been paid.
+    claim per facility and month that should have been paid. The count over all rows comes first, and
+    shows which months are worth counting again.
     """
     landing = Landing(spark, data_dir)
-    every_row = typed_claims(landing.claims).selectExpr(*CLAIM_GRAIN, "claimed_children AS children_all")
+    suspect = materialize(_suspect_months(landing))
+    # Current rows are picked among all claims, since a later row may move a claim out of a suspect month.
+    # The file name only decides between rows that are alike in everything else.
+    current = typed_claims(current_claims(landing.claims.drop("_source_file"))).selectExpr(
+        *CLAIM_GRAIN, "claimed_children", f"if({IS_APPROVED}, claim_id, NULL) AS approved_id"
+    )
     deduplicated = (
-        typed_claims(current_claims(landing.claims))
+        _claims_within(current, suspect, landing)
         .groupBy(*CLAIM_GRAIN)
         .agg(
             F.expr("sum(claimed_children) AS children_current"),
-            F.expr(f"min_by(claimed_children, claim_id) FILTER (WHERE {IS_APPROVED}) AS children_paid"),
+            F.expr("min_by(claimed_children, approved_id) AS children_paid"),
         )
     )
     bases = ("all", "current", "paid")
     return (
-        with_operator_id(stack([every_row, deduplicated]), landing.facilities, skew_from=landing.claims)
+        stack([suspect, with_operator_id(deduplicated, landing.facilities, even=True)])
         .groupBy("operator_id", "claim_month")
         .agg(*(F.expr(f"sum(children_{basis}) AS children_{basis}") for basis in bases))
         .join(clean_operators(landing.operators), "operator_id")

@@ -3,7 +3,10 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from rollcall.session import sibling_session
 
 
 def tasks_per_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
@@ -19,3 +22,28 @@ def tasks_per_stage(spark: SparkSession, action: Callable[[], object]) -> list[i
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = filter(None, map(tracker.getStageInfo, sorted(ids)))
     return [stage.numCompletedTasks for stage in stages if stage.numCompletedTasks]
+
+
+def _rows_exchanged(frame: DataFrame) -> int:
+    frame.collect()
+    rows, steps = 0, [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            rows += step.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
+def shuffled_rows(spark: SparkSession, run: Callable[[SparkSession, str], DataFrame], data_dir: str) -> int:
+    """How many rows a job shuffles for all that it stores and returns."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting_write(writer: DataFrameWriter, path: str) -> None:
+        counts.append(_rows_exchanged(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", counting_write)
+        result = run(sibling_session(spark, {"spark.sql.adaptive.enabled": False}), data_dir)
+    return sum(counts) + _rows_exchanged(result)
