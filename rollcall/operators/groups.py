@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import fits_broadcast, hot_key_hashes, lookup
 from rollcall.storage.scratch import materialize
 
 
@@ -23,6 +23,15 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys, null being one, and all other rows. Each part reads ``rows`` anew.
+
+    Once the first part is aggregated, the two can be shuffled by key without overloading a task.
+    """
+    is_hot = F.xxhash64(*keys).isin([] if fits_broadcast(rows) else hot_key_hashes(rows, keys))
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A short text that is the same for the same rows in any order, and all but certainly differs otherwise."""
     return str(rows.selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20,0)))").first()[0])

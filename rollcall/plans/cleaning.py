@@ -82,8 +82,11 @@ def clean_facilities(facilities: DataFrame, *kept: str) -> DataFrame:
 
 
 def with_operator_id(
-    rows: DataFrame, facilities: DataFrame, *, skew_from: DataFrame | None = None, even: bool = False
+    rows: DataFrame, facilities: DataFrame, *kept: str, skew_from: DataFrame | None = None, even: bool = False
 ) -> DataFrame:
-    """The rows of listed facilities, with the facility's operator_id, which may itself be null or unlisted."""
-    owners = facilities.select("facility_id", "operator_id")
+    """The rows of listed facilities, with the facility's operator_id, which may itself be null or unlisted.
+
+    ``kept`` names further columns of ``facilities`` to add in the same join.
+    """
+    owners = facilities.select("facility_id", "operator_id", *kept)
     return lookup(rows, owners, "facility_id", skew_from=skew_from, even=even)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import moment, month_label, quarter_label
 from rollcall.functions.numbers import ratio, total_money
-from rollcall.operators.groups import stack
+from rollcall.operators.groups import split_hot_keys, stack
 from rollcall.operators.joins import lookup
+from rollcall.operators.keys import sparse_keys
 from rollcall.plans.arrivals import find_arrivals, in_months, landed_between, months_claimed_by, register_changes
 from rollcall.plans.cleaning import approved_claims, clean_operators, with_operator_id
 from rollcall.registry import job
 from rollcall.sources.landing import Landing
+from rollcall.storage.scratch import materialize, scratch_scope
 from rollcall.storage.warehouse import Warehouse
 
 FUNDING_SUMMARY = "funding_summary"
@@ -21,21 +23,44 @@ _REGISTER = "funding_summary_register"
 _BOOKMARK = "funding_summary_bookmark"
 
 
-def _funding_by_region_and_month(landing: Landing, claims: DataFrame, is_new: Column) -> DataFrame:
-    """Rolling up facility by facility and then operator by operator makes the distinct counts plain counts."""
+def _sites_with_regions(landing: Landing) -> DataFrame:
+    """The facilities of listed operators, with the region and, if the operator has several, its ``chain`` number."""
+    sites = landing.facilities.select("facility_id", "operator_id")
+    regions = clean_operators(landing.operators, landing.region_aliases).select("operator_id", "region")
+    operators = (
+        sparse_keys(regions, regions.columns, "number")
+        .join(sites.groupBy("operator_id").count(), "operator_id")
+        .selectExpr("operator_id", "region", "if(count > 1, number, NULL) AS chain")
+    )
+    return lookup(sites, operators, "operator_id")
+
+
+def _funding_by_region_and_month(sites: DataFrame, claims: DataFrame, is_new: Column) -> DataFrame:
+    """The summary of some raw claims. One shuffle by facility serves to count facilities and to find their region.
+
+    An operator with a single facility is counted with it, so only the months of chains are shuffled again.
+    """
     totals = [
         F.expr("sum(claimed_children) AS claimed_children"),
         total_money("claim_amount").alias("claim_amount"),
         F.expr("bool_or(refreshed) AS refreshed"),
     ]
-    per_facility = claims.withColumn("refreshed", is_new).groupBy("facility_id", "date_key").agg(*totals)
+    grain = ("facility_id", "date_key")
+    hot, others = (
+        approved_claims(part).select(*grain, "claimed_children", "claim_amount", is_new.alias("refreshed"))
+        for part in split_hot_keys(claims, ["facility_id"])
+    )
+    by_facility = (
+        stack([others, hot.groupBy(*grain).agg(*totals)])
+        .repartition("facility_id")
+        .selectExpr("*", "row_number() OVER (PARTITION BY facility_id, date_key ORDER BY date_key) = 1 AS opens_month")
+    )
     return (
-        with_operator_id(per_facility, landing.facilities, even=True)
-        .groupBy("operator_id", "date_key")
-        .agg(F.expr("count(*) AS sites"), *totals)
-        .join(clean_operators(landing.operators, landing.region_aliases), "operator_id")
+        with_operator_id(by_facility, sites, "region", "chain", even=True)
+        .groupBy("region", "date_key", "chain")
+        .agg(F.expr("count_if(opens_month) AS sites"), *totals)
         .groupBy("region", "date_key")
-        .agg(F.expr("count(*) AS operators"), F.expr("sum(sites) AS facilities"), *totals)
+        .agg(F.expr("sum(if(chain IS NULL, sites, 1)) AS operators"), F.expr("sum(sites) AS facilities"), *totals)
         .select(
             "region",
             month_label().alias("claim_month"),
@@ -51,18 +76,16 @@ def _funding_by_region_and_month(landing: Landing, claims: DataFrame, is_new: Co
 
 
 def _summarise_arrivals(
-    warehouse: Warehouse, landing: Landing, new_from: datetime, landed_before: datetime | None
+    warehouse: Warehouse, landing: Landing, sites: DataFrame, new_from: datetime, landed_before: datetime | None
 ) -> None:
-    regions = clean_operators(landing.operators, landing.region_aliases).select("operator_id", "region")
-    register = lookup(landing.facilities.select("facility_id", "operator_id"), regions, "operator_id")
     with warehouse.transaction(f"REFRESH {FUNDING_SUMMARY}", only_if_changed=True) as tx:
         bookmark = tx.marks.get(_BOOKMARK) if FUNDING_SUMMARY in tx.tables else None
         arrivals = find_arrivals(landing.claims, bookmark, landed_before)
         landed, months = landed_between(landing.claims, None, arrivals.end), arrivals.changed_months - {None}
-        if (moved := register_changes(tx, _REGISTER, register)) is not None:
+        if (moved := register_changes(tx, _REGISTER, sites.drop("chain"))) is not None:
             months |= months_claimed_by(approved_claims(landed), moved)
-        claims = approved_claims(landed.where(in_months(months)))
-        summary = _funding_by_region_and_month(landing, claims, F.col("_loaded_at") >= moment(new_from))
+        claims = landed.where(in_months(months))
+        summary = _funding_by_region_and_month(sites, claims, F.col("_loaded_at") >= moment(new_from))
         tx.create(FUNDING_SUMMARY, dict(summary.dtypes), "date_key")
         if months:
             tx.replace_partitions(FUNDING_SUMMARY, summary, months)
@@ -80,9 +103,11 @@ def funding_summary_refresh(
     the claims landed before ``first_build_before``. ``refreshed`` marks the rows that later claims count in.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, out_dir)
-    if not warehouse.has(FUNDING_SUMMARY):
-        _summarise_arrivals(warehouse, landing, first_build_before, landed_before=first_build_before)
-    _summarise_arrivals(warehouse, landing, first_build_before, landed_before=None)
+    with scratch_scope(spark):
+        sites = materialize(_sites_with_regions(landing))
+        if not warehouse.has(FUNDING_SUMMARY):
+            _summarise_arrivals(warehouse, landing, sites, first_build_before, landed_before=first_build_before)
+        _summarise_arrivals(warehouse, landing, sites, first_build_before, landed_before=None)
     return warehouse.read(FUNDING_SUMMARY).drop("date_key")
 
 

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import flag_repeats, latest_per_key, sorted_lists, top_per_group
+from rollcall.operators.groups import flag_repeats, latest_per_key, sorted_lists, split_hot_keys, top_per_group
 from rollcall.session import sibling_session
 from tests.support.compare import plan_of, rows_of
 
@@ -27,6 +27,14 @@ def test_repeats_are_flagged_with_null_as_one_key_and_no_row_is_lost(rows):
     assert rows_of(flagged, "key", "time", "repeated") == expected
 
 
+@pytest.mark.parametrize(("key", "hot_rows"), [("-1", 4000), ("NULL", 4000), ("id", 0)])
+def test_hot_keys_are_split_off_and_no_row_is_lost(shuffling, key, hot_rows):
+    rows = shuffling.range(12_000).selectExpr("id", f"if(id % 3 = 0, {key}, id) AS key")
+    hot, others = split_hot_keys(rows, ["key"])
+    assert hot.count() == hot_rows
+    assert rows_of(hot) + rows_of(others) == rows_of(rows)
+
+
 def test_top_rows_are_picked_in_each_task_before_the_shuffle(spark):
     numbers = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "id")
     top = top_per_group(numbers, ["key"], [F.desc("id")], 2, "place")
