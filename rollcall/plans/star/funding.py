funding_rollup: count operators without shuffling them per subtotal

Symptom: funding_rollup shuffled 87 MB for 21 MB of input.
Evidence: The distinct count over the cube sent each operator once for every subtotal it is in: 1.36 million rows and 49 MB in one shuffle.
Fix: After the join an operator has one row per quarter, all in one task. Count those rows within a quarter, and only the first across quarters. Only an id that the register lists twice still takes the distinct count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 285 s, shuffle 0.74 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 312 -> 252 MB; at 6 GB of input CPU 1439 -> 733 s, shuffle 4.54 -> 2.41 GB, spill 1.89 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 57 -> 11 s, peak JVM execution memory of a task 981 -> 545 MB; with hot keys, at 1 GB of input CPU 379 -> 247 s, shuffle 0.71 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 312 -> 252 MB.

@@ -120,12 +120,21 @@ def funding_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     landing = Landing(spark, data_dir)
     claims = approved_claims(landing.claims).select("facility_id", "date_key", "claimed_children", "claim_amount")
+    operators = clean_operators(landing.operators, landing.region_aliases).selectExpr(
+        "*", "count(*) OVER (PARTITION BY operator_id) = 1 AS listed_once"
+    )
     per_operator = (
         with_operator_id(claims, landing.facilities)
         .groupBy("operator_id", quarter_label().alias("quarter"))
         .agg(F.expr("sum(claimed_children) AS claimed"), F.expr("sum(claim_amount) AS amount"))
-        .join(clean_operators(landing.operators, landing.region_aliases), "operator_id")
+        .join(operators, "operator_id")
+        .selectExpr("*", "quarter = min(quarter) OVER (PARTITION BY operator_id) AS is_first_quarter")
     )
+    # A distinct count would shuffle each operator once for every subtotal it is in. One that is listed once has a row
+    # per quarter, so its rows are simply counted: all of them within a quarter, and the first across quarters.
+    distinct_operators = """
+        if(grouping(quarter) = 0, count_if(listed_once), count_if(listed_once AND is_first_quarter))
+        + count(DISTINCT if(listed_once, NULL, operator_id))"""
     # This row of nulls counts for nothing, but gives a grand total even when no claim was approved.
     nothing = spark.range(1, numPartitions=1).selectExpr("string(NULL) AS operator_id")
     rollup = (
@@ -133,7 +142,7 @@ def funding_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         .cube("region", "operator_type", "quarter")
         .agg(
             F.expr("int(grouping_id()) AS rolled_up"),
-            F.expr("count(DISTINCT operator_id) AS operators"),
+            F.expr(f"{distinct_operators} AS operators"),
             F.expr("sum(claimed) AS children"),
             total_money("amount").alias("funding"),
         )

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from rollcall.plans.star.funding import funding_summary_refresh
+from rollcall.plans.star.funding import funding_rollup, funding_summary_refresh
 from tests.support.compare import difference_from_sql, rows_of
 from tests.support.tables import claim, facility, operator, write_tables
 from tests.support.tasks import shuffled_rows
@@ -81,3 +81,15 @@ def test_the_summary_counts_every_listing(either_join, listed_twice_dir):
     january = funding_summary_refresh(either_join, listed_twice_dir).where("claim_month = '2025-01'")
     found = rows_of(january, "region", "operators", "facilities", "total_funding")
     assert found == Counter([("N", 2, 2, 200), ("S", 2, 3, 300)])
+
+
+def test_the_rollup_does_not_shuffle_operators_for_each_subtotal(shuffling, regular_dir):
+    assert shuffled_rows(shuffling, funding_rollup, regular_dir) < 2.5 * len(_MONTHLY_CLAIMS)
+
+
+@pytest.mark.parametrize(("tables", "operators"), [("odd_dir", 4), ("listed_twice_dir", 2), ("empty_dir", 0)])
+def test_the_rollup_counts_an_operator_once_in_each_subtotal(either_join, request, tables, operators):
+    data_dir = request.getfixturevalue(tables)
+    rollup = funding_rollup(either_join, data_dir)
+    assert difference_from_sql(rollup.toArrow(), "funding_rollup", data_dir) == ""
+    assert rows_of(rollup.where("rolled_up = 7"), "operators") == {(operators,): 1}
